@@ -1,0 +1,103 @@
+"""The other half of silver: every raw row that it does not load, with the reason."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from viatica.functions.parsing import PARSERS
+from viatica.layers.rules import (
+    KEY_CONFLICT,
+    MISSING_REQUIRED,
+    ORPHAN,
+    REPEAT,
+    Rule,
+    row_rules,
+    silver_value,
+    with_typed_values,
+)
+from viatica.layers.silver import fingerprint
+from viatica.model import TRIP_ID, Entity
+from viatica.operators.frames import summarize, summarize_for_join
+from viatica.sources.scratch import materialize
+
+FAULT_COLUMNS = ("reason", "column_name", "raw_value")
+
+
+def refused_rows(
+    raw: DataFrame, entity: Entity, trips: DataFrame | None = None, scope: Sequence[str] = ()
+) -> DataFrame:
+    """The raw rows that silver refuses, untouched, followed by ``FAULT_COLUMNS``.
+
+    A child table needs the silver ``trips`` to tell its orphans.
+    """
+    rows, rules = raw, row_rules(entity)
+    if entity.is_child:
+        link = [*scope, TRIP_ID]
+        rows = rows.join(trips.selectExpr(*link, "true AS _has_trip"), link, "left")
+        precedence = sum(rule.reason == MISSING_REQUIRED for rule in rules)
+        rules.insert(precedence, Rule(ORPHAN, None, "_has_trip IS NULL"))
+    screened = _screened(rows, entity, rules)
+    if entity.unique_key:
+        refused = _with_key_faults(screened, _repeated_keys(raw, entity, scope), entity, scope)
+    else:
+        refused = screened.where("_rule IS NOT NULL")
+    return refused.selectExpr(*raw.columns, *FAULT_COLUMNS)
+
+
+def invalid_rows(raw: DataFrame, entity: Entity) -> DataFrame:
+    """The rows that are refused even when taken alone, followed by ``FAULT_COLUMNS``."""
+    invalid = _screened(raw, entity, row_rules(entity)).where("_rule IS NOT NULL")
+    return invalid.selectExpr(*raw.columns, *FAULT_COLUMNS)
+
+
+def _screened(rows: DataFrame, entity: Entity, rules: Sequence[Rule]) -> DataFrame:
+    """Typed rows with ``_rule``, the number of the first rule they break, and its description."""
+    first_broken = " ".join(f"WHEN {rule.broken} THEN {number}" for number, rule in enumerate(rules, start=1))
+    reasons = ", ".join(f"'{rule.reason}'" for rule in rules)
+    names = ", ".join(f"'{rule.column}'" if rule.column else "NULL" for rule in rules)
+    values = " ".join(f"WHEN '{f.name}' THEN {f.name}" for f in entity.kept_fields)
+    return (
+        with_typed_values(rows, entity)
+        .selectExpr("*", f"explode(array(CASE {first_broken} END)) AS _rule")
+        .selectExpr("*", f"elt(_rule, {reasons}) AS reason", f"elt(_rule, {names}) AS column_name")
+        .selectExpr("*", f"CASE column_name {values} END AS raw_value")
+    )
+
+
+def _key(entity: Entity, scope: Sequence[str], *, typed: bool) -> str:
+    """The unique key as one struct, from typed rows or straight from raw text."""
+    parts = [
+        f"{silver_value(f) if typed or f.stays_text else PARSERS[f.kind](f.name)} AS {f.name}"
+        for f in entity.fields
+        if f.name in entity.unique_key
+    ]
+    return f"struct({', '.join([*scope, *parts])})"
+
+
+def _repeated_keys(raw: DataFrame, entity: Entity, scope: Sequence[str]) -> DataFrame:
+    """The complete keys that occur on several raw rows. Only the key columns are read."""
+    keys = raw.selectExpr(f"inline(array({_key(entity, scope, typed=False)}))").dropna()
+    repeated = summarize(keys, keys.columns, _rows="count(*)").where("_rows > 1").drop("_rows")
+    return repeated.selectExpr("struct(*) AS _key", "true AS _repeated")
+
+
+def _with_key_faults(screened: DataFrame, repeated: DataFrame, entity: Entity, scope: Sequence[str]) -> DataFrame:
+    """The rows that break a rule, and the valid ones that conflict with or repeat another."""
+    version = fingerprint([silver_value(f) for f in entity.kept_fields])
+    suspects = materialize(
+        screened.selectExpr("*", f"{_key(entity, scope, typed=True)} AS _key")
+        .join(repeated, "_key", "left")
+        .where("_rule IS NOT NULL OR _repeated")
+        .selectExpr("*", f"{version} AS _version", "monotonically_increasing_id() AS _row")
+    )
+    rivals = suspects.where("_rule IS NULL")
+    keys = summarize_for_join(rivals, ["_key"], _conflict="min(_version) <> max(_version)", _loaded_row="min(_row)")
+    surplus = (
+        rivals.join(keys, "_key")
+        .where("_conflict OR _row <> _loaded_row")
+        .withColumn("reason", F.expr(f"if(_conflict, '{KEY_CONFLICT}', '{REPEAT}')"))
+    )
+    return suspects.where("_rule IS NOT NULL").unionByName(surplus, allowMissingColumns=True)

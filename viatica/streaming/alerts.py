@@ -1,0 +1,121 @@
+"""Alerts on the feed of late payments: trips that get overpaid, and payments for withdrawn trips."""
+
+from __future__ import annotations
+
+import math
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from viatica.changes.late_payments import POSTED_AT, POSTING_ID
+from viatica.changes.revisions import REVISION_ID
+from viatica.functions.amounts import money
+from viatica.functions.parsing import parse_money
+from viatica.functions.text import is_blank
+from viatica.layers.gold import payments_per_trip
+from viatica.layers.rules import valid_rows
+from viatica.model import PAYMENTS, TRIP_ID, Table
+from viatica.operators.ordered import running_totals
+from viatica.sources.warehouse import Warehouse
+from viatica.streaming.runner import start_stream
+
+OPEN_BALANCES = Table("overpayment_balances")
+WATCHED_POSTINGS = Table("overpayment_postings")
+OVERPAYMENTS = Table("overpayment_alerts")
+_OVERPAYMENTS_SCHEMA = (
+    "id_viagem string, valor_total decimal(12,2), paid_before decimal(20,2), paid_after decimal(20,2),"
+    " id_lancamento bigint, lancado_em timestamp_ntz"
+)
+
+PAID_AFTER_WITHDRAWAL = Table("payments_after_withdrawal")
+_PAID_AFTER_WITHDRAWAL_SCHEMA = (
+    "id_revisao bigint, id_lancamento bigint, id_viagem string,"
+    " publicado_em timestamp_ntz, lancado_em timestamp_ntz, valor decimal(10,2)"
+)
+# The postings of one trip and week are spread over this many join keys.
+POSTING_SALTS = 8
+
+
+def start_overpayment_alerts(
+    warehouse: Warehouse, postings: DataFrame, trips: DataFrame, payments: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Keep one alert for each trip whose postings take its total paid above its net cost.
+
+    The alert names the posting that crossed the line in order of posting time. A late posting
+    can change which one that is, so postings are kept in a table, and each micro-batch works
+    out the alerts of the trips it touches afresh. The opening balances are fixed at first start.
+    """
+    if warehouse.version(OPEN_BALANCES) is None:
+        paid = trips.join(payments_per_trip(payments), TRIP_ID, "left")
+        opening = paid.selectExpr(TRIP_ID, "valor_total", f"{money('total_pago')} AS paid_before")
+        warehouse.replace(OPEN_BALANCES, opening.where("paid_before <= valor_total"))
+    balances = warehouse.read(OPEN_BALANCES)
+    amounts = valid_rows(postings, PAYMENTS, keep=[POSTING_ID, POSTED_AT]).selectExpr(
+        TRIP_ID, POSTING_ID, POSTED_AT, f"{money('valor', 10)} AS amount"
+    )
+
+    def store(arrived: DataFrame, batch: str) -> None:
+        watched = warehouse.append_missing(WATCHED_POSTINGS, arrived.distinct().join(balances, TRIP_ID), POSTING_ID)
+        touched = arrived.select(TRIP_ID).distinct()
+        renewed = _crossings(watched.join(touched, TRIP_ID, "left_semi"))
+        standing = overpayments(warehouse).join(touched, TRIP_ID, "left_anti")
+        warehouse.replace(OVERPAYMENTS, renewed.unionByName(standing), batch)
+
+    return start_stream(warehouse, "overpayment_alerts", amounts, store, every=every)
+
+
+def overpayments(warehouse: Warehouse) -> DataFrame:
+    """The current overpayment alerts."""
+    return warehouse.read_or_empty(OVERPAYMENTS, _OVERPAYMENTS_SCHEMA)
+
+
+def start_withdrawal_watch(
+    warehouse: Warehouse, revisions: DataFrame, postings: DataFrame, hours: int = 168, every: str | None = None
+) -> StreamingQuery:
+    """Store each pair of a withdrawal and a posting for the same trip up to ``hours`` later.
+
+    The two streams are joined on the trip, the calendar week and a salt. A withdrawal is copied
+    to each week and salt that it can match, so it meets only postings near its own time, and
+    the postings of a very busy trip are spread over several partitions of the state.
+    """
+    weeks_ahead = math.ceil(hours / (7 * 24))
+    has_trip = f"NOT {is_blank(TRIP_ID)}"
+    withdrawals = (
+        revisions.where(f"operacao = 'D' AND {has_trip}")
+        .select(REVISION_ID, TRIP_ID, "publicado_em")
+        .dropDuplicates([REVISION_ID])
+        .selectExpr("*", f"explode(sequence({_week('publicado_em')}, {_week('publicado_em')} + {weeks_ahead})) AS week")
+        .selectExpr("*", f"explode(sequence(0, {POSTING_SALTS - 1})) AS salt")
+    )
+    payments = (
+        postings.where(has_trip)
+        .selectExpr(POSTING_ID, TRIP_ID, POSTED_AT, f"{parse_money('valor')} AS valor")
+        .dropDuplicates([POSTING_ID])
+        .selectExpr("*", f"{_week(POSTED_AT)} AS week", f"pmod(hash({POSTING_ID}), {POSTING_SALTS}) AS salt")
+    )
+    matches = (
+        withdrawals.join(payments, [TRIP_ID, "week", "salt"])
+        .where(f"{POSTED_AT} BETWEEN publicado_em AND publicado_em + INTERVAL {hours} HOURS")
+        .select(REVISION_ID, POSTING_ID, TRIP_ID, "publicado_em", POSTED_AT, "valor")
+    )
+    store = partial(warehouse.append, PAID_AFTER_WITHDRAWAL)
+    return start_stream(warehouse, "withdrawal_watch", matches, store, every=every)
+
+
+def payments_after_withdrawal(warehouse: Warehouse) -> DataFrame:
+    """The pairs of withdrawal and posting found so far."""
+    return warehouse.read_or_empty(PAID_AFTER_WITHDRAWAL, _PAID_AFTER_WITHDRAWAL_SCHEMA)
+
+
+def _crossings(postings: DataFrame) -> DataFrame:
+    """Per trip, the one posting before which its total paid was within its cost and after which not."""
+    totals = running_totals(postings, [TRIP_ID], [POSTED_AT, POSTING_ID], "amount")
+    crossing = totals.where("paid_before + running > valor_total AND paid_before + running - amount <= valor_total")
+    return crossing.selectExpr(
+        TRIP_ID, "valor_total", "paid_before", f"{money('paid_before + total')} AS paid_after", POSTING_ID, POSTED_AT
+    )
+
+
+def _week(time: str) -> str:
+    return f"floor(unix_date(date({time})) / 7)"
