@@ -5,6 +5,8 @@ from __future__ import annotations
 # The accented letters of Western European languages, and the plain letter for each.
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
 _PLAIN = "aaaaaaceeeeiiiinooooouuuuyy"
+# The same accents as separate marks: grave, acute, circumflex, tilde, diaeresis, ring, cedilla.
+_COMBINING = "\u0300\u0301\u0302\u0303\u0308\u030a\u0327"
 
 
 def is_blank(text: str) -> str:
@@ -32,10 +34,14 @@ def loosely(text: str) -> str:
     return f"collate({text}, 'UNICODE_CI_AI')"
 
 
+def folded(text: str) -> str:
+    """The text in lower case and without the accents of Western European languages."""
+    return f"translate(lower({text}), '{_ACCENTED}{_COMBINING}', '{_PLAIN}')"
+
+
 def words(text: str) -> str:
-    """The array of the text's words, in lower case and without accents, digits or marks."""
-    plain = rf"regexp_replace(translate(lower({text}), '{_ACCENTED}', '{_PLAIN}'), r'\p{{M}}', '')"
-    return rf"regexp_extract_all({plain}, r'\p{{L}}+', 0)"
+    """The array of the text's folded words. Digits and punctuation only separate them."""
+    return rf"regexp_extract_all({folded(text)}, r'\p{{L}}+', 0)"
 
 
 def within_latin1(text: str) -> str:

@@ -9,51 +9,67 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from viatica.operators.frames import summarize
+from viatica.operators.frames import stack, summarize
 from viatica.sources.scratch import materialize
 
-STEPS_PER_PASS = 6
+STEPS_PER_PASS = 5
+_RELAY = -1
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """PageRank over edges with a ``weight``: ``node``, ``weight_in``, ``weight_out`` and ``score``.
 
-    A walker at a node without outgoing edges jumps to any node. The scores are then the
-    solution of ``visits = 1 + damping * inflow(visits)``, scaled to add up to 1. If a step
-    changes every node's visits by between ``low`` and ``high``, each node has between
-    ``1 - high`` and ``1 - low`` times its final visits. The iteration stops when this proves
-    that every single score is within ``tolerance`` of its limit, relatively.
+    The scores are the solution of ``visits = 1 + damping * inflow(visits)``, scaled to add up
+    to 1. If a step changes every node's visits by between ``low`` and ``high``, each node has
+    between ``1 - high`` and ``1 - low`` times its final visits. The iteration stops when this
+    proves that every single score is within ``tolerance`` of its limit, relatively.
     """
     edges = materialize(edges)
-    ends = edges.selectExpr(
-        "inline(array(struct(src AS node, 0L AS arriving, weight AS leaving),"
-        " struct(dst AS node, weight AS arriving, 0L AS leaving)))"
-    )
+    ends = edges.selectExpr("stack(2, src, 0L, weight, dst, weight, 0L) AS (node, arriving, leaving)")
     degrees = summarize(ends, ["node"], weight_in="sum(arriving)", weight_out="sum(leaving)")
     nodes = materialize(degrees.selectExpr("*", "monotonically_increasing_id() AS id"))
-    moves = (
-        edges.join(nodes.selectExpr("node AS src", "id", "weight_out"), "src")
-        .join(nodes.selectExpr("node AS dst", "id AS target"), "dst")
-        .selectExpr("id", "target", f"{damping}D * weight / weight_out AS share")
-    )
-    # A move of no share from each node to itself keeps the node, and its last value, in each step.
-    moves = materialize(moves.unionByName(nodes.selectExpr("id", "id AS target", "0D AS share")))
+    moves = materialize(_moves(edges, nodes))
 
-    state = nodes.selectExpr("id", f"1 / (1 - {damping}D) AS visits")
+    state = moves.where("id = target").selectExpr("id", f"1 / (1 - {damping}D) AS visits").distinct()
     while True:
         for _ in range(STEPS_PER_PASS):
+            # The hint keeps a step to one shuffle: the state is already partitioned for the join.
             state = summarize(
                 moves.join(state.hint("shuffle_hash"), "id"),
                 ["target"],
-                arrived="1 + sum(share * visits)",
+                arrived=f"1 + {damping}D * sum(share * visits)",
                 before="max(visits) FILTER (WHERE id = target)",
             ).selectExpr("target AS id", "arrived AS visits", "arrived - before AS change")
         state = materialize(state)
-        low, high, total = state.selectExpr("min(change)", "max(change)", "nvl(sum(visits), 1)").first()
-        if low is None or 1 - low <= (1 + tolerance) * (1 - high) and high < 1:
-            return nodes.join(state, "id").select(
-                "node", "weight_in", "weight_out", (state.visits / total).alias("score")
-            )
+        low, high, total = state.selectExpr(
+            "least(min(change), 0)", "greatest(max(change), 0)", f"sum(visits) FILTER (WHERE id <> {_RELAY})"
+        ).first()
+        if 1 - low <= (1 + tolerance) * (1 - high):
+            scores = state.select("id", (state.visits / total).alias("score"))
+            return nodes.join(scores, "id").drop("id")
+
+
+def _moves(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``share`` of a node's walkers that moves from its ``id`` to each ``target``.
+
+    Dead ends lead to one extra relay node, which leads to every node alike. No walker is lost
+    that way, and the iteration converges much sooner. A move of no share from each node to
+    itself carries the node and its last value through a step.
+    """
+    along_edges = (
+        edges.join(nodes.selectExpr("node AS src", "id", "weight_out"), "src")
+        .join(nodes.selectExpr("node AS dst", "id AS target"), "dst")
+        .selectExpr("id", "target", "weight / weight_out AS share")
+    )
+    return stack(
+        [
+            along_edges,
+            nodes.where("weight_out = 0").selectExpr("id", f"{_RELAY}L AS target", "1D AS share"),
+            nodes.selectExpr(f"{_RELAY}L AS id", "id AS target", f"1D / {max(nodes.count(), 1)} AS share"),
+            nodes.selectExpr("id", "id AS target", "0D AS share"),
+            nodes.sparkSession.sql(f"SELECT {_RELAY}L AS id, {_RELAY}L AS target, 0D AS share"),
+        ]
+    )
 
 
 def cheapest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:

@@ -75,9 +75,14 @@ def read_summary(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def run_sql(warehouse: Warehouse, text: str) -> DataFrame:
-    """Answer SQL that names the stored raw, silver and gold tables or the gold view."""
-    tables = [gold.PAYMENTS_BY_BODY, *(t for e in ENTITIES for t in (e.raw, e.silver, e.refused))]
-    for table in filter(warehouse.version, tables):
-        warehouse.attach(table)
-    gold.publish_view(warehouse)
+    """Answer SQL that names any stored table or the gold view.
+
+    A session without a metastore starts with an empty catalog, so both are made known first.
+    """
+    declared = {table.name: table for entity in ENTITIES for table in (entity.raw, entity.silver)}
+    stored = warehouse.table_names()
+    for name in stored:
+        warehouse.attach(declared.get(name, Table(name)))
+    if TRIPS.silver.name in stored and PAYMENTS.silver.name in stored:
+        gold.publish_view(warehouse)
     return warehouse.sql(text)

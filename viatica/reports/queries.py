@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viatica.layers import gold
-from viatica.layers.silver import Silver
+from viatica.layers.silver import Silver, of_trips
 from viatica.model import CHILDREN, LEGS, PAYMENTS, TICKETS
 from viatica.plans.transformation import store_silver
 from viatica.reports import fares, headlines, networks, payments, reconciliation, routes, spending, travellers
@@ -156,7 +156,7 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's route, with its missing legs, jumps and reversed dates."""
     silver = Silver.from_folder(spark, data_dir)
-    return routes.itineraries(silver.trips, silver.unlinked(LEGS))
+    return of_trips(routes.itineraries(silver.unlinked(LEGS)), silver.trips)
 
 
 def per_diem_by_destination_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from viatica.sources.scratch import materialize
 
 # Leg numbers are unique within a trip, so this many numbers hold at most this many legs.
 NUMBERS_PER_STRETCH = 4096
+# How far a leg goes: 0 within a state, 1 between states, 2 to or from abroad, where there is no state.
+REACH = "nvl(int(origem_uf <> destino_uf), 2)"
 
 
 def state_flows(trips: DataFrame, legs: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def frequent_routes(legs: DataFrame, one_in: int = 1000) -> DataFrame:
     return counts.withColumn("total_legs", total).where(f"estimated_legs * {one_in} >= total_legs")
 
 
-def itineraries(trips: DataFrame, legs: DataFrame) -> DataFrame:
+def itineraries(legs: DataFrame) -> DataFrame:
     """Per trip: where its numbered legs start and end, and how often they fail to connect.
 
     Legs are first chained within short stretches of leg numbers, and then the stretches are
@@ -63,7 +65,7 @@ def itineraries(trips: DataFrame, legs: DataFrame) -> DataFrame:
         "0L AS date_reversals",
     )
     routes = _chained(_chained(pieces, [TRIP_ID, "stretch"]), [TRIP_ID])
-    summaries = routes.selectExpr(
+    return routes.selectExpr(
         TRIP_ID,
         "leg_count",
         "departure.city AS first_city",
@@ -73,7 +75,6 @@ def itineraries(trips: DataFrame, legs: DataFrame) -> DataFrame:
         "date_reversals",
         f"{_same_place('departure', 'arrival')} AS round_trip",
     )
-    return of_trips(summaries, trips)
 
 
 def per_diems_by_state(trips: DataFrame, legs: DataFrame) -> DataFrame:

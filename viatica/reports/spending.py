@@ -15,6 +15,7 @@ from viatica.operators.quantiles import cumulative_counts, percentile
 from viatica.reports.headlines import MIN_TRIPS_PER_DESTINATION, mean_cost_by_destination
 
 DURATION_BAND_STARTS = (0, 1, 4, 8, 31, 181)
+IS_URGENT = "lower(viagem_urgente) <=> 'sim'"
 
 
 def monthly_costs(trips: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def monthly_costs(trips: DataFrame) -> DataFrame:
 def urgency_premium(trips: DataFrame) -> DataFrame:
     """Per body: how many trips were urgent, and their mean cost beside that of the others."""
     bodies = summarize(
-        trips.selectExpr("*", "(viagem_urgente RLIKE r'\\A(?i)sim\\z') IS TRUE AS urgent"),
+        trips.selectExpr("*", f"{IS_URGENT} AS urgent"),
         ["cod_orgao_superior"],
         qtd_viagens="count(*)",
         urgent_trips="count_if(urgent)",

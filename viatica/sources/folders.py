@@ -18,6 +18,9 @@ class Folder:
         """The full location of an entry, given relative to this folder."""
         return f"{self.location}/{name}"
 
+    def names(self) -> list[str]:
+        return sorted(entry.getPath().getName() for entry in self._files.globStatus(self._entry("*")) or ())
+
     def last_match(self, pattern: str) -> str | None:
         """The name of the entry that sorts last among those matching a glob, if there is one."""
         matches = self._files.globStatus(self._entry(pattern))

@@ -11,6 +11,7 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viatica.session import runs_on_one_machine
 from viatica.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     location = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not location:
-        if context.master.split("[")[0] != "local":
+        if not runs_on_one_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="viatica-"))
         location = context.getCheckpointDir()

@@ -24,6 +24,10 @@ from viatica.sources.scratch import shared_folder
 VERSIONS_KEPT = 10
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that no earlier job has stored."""
+
+
 class Warehouse:
     """The tables below one root folder, offered in the catalog under one schema."""
 
@@ -94,6 +98,9 @@ class Warehouse:
         """A name that changes whenever the table is replaced; ``None`` if it does not exist."""
         return self._newest(table.name)
 
+    def table_names(self) -> list[str]:
+        return [name for name in self.root.names() if self._newest(name)]
+
     def holds(self, table: Table, batch: str) -> bool:
         """Whether a write named ``batch`` is part of the table's current content."""
         version = self.version(table)
@@ -125,7 +132,7 @@ class Warehouse:
     def _current(self, table: Table) -> str:
         version = self.version(table)
         if version is None:
-            raise LookupError(f"{self.root.location} holds no table {table.name}")
+            raise MissingTableError(f"{self.root.location} holds no table {table.name}")
         return f"{table.name}/{version}"
 
     def _newest_part(self, table: Table) -> str:

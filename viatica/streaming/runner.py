@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from viatica.session import runs_on_one_machine
 from viatica.sources.scratch import scratch_scope
 from viatica.sources.warehouse import Warehouse
 
@@ -48,7 +49,11 @@ def start_stream(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(store_batch)
     )
-    with _defaults(rows.sparkSession, STATE_DEFAULTS):
+    spark, settings = rows.sparkSession, dict(STATE_DEFAULTS)
+    if runs_on_one_machine(spark):
+        # Every partition opens its own state stores, and streams cannot merge small partitions.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         return writer.start()
 
 
