@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from viatica.concurrency import side_by_side
 from viatica.layers import gold
-from viatica.layers.quarantine import refused_rows
 from viatica.layers.rules import valid_rows
+from viatica.layers.screening import refused_rows
 from viatica.layers.silver import of_trips
 from viatica.model import PAYMENTS, TRIPS, Table
 from viatica.sources.warehouse import Warehouse

@@ -11,7 +11,7 @@ from viatica.changes.late_payments import late_payments, merge_postings, refresh
 from viatica.changes.revisions import TRIP_HISTORY, delete_withdrawn, record_revisions, upsert_trips, version_history
 from viatica.concurrency import side_by_side
 from viatica.layers import gold
-from viatica.layers.silver import Silver
+from viatica.layers.silver import open_silver
 from viatica.model import CHILDREN, PAYMENTS, Entity
 from viatica.plans.transformation import store_silver
 from viatica.reports.headlines import ranked_payers
@@ -56,13 +56,13 @@ def withdrawn_trips_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every published version of each trip."""
-    history = version_history(Silver.from_folder(spark, data_dir).trips, REVISIONS.read(spark, data_dir))
+    history = version_history(open_silver(spark, data_dir).trips, REVISIONS.read(spark, data_dir))
     return Warehouse.fresh(spark).replace(TRIP_HISTORY, history)
 
 
 def _with_payments(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.fresh(spark)
-    store_silver(warehouse, Silver.from_folder(spark, data_dir), [PAYMENTS])
+    store_silver(warehouse, open_silver(spark, data_dir), [PAYMENTS])
     return warehouse
 
 
@@ -71,6 +71,6 @@ def _with_revisions(spark: SparkSession, data_dir: str, children: Sequence[Entit
     warehouse = Warehouse.fresh(spark)
     steps = [
         partial(record_revisions, warehouse, REVISIONS.read(spark, data_dir)),
-        partial(store_silver, warehouse, Silver.from_folder(spark, data_dir), children),
+        partial(store_silver, warehouse, open_silver(spark, data_dir), children),
     ]
     return warehouse, side_by_side(spark, steps)[0]

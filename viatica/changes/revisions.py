@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from viatica.concurrency import side_by_side
 from viatica.functions.amounts import money
 from viatica.functions.text import is_blank
-from viatica.layers.quarantine import invalid_rows
 from viatica.layers.rules import passes_rules, to_silver_columns, with_typed_values
+from viatica.layers.screening import invalid_rows
 from viatica.model import CHILDREN, TRIP_ID, TRIPS, Entity, Table
 from viatica.operators.frames import latest_per_key, stack, tally
 from viatica.operators.ordered import neighbours

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viatica.catalog import QUERIES
 from viatica.changes.late_payments import merge_postings, refresh_gold
 from viatica.changes.revisions import delete_withdrawn, record_revisions, upsert_trips
-from viatica.layers.silver import Silver
+from viatica.layers.silver import open_silver
 from viatica.model import DEFAULT_YEAR, PAYMENTS, TICKETS, TRIPS
 from viatica.plans.analysis import run_analysis, run_sql
 from viatica.plans.extraction import load_archives
@@ -61,8 +61,7 @@ def transform(spark: SparkSession, args: Arguments) -> DataFrame:
     warehouse = _warehouse(spark, args)
     if args.strict:
         return load_strictly(warehouse)
-    silver = Silver.from_folder(spark, args.data) if args.data else Silver.from_raw_layer(warehouse)
-    return rebuild_silver(warehouse, silver)
+    return rebuild_silver(warehouse, open_silver(spark, args.data).raw if args.data else None)
 
 
 def analyse(spark: SparkSession, args: Arguments) -> DataFrame:

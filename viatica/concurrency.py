@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,10 +16,10 @@ T = TypeVar("T")
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run ``steps`` at once and return their results in order.
 
-    Each step inherits the caller's job group and tags. A failure is raised once all steps
-    have ended, so nothing is still writing when the caller sees it.
+    Each step inherits the caller's job group, tags and context variables. A failure is raised
+    once all steps have ended, so nothing is still writing when the caller sees it.
     """
     steps = list(steps)
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

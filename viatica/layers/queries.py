@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viatica.layers import gold
 from viatica.layers.destinations import TRIP_DESTINATIONS, split_destinations
-from viatica.layers.silver import Silver, with_stable_keys
-from viatica.model import CHILDREN, LEGS, PAYMENTS, TICKETS, TRIP_ID, Entity
-from viatica.plans.transformation import load_child, load_trips, rebuild_quarantine
-from viatica.sources.scratch import materialize
+from viatica.layers.silver import open_silver, with_stable_keys
+from viatica.model import CHILDREN, LEGS, PAYMENTS, TICKETS, TRIPS, Entity
+from viatica.plans.transformation import load_table, rebuild_quarantine
 from viatica.sources.warehouse import Warehouse
 
 
 def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned and typed trips, one per id, with net cost and duration."""
-    return load_trips(Warehouse.fresh(spark), Silver.from_folder(spark, data_dir))
+    return load_table(Warehouse.fresh(spark), open_silver(spark, data_dir).raw(TRIPS), TRIPS)
 
 
 def silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,34 +34,34 @@ def silver_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row that does not reach silver, with the reason and the offending value."""
-    return rebuild_quarantine(Warehouse.fresh(spark), Silver.from_folder(spark, data_dir))
+    return rebuild_quarantine(Warehouse.fresh(spark), open_silver(spark, data_dir))
 
 
 def stable_payment_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver payments with gapless keys that come out the same on every rebuild."""
-    return with_stable_keys(Silver.from_folder(spark, data_dir).payments, PAYMENTS)
+    return with_stable_keys(open_silver(spark, data_dir).payments, PAYMENTS)
 
 
 def trip_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per destination named in a trip's free text."""
-    trips = Silver.from_folder(spark, data_dir).trips
+    trips = open_silver(spark, data_dir).trips
     return Warehouse.fresh(spark).replace(TRIP_DESTINATIONS, split_destinations(trips))
 
 
 def gold_payments_by_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and sum of payments per superior body of the trip."""
-    silver = Silver.from_folder(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     totals = gold.payments_by_body(silver.trips, silver.unlinked(PAYMENTS))
     return Warehouse.fresh(spark).replace(gold.PAYMENTS_BY_BODY, totals)
 
 
 def trip_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per trip with the totals of its payments, tickets and legs."""
-    silver = Silver.from_folder(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     facts = gold.trip_facts(silver.trips, *map(silver.unlinked, CHILDREN))
     return Warehouse.fresh(spark).replace(gold.TRIP_FACTS, facts)
 
 
 def _load_child(spark: SparkSession, data_dir: str, child: Entity) -> DataFrame:
-    silver = Silver.from_folder(spark, data_dir)
-    return load_child(Warehouse.fresh(spark), silver, child, materialize(silver.trips.select(TRIP_ID)))
+    silver = open_silver(spark, data_dir)
+    return load_table(Warehouse.fresh(spark), silver.raw(child), child, silver.trips)

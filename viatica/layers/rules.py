@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from viatica.functions.parsing import PARSERS
 from viatica.functions.text import clean_text, is_blank, longer_than
 from viatica.model import Entity, Field, Kind
+from viatica.operators.frames import computed_once
 
 # Why a raw row does not reach silver, in order of precedence.
 MISSING_REQUIRED = "missing_required"
@@ -57,14 +58,9 @@ def row_rules(entity: Entity) -> list[Rule]:
 
 
 def with_typed_values(raw: DataFrame, entity: Entity) -> DataFrame:
-    """Raw rows with the converted amounts, dates and numbers beside their text.
-
-    The values come out of a one-row generator. Filters cannot move below it, so each text is
-    parsed once, instead of once for every rule and output column that uses the value.
-    """
+    """Raw rows with the converted amounts, dates and numbers beside their text."""
     typed = (f for f in entity.kept_fields if not f.stays_text)
-    values = ", ".join(f"{PARSERS[f.kind](f.name)} AS {silver_value(f)}" for f in typed)
-    return raw.selectExpr("*", f"inline(array(struct({values})))")
+    return computed_once(raw, **{silver_value(f): PARSERS[f.kind](f.name) for f in typed})
 
 
 def silver_value(field: Field) -> str:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,99 +16,112 @@ from viatica.sources.inputs import RAW
 from viatica.sources.warehouse import Warehouse
 
 
-class Silver:
-    """The silver tables as lazy DataFrames over raw ones; nothing is stored.
+class Silver(ABC):
+    """The four silver tables, and the raw tables behind them, as reports and models read them."""
 
-    With a ``scope``, such as the archive id, keys and trips count only among rows that agree
-    in those columns, which the tables then carry in front.
-    """
+    @abstractmethod
+    def raw(self, entity: Entity) -> DataFrame:
+        """A raw table."""
 
-    def __init__(self, read_raw: Callable[[Entity], DataFrame], scope: Sequence[str] = ()) -> None:
-        self.raw = read_raw
-        self.scope = tuple(scope)
+    @abstractmethod
+    def table(self, entity: Entity) -> DataFrame:
+        """A silver table."""
 
-    @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> Silver:
-        """Silver over the raw input tables of a folder."""
-        return cls(lambda entity: RAW[entity].read(spark, data_dir))
+    def unlinked(self, child: Entity) -> DataFrame:
+        """A child table that may still contain orphans.
 
-    @classmethod
-    def from_raw_layer(cls, warehouse: Warehouse, scope: Sequence[str] = ()) -> Silver:
-        """Silver over the raw tables of a warehouse."""
-        return cls(lambda entity: warehouse.read(entity.raw), scope)
+        For callers that join to the trips themselves: they can reduce the rows per trip first,
+        and need one join instead of two.
+        """
+        return self.table(child)
 
     @cached_property
     def trips(self) -> DataFrame:
-        return self.unlinked(TRIPS)
+        return self.table(TRIPS)
 
     @property
     def payments(self) -> DataFrame:
-        return self.linked(PAYMENTS)
+        return self.table(PAYMENTS)
 
     @property
     def tickets(self) -> DataFrame:
-        return self.linked(TICKETS)
+        return self.table(TICKETS)
 
     @property
     def legs(self) -> DataFrame:
-        return self.linked(LEGS)
+        return self.table(LEGS)
 
-    def linked(self, entity: Entity) -> DataFrame:
-        """A child table, complete with the check that each row has its trip."""
-        return of_trips(self.unlinked(entity), self.trips, self.scope)
 
-    def unlinked(self, entity: Entity) -> DataFrame:
-        """A table before that check, so with its orphans.
+class StoredSilver(Silver):
+    """The tables of a warehouse, cleaned once by its transformation phase."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._warehouse = warehouse
+
+    def raw(self, entity: Entity) -> DataFrame:
+        return self._warehouse.read(entity.raw)
+
+    def table(self, entity: Entity) -> DataFrame:
+        return self._warehouse.read(entity.silver)
+
+
+class DerivedSilver(Silver):
+    """Lazy tables over a folder of raw input tables. The cleaning becomes part of each query's plan."""
+
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self._spark = spark
+        self._data_dir = data_dir
+
+    def raw(self, entity: Entity) -> DataFrame:
+        return RAW[entity].read(self._spark, self._data_dir)
+
+    def table(self, entity: Entity) -> DataFrame:
+        rows = clean(self.raw(entity), entity)
+        return of_trips(rows, self.trips) if entity.is_child else rows
+
+    def unlinked(self, child: Entity) -> DataFrame:
+        return clean(self.raw(child), child)
 
-        For callers that join to the trips themselves: they can reduce the rows per trip first,
-        and need one join instead of two.
-        """
-        return clean(self.raw(entity), entity, self.scope)
 
+def open_silver(spark: SparkSession, location: str) -> Silver:
+    """The stored tables if ``location`` is a warehouse; otherwise tables derived from the raw inputs there."""
+    warehouse = Warehouse(spark, location)
+    return StoredSilver(warehouse) if warehouse.version(TRIPS.silver) else DerivedSilver(spark, location)
 
-def clean(raw: DataFrame, entity: Entity, scope: Sequence[str] = ()) -> DataFrame:
+
+def clean(raw: DataFrame, entity: Entity) -> DataFrame:
     """Convert the valid rows, generate their keys and enforce the entity's unique key."""
     # Keys are taken from the position in the scan, which a retried task reproduces.
     generated = [f"monotonically_increasing_id() AS {entity.generated_key}"] if entity.is_child else []
-    rows = valid_rows(raw, entity, keep=[*scope, *generated])
-    return _one_per_key(rows, entity, scope) if entity.unique_key else rows
+    rows = valid_rows(raw, entity, keep=generated)
+    return _one_per_key(rows, entity) if entity.unique_key else rows
 
 
-def of_trips(children: DataFrame, trips: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def of_trips(children: DataFrame, trips: DataFrame) -> DataFrame:
     """The rows whose id is exactly that of one of ``trips``.
 
     Trip ids are unique, so an inner join does it. Unlike a semi join it is not pushed below
     the cleaning, and shuffles typed and pruned columns instead of all the raw text.
     """
-    key = [*scope, TRIP_ID]
-    return children.join(trips.selectExpr(*key), key).selectExpr(*children.columns)
-
-
-def fingerprint(values: Sequence[str]) -> str:
-    """A 64-bit hash that tells versions of one key apart.
-
-    The hash skips nulls, so the column numbers in between keep values from shifting.
-    """
-    return f"xxhash64({', '.join(f'{number}, {value}' for number, value in enumerate(values))})"
+    return children.join(trips.selectExpr(TRIP_ID), TRIP_ID).selectExpr(*children.columns)
 
 
 def with_stable_keys(rows: DataFrame, entity: Entity) -> DataFrame:
     """Renumber a child table from 1 in the order of its values, the same on every rebuild."""
-    values = [f.name for f in entity.kept_fields]
     # The old key only orders equal rows, and lets a large group of them spread over tasks.
-    return numbered(rows, [*values, entity.generated_key], entity.generated_key)
+    return numbered(rows, [*entity.value_columns, entity.generated_key], entity.generated_key)
 
 
-def _one_per_key(rows: DataFrame, entity: Entity, scope: Sequence[str]) -> DataFrame:
+def _one_per_key(rows: DataFrame, entity: Entity) -> DataFrame:
     """Keep one of a key's rows if they are all equal, and none if they differ.
 
     This is a single aggregate: copies collapse before the shuffle, and the columns that a
     query does not use are never shuffled.
     """
-    key = [*scope, *entity.unique_key]
-    version = fingerprint([f.name for f in entity.kept_fields if f.name not in key])
+    key = entity.unique_key
+    version = _fingerprint([f.name for f in entity.kept_fields if f.name not in key])
     # A row with a null in its key clashes with nothing, so it forms a group of its own.
-    incomplete = " OR ".join(f"{name} IS NULL" for name in entity.unique_key)
+    incomplete = " OR ".join(f"{name} IS NULL" for name in key)
     alone = f"if({incomplete}, {entity.generated_key}, NULL)" if entity.is_child else "0"
     merged = summarize_for_join(
         rows.selectExpr("*", f"{version} AS _version", f"{alone} AS _alone"),
@@ -116,3 +130,11 @@ def _one_per_key(rows: DataFrame, entity: Entity, scope: Sequence[str]) -> DataF
         **{name: f"any_value({name})" for name in rows.columns if name not in key},
     )
     return merged.where("_agreed").selectExpr(*rows.columns)
+
+
+def _fingerprint(values: Sequence[str]) -> str:
+    """A 64-bit hash that tells versions of one key apart.
+
+    The hash skips nulls, so the column numbers in between keep values from shifting.
+    """
+    return f"xxhash64({', '.join(f'{number}, {value}' for number, value in enumerate(values))})"

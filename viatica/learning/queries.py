@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viatica.layers.silver import Silver
+from viatica.layers.silver import open_silver
 from viatica.learning.anomalies import audit_queue
 from viatica.learning.costs import estimate_costs, estimation_error
 from viatica.learning.holdout import report_quality
@@ -18,7 +18,7 @@ from viatica.sources.warehouse import Warehouse
 
 def trip_cost_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each trip's cost, also where none is posted yet. The test error is logged and stored."""
-    silver = Silver.from_folder(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     estimates = estimate_costs(silver.trips, silver.unlinked(LEGS))
     report_quality(Warehouse.fresh(spark), "trip_cost", estimation_error(estimates))
     return estimates
@@ -26,7 +26,7 @@ def trip_cost_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leg_mode_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely transport mode of each leg, also where it is missing. The test accuracy is logged and stored."""
-    silver = Silver.from_folder(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     predictions = predict_modes(silver.trips, silver.unlinked(LEGS))
     report_quality(Warehouse.fresh(spark), "leg_mode", prediction_accuracy(predictions))
     return predictions
@@ -34,23 +34,23 @@ def leg_mode_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_spending_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's spending profile, one of five. The profiles' centres and sizes are stored."""
-    segmented = segment_trips(Silver.from_folder(spark, data_dir).trips)
+    segmented = segment_trips(open_silver(spark, data_dir).trips)
     Warehouse.fresh(spark).replace(SEGMENT_PROFILES, segment_profiles(segmented))
     return segmented
 
 
 def trip_purpose_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes found in the trips' purposes, with the spending on each."""
-    return spending_by_theme(Silver.from_folder(spark, data_dir).trips)
+    return spending_by_theme(open_silver(spark, data_dir).trips)
 
 
 def traveller_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each named trip with the person who made it, however the name was written, and that person's totals."""
-    silver = Silver.from_folder(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return resolve_persons(silver.trips, silver.raw(TRIPS))
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All trips in the order of an audit queue, with how unusual each is and why."""
-    silver = Silver.from_folder(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return audit_queue(silver.trips, *map(silver.unlinked, CHILDREN))

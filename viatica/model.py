@@ -96,6 +96,11 @@ class Entity:
         """The fields that reach silver, in file order."""
         return [f for f in self.fields if f.kind is not Kind.RAW_ONLY]
 
+    @property
+    def value_columns(self) -> list[str]:
+        """The silver columns apart from the generated key."""
+        return [f.name for f in self.kept_fields] + [d.name for d in self.derived]
+
     @property
     def required_columns(self) -> list[str]:
         """The silver columns that are never null."""

@@ -21,6 +21,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
+def computed_once(rows: DataFrame, /, **values: str) -> DataFrame:
+    """Add named SQL expressions that are costly and used several times.
+
+    The optimizer copies an ordinary column's expression into every filter on it. These come
+    out of a one-row generator instead, which filters cannot move below.
+    """
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in values.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))")
+
+
 def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
     """Group by ``keys`` and compute each named SQL aggregate. A key may be ``expr AS name``."""
     aggregates = (F.expr(f"{sql} AS {name}") for name, sql in measures.items())

@@ -13,7 +13,10 @@ from viatica.layers import gold
 from viatica.model import ENTITIES, LEGS, PAYMENTS, TRIPS, Table
 from viatica.operators.frames import stack
 from viatica.reports import headlines
-from viatica.sources.warehouse import Warehouse
+from viatica.sources.folders import Folder
+from viatica.sources.warehouse import MissingTableError, Warehouse
+
+_EDITIONS = "headlines"
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,8 @@ REPORTS = (
 def run_analysis(warehouse: Warehouse, output_dir: str) -> DataFrame:
     """Replace the gold table, the gold view and the reports below ``output_dir``; return their summary.
 
-    The silver tables are opened once, so all answers come from the same state.
+    The silver tables are opened once, so all answers come from the same state, and the reports
+    appear together, as ``<output_dir>/headlines/<edition>/<report>``.
     """
     spark = warehouse.spark
     silver = {entity.silver.name: warehouse.read(entity.silver) for entity in (TRIPS, PAYMENTS, LEGS)}
@@ -51,19 +55,33 @@ def run_analysis(warehouse: Warehouse, output_dir: str) -> DataFrame:
         totals = gold.payments_by_body(silver[TRIPS.silver.name], silver[PAYMENTS.silver.name])
         return warehouse.replace(gold.PAYMENTS_BY_BODY, totals)
 
-    def write(report: Report) -> None:
+    def write(report: Report, folder: str) -> None:
         source = publish_gold() if report.source is gold.PAYMENTS_BY_BODY else silver[report.source.name]
-        report.build(source).write.mode("overwrite").parquet(f"{output_dir}/{report.name}")
+        report.build(source).write.parquet(f"{folder}/{report.name}")
+
+    def write_all(folder: str) -> None:
+        writes = (partial(write, report, folder) for report in REPORTS)
+        side_by_side(spark, [partial(gold.publish_view, warehouse), *writes])
 
-    side_by_side(spark, [partial(gold.publish_view, warehouse), *(partial(write, report) for report in REPORTS)])
+    Folder(spark, output_dir).add_edition(_EDITIONS, write_all)
     return read_summary(spark, output_dir)
 
 
+def newest_reports(spark: SparkSession, output_dir: str) -> str:
+    """The folder that holds the current reports, each as Parquet under its name."""
+    output = Folder(spark, output_dir)
+    edition = output.newest_edition(_EDITIONS)
+    if edition is None:
+        raise MissingTableError(f"{output.location} holds no reports")
+    return output.path(f"{_EDITIONS}/{edition}")
+
+
 def read_summary(spark: SparkSession, output_dir: str) -> DataFrame:
-    """One row per written report and ranking, with the row's label and main figure."""
+    """One row per report and ranking of the newest edition, with the row's label and main figure."""
+    folder = newest_reports(spark, output_dir)
 
     def summary(report: Report) -> DataFrame:
-        rows = spark.read.parquet(f"{output_dir}/{report.name}")
+        rows = spark.read.parquet(f"{folder}/{report.name}")
         return rows.selectExpr(
             f"'{report.name}' AS report",
             "ranking" if "ranking" in rows.columns else "1 AS ranking",

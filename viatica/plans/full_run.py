@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from viatica.layers.silver import Silver
 from viatica.model import DEFAULT_YEAR, Table
 from viatica.plans.analysis import read_summary, run_analysis
 from viatica.plans.extraction import load_archives
@@ -28,7 +27,7 @@ def run_all_phases(
     phases = {
         "setup": lambda: create_tables(warehouse),
         "extraction": lambda: load_archives(warehouse, archives, year),
-        "transformation": lambda: rebuild_silver(warehouse, Silver.from_raw_layer(warehouse)),
+        "transformation": lambda: rebuild_silver(warehouse),
         "analysis": lambda: run_analysis(warehouse, output_dir),
     }
     for phase, run in phases.items():

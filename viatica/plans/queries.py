@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viatica.layers.silver import Silver
+from viatica.layers.silver import open_silver
 from viatica.model import ARCHIVE_ID, LEGS, PAYMENTS, TICKETS, TRIPS, Entity
 from viatica.plans.analysis import run_analysis, run_sql
 from viatica.plans.extraction import find_malformed_records, load_archives
@@ -82,7 +82,7 @@ def csv_folder_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and verify the four silver tables, and account for every raw row."""
-    return rebuild_silver(Warehouse.fresh(spark), Silver.from_folder(spark, data_dir))
+    return rebuild_silver(Warehouse.fresh(spark), open_silver(spark, data_dir).raw)
 
 
 def silver_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def silver_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def analysis_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, publish gold, write the eight headline reports and return their summary."""
     warehouse = Warehouse.fresh(spark)
-    store_silver(warehouse, Silver.from_folder(spark, data_dir), [PAYMENTS, LEGS])
+    store_silver(warehouse, open_silver(spark, data_dir), [PAYMENTS, LEGS])
     return run_analysis(warehouse, warehouse.root.path("reports"))
 
 
@@ -108,7 +108,7 @@ def archives_to_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def adhoc_sql_over_layers(spark: SparkSession, data_dir: str, text: str = COST_BY_SITUATION) -> DataFrame:
     """Store silver and answer an analyst's SQL over it; by default, cost by trip situation."""
     warehouse = Warehouse.fresh(spark)
-    store_silver(warehouse, Silver.from_folder(spark, data_dir))
+    store_silver(warehouse, open_silver(spark, data_dir))
     return run_sql(warehouse, text)
 
 

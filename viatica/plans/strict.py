@@ -10,20 +10,22 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from viatica.concurrency import side_by_side
-from viatica.layers.quarantine import refused_rows
 from viatica.layers.rules import DROPPED
-from viatica.layers.silver import Silver, of_trips
-from viatica.model import ARCHIVE_ID, ENTITIES, Entity, Table
+from viatica.layers.screening import Screening, screen
+from viatica.model import ARCHIVE_ID, CHILDREN, ENTITIES, TRIP_ID, TRIPS, Entity, Table
 from viatica.operators.frames import stack, summarize
 from viatica.plans.extraction import ARCHIVE_INTAKE
 from viatica.sources.archives import admitted
-from viatica.sources.scratch import materialize
+from viatica.sources.scratch import materialize, scratch_scope
 from viatica.sources.warehouse import Warehouse
 
 STRICT_OUTCOMES = Table("strict_outcomes")
 
+_KEY = [ARCHIVE_ID, "table_name"]
+
 
 def strict_table(entity: Entity) -> Table:
     """The silver rows of the extracts that loaded. Their keys are unique per archive only."""
@@ -32,44 +34,48 @@ def strict_table(entity: Entity) -> Table:
 
 def load_strictly(warehouse: Warehouse) -> DataFrame:
     """Validate the stored raw rows extract by extract, store what passes, and report the outcome."""
-    spark = warehouse.spark
-    silver = Silver.from_raw_layer(warehouse, scope=[ARCHIVE_ID])
-    trips = materialize(silver.trips)
-    breaches = stack(side_by_side(spark, (partial(_breaches, silver, entity, trips) for entity in ENTITIES)))
-    outcomes = warehouse.replace(STRICT_OUTCOMES, _outcomes(admitted(warehouse.read(ARCHIVE_INTAKE)), breaches))
-
-    def store(entity: Entity) -> DataFrame:
-        passed = outcomes.where(f"table_name = '{entity.silver.name}' AND status = 'loaded'")
-        passed_trips = trips.join(passed, ARCHIVE_ID, "left_semi")
-        rows = of_trips(silver.unlinked(entity), passed_trips, silver.scope) if entity.is_child else passed_trips
-        return _of_table(warehouse.replace(strict_table(entity), rows), entity)
-
-    key = [ARCHIVE_ID, "table_name"]
-    stored = stack(side_by_side(spark, (partial(store, entity) for entity in ENTITIES)))
-    return outcomes.join(summarize(stored, key, stored_rows="count(*)"), key, "left").selectExpr(
-        *key, "status", "breaches", "nvl(stored_rows, 0) AS rows_loaded"
+    with scratch_scope():
+        screenings = _screen_extracts(warehouse)
+        breaches = stack(
+            _of_table(screening.refused.where(~F.col("reason").isin(*DROPPED)), entity)
+            for entity, screening in screenings.items()
+        )
+        outcomes = warehouse.replace(STRICT_OUTCOMES, _outcomes(admitted(warehouse.read(ARCHIVE_INTAKE)), breaches))
+
+        def store(entity: Entity) -> DataFrame:
+            passed = outcomes.where(f"table_name = '{entity.silver.name}' AND status = 'loaded'")
+            rows = screenings[entity].loaded.join(passed, ARCHIVE_ID, "left_semi")
+            return _of_table(warehouse.replace(strict_table(entity), rows), entity)
+
+        stored = stack(side_by_side(warehouse.spark, (partial(store, entity) for entity in ENTITIES)))
+    return outcomes.join(summarize(stored, _KEY, stored_rows="count(*)"), _KEY, "left").selectExpr(
+        *_KEY, "status", "breaches", "nvl(stored_rows, 0) AS rows_loaded"
     )
 
 
-def _of_table(rows: DataFrame, entity: Entity) -> DataFrame:
-    return rows.selectExpr(ARCHIVE_ID, f"'{entity.silver.name}' AS table_name")
+def _screen_extracts(warehouse: Warehouse) -> dict[Entity, Screening]:
+    def screened(entity: Entity, trips: DataFrame | None = None) -> Screening:
+        return screen(warehouse.read(entity.raw), entity, trips, scope=[ARCHIVE_ID])
+
+    trips = screened(TRIPS)
+    accepted = materialize(trips.loaded.select(ARCHIVE_ID, TRIP_ID))
+    children = side_by_side(warehouse.spark, (partial(screened, child, accepted) for child in CHILDREN))
+    return dict(zip(ENTITIES, [trips, *children]))
 
 
-def _breaches(silver: Silver, entity: Entity, trips: DataFrame) -> DataFrame:
-    refused = refused_rows(silver.raw(entity), entity, trips, silver.scope)
-    return _of_table(refused.where(~refused.reason.isin(*DROPPED)), entity)
+def _of_table(rows: DataFrame, entity: Entity) -> DataFrame:
+    return rows.selectExpr(ARCHIVE_ID, f"'{entity.silver.name}' AS table_name")
 
 
 def _outcomes(archives: DataFrame, breaches: DataFrame) -> DataFrame:
     """Whether each archive's table is loaded, failed or skipped, and its number of breaches."""
-    key = [ARCHIVE_ID, "table_name"]
     tables = ", ".join(f"'{entity.silver.name}'" for entity in ENTITIES)
     return (
         archives.selectExpr(ARCHIVE_ID, f"posexplode(array({tables})) AS (step, table_name)")
-        .join(summarize(breaches, key, found="count(*)"), key, "left")
+        .join(summarize(breaches, _KEY, found="count(*)"), _KEY, "left")
         .selectExpr("*", f"min(if(found > 0, step, NULL)) OVER (PARTITION BY {ARCHIVE_ID}) AS failure")
         .selectExpr(
-            *key,
+            *_KEY,
             "CASE WHEN step = failure THEN 'failed' WHEN step > failure THEN 'skipped' ELSE 'loaded' END AS status",
             "if(step > failure, NULL, nvl(found, 0)) AS breaches",
         )

@@ -6,81 +6,82 @@ completed by running it again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from viatica.concurrency import side_by_side
-from viatica.layers.quarantine import FAULT_COLUMNS, refused_rows
 from viatica.layers.rules import DROPPED, REJECTED, REPEAT
+from viatica.layers.screening import FAULT_COLUMNS, refused_rows, screen
 from viatica.layers.silver import Silver, of_trips
 from viatica.model import CHILDREN, ENTITIES, TRIP_ID, TRIPS, Entity
 from viatica.operators.frames import stack, tally
 from viatica.quality.integrity import verify_silver
-from viatica.sources.scratch import materialize
+from viatica.sources.scratch import materialize, scratch_scope
 from viatica.sources.warehouse import Warehouse
 
 
-def rebuild_silver(warehouse: Warehouse, silver: Silver) -> DataFrame:
-    """Replace the silver tables and their quarantine, verify them and account for every raw row."""
-    spark = warehouse.spark
+def rebuild_silver(warehouse: Warehouse, read_raw: Callable[[Entity], DataFrame] | None = None) -> DataFrame:
+    """Replace the silver tables and their quarantine, verify them and account for every raw row.
 
-    def load_tables() -> None:
-        trips = warehouse.replace(TRIPS.silver, silver.trips)
-        side_by_side(spark, (partial(load_child, warehouse, silver, child, trips) for child in CHILDREN))
-
-    side_by_side(spark, [load_tables, partial(store_refused, warehouse, silver, TRIPS)])
+    The raw rows are those of the warehouse, unless ``read_raw`` gives others.
+    """
+    raw = {entity: read_raw(entity) if read_raw else warehouse.read(entity.raw) for entity in ENTITIES}
+    trips = load_table(warehouse, raw[TRIPS], TRIPS)
+    side_by_side(warehouse.spark, (partial(load_table, warehouse, raw[child], child, trips) for child in CHILDREN))
     verify_silver(warehouse)
-    return stack(_account(warehouse, silver, entity) for entity in ENTITIES)
-
+    return stack(_account(warehouse, raw[entity], entity) for entity in ENTITIES)
 
-def load_trips(warehouse: Warehouse, silver: Silver) -> DataFrame:
-    """Replace the silver trips and their quarantine; return the trips as stored."""
-    steps = [partial(warehouse.replace, TRIPS.silver, silver.trips), partial(store_refused, warehouse, silver, TRIPS)]
-    return side_by_side(warehouse.spark, steps)[0]
 
+def load_table(warehouse: Warehouse, raw: DataFrame, entity: Entity, trips: DataFrame | None = None) -> DataFrame:
+    """Replace one silver table and its quarantine, and return the table as stored.
 
-def load_child(warehouse: Warehouse, silver: Silver, child: Entity, trips: DataFrame) -> DataFrame:
-    """Replace one child table and its quarantine, given the accepted trips; return it as stored."""
-    steps = [partial(step, warehouse, silver, child, trips) for step in (_store_child, store_refused)]
-    return side_by_side(warehouse.spark, steps)[0]
+    A child table needs the accepted ``trips``. The quarantine keeps all raw columns, so that
+    rows can be repaired and loaded again.
+    """
+    with scratch_scope():
+        screening = screen(raw, entity, trips)
+        writes = [
+            partial(warehouse.replace, entity.silver, screening.loaded),
+            partial(warehouse.replace, entity.refused, screening.refused),
+        ]
+        side_by_side(warehouse.spark, writes)
+    return warehouse.read(entity.silver)
 
 
 def store_silver(warehouse: Warehouse, silver: Silver, children: Sequence[Entity] = CHILDREN) -> None:
     """Replace the silver trips and then the given child tables, without their quarantine."""
     trips = warehouse.replace(TRIPS.silver, silver.trips)
-    side_by_side(warehouse.spark, (partial(_store_child, warehouse, silver, child, trips) for child in children))
+
+    def store(child: Entity) -> None:
+        warehouse.replace(child.silver, of_trips(silver.unlinked(child), trips))
+
+    side_by_side(warehouse.spark, (partial(store, child) for child in children))
 
 
 def rebuild_quarantine(warehouse: Warehouse, silver: Silver) -> DataFrame:
     """Replace the quarantine of all four tables, and list each refused row with its fault."""
-    spark = warehouse.spark
 
-    def refuse_children() -> None:
+    def store(entity: Entity, trips: DataFrame | None = None) -> None:
+        warehouse.replace(entity.refused, refused_rows(silver.raw(entity), entity, trips))
+
+    def store_children() -> None:
         trips = materialize(silver.trips.select(TRIP_ID))
-        side_by_side(spark, (partial(store_refused, warehouse, silver, child, trips) for child in CHILDREN))
+        side_by_side(warehouse.spark, (partial(store, child, trips) for child in CHILDREN))
 
-    side_by_side(spark, [refuse_children, partial(store_refused, warehouse, silver, TRIPS)])
+    with scratch_scope():
+        side_by_side(warehouse.spark, [store_children, partial(store, TRIPS)])
     return stack(
         warehouse.read(entity.refused).selectExpr(f"'{entity.raw.name}' AS table_name", TRIP_ID, *FAULT_COLUMNS)
         for entity in ENTITIES
     )
 
 
-def store_refused(warehouse: Warehouse, silver: Silver, entity: Entity, trips: DataFrame | None = None) -> DataFrame:
-    """Replace one table's quarantine. It keeps all raw columns, so rows can be repaired and reloaded."""
-    return warehouse.replace(entity.refused, refused_rows(silver.raw(entity), entity, trips))
-
-
-def _store_child(warehouse: Warehouse, silver: Silver, child: Entity, trips: DataFrame) -> DataFrame:
-    return warehouse.replace(child.silver, of_trips(silver.unlinked(child), trips))
-
-
-def _account(warehouse: Warehouse, silver: Silver, entity: Entity) -> DataFrame:
+def _account(warehouse: Warehouse, raw: DataFrame, entity: Entity) -> DataFrame:
     refused = warehouse.read(entity.refused)
     return tally(
-        rows_read=silver.raw(entity),
+        rows_read=raw,
         rows_dropped=refused.where(refused.reason.isin(*DROPPED)),
         rows_rejected=refused.where(refused.reason.isin(*REJECTED)),
         rows_repeated=refused.where(refused.reason == REPEAT),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viatica.layers.silver import Silver
+from viatica.layers.silver import open_silver
 from viatica.model import ENTITIES, LEGS, TRIPS, Kind
 from viatica.operators.frames import stack
 from viatica.quality.constraints import constraint_violations, repeated_leg_numbers, repeated_trip_ids
@@ -41,7 +41,7 @@ def dq_text_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each silver constraint, the number of raw rows that break it."""
-    silver = Silver.from_folder(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return stack(constraint_violations(silver.raw(entity), entity, silver.trips) for entity in ENTITIES)
 
 
@@ -57,17 +57,17 @@ def dq_duplicate_leg_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_orphan_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments, tickets and legs that silver drops for want of a trip, and why."""
-    return orphans_by_cause(Silver.from_folder(spark, data_dir))
+    return orphans_by_cause(open_silver(spark, data_dir))
 
 
 def collated_trip_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orphaned ids that match a trip when case, accents and trailing spaces are ignored."""
-    return recoverable_orphans(Silver.from_folder(spark, data_dir))
+    return recoverable_orphans(open_silver(spark, data_dir))
 
 
 def collated_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of the report keys, with the group it joins when case and accents are ignored."""
-    silver = Silver.from_folder(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return spelling_groups(silver.trips, silver.payments, silver.legs)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viatica.layers import gold
-from viatica.layers.silver import Silver, of_trips
+from viatica.layers.silver import of_trips, open_silver
 from viatica.model import CHILDREN, LEGS, PAYMENTS, TICKETS
 from viatica.plans.transformation import store_silver
 from viatica.reports import fares, headlines, networks, payments, reconciliation, routes, spending, travellers
@@ -14,183 +14,183 @@ from viatica.sources.warehouse import Warehouse
 
 def top_bodies_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five superior bodies with the highest total net cost."""
-    return headlines.costliest_bodies(Silver.from_folder(spark, data_dir).trips)
+    return headlines.costliest_bodies(open_silver(spark, data_dir).trips)
 
 
 def top_destinations_by_mean_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three destination texts with the highest mean cost, among those with 30 trips or more."""
-    return headlines.costliest_destinations(Silver.from_folder(spark, data_dir).trips)
+    return headlines.costliest_destinations(open_silver(spark, data_dir).trips)
 
 
 def longest_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip that lasted longest, with its details and costs."""
-    return headlines.longest(Silver.from_folder(spark, data_dir).trips)
+    return headlines.longest(open_silver(spark, data_dir).trips)
 
 
 def longest_trips_with_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three longest trips that have a positive net cost."""
-    return headlines.longest_with_cost(Silver.from_folder(spark, data_dir).trips)
+    return headlines.longest_with_cost(open_silver(spark, data_dir).trips)
 
 
 def top_paying_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten bodies that paid most, read through the gold view of a fresh warehouse."""
     warehouse = Warehouse.fresh(spark)
-    store_silver(warehouse, Silver.from_folder(spark, data_dir), [PAYMENTS])
+    store_silver(warehouse, open_silver(spark, data_dir), [PAYMENTS])
     gold.publish_view(warehouse)
     return headlines.biggest_payers(gold.read_view(warehouse))
 
 
 def mean_payment_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment types ranked by their mean amount."""
-    return headlines.mean_by_payment_type(Silver.from_folder(spark, data_dir).payments)
+    return headlines.mean_by_payment_type(open_silver(spark, data_dir).payments)
 
 
 def legs_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transport modes ranked by their number of legs."""
-    return headlines.transport_modes(Silver.from_folder(spark, data_dir).legs)
+    return headlines.transport_modes(open_silver(spark, data_dir).legs)
 
 
 def top_destination_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten states in which most legs end."""
-    return headlines.busiest_states(Silver.from_folder(spark, data_dir).legs)
+    return headlines.busiest_states(open_silver(spark, data_dir).legs)
 
 
 def format_trip_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's cost and duration as they are displayed."""
-    return headlines.display_values(Silver.from_folder(spark, data_dir).trips)
+    return headlines.display_values(open_silver(spark, data_dir).trips)
 
 
 def monthly_cost_by_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each body's monthly cost by component, with running total and change on the month before."""
-    return spending.monthly_costs(Silver.from_folder(spark, data_dir).trips)
+    return spending.monthly_costs(open_silver(spark, data_dir).trips)
 
 
 def urgent_trip_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each body travels urgently, and how much more that costs."""
-    return spending.urgency_premium(Silver.from_folder(spark, data_dir).trips)
+    return spending.urgency_premium(open_silver(spark, data_dir).trips)
 
 
 def cost_by_duration_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """How cost grows with duration, and how many trips of each length have a cost at all."""
-    return spending.costs_by_duration(Silver.from_folder(spark, data_dir).trips)
+    return spending.costs_by_duration(open_silver(spark, data_dir).trips)
 
 
 def cost_by_single_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single destinations, instead of whole destination texts, ranked by mean trip cost."""
-    return spending.costs_by_single_destination(Silver.from_folder(spark, data_dir).trips)
+    return spending.costs_by_single_destination(open_silver(spark, data_dir).trips)
 
 
 def trips_under_way_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each body's trips under way per day, with their cost spread over the days travelled."""
-    return spending.daily_activity(Silver.from_folder(spark, data_dir).trips)
+    return spending.daily_activity(open_silver(spark, data_dir).trips)
 
 
 def payments_rollup_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments from the grand total down through body and paying agency to paying unit."""
-    silver = Silver.from_folder(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return payments.payer_drill_down(silver.trips, silver.unlinked(PAYMENTS))
 
 
 def cross_body_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which bodies pay for other bodies' trips."""
-    silver = Silver.from_folder(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return payments.payments_between_bodies(silver.trips, silver.raw(PAYMENTS))
 
 
 def duplicate_payment_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal payments made more than once for the same trip, and the money at stake."""
-    silver = Silver.from_folder(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return payments.repeated_payments(silver.trips, silver.unlinked(PAYMENTS))
 
 
 def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the median and upper quantiles of the payments of each type."""
-    return payments.estimated_quantiles(Silver.from_folder(spark, data_dir).payments)
+    return payments.estimated_quantiles(open_silver(spark, data_dir).payments)
 
 
 def reconcile_cost_by_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per body, the net cost stated on its trips beside the sum of their payments."""
-    silver = Silver.from_folder(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return reconciliation.gaps_by_body(silver.trips, silver.unlinked(PAYMENTS))
 
 
 def reconcile_cost_by_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips whose stated cost disagrees with their payments or their tickets."""
-    silver = Silver.from_folder(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return reconciliation.gaps_by_trip(silver.trips, silver.unlinked(PAYMENTS), silver.unlinked(TICKETS))
 
 
 def trips_awaiting_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips for which no cost, payment or ticket has been posted yet."""
-    silver = Silver.from_folder(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return reconciliation.awaiting_costs(silver.trips, *map(silver.unlinked, CHILDREN))
 
 
 def ticket_route_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest, median, highest and total fare of every route and transport mode."""
-    return fares.route_benchmarks(Silver.from_folder(spark, data_dir).tickets)
+    return fares.route_benchmarks(open_silver(spark, data_dir).tickets)
 
 
 def ticket_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets that cost over three times the median of comparable tickets."""
-    return fares.overpriced(Silver.from_folder(spark, data_dir).tickets)
+    return fares.overpriced(open_silver(spark, data_dir).tickets)
 
 
 def ticket_lead_time_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How early each body buys its tickets, and what buying late costs."""
-    silver = Silver.from_folder(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return fares.fares_by_lead_time(silver.trips, silver.unlinked(TICKETS))
 
 
 def state_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legs between each pair of states, with the leading transport mode."""
-    silver = Silver.from_folder(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return routes.state_flows(silver.trips, silver.unlinked(LEGS))
 
 
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city-to-city routes that carry at least a thousandth of all legs."""
-    return routes.frequent_routes(Silver.from_folder(spark, data_dir).legs)
+    return routes.frequent_routes(open_silver(spark, data_dir).legs)
 
 
 def trip_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's route, with its missing legs, jumps and reversed dates."""
-    silver = Silver.from_folder(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return of_trips(routes.itineraries(silver.unlinked(LEGS)), silver.trips)
 
 
 def per_diem_by_destination_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-diem spending allocated to the states where the days were spent."""
-    silver = Silver.from_folder(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return routes.per_diems_by_state(silver.trips, silver.unlinked(LEGS))
 
 
 def city_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's importance as a hub in the network of travelled legs."""
-    return networks.hub_scores(Silver.from_folder(spark, data_dir).legs)
+    return networks.hub_scores(open_silver(spark, data_dir).legs)
 
 
 def cheapest_fares_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest chain of routes from the busiest city to every other, beside the direct fare."""
-    return networks.cheapest_from_hub(Silver.from_folder(spark, data_dir).tickets)
+    return networks.cheapest_from_hub(open_silver(spark, data_dir).tickets)
 
 
 def top_travellers_per_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten travellers on whom each body spent most."""
-    return travellers.costliest_per_body(Silver.from_folder(spark, data_dir).trips)
+    return travellers.costliest_per_body(open_silver(spark, data_dir).trips)
 
 
 def overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips during which the same traveller was also booked on another."""
-    return travellers.double_bookings(Silver.from_folder(spark, data_dir).trips)
+    return travellers.double_bookings(open_silver(spark, data_dir).trips)
 
 
 def co_traveller_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The circles of people who are connected by travelling together."""
-    return travellers.travel_circles(Silver.from_folder(spark, data_dir).trips)
+    return travellers.travel_circles(open_silver(spark, data_dir).trips)
 
 
 def approx_travellers_by_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different people travelled per body and month, from stored sketches that merge."""
-    sketches = travellers.monthly_sketches(Silver.from_folder(spark, data_dir).trips)
+    sketches = travellers.monthly_sketches(open_silver(spark, data_dir).trips)
     return travellers.estimated_headcounts(Warehouse.fresh(spark).replace(travellers.TRAVELLER_SKETCHES, sketches))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viatica.functions.text import within_latin1
 from viatica.model import Entity
+from viatica.sources.folders import Folder
 
 # The source format: Latin-1, one header, ';' between fields, quotes doubled inside quotes.
 FIELD_FORMAT = {
@@ -22,15 +23,14 @@ RECORDS_PER_FILE = 250_000
 
 
 def write_extract(rows: DataFrame, entity: Entity, export_root: str) -> str:
-    """Write raw rows in the source format, replacing an earlier export, and return the folder.
+    """Write raw rows in the source format, as the edition that replaces earlier exports; return its folder.
 
     Null becomes an empty field, and a code point that Latin-1 lacks becomes ``?``.
     """
-    folder = f"{export_root}/{entity.name}_csv"
     fields = rows.selectExpr(*(f"{within_latin1(name)} AS {name}" for name in entity.raw_columns))
     writer = fields.write.options(**FILE_FORMAT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.mode("overwrite").csv(folder)
-    return folder
+    exports = Folder(rows.sparkSession, export_root)
+    return exports.path(exports.add_edition(f"{entity.name}_csv", writer.csv))
 
 
 def read_extract(spark: SparkSession, entity: Entity, path: str) -> DataFrame:

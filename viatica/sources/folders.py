@@ -1,7 +1,15 @@
-"""Folders on any file system that Spark can write to."""
+"""Folders on any file system that Spark can write to, and numbered editions inside them.
+
+Output is never overwritten. It is written to a hidden folder and, once complete, renamed to
+the next number. Readers take the highest number, so they see either the old or the new output.
+"""
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -9,8 +17,8 @@ class Folder:
     """A folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        path = self._hadoop_path(location)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = self._hadoop_path(str(location))
         self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location: str = self._files.makeQualified(path).toString()
 
@@ -19,18 +27,30 @@ class Folder:
         return f"{self.location}/{name}"
 
     def names(self) -> list[str]:
-        return sorted(entry.getPath().getName() for entry in self._files.globStatus(self._entry("*")) or ())
+        return [entry.getPath().getName() for entry in self._matches("*")]
 
     def last_match(self, pattern: str) -> str | None:
         """The name of the entry that sorts last among those matching a glob, if there is one."""
-        matches = self._files.globStatus(self._entry(pattern))
+        matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def rename(self, source: str, target: str) -> None:
-        """Give an entry a name that is not in use yet."""
-        destination = self._entry(target)
-        if self._files.exists(destination) or not self._files.rename(self._entry(source), destination):
-            raise OSError(f"could not move {self.path(source)} to {self.path(target)}")
+    def newest_edition(self, name: str) -> str | None:
+        """The highest numbered folder inside ``name``, if there is one."""
+        return self.last_match(f"{name}/{'[0-9]' * 9}*")
+
+    def add_edition(self, name: str, write: Callable[[str], object], label: str | None = None) -> str:
+        """Let ``write`` fill a new folder, make that the newest edition of ``name`` and return its entry."""
+        draft = f"{name}/_draft-{uuid.uuid4().hex}"
+        try:
+            write(self.path(draft))
+        except Exception:
+            self.remove(draft)
+            raise
+        number = int((self.newest_edition(name) or "0").partition(".")[0]) + 1
+        edition = f"{name}/{edition_name(number, label)}"
+        if not self._files.rename(self._entry(draft), self._entry(edition)):
+            raise OSError(f"could not move {self.path(draft)} to {self.path(edition)}")
+        return edition
 
     def remove(self, name: str) -> None:
         entry = self._entry(name)
@@ -42,3 +62,16 @@ class Folder:
 
     def _entry(self, name: str):
         return self._hadoop_path(self.path(name))
+
+    def _matches(self, pattern: str):
+        return self._files.globStatus(self._hadoop_path(f"{without_globs(self.location)}/{pattern}")) or ()
+
+
+def edition_name(number: int, label: str | None = None) -> str:
+    """A name such as ``000000002`` or ``000000002.postings-7``, which sorts by its number."""
+    return f"{number:09d}.{label}" if label else f"{number:09d}"
+
+
+def without_globs(location: str) -> str:
+    """A location escaped so that, as the start of a glob, it matches only itself."""
+    return re.sub(r"([][*?{}\\])", r"\\\1", str(location))

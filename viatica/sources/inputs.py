@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viatica.model import ENTITIES, PAYMENTS, TRIPS
+from viatica.sources.folders import without_globs
 
 
 @dataclass(frozen=True)
@@ -29,9 +29,8 @@ class Input:
     def stream(self, spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
         """The table as a file stream. ``options``, such as ``maxBytesPerTrigger``, go to Spark."""
         # A file stream takes a plain path for a folder; a glob also matches a single file.
-        folder = re.sub(r"([][*?{}\\])", r"\\\1", str(data_dir))
         reader = spark.readStream.schema(self.schema).options(**options)
-        return reader.parquet(f"{folder}/{self.name}.{{parquet}}")
+        return reader.parquet(f"{without_globs(data_dir)}/{self.name}.{{parquet}}")
 
 
 ARCHIVES = Input(

@@ -1,13 +1,16 @@
 """Parquet tables that are replaced or extended in one step, and named in Spark's catalog.
 
-A table lives in ``<root>/<table>/<version>/<part>/``. Rows are written to a hidden folder and
-renamed into place when complete, so a job that stops half-way leaves the table as it was, and
-a table can be rebuilt from its own rows. Each table has one writer at a time.
+Spark's own overwrite deletes a Parquet table before it writes the new rows. Here a table lives
+in ``<root>/<table>/<version>/<part>/``, and a version or part appears only when it is complete.
+A job that stops half-way leaves the table as it was, and a table can be rebuilt from its own
+rows. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import logging
 import re
+import threading
 import uuid
 from collections import defaultdict, deque
 
@@ -16,13 +19,15 @@ from pyspark.sql.types import StructType
 
 from viatica.model import Table
 from viatica.operators.frames import empty_frame
-from viatica.sources.folders import Folder
+from viatica.sources.folders import Folder, edition_name
 from viatica.sources.scratch import shared_folder
 
 # A stream replaces its totals at every trigger. This many of a run's own versions stay
 # readable for queries still under way; versions from earlier runs are never removed.
 VERSIONS_KEPT = 10
 
+_log = logging.getLogger(__name__)
+
 
 class MissingTableError(LookupError):
     """A job needs a table that no earlier job has stored."""
@@ -39,7 +44,8 @@ class Warehouse:
         self.root = Folder(spark, root)
         self._columns: dict[str, tuple[str, StructType]] = {}
         self._own_versions: dict[str, deque[str]] = defaultdict(deque)
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(self.root.location)}")
+        self._catalog_lock = threading.Lock()
+        self._has_schema = False
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
@@ -53,10 +59,9 @@ class Warehouse:
         A write that names a ``batch`` is skipped if the table already holds that batch.
         """
         if not (batch and self.holds(table, batch)):
-            pending = self._pending(table)
-            version = f"{table.name}/{_after(self.version(table))}"
-            rows.write.parquet(self.root.path(f"{pending}/{_after(None, batch)}"))
-            self.root.rename(pending, version)
+            first_part = edition_name(1, batch)
+            version = self.root.add_edition(table.name, lambda draft: rows.write.parquet(f"{draft}/{first_part}"))
+            _log.info("replaced %s", self.root.path(version))
             self._register(table, rows.schema)
             self._retire(table, version)
         return self.read(table)
@@ -74,9 +79,8 @@ class Warehouse:
             stored = self.read(table)
             if lacking := set(stored.dtypes) - set(rows.dtypes):
                 raise ValueError(f"rows for {table.name} lack its columns {sorted(lacking)}")
-            pending, current = self._pending(table), f"{table.name}/{version}"
-            rows.write.parquet(self.root.path(pending))
-            self.root.rename(pending, f"{current}/{_after(self._newest(current), batch)}")
+            part = self.root.add_edition(f"{table.name}/{version}", rows.write.parquet, batch)
+            _log.info("appended %s", self.root.path(part))
             self._register(table, rows.schema)
         return self.read(table)
 
@@ -87,7 +91,7 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later writes do not show in the returned frame."""
-        reader = self.spark.read.schema(self._schema(table)).option("recursiveFileLookup", True)
+        reader = self.spark.read.schema(self._columns_of(table)).option("recursiveFileLookup", True)
         return reader.parquet(self.root.path(self._current(table)))
 
     def read_or_empty(self, table: Table, schema: StructType | str) -> DataFrame:
@@ -96,38 +100,43 @@ class Warehouse:
 
     def version(self, table: Table) -> str | None:
         """A name that changes whenever the table is replaced; ``None`` if it does not exist."""
-        return self._newest(table.name)
+        return self.root.newest_edition(table.name)
 
     def table_names(self) -> list[str]:
-        return [name for name in self.root.names() if self._newest(name)]
+        return [name for name in self.root.names() if self.root.newest_edition(f"{name}/[0-9]*")]
 
     def holds(self, table: Table, batch: str) -> bool:
         """Whether a write named ``batch`` is part of the table's current content."""
+        if not re.fullmatch(r"[\w-]+", batch, re.ASCII):
+            raise ValueError(f"batch name {batch!r} must consist of letters, digits, '_' and '-'")
         version = self.version(table)
         return bool(version and self.root.last_match(f"{table.name}/{version}/*.{batch}"))
 
     def attach(self, table: Table) -> str:
         """Make sure that the catalog knows a stored table, and return its name there."""
-        self._register(table, self._schema(table))
+        self._register(table, self._columns_of(table))
         return self.qualified(table.name)
 
     def qualified(self, name: str) -> str:
-        return f"{self.schema}.{name}"
+        """The catalog name of one of this warehouse's tables or views."""
+        return f"{self._catalog_schema()}.{name}"
 
     def sql(self, text: str) -> DataFrame:
         """Run SQL in which this warehouse's tables and views go by their bare names."""
         previous = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(self.schema)
+        self.spark.catalog.setCurrentDatabase(self._catalog_schema())
         try:
             return self.spark.sql(text)
         finally:
             self.spark.catalog.setCurrentDatabase(previous)
 
-    def _pending(self, table: Table) -> str:
-        return f"{table.name}/_pending-{uuid.uuid4().hex}"
-
-    def _newest(self, folder: str) -> str | None:
-        return self.root.last_match(f"{folder}/[0-9]*")
+    def _catalog_schema(self) -> str:
+        """The schema's name. It is created on first use, so reading a warehouse leaves the catalog alone."""
+        with self._catalog_lock:
+            if not self._has_schema:
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {_literal(self.root.location)}")
+                self._has_schema = True
+        return self.schema
 
     def _current(self, table: Table) -> str:
         version = self.version(table)
@@ -137,9 +146,9 @@ class Warehouse:
 
     def _newest_part(self, table: Table) -> str:
         current = self._current(table)
-        return f"{current}/{self._newest(current)}"
+        return f"{current}/{self.root.newest_edition(current)}"
 
-    def _schema(self, table: Table) -> StructType:
+    def _columns_of(self, table: Table) -> StructType:
         part = self._newest_part(table)
         known_part, schema = self._columns.get(table.name, (None, None))
         if known_part != part:
@@ -172,13 +181,5 @@ class Warehouse:
             self.root.remove(own.popleft())
 
 
-def _after(previous: str | None, batch: str | None = None) -> str:
-    """The next numbered folder name, such as ``000000002`` or ``000000002.postings-7``."""
-    if batch and not re.fullmatch(r"[\w-]+", batch, re.ASCII):
-        raise ValueError(f"batch name {batch!r} must consist of letters, digits, '_' and '-'")
-    number = int(previous.partition(".")[0]) + 1 if previous else 1
-    return f"{number:09d}.{batch}" if batch else f"{number:09d}"
-
-
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

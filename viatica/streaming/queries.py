@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viatica.layers.silver import Silver
+from viatica.layers.silver import open_silver
 from viatica.model import PAYMENTS, TICKETS, TRIP_ID
 from viatica.sources.inputs import ARCHIVES, POSTINGS, RAW, REVISIONS
 from viatica.sources.scratch import materialize
@@ -22,7 +22,7 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_payments_by_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw payments into the gold totals per superior body."""
     warehouse = Warehouse.fresh(spark)
-    trips = materialize(Silver.from_folder(spark, data_dir).trips.select(TRIP_ID, "nome_orgao_superior"))
+    trips = materialize(open_silver(spark, data_dir).trips.select(TRIP_ID, "nome_orgao_superior"))
     totals.start_payment_totals(warehouse, RAW[PAYMENTS].stream(spark, data_dir), trips).awaitTermination()
     return totals.payment_totals(warehouse)
 
@@ -30,7 +30,7 @@ def stream_gold_payments_by_body(spark: SparkSession, data_dir: str) -> DataFram
 def stream_daily_ticket_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw tickets into totals per day of issue and transport mode."""
     warehouse = Warehouse.fresh(spark)
-    trips = materialize(Silver.from_folder(spark, data_dir).trips.select(TRIP_ID))
+    trips = materialize(open_silver(spark, data_dir).trips.select(TRIP_ID))
     totals.start_daily_tickets(warehouse, RAW[TICKETS].stream(spark, data_dir), trips).awaitTermination()
     return totals.daily_tickets(warehouse)
 
@@ -44,7 +44,7 @@ def stream_latest_trip_revision(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_overpayment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the late payments, and list the trips that they take above their net cost."""
-    warehouse, silver = Warehouse.fresh(spark), Silver.from_folder(spark, data_dir)
+    warehouse, silver = Warehouse.fresh(spark), open_silver(spark, data_dir)
     postings = POSTINGS.stream(spark, data_dir)
     alerts.start_overpayment_alerts(warehouse, postings, silver.trips, silver.unlinked(PAYMENTS)).awaitTermination()
     return alerts.overpayments(warehouse)

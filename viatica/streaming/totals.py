@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from viatica.concurrency import side_by_side
 from viatica.functions.amounts import money_sum
 from viatica.layers import gold
-from viatica.layers.quarantine import refused_rows
 from viatica.layers.rules import valid_rows
+from viatica.layers.screening import refused_rows
 from viatica.layers.silver import of_trips
 from viatica.model import PAYMENTS, TICKETS, TRIP_ID, Table
 from viatica.operators.frames import summarize
