@@ -9,8 +9,8 @@ from viatica.concurrency import side_by_side
 from viatica.layers import gold
 from viatica.layers.rules import valid_rows
 from viatica.layers.screening import refused_rows
-from viatica.layers.silver import of_trips
-from viatica.model import PAYMENTS, TRIPS, Table
+from viatica.model import PAYMENTS, TRIP_ID, TRIPS, Table
+from viatica.operators.skew import salted_join
 from viatica.sources.warehouse import Warehouse
 
 POSTING_ID = "id_lancamento"
@@ -22,7 +22,8 @@ _KEY = PAYMENTS.generated_key
 
 def accepted_postings(postings: DataFrame, trips: DataFrame) -> DataFrame:
     """The postings that silver accepts as payments, converted, each once. Redeliveries are copies."""
-    return of_trips(valid_rows(postings, PAYMENTS, keep=[POSTING_ID, POSTED_AT]).distinct(), trips)
+    valid = valid_rows(postings, PAYMENTS, keep=[POSTING_ID, POSTED_AT]).distinct()
+    return salted_join(valid, trips.select(TRIP_ID), [TRIP_ID], spread_by=POSTING_ID, source=postings)
 
 
 def merge_postings(warehouse: Warehouse, postings: DataFrame) -> None:

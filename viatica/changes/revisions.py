@@ -14,6 +14,7 @@ from viatica.layers.screening import invalid_rows
 from viatica.model import CHILDREN, TRIP_ID, TRIPS, Entity, Table
 from viatica.operators.frames import latest_per_key, stack, tally
 from viatica.operators.ordered import neighbours
+from viatica.operators.skew import salted_join
 from viatica.quality.integrity import verify_no_orphans
 from viatica.sources.warehouse import Warehouse
 
@@ -77,9 +78,12 @@ def delete_withdrawn(warehouse: Warehouse, winners: DataFrame) -> DataFrame:
 
     def delete(entity: Entity) -> DataFrame:
         before = warehouse.read(entity.silver)
-        after = warehouse.replace(entity.silver, before.join(withdrawn, TRIP_ID, "left_anti").select(*before.columns))
+        after = warehouse.replace(entity.silver, salted_join(before, withdrawn, [TRIP_ID], "left_anti"))
         return tally(rows_before=before, rows_after=after).selectExpr(
-            f"'{entity.silver.name}' AS table_name", "rows_before", "rows_before - rows_after AS rows_deleted", "rows_after"
+            f"'{entity.silver.name}' AS table_name",
+            "rows_before",
+            "rows_before - rows_after AS rows_deleted",
+            "rows_after",
         )
 
     children = side_by_side(warehouse.spark, (partial(delete, child) for child in CHILDREN))

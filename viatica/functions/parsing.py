@@ -15,62 +15,58 @@ MALFORMED = "malformed"
 OVERFLOW = "overflow"
 IMPOSSIBLE = "impossible"
 
+# The accepted shapes, each with optional padding. Dots in an amount mean nothing, wherever they stand.
+_MONEY = r"\A *+\.*+[+-]?+(?=[.,]*+[0-9])[0-9.]*+,?+[0-9.]*+ *+\z"
+_DATE = r"\A *+([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) *+\z"
+_SEQUENCE = r"\A *+[0-9]++ *+\z"
+
 
 def parse_money(text: str) -> str:
     """``1.234,50`` as ``decimal(10,2)``. Further decimals are rounded half away from zero."""
-    number = f"replace(replace({text}, '.', ''), ',', '.')"
-    return f"if({_looks_like_money(text)}, try_cast({number} AS decimal(10,2)), NULL)"
+    number = f"try_cast(replace(replace({text}, '.', ''), ',', '.') AS decimal(10,2))"
+    # Most published amounts are zero, and are spared the pattern and the cast.
+    return f"CASE WHEN {text} = '0,00' THEN 0.00 WHEN {_matches(text, _MONEY)} THEN {number} END"
 
 
 def parse_date(text: str) -> str:
     """``30/06/2025`` or ``1/6/2025`` as a date of the years 1 to 9999."""
-    day = f"substring_index(trim({text}), '/', 1)"
-    month = f"substring_index(substring_index({text}, '/', 2), '/', -1)"
-    year = f"substring_index(trim({text}), '/', -1)"
-    date = f"try_cast(concat_ws('-', {year}, {month}, {day}) AS date)"
-    return f"if({_looks_like_date(text)} AND NOT contains({text}, '/0000'), {date}, NULL)"
+    # Text of any other shape is caught whole by the second branch and becomes "--", which is no date.
+    year_first = f"regexp_replace({text}, r'{_DATE}|(?s).+', '$3-$2-$1')"
+    return f"if(contains({text}, '/0000'), NULL, try_cast({year_first} AS date))"
 
 
 def parse_sequence(text: str) -> str:
     """Plain digits as an ``int``. Signs and decimal marks are not allowed."""
-    return f"if({_looks_like_sequence(text)}, try_cast({text} AS int), NULL)"
+    return f"if({_matches(text, _SEQUENCE)}, try_cast({text} AS int), NULL)"
 
 
 def money_status(text: str) -> str:
     """``blank``, ``malformed``, ``overflow`` or ``ok``."""
-    return _status(text, _looks_like_money(text), parse_money(text), OVERFLOW)
+    return _status(text, _MONEY, parse_money(text), OVERFLOW)
 
 
 def date_status(text: str) -> str:
     """``blank``, ``malformed``, ``impossible`` or ``ok``."""
-    return _status(text, _looks_like_date(text), parse_date(text), IMPOSSIBLE)
+    return _status(text, _DATE, parse_date(text), IMPOSSIBLE)
 
 
 def sequence_status(text: str) -> str:
     """``blank``, ``malformed``, ``overflow`` or ``ok``."""
-    return _status(text, _looks_like_sequence(text), parse_sequence(text), OVERFLOW)
+    return _status(text, _SEQUENCE, parse_sequence(text), OVERFLOW)
 
 
 PARSERS = {Kind.MONEY: parse_money, Kind.DATE: parse_date, Kind.SEQUENCE: parse_sequence}
 STATUSES = {Kind.MONEY: money_status, Kind.DATE: date_status, Kind.SEQUENCE: sequence_status}
 
 
-def _looks_like_money(text: str) -> str:
-    return rf"replace(trim({text}), '.', '') RLIKE r'\A[+-]?+(?=,?[0-9])[0-9]*+,?+[0-9]*+\z'"
-
-
-def _looks_like_date(text: str) -> str:
-    return rf"{text} RLIKE r'\A *+[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} *+\z'"
-
-
-def _looks_like_sequence(text: str) -> str:
-    return rf"{text} RLIKE r'\A *+[0-9]++ *+\z'"
+def _matches(text: str, shape: str) -> str:
+    return f"rlike({text}, r'{shape}')"
 
 
-def _status(text: str, well_formed: str, value: str, out_of_range: str) -> str:
+def _status(text: str, shape: str, value: str, out_of_range: str) -> str:
     return (
         f"CASE WHEN {is_blank(text)} THEN '{BLANK}'"
-        f" WHEN NOT ({well_formed}) THEN '{MALFORMED}'"
+        f" WHEN NOT {_matches(text, shape)} THEN '{MALFORMED}'"
         f" WHEN {value} IS NULL THEN '{out_of_range}'"
         f" ELSE '{OK}' END"
     )

@@ -25,7 +25,8 @@ from viatica.layers.rules import (
     with_typed_values,
 )
 from viatica.model import TRIP_ID, Entity
-from viatica.operators.frames import computed_once, summarize, summarize_for_join
+from viatica.operators.frames import computed_once, summarize
+from viatica.operators.skew import SCAN_POSITION, salted_join
 from viatica.sources.scratch import materialize
 
 FAULT_COLUMNS = ("reason", "column_name", "raw_value")
@@ -65,13 +66,13 @@ def invalid_rows(raw: DataFrame, entity: Entity) -> DataFrame:
 
 
 def _judged(raw: DataFrame, entity: Entity, trips: DataFrame | None, scope: Sequence[str]) -> DataFrame:
-    """Converted rows with their first fault. ``_doubtful`` ones have a fault or a rival, and keep their ``_raw`` text."""
+    """Converted rows with their first fault. ``_doubtful`` ones have a fault or a rival, and keep the ``_raw`` row."""
     rules = row_rules(entity)
     if entity.is_child:
         precedence = sum(rule.reason == MISSING_REQUIRED for rule in rules)
         rules.insert(precedence, Rule(ORPHAN, None, "_orphan"))
     # Rows are numbered by their position in the scan, which a retried task reproduces.
-    numbered = raw.selectExpr("*", "monotonically_increasing_id() AS _row")
+    numbered = raw.selectExpr("*", f"{SCAN_POSITION} AS _row")
     faults = _with_first_fault(_with_key_checks(numbered, entity, trips, scope), entity, rules)
     doubtful = "(_rule IS NOT NULL OR _repeated)"
     verdict = [
@@ -85,29 +86,32 @@ def _judged(raw: DataFrame, entity: Entity, trips: DataFrame | None, scope: Sequ
 
 def _with_key_checks(raw: DataFrame, entity: Entity, trips: DataFrame | None, scope: Sequence[str]) -> DataFrame:
     """Add ``_orphan``, for a row without a trip, and ``_repeated``, for one whose unique key is on others too."""
+
+    def with_orphan_check(rows: DataFrame) -> DataFrame:
+        if not entity.is_child:
+            return rows.selectExpr("*", "false AS _orphan")
+        link = [*scope, TRIP_ID]
+        known = trips.selectExpr(*link, "true AS _has_trip")
+        linked = salted_join(rows, known, link, "left", spread_by="_row", source=raw)
+        return linked.selectExpr(*rows.columns, "_has_trip IS NULL AS _orphan")
+
     if not entity.unique_key:
-        return _with_orphan_check(raw, entity, trips, scope).selectExpr("*", "false AS _repeated")
+        return with_orphan_check(raw).selectExpr("*", "false AS _repeated")
     parts = [
         f.name if f.stays_text else f"{PARSERS[f.kind](f.name)} AS {f.name}"
         for f in entity.fields
         if f.name in entity.unique_key
     ]
     complete = " AND ".join(f"{name} IS NOT NULL" for name in entity.unique_key)
-    keys = _with_orphan_check(summarize(raw, [*scope, *parts], _rows="count(*)"), entity, trips, scope).selectExpr(
-        f"struct({', '.join([*scope, *entity.unique_key])}) AS _key", "_orphan", f"_rows > 1 AND {complete} AS _repeated"
+    keys = with_orphan_check(summarize(raw, [*scope, *parts], _rows="count(*)", _row="min(_row)")).selectExpr(
+        f"struct({', '.join([*scope, *entity.unique_key])}) AS _key",
+        "_orphan",
+        f"_rows > 1 AND {complete} AS _repeated",
     )
     # Stored, the list has a known size, and Spark broadcasts it as long as it is small.
     exceptions = materialize(keys.where("_orphan OR _repeated"))
     keyed = raw.selectExpr("*", f"struct({', '.join([*scope, *parts])}) AS _key")
-    return keyed.join(exceptions, "_key", "left").fillna(False, ["_orphan", "_repeated"])
-
-
-def _with_orphan_check(rows: DataFrame, entity: Entity, trips: DataFrame | None, scope: Sequence[str]) -> DataFrame:
-    if not entity.is_child:
-        return rows.selectExpr("*", "false AS _orphan")
-    link = [*scope, TRIP_ID]
-    linked = rows.join(trips.selectExpr(*link, "true AS _has_trip"), link, "left")
-    return linked.selectExpr(*rows.columns, "_has_trip IS NULL AS _orphan")
+    return salted_join(keyed, exceptions, ["_key"], "left", spread_by="_row").fillna(False, ["_orphan", "_repeated"])
 
 
 def _with_first_fault(raw: DataFrame, entity: Entity, rules: Sequence[Rule]) -> DataFrame:
@@ -126,12 +130,12 @@ def _settled(doubtful: DataFrame, entity: Entity, scope: Sequence[str]) -> DataF
         return doubtful
     key = [*scope, *entity.unique_key]
     version = f"struct({', '.join(entity.value_columns)})"
-    rivals = summarize_for_join(
+    rivals = summarize(
         doubtful.where("reason IS NULL"), key, _conflict=f"min({version}) <> max({version})", _first="min(_row)"
     )
     clash = f"CASE WHEN _conflict THEN '{KEY_CONFLICT}' WHEN _row <> _first THEN '{REPEAT}' END"
-    settled = doubtful.join(rivals, key, "left").withColumn("reason", F.expr(f"nvl(reason, {clash})"))
-    return settled.selectExpr(*doubtful.columns)
+    compared = salted_join(doubtful, rivals, key, "left", spread_by="_row")
+    return compared.withColumn("reason", F.expr(f"nvl(reason, {clash})")).selectExpr(*doubtful.columns)
 
 
 def _refused(judged: DataFrame, entity: Entity) -> DataFrame:

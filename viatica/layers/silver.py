@@ -12,6 +12,7 @@ from viatica.layers.rules import valid_rows
 from viatica.model import LEGS, PAYMENTS, TICKETS, TRIP_ID, TRIPS, Entity
 from viatica.operators.frames import summarize_for_join
 from viatica.operators.ordered import numbered
+from viatica.operators.skew import SCAN_POSITION, salted_join
 from viatica.sources.inputs import RAW
 from viatica.sources.warehouse import Warehouse
 
@@ -35,6 +36,19 @@ class Silver(ABC):
         """
         return self.table(child)
 
+    def linked(self, child: Entity, trips: DataFrame) -> DataFrame:
+        """The rows of a child table that belong to one of ``trips``, followed by that trip's columns.
+
+        Trip ids are unique, so an inner join does it. Unlike a semi join it is not pushed below
+        the cleaning, and shuffles typed and pruned columns instead of all the raw text.
+        """
+        rows = self.unlinked(child)
+        return salted_join(rows, trips, [TRIP_ID], spread_by=child.generated_key, source=self._files(child))
+
+    @abstractmethod
+    def _files(self, entity: Entity) -> DataFrame:
+        """The plain scan that a silver table starts from."""
+
     @cached_property
     def trips(self) -> DataFrame:
         return self.table(TRIPS)
@@ -64,6 +78,9 @@ class StoredSilver(Silver):
     def table(self, entity: Entity) -> DataFrame:
         return self._warehouse.read(entity.silver)
 
+    def _files(self, entity: Entity) -> DataFrame:
+        return self.table(entity)
+
 
 class DerivedSilver(Silver):
     """Lazy tables over a folder of raw input tables. The cleaning becomes part of each query's plan."""
@@ -76,12 +93,14 @@ class DerivedSilver(Silver):
         return RAW[entity].read(self._spark, self._data_dir)
 
     def table(self, entity: Entity) -> DataFrame:
-        rows = clean(self.raw(entity), entity)
-        return of_trips(rows, self.trips) if entity.is_child else rows
+        return self.linked(entity, self.trips.select(TRIP_ID)) if entity.is_child else clean(self.raw(entity), entity)
 
     def unlinked(self, child: Entity) -> DataFrame:
         return clean(self.raw(child), child)
 
+    def _files(self, entity: Entity) -> DataFrame:
+        return self.raw(entity)
+
 
 def open_silver(spark: SparkSession, location: str) -> Silver:
     """The stored tables if ``location`` is a warehouse; otherwise tables derived from the raw inputs there."""
@@ -92,18 +111,14 @@ def open_silver(spark: SparkSession, location: str) -> Silver:
 def clean(raw: DataFrame, entity: Entity) -> DataFrame:
     """Convert the valid rows, generate their keys and enforce the entity's unique key."""
     # Keys are taken from the position in the scan, which a retried task reproduces.
-    generated = [f"monotonically_increasing_id() AS {entity.generated_key}"] if entity.is_child else []
+    generated = [f"{SCAN_POSITION} AS {entity.generated_key}"] if entity.is_child else []
     rows = valid_rows(raw, entity, keep=generated)
     return _one_per_key(rows, entity) if entity.unique_key else rows
 
 
-def of_trips(children: DataFrame, trips: DataFrame) -> DataFrame:
-    """The rows whose id is exactly that of one of ``trips``.
-
-    Trip ids are unique, so an inner join does it. Unlike a semi join it is not pushed below
-    the cleaning, and shuffles typed and pruned columns instead of all the raw text.
-    """
-    return children.join(trips.selectExpr(TRIP_ID), TRIP_ID).selectExpr(*children.columns)
+def of_trips(per_trip: DataFrame, trips: DataFrame) -> DataFrame:
+    """The rows whose id is exactly that of one of ``trips``. For children that are already reduced per trip."""
+    return per_trip.join(trips.selectExpr(TRIP_ID), TRIP_ID).selectExpr(*per_trip.columns)
 
 
 def with_stable_keys(rows: DataFrame, entity: Entity) -> DataFrame:
@@ -123,11 +138,14 @@ def _one_per_key(rows: DataFrame, entity: Entity) -> DataFrame:
     # A row with a null in its key clashes with nothing, so it forms a group of its own.
     incomplete = " OR ".join(f"{name} IS NULL" for name in key)
     alone = f"if({incomplete}, {entity.generated_key}, NULL)" if entity.is_child else "0"
+    values = {name: f"any_value({name})" for name in entity.value_columns if name not in key}
+    if entity.is_child:
+        values[entity.generated_key] = f"min({entity.generated_key})"
     merged = summarize_for_join(
         rows.selectExpr("*", f"{version} AS _version", f"{alone} AS _alone"),
         [*key, "_alone"],
         _agreed="min(_version) = max(_version)",
-        **{name: f"any_value({name})" for name in rows.columns if name not in key},
+        **values,
     )
     return merged.where("_agreed").selectExpr(*rows.columns)
 

@@ -20,14 +20,18 @@ MODE = "meio_transporte"
 LEARNED_MODES = 32
 TREE_DEPTH = 5
 
-_INPUTS = (REACH, "datediff(destino_data, origem_data)", "numero_diarias", "duracao_dias", "valor_passagens")
+TRIP_INPUTS = ("duracao_dias", "valor_passagens")
+_INPUTS = (REACH, "datediff(destino_data, origem_data)", "numero_diarias", *TRIP_INPUTS)
 
 
-def predict_modes(trips: DataFrame, legs: DataFrame) -> DataFrame:
-    """Each leg of the ``trips`` with its ``row_role`` and ``predicted_mode``, from a decision tree."""
+def predict_modes(legs: DataFrame) -> DataFrame:
+    """Each leg with its ``row_role`` and ``predicted_mode``, from a decision tree.
+
+    The legs must carry the ``TRIP_INPUTS`` of their trip.
+    """
     columns = [TRIP_ID, "sequencia_trecho", "row_role", MODE]
     inputs = ", ".join(f"nvl(double({value}), -1D)" for value in _INPUTS)
-    described = legs.join(trips, TRIP_ID).selectExpr("*", row_role(f"{MODE} IS NULL", "unknown"))
+    described = legs.selectExpr("*", row_role(f"{MODE} IS NULL", "unknown"))
     examples = materialize(described.selectExpr(*columns, f"array({inputs}) AS inputs"))
     examples = examples.withColumn("features", array_to_vector("inputs"))
 

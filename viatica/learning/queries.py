@@ -9,10 +9,10 @@ from viatica.learning.anomalies import audit_queue
 from viatica.learning.costs import estimate_costs, estimation_error
 from viatica.learning.holdout import report_quality
 from viatica.learning.identities import resolve_persons
-from viatica.learning.modes import predict_modes, prediction_accuracy
+from viatica.learning.modes import TRIP_INPUTS, predict_modes, prediction_accuracy
 from viatica.learning.segments import SEGMENT_PROFILES, segment_profiles, segment_trips
 from viatica.learning.themes import spending_by_theme
-from viatica.model import CHILDREN, LEGS, TRIPS
+from viatica.model import CHILDREN, LEGS, TRIP_ID, TRIPS
 from viatica.sources.warehouse import Warehouse
 
 
@@ -27,7 +27,7 @@ def trip_cost_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 def leg_mode_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely transport mode of each leg, also where it is missing. The test accuracy is logged and stored."""
     silver = open_silver(spark, data_dir)
-    predictions = predict_modes(silver.trips, silver.unlinked(LEGS))
+    predictions = predict_modes(silver.linked(LEGS, silver.trips.select(TRIP_ID, *TRIP_INPUTS)))
     report_quality(Warehouse.fresh(spark), "leg_mode", prediction_accuracy(predictions))
     return predictions
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from viatica.concurrency import side_by_side
 from viatica.layers.rules import DROPPED, REJECTED, REPEAT
 from viatica.layers.screening import FAULT_COLUMNS, refused_rows, screen
-from viatica.layers.silver import Silver, of_trips
+from viatica.layers.silver import Silver
 from viatica.model import CHILDREN, ENTITIES, TRIP_ID, TRIPS, Entity
 from viatica.operators.frames import stack, tally
 from viatica.quality.integrity import verify_silver
@@ -55,7 +55,7 @@ def store_silver(warehouse: Warehouse, silver: Silver, children: Sequence[Entity
     trips = warehouse.replace(TRIPS.silver, silver.trips)
 
     def store(child: Entity) -> None:
-        warehouse.replace(child.silver, of_trips(silver.unlinked(child), trips))
+        warehouse.replace(child.silver, silver.linked(child, trips.select(TRIP_ID)))
 
     side_by_side(warehouse.spark, (partial(store, child) for child in children))
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from viatica.functions.parsing import OVERFLOW, money_status, parse_money, parse_sequence
 from viatica.functions.text import is_blank
 from viatica.model import LEGS, TRIP_ID, TRIPS, Entity, Kind
-from viatica.operators.frames import summarize, summarize_for_join
+from viatica.operators.frames import summarize
+from viatica.operators.skew import salted_join
 
 
 def constraint_violations(raw: DataFrame, entity: Entity, trips: DataFrame) -> DataFrame:
@@ -88,5 +89,5 @@ def _row_checks(entity: Entity) -> dict[tuple[str, str], str]:
 
 def _versions_of_repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct rows, with their ``_copies``, of the keys that a narrow first pass finds repeated."""
-    repeated = summarize_for_join(rows, key, _rows="count(*)").where("_rows > 1")
-    return summarize(rows.join(repeated, list(key), "left_semi"), rows.columns, _copies="count(*)")
+    repeated = summarize(rows, key, _rows="count(*)").where("_rows > 1")
+    return summarize(salted_join(rows, repeated, key, "left_semi"), rows.columns, _copies="count(*)")

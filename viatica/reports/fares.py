@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from viatica.functions.amounts import money_sum, ratio
 from viatica.functions.display import band_label
 from viatica.model import TRIP_ID
-from viatica.operators.frames import summarize, summarize_for_join
+from viatica.operators.frames import summarize
 from viatica.operators.quantiles import cumulative_counts, percentile
+from viatica.operators.skew import salted_join
 from viatica.sources.scratch import materialize
 
 ROUTE = ["uf_origem_ida", "cidade_origem_ida", "uf_destino_ida", "cidade_destino_ida", "meio_transporte"]
@@ -44,23 +45,24 @@ def overpriced(tickets: DataFrame, min_peers: int = 5, factor: Decimal | int = 3
     """The tickets that cost over ``factor`` times the median between the same states by the same mode."""
     comparable = tickets.where("valor_passagem > 0").dropna(subset=PEERS)
     comparable = materialize(comparable.select(TRIP_ID, *PEERS, "data_emissao", "valor_passagem"))
-    medians = summarize_for_join(
+    medians = summarize(
         cumulative_counts(comparable, PEERS, "valor_passagem"),
         PEERS,
         median_fare=percentile("valor_passagem", 50),
         peer_count="sum(occurrences)",
     )
-    return (
-        comparable.join(medians.where(f"peer_count >= {min_peers}"), PEERS)
-        .where(f"valor_passagem > {factor} * median_fare")
-        .selectExpr(*comparable.columns, "median_fare", "peer_count")
-    )
+    compared = salted_join(comparable, medians.where(f"peer_count >= {min_peers}"), PEERS)
+    return compared.where(f"valor_passagem > {factor} * median_fare")
 
 
 def fares_by_lead_time(trips: DataFrame, tickets: DataFrame) -> DataFrame:
     """Per body and days between issue and departure: tickets, their share and their mean fare."""
     issues = summarize(
-        tickets, [TRIP_ID, "data_emissao"], tickets="count(*)", priced="count(valor_passagem)", fares="sum(valor_passagem)"
+        tickets,
+        [TRIP_ID, "data_emissao"],
+        tickets="count(*)",
+        priced="count(valor_passagem)",
+        fares="sum(valor_passagem)",
     )
     band = band_label("datediff(data_inicio, data_emissao)", LEAD_BAND_STARTS, below="after_start")
     bands = summarize(

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from viatica.functions.amounts import money_sum, ratio
 from viatica.model import TRIP_ID, Table
-from viatica.operators.frames import drill_down, summarize, summarize_for_join
+from viatica.operators.frames import drill_down, summarize
 from viatica.operators.graph import connected_components
+from viatica.operators.skew import salted_join
 from viatica.sources.scratch import materialize
 
 TRAVELLER_SKETCHES = Table("gold_viajantes_por_mes")
@@ -60,12 +61,9 @@ def double_bookings(trips: DataFrame) -> DataFrame:
     # A longer trip has counted itself as started. For a day trip, that day's day trips have been
     # counted as ended without having started before it.
     overlaps = "started - ended + if(data_inicio = data_fim, day_trips, -1)"
-    return (
-        booked.join(at_start, [name, "data_inicio"])
-        .join(at_end, [name, "data_fim"])
-        .selectExpr(*booked.columns, f"{overlaps} AS overlap_count")
-        .where("overlap_count > 0")
-    )
+    counted = salted_join(booked, at_start, [name, "data_inicio"])
+    counted = salted_join(counted, at_end, [name, "data_fim"], spread_by=TRIP_ID, source=booked)
+    return counted.selectExpr(*booked.columns, f"{overlaps} AS overlap_count").where("overlap_count > 0")
 
 
 def travel_circles(trips: DataFrame) -> DataFrame:
@@ -78,18 +76,18 @@ def travel_circles(trips: DataFrame) -> DataFrame:
     complete = " AND ".join(f"{column} IS NOT NULL" for column in MISSION)
     mission = f"if({complete}, unhex(sha2(to_json(struct({', '.join(MISSION)})), 256)), NULL) AS mission"
     members = materialize(trips.where(f"{name} IS NOT NULL").selectExpr(name, "valor_total", mission))
-    anchors = summarize_for_join(members, ["mission"], anchor=f"min({name})", shared=f"min({name}) < max({name})")
-    links = members.join(anchors.where("shared"), "mission").selectExpr(f"{name} AS src", "anchor AS dst")
+    anchors = summarize(members, ["mission"], anchor=f"min({name})", shared=f"min({name}) < max({name})")
+    links = salted_join(members, anchors.where("shared"), ["mission"]).selectExpr(f"{name} AS src", "anchor AS dst")
 
     travellers = materialize(
         summarize(members, [name], cost="sum(valor_total)")
         .join(connected_components(links).toDF(name, "component"), name, "left")
         .selectExpr(name, "cost", f"nvl(component, {name}) AS circle")
     )
-    circles = summarize_for_join(
+    circles = summarize(
         travellers, ["circle"], group_label=f"min({name})", group_size="count(*)", group_cost=money_sum("cost", 22)
     )
-    return travellers.join(circles, "circle").select(name, "group_label", "group_size", "group_cost")
+    return salted_join(travellers, circles, ["circle"]).select(name, "group_label", "group_size", "group_cost")
 
 
 def monthly_sketches(trips: DataFrame) -> DataFrame:

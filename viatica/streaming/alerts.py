@@ -17,6 +17,7 @@ from viatica.layers.gold import payments_per_trip
 from viatica.layers.rules import valid_rows
 from viatica.model import PAYMENTS, TRIP_ID, Table
 from viatica.operators.ordered import running_totals
+from viatica.operators.skew import salted_join
 from viatica.sources.warehouse import Warehouse
 from viatica.streaming.runner import start_stream
 
@@ -56,9 +57,10 @@ def start_overpayment_alerts(
     )
 
     def store(arrived: DataFrame, batch: str) -> None:
-        watched = warehouse.append_missing(WATCHED_POSTINGS, arrived.distinct().join(balances, TRIP_ID), POSTING_ID)
+        within_cost = salted_join(arrived, balances, [TRIP_ID]).distinct()
+        watched = warehouse.append_missing(WATCHED_POSTINGS, within_cost, POSTING_ID)
         touched = arrived.select(TRIP_ID).distinct()
-        renewed = _crossings(watched.join(touched, TRIP_ID, "left_semi"))
+        renewed = _crossings(salted_join(watched, touched, [TRIP_ID], "left_semi"))
         standing = overpayments(warehouse).join(touched, TRIP_ID, "left_anti")
         warehouse.replace(OVERPAYMENTS, renewed.unionByName(standing), batch)
 
