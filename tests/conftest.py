@@ -10,7 +10,8 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import write_inputs
+from tests.support import Crash, write_inputs
+from viatica.sources.folders import Folder
 from viatica.sources.warehouse import Warehouse
 
 
@@ -40,7 +41,7 @@ def configure(spark):
             spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:
@@ -58,6 +59,25 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")
 
 
+@pytest.fixture
+def crash_at(monkeypatch):
+    """Make the next write to a table fail once, after its files are written and before they are published."""
+    doomed = set()
+    add_edition = Folder.add_edition
+
+    def add_or_crash(folder, name, write, label=None):
+        def write_and_crash(path: str) -> None:
+            write(path)
+            if (table := name.partition("/")[0]) in doomed:
+                doomed.remove(table)
+                raise Crash(table)
+
+        return add_edition(folder, name, write_and_crash, label)
+
+    monkeypatch.setattr(Folder, "add_edition", add_or_crash)
+    return doomed.add
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The supplied tables at a size at which models can be held to their quality."""

@@ -25,6 +25,10 @@ _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+class Crash(Exception):
+    """Stands for a job that is stopped half-way."""
+
+
 def arrow_table(table: Input, rows: Iterable[dict]) -> pa.Table:
     """Rows in the schema of an input table. Columns that a row leaves out are null."""
     columns = (column.split() for column in table.schema.split(", "))
@@ -54,7 +58,7 @@ def input_rows(data_dir: str, table: Input) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist()
 
 
-def trip(trip_id: str | None, **values: str | None) -> dict:
+def trip(trip_id: str | None, **values: object) -> dict:
     return {"id_viagem": trip_id, "nome_orgao_superior": "Órgão", **values}
 
 
@@ -67,11 +71,11 @@ def posting(number: int, day: int, trip_id: str, valor: str | None = "1,00") ->
 
 
 def revision(number: int, day: int, trip_id: str, operacao: str = "U", **values: str) -> dict:
-    return {"id_revisao": number, "publicado_em": datetime(2025, 7, day), "operacao": operacao, **trip(trip_id, **values)}
+    return trip(trip_id, **values, id_revisao=number, publicado_em=datetime(2025, 7, day), operacao=operacao)
 
 
 def archive(number: int, content: bytes | None) -> dict:
-    return {"id_arquivo": number, "nome_arquivo": "extract.zip", "recebido_em": datetime(2025, 7, 1), "conteudo": content}
+    return {"id_arquivo": number, "nome_arquivo": "a.zip", "recebido_em": datetime(2025, 7, 1), "conteudo": content}
 
 
 def csv_text(records: Iterable[Sequence[str]], **dialect: object) -> str:

@@ -42,8 +42,3 @@ def folded(text: str) -> str:
 def words(text: str) -> str:
     """The array of the text's folded words. Digits and punctuation only separate them."""
     return rf"regexp_extract_all({folded(text)}, r'\p{{L}}+', 0)"
-
-
-def within_latin1(text: str) -> str:
-    """The text with one question mark for each code point that Latin-1 lacks."""
-    return rf"regexp_replace({text}, r'[^\x00-\xFF]', '?')"

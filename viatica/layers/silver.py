@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viatica.layers.rules import valid_rows
 from viatica.model import LEGS, PAYMENTS, TICKETS, TRIP_ID, TRIPS, Entity
-from viatica.operators.frames import summarize_for_join
+from viatica.operators.frames import summarize
 from viatica.operators.ordered import numbered
 from viatica.operators.skew import SCAN_POSITION, salted_join
 from viatica.sources.inputs import RAW
@@ -141,9 +141,10 @@ def _one_per_key(rows: DataFrame, entity: Entity) -> DataFrame:
     values = {name: f"any_value({name})" for name in entity.value_columns if name not in key}
     if entity.is_child:
         values[entity.generated_key] = f"min({entity.generated_key})"
-    merged = summarize_for_join(
+    # Ids share their leading zeros, so the hash in front makes them much quicker to sort.
+    merged = summarize(
         rows.selectExpr("*", f"{version} AS _version", f"{alone} AS _alone"),
-        [*key, "_alone"],
+        [f"hash({', '.join(key)}) AS _hash", *key, "_alone"],
         _agreed="min(_version) = max(_version)",
         **values,
     )

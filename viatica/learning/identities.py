@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from viatica.functions.amounts import money_sum
 from viatica.functions.text import words
 from viatica.model import TRIP_ID
-from viatica.operators.frames import summarize, summarize_for_join
+from viatica.operators.frames import summarize
 from viatica.operators.graph import connected_components
+from viatica.operators.skew import salted_join
 from viatica.sources.scratch import materialize
 
 # In shorter names a single letter is too often the whole difference between two people.
@@ -42,7 +43,7 @@ def resolve_persons(trips: DataFrame, raw_trips: DataFrame) -> DataFrame:
         )
     )
     owners = materialize(_owners(mentions))
-    persons = summarize_for_join(
+    persons = summarize(
         mentions.join(owners, "mention"),
         ["person"],
         person_id="min(first_trip)",
@@ -50,14 +51,15 @@ def resolve_persons(trips: DataFrame, raw_trips: DataFrame) -> DataFrame:
         person_trips="sum(trips)",
         person_cost=money_sum("cost", 22),
     )
-    return mentioned.join(owners.join(persons, "person"), "mention").select(
+    return salted_join(mentioned, owners.join(persons, "person"), ["mention"]).select(
         TRIP_ID, "nome_viajante", "valor_total", "person_id", "person_name", "person_trips", "person_cost"
     )
 
 
 def _with_mentions(trips: DataFrame, raw_trips: DataFrame) -> DataFrame:
     """The named trips with their clues. Trips with the same ``mention`` are one person from the start."""
-    tax_ids = summarize(raw_trips, [TRIP_ID], tax_id="max(try_cast(regexp_replace(cpf_viajante, '[^0-9]', '') AS bigint))")
+    digits = "try_cast(regexp_replace(cpf_viajante, '[^0-9]+', '') AS bigint)"
+    tax_ids = summarize(raw_trips, [TRIP_ID], tax_id=f"max({digits})")
     return (
         trips.where("nome_viajante IS NOT NULL")
         .join(tax_ids, TRIP_ID)
@@ -98,14 +100,19 @@ def _links(identified: DataFrame) -> DataFrame:
     The keys are the name, its short form, and the name with any one letter left out. A letter
     dropped, added, replaced or swapped with its neighbour leaves one of these in common.
     """
-    ambiguous = summarize_for_join(identified, ["tax_id"], names="count(DISTINCT name)").where("names > 1")
+    ambiguous = summarize(identified, ["tax_id"], several="min(xxhash64(name)) < max(xxhash64(name))").where("several")
     slips = f"""if(length(name) < {SHORTEST_NAME_WITH_TYPOS}, array(),
                    transform(sequence(1, length(name)), at -> overlay(name, '', at, 1)))"""
-    keyed = identified.join(ambiguous, "tax_id", "left_semi").selectExpr(
-        "mention", "tax_id", f"explode(array_union(array(name, {_with_initials('name')}), {slips})) AS match_key"
+    keyed = materialize(
+        salted_join(identified, ambiguous, ["tax_id"], "left_semi")
+        .selectExpr("*", f"explode(concat(array(name, {_with_initials('name')}), {slips})) AS variant")
+        .selectExpr("mention", "xxhash64(tax_id, variant) AS match_key", "tax_id")
     )
-    key = ["tax_id", "match_key"]
-    return keyed.join(summarize_for_join(keyed, key, dst="min(mention)"), key).selectExpr("mention AS src", "dst")
+    key = ["match_key", "tax_id"]
+    # Nearly every key has a single bearer. Those fall away in an aggregate of numbers, which needs no sort.
+    shared = summarize(keyed, key, several="min(xxhash64(mention)) < max(xxhash64(mention))").where("several")
+    matched = materialize(keyed.join(materialize(shared), key, "left_semi"))
+    return matched.join(summarize(matched, key, dst="min(mention)"), key).selectExpr("mention AS src", "dst")
 
 
 def _with_initials(name: str) -> str:

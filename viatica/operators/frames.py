@@ -37,16 +37,6 @@ def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataF
     return rows.groupBy(*map(F.expr, keys)).agg(*aggregates)
 
 
-def summarize_for_join(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
-    """Like ``summarize``, for a result that will be joined to rows with hot keys.
-
-    Adaptive execution splits a skewed join only if both sides come straight out of a shuffle,
-    and an aggregate on the join key does not. Grouping by the keys' hash as well gives the
-    join a shuffle of its own. It also speeds up sorting on keys that share a long prefix.
-    """
-    return summarize(rows, [f"hash({', '.join(keys)}) AS _hash", *keys], **measures).drop("_hash")
-
-
 def drill_down(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
     """Aggregate at each ``depth`` of ``keys``. Depth 0, the grand total, is there even without rows.
 

@@ -3,7 +3,8 @@
 A plain window sorts each group in a single task. Here the rows are range-partitioned into
 slices of about equal size instead, so a large group spreads over many slices. Windows run
 inside a slice, and what a group carries over from its other slices is joined on afterwards.
-That carry has at most two rows per slice, which is why it can be broadcast.
+Only the last group of a slice can go on into the next, so that carry has at most two rows per
+slice, which is why it can be broadcast.
 
 In every function ``order`` must tell all rows of a group apart.
 """
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 from viatica.operators.frames import summarize
 from viatica.sources.scratch import materialize
 
+_PIECE = ["_slice", "_group"]
+_ACROSS_SLICES = "PARTITION BY _group ORDER BY _slice"
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def ranked(rows: DataFrame, measure: str, label: str, top: int | None = None) -> DataFrame:
     """Put a ``ranking`` first: highest ``measure`` on top, nulls last, ties to the smaller ``label``.
@@ -46,19 +51,18 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str) -> DataFrame:
     """Add ``running``, the group's sum of ``amount`` up to and including the row, and ``total``."""
     sliced = _sliced(rows, keys, order)
-    across, within = _across_slices(keys), _within_slice(keys, order)
-    carry = summarize(sliced, ["_slice", *keys], _sum=f"sum({amount})").selectExpr(
-        "_slice",
-        *keys,
-        f"sum(_sum) OVER ({across}) - _sum AS _before",
-        f"sum(_sum) OVER ({across} {_ALL_ROWS}) - _sum AS _elsewhere",
+    within = _within_slice(keys, order)
+    carry = summarize(_of_last_groups(sliced), _PIECE, _sum=f"sum({amount})").selectExpr(
+        *_PIECE,
+        f"sum(_sum) OVER ({_ACROSS_SLICES}) - _sum AS _before",
+        f"sum(_sum) OVER ({_ACROSS_SLICES} {_ALL_ROWS}) - _sum AS _elsewhere",
     )
     local = sliced.selectExpr(
         "*",
         f"sum({amount}) OVER ({within} ROWS UNBOUNDED PRECEDING) AS _running",
         f"sum({amount}) OVER ({within} {_ALL_ROWS}) AS _total",
     )
-    return _with_carry(local, carry, keys).selectExpr(
+    return local.join(F.broadcast(carry), _PIECE, "left").selectExpr(
         *rows.columns, "_running + nvl(_before, 0) AS running", "_total + nvl(_elsewhere, 0) AS total"
     )
 
@@ -66,21 +70,20 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], a
 def neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add the row's ``position`` in its group, and structs of the ``previous`` and ``next`` row's values."""
     sliced = _sliced(rows, keys, order)
-    across, within = _across_slices(keys), _within_slice(keys, order)
+    within = _within_slice(keys, order)
     value, place = f"struct({', '.join(values)})", f"struct({', '.join(order)})"
     ends = summarize(
-        sliced,
-        ["_slice", *keys],
+        _of_last_groups(sliced),
+        _PIECE,
         _size="count(*)",
         _first=f"min_by({value}, {place})",
         _last=f"max_by({value}, {place})",
     )
     carry = ends.selectExpr(
-        "_slice",
-        *keys,
-        f"sum(_size) OVER ({across}) - _size AS _rows_before",
-        f"lag(_last) OVER ({across}) AS _before",
-        f"lead(_first) OVER ({across}) AS _after",
+        *_PIECE,
+        f"sum(_size) OVER ({_ACROSS_SLICES}) - _size AS _rows_before",
+        f"lag(_last) OVER ({_ACROSS_SLICES}) AS _before",
+        f"lead(_first) OVER ({_ACROSS_SLICES}) AS _after",
     )
     local = sliced.selectExpr(
         "*",
@@ -88,7 +91,7 @@ def neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value
         f"lag({value}) OVER ({within}) AS _previous",
         f"lead({value}) OVER ({within}) AS _next",
     )
-    return _with_carry(local, carry, keys).selectExpr(
+    return local.join(F.broadcast(carry), _PIECE, "left").selectExpr(
         *rows.columns,
         "_position + nvl(_rows_before, 0) AS position",
         "nvl(_previous, _before) AS previous",
@@ -96,29 +99,18 @@ def neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value
     )
 
 
-_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
-
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Range bounds come from a sample, so the slices are stored before they are used twice."""
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    """Add each row's ``_slice`` and ``_group``. Range bounds come from a sample, so the slices are stored."""
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    return sliced.selectExpr("*", f"struct({', '.join(keys)}) AS _group")
 
 
-def _across_slices(keys: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(keys)} ORDER BY _slice"
+def _of_last_groups(sliced: DataFrame) -> DataFrame:
+    """All rows of the groups that end a slice. There is one such group per slice."""
+    return sliced.join(F.broadcast(summarize(sliced, ["_slice"], _group="max(_group)")), "_group", "left_semi")
 
 
 def _within_slice(keys: Sequence[str], order: Sequence[str]) -> str:
-    return f"PARTITION BY _slice, {', '.join(keys)} ORDER BY {', '.join(order)}"
-
-
-def _with_carry(local: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join on the carry of the groups that cross a slice boundary: at most two per slice."""
-    columns = ", ".join(keys)
-    piece = f"struct(_slice, {columns}) AS _piece"
-    crossing = (
-        carry.selectExpr("*", piece, f"count(*) OVER (PARTITION BY {columns}) AS _slices")
-        .where("_slices > 1")
-        .drop("_slice", "_slices", *keys)
-    )
-    return local.selectExpr("*", piece).join(F.broadcast(crossing), "_piece", "left")
+    """The hash in front spares the sort from comparing long, similar keys."""
+    group = ", ".join(keys)
+    return f"PARTITION BY hash({group}), _slice, {group} ORDER BY {', '.join(order)}"

@@ -51,7 +51,7 @@ def constraint_violations(raw: DataFrame, entity: Entity, trips: DataFrame) -> D
 
 def repeated_trip_ids(raw: DataFrame) -> DataFrame:
     """The ids on several raw trips: how many rows and versions, and the columns that disagree."""
-    versions = _versions_of_repeated_keys(raw.where(f"NOT {is_blank(TRIP_ID)}"), [TRIP_ID])
+    versions = _versions_of_repeated_keys(raw.select(TRIPS.raw_columns).where(f"NOT {is_blank(TRIP_ID)}"), [TRIP_ID])
     differing = ", ".join(
         f"if(min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
         for name in TRIPS.raw_columns

@@ -18,12 +18,12 @@ class IntegrityError(RuntimeError):
 def verify_silver(warehouse: Warehouse) -> None:
     """Raise ``IntegrityError`` unless all keys, foreign keys, required columns and ranges hold."""
     own = (breach for entity in ENTITIES for breach in _own_breaches(warehouse.read(entity.silver), entity))
-    _raise_if_any([*own, *_orphans(warehouse)])
+    _raise_if_any([*own, _orphans(warehouse)])
 
 
 def verify_no_orphans(warehouse: Warehouse) -> None:
     """Raise ``IntegrityError`` unless every stored child has its trip."""
-    _raise_if_any(list(_orphans(warehouse)))
+    _raise_if_any([_orphans(warehouse)])
 
 
 def _own_breaches(rows: DataFrame, entity: Entity) -> Iterator[DataFrame]:
@@ -35,11 +35,12 @@ def _own_breaches(rows: DataFrame, entity: Entity) -> Iterator[DataFrame]:
         yield _named(repeated, entity, f"repeated values of ({', '.join(key)})")
 
 
-def _orphans(warehouse: Warehouse) -> Iterator[DataFrame]:
-    trips = warehouse.read(TRIPS.silver)
-    for child in CHILDREN:
-        ids = warehouse.read(child.silver).select(TRIP_ID).distinct()
-        yield _named(ids.join(trips, TRIP_ID, "left_anti"), child, "ids without a trip")
+def _orphans(warehouse: Warehouse) -> DataFrame:
+    """One aggregate over the ids of all four tables, which needs no join and no sort."""
+    ids = stack(warehouse.read(e.silver).selectExpr(TRIP_ID, f"{n} AS _table") for n, e in enumerate(ENTITIES))
+    found_in = summarize(ids, [TRIP_ID], **{e.name: f"any(_table = {n})" for n, e in enumerate(ENTITIES)})
+    breaches = ", ".join(f"if({child.name}, 'ids without a trip in {child.silver.name}', NULL)" for child in CHILDREN)
+    return found_in.where(f"NOT {TRIPS.name}").selectExpr(f"explode(array({breaches})) AS breach").dropna()
 
 
 def _named(rows: DataFrame, entity: Entity, breach: str) -> DataFrame:

@@ -10,6 +10,7 @@ from viatica.functions.text import is_blank, loosely
 from viatica.layers.silver import Silver
 from viatica.model import CHILDREN, TRIP_ID, TRIPS, Kind
 from viatica.operators.frames import stack, summarize
+from viatica.sources.scratch import materialize
 
 
 def orphans_by_cause(silver: Silver) -> DataFrame:
@@ -25,8 +26,11 @@ def orphans_by_cause(silver: Silver) -> DataFrame:
 def recoverable_orphans(silver: Silver) -> DataFrame:
     """The orphaned ids that do match a trip once case, accents and trailing spaces are ignored."""
     loose_id = f"{loosely(f'rtrim({TRIP_ID})')} AS _loose_id"
-    trips = summarize(silver.trips, [loose_id], matched_id=f"min({TRIP_ID})", candidates="count(*)")
-    orphans = _orphaned_ids(silver).where(f"NOT {is_blank(TRIP_ID)}").selectExpr("*", loose_id)
+    orphans = materialize(_orphaned_ids(silver).where(f"NOT {is_blank(TRIP_ID)}").drop("amount"))
+    orphans = orphans.selectExpr("*", loose_id)
+    # Sorting under a collation is slow, so a hash join first narrows the trips to those in question.
+    wanted = silver.trips.selectExpr(TRIP_ID, loose_id).join(orphans.hint("shuffle_hash"), "_loose_id", "left_semi")
+    trips = summarize(wanted, ["_loose_id"], matched_id=f"min({TRIP_ID})", candidates="count(*)")
     return orphans.join(trips, "_loose_id").select("table_name", TRIP_ID, "matched_id", "candidates", "row_count")
 
 

@@ -1,4 +1,4 @@
-"""The data quality reports, each run on a folder of raw tables."""
+"""The data quality reports, each run on a folder of raw tables or on a warehouse."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from viatica.quality.constraints import constraint_violations, repeated_leg_numb
 from viatica.quality.orphans import orphans_by_cause, recoverable_orphans
 from viatica.quality.profiles import conversions, text_lengths, text_profile
 from viatica.quality.spellings import spelling_groups
-from viatica.sources.inputs import RAW
 
 
 def parse_money_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +30,14 @@ def parse_leg_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every raw column, what trimming and turning blanks into nulls would change."""
-    return stack(text_profile(RAW[entity].read(spark, data_dir), entity) for entity in ENTITIES)
+    silver = open_silver(spark, data_dir)
+    return stack(text_profile(silver.raw(entity), entity) for entity in ENTITIES)
 
 
 def dq_text_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw column checked against its declared maximum length."""
-    return stack(text_lengths(RAW[entity].read(spark, data_dir), entity) for entity in ENTITIES)
+    silver = open_silver(spark, data_dir)
+    return stack(text_lengths(silver.raw(entity), entity) for entity in ENTITIES)
 
 
 def dq_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +48,12 @@ def dq_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_duplicate_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip ids that break the primary key, and the columns in which their rows disagree."""
-    return repeated_trip_ids(RAW[TRIPS].read(spark, data_dir))
+    return repeated_trip_ids(open_silver(spark, data_dir).raw(TRIPS))
 
 
 def dq_duplicate_leg_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of trip and leg number that occur more than once."""
-    return repeated_leg_numbers(RAW[LEGS].read(spark, data_dir))
+    return repeated_leg_numbers(open_silver(spark, data_dir).raw(LEGS))
 
 
 def dq_orphan_children(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,4 +73,5 @@ def collated_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _conversions(spark: SparkSession, data_dir: str, kind: Kind) -> DataFrame:
-    return stack(conversions(RAW[e].read(spark, data_dir), e, kind) for e in ENTITIES if e.columns_of(kind))
+    silver = open_silver(spark, data_dir)
+    return stack(conversions(silver.raw(entity), entity, kind) for entity in ENTITIES if entity.columns_of(kind))

@@ -31,14 +31,14 @@ def costliest_bodies(trips: DataFrame, top: int = 5) -> DataFrame:
 
 def costliest_destinations(trips: DataFrame, top: int = 3, min_trips: int = MIN_TRIPS_PER_DESTINATION) -> DataFrame:
     """The destination texts, taken whole, with the highest mean net cost."""
-    costs = trips.where("destinos IS NOT NULL").selectExpr("destinos AS destino", "valor_total")
+    costs = trips.where("destinos IS NOT NULL").selectExpr("destinos AS destino", "valor_total", "1L AS qtd_viagens")
     leaders = ranked(mean_cost_by_destination(costs, min_trips), "custo_medio", "destino", top)
     return leaders.selectExpr("*", _formatted("custo_medio"))
 
 
 def mean_cost_by_destination(costs: DataFrame, min_trips: int) -> DataFrame:
-    """Mean ``valor_total`` and number of rows of each ``destino`` that has at least ``min_trips``."""
-    totals = totals_by_name(costs.selectExpr("destino", "valor_total", "1L AS qtd_viagens"), "destino")
+    """The mean cost of each ``destino`` with at least ``min_trips``, from its ``valor_total`` and ``qtd_viagens``."""
+    totals = totals_by_name(costs, "destino")
     return totals.where(f"qtd_viagens >= {min_trips}").selectExpr(
         "destino", f"{exact_mean('valor_total', 'qtd_viagens', 16)} AS custo_medio", "qtd_viagens"
     )

@@ -1,4 +1,4 @@
-"""The reports, each run on a folder of raw tables. Silver is derived on the way, not stored."""
+"""The reports, each run on a warehouse, or on a folder of raw tables that are then cleaned on the way."""
 
 from __future__ import annotations
 

@@ -72,13 +72,14 @@ def costs_by_single_destination(
     trips: DataFrame, separator: str = SEPARATOR, min_trips: int = MIN_TRIPS_PER_DESTINATION
 ) -> DataFrame:
     """Single destinations ranked by the mean cost of the trips that name them, each trip once."""
+    texts = summarize(trips, ["destinos"], valor_total="sum(valor_total)", qtd_viagens="count(*)")
     # Repeats go within the row, without a shuffle. Sorting first keeps the smallest spelling.
     spellings = "sort_array(array_distinct(destinations))"
     once_each = f"array_distinct(transform({spellings}, piece -> {loosely('piece')}))"
     visits = (
-        with_destination_list(trips, separator)
-        .selectExpr(f"explode({once_each}) AS piece", "valor_total")
-        .selectExpr("collate(piece, 'UTF8_BINARY') AS destino", "valor_total")
+        with_destination_list(texts, separator)
+        .selectExpr("*", f"explode({once_each}) AS piece")
+        .selectExpr("collate(piece, 'UTF8_BINARY') AS destino", "valor_total", "qtd_viagens")
     )
     ranking = numbered(mean_cost_by_destination(visits, min_trips), [F.desc("custo_medio"), "destino"], "ranking")
     return ranking.selectExpr("int(ranking) AS ranking", "destino", "qtd_viagens", "custo_medio")

@@ -70,7 +70,7 @@ def admitted(intake: DataFrame) -> DataFrame:
 def unpack(
     archives: DataFrame, intake: DataFrame, entities: Sequence[Entity], year: int = DEFAULT_YEAR
 ) -> dict[Entity, DataFrame]:
-    """Inflate the admitted archives once and give the records of each entity, bound to columns.
+    """Inflate the admitted archives once and give the numbered records of each entity.
 
     Pass the frames on to ``well_formed`` and ``malformed``.
     """
@@ -82,15 +82,17 @@ def unpack(
         .repartition(ARCHIVE_ID, "first_record_no")
     )
     staged = materialize(blocks, "member_name")
-    return {
-        entity: _bind(staged.where(f"member_name = '{member}'"), entity)
-        for entity, member in zip(entities, members)
-    }
+    records = (
+        staged.selectExpr("*", "posexplode(records) AS (pos, record)")
+        .selectExpr(ARCHIVE_ID, "member_name", "first_record_no + pos AS record_no", "record")
+        .where("record_no > 0")
+    )
+    return {entity: records.where(f"member_name = '{member}'") for entity, member in zip(entities, members)}
 
 
 def well_formed(records: DataFrame, entity: Entity) -> DataFrame:
     """The records that fit the raw table, verbatim, with the id of their archive."""
-    fitting = records.where("_misfit IS NULL AND _too_long IS NULL")
+    fitting = _with_fields(records, entity).where("_misfit IS NULL AND _too_long IS NULL")
     return fitting.selectExpr(ARCHIVE_ID, *(f"nvl({name}, '') AS {name}" for name in entity.raw_columns))
 
 
@@ -99,8 +101,11 @@ def malformed(records: DataFrame, entity: Entity) -> DataFrame:
     expected = len(entity.fields)
     unquoted = r"""regexp_replace(record, '(?<![^;])"(?:[^"]++|"")*+"?', '')"""
     field_count = f"if(_misfit IS NULL, {expected}, regexp_count({unquoted}, ';') + 1)"
+    # Nearly all records plainly fit, and a pattern shows that at a fraction of the cost of parsing them.
+    plain_fields = ";".join(f'(?:"[^"]{{0,{f.limit}}}+"|[^";]{{0,{f.limit}}}+)' for f in entity.fields)
     return (
-        records.where("_misfit IS NOT NULL OR _too_long IS NOT NULL")
+        _with_fields(records.where(~F.col("record").rlike(rf"\A{plain_fields}\z")), entity)
+        .where("_misfit IS NOT NULL OR _too_long IS NOT NULL")
         .withColumn("field_count", F.expr(field_count))
         .selectExpr(
             ARCHIVE_ID,
@@ -116,15 +121,11 @@ def malformed(records: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def _bind(blocks: DataFrame, entity: Entity) -> DataFrame:
-    """One row per record after the header, its fields bound by position to the raw columns."""
-    records = (
-        blocks.selectExpr(ARCHIVE_ID, "member_name", "first_record_no", "posexplode(records) AS (pos, record)")
-        .selectExpr(ARCHIVE_ID, "member_name", "first_record_no + pos AS record_no", "record")
-        .where("record_no > 0")
-    )
+def _with_fields(records: DataFrame, entity: Entity) -> DataFrame:
+    """Add the fields, bound by position to the raw columns, and the faults ``_misfit`` and ``_too_long``."""
     options = {**FIELD_FORMAT, "columnNameOfCorruptRecord": "_misfit"}
-    fields = F.from_csv("record", f"{entity.raw_schema}, _misfit string", options)
+    # The parser mistakes a NUL in the last field for the end of input, so an empty field goes last.
+    fields = F.from_csv(F.concat("record", F.lit(";")), f"{entity.raw_schema}, _end string, _misfit string", options)
     overlong = " ".join(f"WHEN {longer_than(f.name, f.limit)} THEN '{f.name}'" for f in entity.fields)
     # Filters cannot move below a generator, so each record is parsed once and not once per use.
     return records.select("*", F.inline(F.array(fields))).withColumn("_too_long", F.expr(f"CASE {overlong} END"))

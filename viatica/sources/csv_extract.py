@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viatica.functions.text import within_latin1
 from viatica.model import Entity
 from viatica.sources.folders import Folder
 
@@ -27,7 +26,7 @@ def write_extract(rows: DataFrame, entity: Entity, export_root: str) -> str:
 
     Null becomes an empty field, and a code point that Latin-1 lacks becomes ``?``.
     """
-    fields = rows.selectExpr(*(f"{within_latin1(name)} AS {name}" for name in entity.raw_columns))
+    fields = rows.select(entity.raw_columns)
     writer = fields.write.options(**FILE_FORMAT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE)
     exports = Folder(rows.sparkSession, export_root)
     return exports.path(exports.add_edition(f"{entity.name}_csv", writer.csv))

@@ -161,6 +161,8 @@ class Warehouse:
         self._columns[table.name] = self._newest_part(table), schema
         name, location = self.qualified(table.name), _literal(self.root.path(self._current(table)))
         if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is a view or owns its files, and is left alone; choose another schema")
             if self.spark.table(name).schema.simpleString() == schema.simpleString():
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
                 return
