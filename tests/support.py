@@ -48,10 +48,11 @@ def write_inputs(folder: Path, **tables: Iterable[dict]) -> str:
 
 
 def deliver(folder: Path, table: Input, rows: Iterable[dict]) -> None:
-    """Add one more file to an input table that is a folder of files."""
+    """Add one more file to an input table that is a folder of files. It appears only when complete."""
     files = folder / f"{table.name}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), files / f"delivery-{len(list(files.iterdir()))}.parquet")
+    pq.write_table(arrow_table(table, rows), folder / "in-transit")
+    (folder / "in-transit").rename(files / f"delivery-{len(list(files.iterdir()))}.parquet")
 
 
 def input_rows(data_dir: str, table: Input) -> list[dict]:
@@ -98,7 +99,8 @@ def defined(name: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """The result of a SQL definition over a folder of input tables."""
     connection = duckdb.connect()
     for table in INPUTS:
-        connection.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
+        path = Path(data_dir, f"{table.name}.parquet")
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
     return connection.sql(definition(name))
 
 

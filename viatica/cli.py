@@ -34,6 +34,9 @@ STREAMS = ("archives", "payment-totals", "daily-tickets", "trip-states", "overpa
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    if args.command is None:
+        print("\n".join(f"{name:34}{function.__doc__}" for name, function in QUERIES.items()))
+        return
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
@@ -127,7 +130,7 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a ready-made query on a folder of input tables."""
+    """Run a ready-made query on a folder of input tables or on a warehouse."""
     return QUERIES[args.name](spark, args.data)
 
 
@@ -154,10 +157,12 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder instead")
         return sub
 
+    commands.add_parser("list", help="Print each ready-made query with its purpose.").set_defaults(command=None)
     add(setup)
     extracting, transforming, analysing, running = add(extract), add(transform), add(analyse), add(run)
     add(sql).add_argument("text", help="a SQL statement")
-    merging, revising, streaming, querying = add(merge_payments), add(apply_revisions), add(stream), add(query, stored=False)
+    merging, revising, streaming = add(merge_payments), add(apply_revisions), add(stream)
+    querying = add(query, stored=False)
 
     for sub in (extracting, running):
         source = sub.add_mutually_exclusive_group(required=True)
@@ -177,5 +182,5 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '5 minutes'")
     streaming.add_argument("--batch-bytes", type=int, default=64 << 30, help="input per micro-batch (default: 64 GiB)")
-    querying.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    querying.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     return parser

@@ -22,6 +22,10 @@ from viatica.operators.frames import summarize
 from viatica.sources.warehouse import Warehouse
 from viatica.streaming.runner import start_stream
 
+# The stream has tables of its own, as the batch phases replace theirs from the stored payments alone.
+LIVE_PAYMENTS_BY_BODY = Table(f"{gold.PAYMENTS_BY_BODY.name}_ao_vivo")
+LIVE_REFUSED_PAYMENTS = Table(f"{PAYMENTS.refused.name}_ao_vivo")
+
 DAILY_TICKETS = Table("gold_passagens_por_dia")
 _DAILY_TICKETS_SCHEMA = (
     "data_emissao date, meio_transporte string, ticket_count bigint,"
@@ -32,14 +36,14 @@ _DAILY_TICKETS_SCHEMA = (
 def start_payment_totals(
     warehouse: Warehouse, raw_payments: DataFrame, trips: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Add arriving payments to the gold table of payments by body, and keep the refused ones."""
+    """Add arriving payments to a gold table of payments by body, and keep the refused ones."""
 
     def store(arrived: DataFrame, batch: str) -> None:
         added = gold.with_body(gold.payments_per_trip(valid_rows(arrived, PAYMENTS)), trips)
         totals = gold.total_by_body(added.unionByName(payment_totals(warehouse)))
         writes = [
-            partial(warehouse.replace, gold.PAYMENTS_BY_BODY, totals, batch),
-            partial(warehouse.append, PAYMENTS.refused, refused_rows(arrived, PAYMENTS, trips), batch),
+            partial(warehouse.replace, LIVE_PAYMENTS_BY_BODY, totals, batch),
+            partial(warehouse.append, LIVE_REFUSED_PAYMENTS, refused_rows(arrived, PAYMENTS, trips), batch),
         ]
         side_by_side(warehouse.spark, writes)
 
@@ -48,8 +52,7 @@ def start_payment_totals(
 
 def payment_totals(warehouse: Warehouse) -> DataFrame:
     """The payments by body so far."""
-    stored = warehouse.read_or_empty(gold.PAYMENTS_BY_BODY, gold.PAYMENTS_BY_BODY_SCHEMA)
-    return stored.select("orgao", "qtd_pagamentos", "total_pago")
+    return warehouse.read_or_empty(LIVE_PAYMENTS_BY_BODY, gold.PAYMENTS_BY_BODY_SCHEMA)
 
 
 def start_daily_tickets(
