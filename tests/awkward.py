@@ -26,6 +26,7 @@ TEXTS = {
     "cod_orgao_superior": ["10", "010", "20", " 30 "],
     "nome_orgao_superior": ["Educação", "EDUCACAO", "educação", "Saúde", " Saúde ", "Sa úde", "Obras"],
     "nome_viajante": ["ANA LUZ"] * 8 + ["ANA LUZ\t", "Ana Luz", "ÉDEN 😀", "ÉDEN ￮"] + [f"P{n}" for n in range(14)],
+    "situacao": ["Concluída", "Concluída", "Cancelada", " CANCELADA "],
     "viagem_urgente": ["SIM", "sim", " Sim ", "NÃO", "SÍM", "😀😀😀😀😀"],
     "destinos": ["São Luís/MA"] * 4 + ["SAO LUIS/MA", "A/X ,, B/Y, a/x,A/X,", "B/Y,São Luís/MA", " , ,"],
     "motivo": ["Vistoria"] * 5 + ['diz "sim"; e\nsegue \\', "NA", "NULL"],

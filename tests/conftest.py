@@ -10,7 +10,7 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import Crash, write_inputs
+from tests.support import SPREAD_OUT, Crash, write_inputs
 from viatica.sources.folders import Folder
 from viatica.sources.warehouse import Warehouse
 
@@ -21,8 +21,6 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny jobs, for which compiling is the main cost.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -53,8 +51,7 @@ def configure(spark):
 
 @pytest.fixture
 def spread_out(configure):
-    """Make small data behave like large: no broadcasts by estimate, and no merging of partitions."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(SPREAD_OUT)
 
 
 @pytest.fixture

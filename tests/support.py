@@ -21,6 +21,9 @@ from viatica.sources.inputs import ARCHIVES, POSTINGS, RAW, REVISIONS, Input
 
 INPUTS = (*RAW.values(), ARCHIVES, REVISIONS, POSTINGS)
 
+# Small data behaves like large without broadcasts by estimate and without merging of partitions.
+SPREAD_OUT = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us"), "binary": pa.binary()}
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -129,6 +132,12 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(found) == len(wanted)
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = [size for _, size in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     rows.collect()

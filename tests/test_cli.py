@@ -6,7 +6,18 @@ import uuid
 
 import pytest
 
-from tests.support import archive, assert_as_defined, assert_rows, csv_text, payment, posting, revision, trip, write_inputs, zipped
+from tests.support import (
+    archive,
+    assert_as_defined,
+    assert_rows,
+    csv_text,
+    payment,
+    posting,
+    revision,
+    trip,
+    write_inputs,
+    zipped,
+)
 from viatica.catalog import QUERIES
 from viatica.cli import STREAMS, main
 from viatica.model import PAYMENTS, TRIPS, Entity
@@ -54,10 +65,12 @@ def test_phases_feeds_and_questions(viatica, inputs, tmp_path):
     viatica("extract", "--zips", tmp_path / "extract.zip")
     assert_rows(viatica("transform", "--strict").select("status").distinct(), [("loaded",)])
     assert_rows(viatica("transform").select("rows_loaded"), [(2,), (2,), (0,), (0,)])
-    assert viatica("analyse", "--output", tmp_path / "reports").where("report = 'top_paying_bodies'").first().figure == 30
+    summary = viatica("analyse", "--output", tmp_path / "reports")
+    assert summary.where("report = 'top_paying_bodies'").first().figure == 30
 
     assert viatica("merge-payments", "--data", inputs).first().total_pago == 36
     viatica("apply-revisions", "--data", inputs)
+    assert_rows(viatica("compact", "silver_pagamento"), [(2,)])
     assert_rows(viatica("sql", total_paid), [(15,)])
     assert viatica("query", "reconcile_cost_by_body", "--data", tmp_path / "warehouse").first().difference == 3
 

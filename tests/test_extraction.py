@@ -24,7 +24,8 @@ from viatica.sources.csv_extract import read_extract, write_extract
 from viatica.sources.inputs import ARCHIVES, RAW
 
 # Values that a careless CSV reader or writer changes.
-DELICATE = ["", " ", " a ", "007", "NA", "NULL", "#x", "a;b", '"', '""', ' "a" ', "\\", '\\"', "a\nb", "\n", "\0", "çÿ\x85"]
+DELICATE = ["", " ", " a ", "007", "NA", "NULL", "#x", "a;b", '"', '""', ' "a" ', "\\", '\\"']
+DELICATE += ["a\nb", "\n", "\0", "çÿ\x85"]
 
 
 @pytest.fixture
@@ -95,6 +96,14 @@ def test_member_of_many_blocks_keeps_its_values_and_record_numbers(spark, wareho
     assert refused.record.endswith(';"a;b"')
 
 
+def test_garbage_records_are_set_aside_and_stop_nothing(spark, warehouse):
+    sound = ";".join("abcdefghij")
+    member = "\n".join(["header", ";" * 30_000, "x" * 3_000_000, sound, sound.replace("j", '"never closed')])
+    load_archives(warehouse, frame(spark, ARCHIVES, archive(1, zipped(pagamento=member))), entities=[PAYMENTS])
+    assert_rows(warehouse.read(PAYMENTS.raw), [(1, *"abcdefghij")])
+    assert_rows(warehouse.read(PAYMENTS.malformed).select("record_no", "field_count"), [(1, 30_001), (2, 1), (4, 10)])
+
+
 def test_zip_files_of_another_year_are_read_from_a_folder(spark, warehouse, tmp_path):
     for name, year in ("first.zip", 2024), ("copy.zip", 2024), ("later.zip", 2025), ("notes.txt", 2024):
         (tmp_path / name).write_bytes(zipped(year, pagamento="header\n1;;;;;;;;x;2,00"))

@@ -40,7 +40,8 @@ def test_cheapest_fares_are_the_shortest_paths_from_the_busiest_origin(spark, da
     hub = min(sold, key=lambda place: (-sold[place], place[1], place[0] or ""), default=None)
 
     cheapest = cheapest_fares_from_hub(spark, data_dir)
-    assert cheapest.dtypes[2:] == [("cheapest_fare", "decimal(20,2)"), ("hops", "int"), ("direct_fare", "decimal(10,2)")]
+    assert cheapest.columns == ["uf", "cidade", "cheapest_fare", "hops", "direct_fare"]
+    assert [kind for _, kind in cheapest.dtypes[2:]] == ["decimal(20,2)", "int", "decimal(10,2)"]
     assert_rows(
         cheapest,
         [(*place, *path, fares.get((hub, place))) for place, path in dijkstra(fares, hub).items() if place != hub],

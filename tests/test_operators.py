@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import dijkstra, exact_pagerank, merged_groups
-from tests.support import assert_rows
+from tests.support import assert_rows, largest_task_share
 from viatica.operators.frames import drill_down, latest_per_key, summarize, tally
 from viatica.operators.graph import cheapest_paths, connected_components, pagerank
 from viatica.operators.names import totals_by_name
@@ -48,12 +48,8 @@ def test_salted_join_gives_the_rows_of_a_plain_join(skewed, lookup, how):
 
 
 def test_salted_join_spreads_hot_and_null_keys_over_the_tasks(skewed, lookup):
-    def largest_share(joined) -> float:
-        sizes = [size for _, size in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
-        return max(sizes) / sum(sizes)
-
-    assert largest_share(skewed.join(lookup, "key", "left")) > 0.5
-    assert largest_share(salted_join(skewed, lookup, ["key"], "left")) < 0.25
+    assert largest_task_share(skewed.join(lookup, "key", "left")) > 0.5
+    assert largest_task_share(salted_join(skewed, lookup, ["key"], "left")) < 0.25
 
 
 def test_numbering_has_no_gaps(skewed):
@@ -99,7 +95,7 @@ def test_ranking_puts_nulls_last_and_breaks_ties_by_label(spark):
 
 
 def test_spellings_are_totalled_under_the_smallest(spark):
-    rows = spark.sql("SELECT * FROM VALUES ('São', 1, 7), ('SAO', 2, 3), ('sao', 4, 1), ('S ao', 8, 2) AS t(name, n, top)")
+    rows = spark.sql("VALUES ('São', 1, 7), ('SAO', 2, 3), ('sao', 4, 1), ('S ao', 8, 2) AS t(name, n, top)")
     assert_rows(totals_by_name(rows, "name", maxima=("top",)), [("SAO", 7, 7), ("S ao", 8, 2)])
 
 

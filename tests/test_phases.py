@@ -10,7 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import unpack_archives
-from tests.support import Crash, assert_as_defined, assert_rows, defined_rows, frame, input_rows, payment, trip, write_inputs
+from tests.support import (
+    Crash,
+    assert_as_defined,
+    assert_rows,
+    defined_rows,
+    frame,
+    input_rows,
+    payment,
+    trip,
+    write_inputs,
+)
 from viatica.layers import gold
 from viatica.layers.silver import StoredSilver, open_silver
 from viatica.model import ENTITIES, LEGS, PAYMENTS, TICKETS, TRIPS, Table
@@ -95,6 +105,22 @@ def test_rebuild_that_stopped_is_completed_by_running_it_again(spark, warehouse,
         assert_as_defined(warehouse.read(entity.silver).select(entity.value_columns), name, awkward_dir)
 
 
+def test_relinking_equals_a_rebuild_from_corrected_ids(spark, awkward_dir, tmp_path):
+    matches = defined_rows("collated_trip_match", awkward_dir)
+    certain = {
+        (match["table_name"], match["id_viagem"]): {"id_viagem": match["matched_id"]}
+        for match in matches
+        if match["candidates"] == 1
+    }
+    assert 0 < len(certain) < len(matches)
+    corrected = {
+        table.name: [row | certain.get((table.name, row["id_viagem"]), {}) for row in input_rows(awkward_dir, table)]
+        for table in RAW.values()
+    }
+    counts = queries.silver_rebuild_relinked(spark, awkward_dir)
+    assert_as_defined(counts, "silver_rebuild", write_inputs(tmp_path, **corrected))
+
+
 def test_verification_names_each_broken_constraint(spark, warehouse, tmp_path):
     legs = [{"id_viagem": "1", "sequencia_trecho": number} for number in ("1", None, None)]
     inputs = write_inputs(tmp_path / "in", raw_viagem=[trip("1")], raw_pagamento=[payment("1")], raw_trecho=legs)

@@ -5,9 +5,8 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import INPUTS, assert_as_defined, deliver, final_plan, payment, trip
+from tests.support import INPUTS, assert_as_defined, deliver, final_plan, largest_task_share, payment, trip
 from viatica.catalog import QUERIES
 from viatica.layers.silver import open_silver
 from viatica.model import LEGS, PAYMENTS, TRIPS, Kind
@@ -22,7 +21,8 @@ pytestmark = pytest.mark.usefixtures("spread_out")
     ["top_bodies_by_cost", "legs_by_mode", "overlapping_trips", "trip_itineraries", "dq_constraint_report"],
 )
 def test_report_has_no_python_step_and_no_join_without_a_key(spark, small_dir, name):
-    assert not re.search("Python|InArrow|InPandas|CartesianProduct|NestedLoop", final_plan(QUERIES[name](spark, small_dir)))
+    plan = final_plan(QUERIES[name](spark, small_dir))
+    assert not re.search("Python|InArrow|InPandas|CartesianProduct|NestedLoop", plan)
 
 
 def test_cleaning_reads_trips_once_and_skips_the_columns_that_silver_drops(spark, small_dir):
@@ -62,9 +62,7 @@ def lopsided_dir(tmp_path_factory):
 @pytest.mark.parametrize("child", [PAYMENTS, LEGS], ids=lambda child: child.name)
 def test_no_task_gets_all_children_of_a_busy_trip(spark, configure, lopsided_dir, child):
     configure({"spark.sql.adaptive.enabled": "false"})
-    tasks = open_silver(spark, lopsided_dir).table(child).select(F.spark_partition_id().alias("task"))
-    sizes = [size for _, size in tasks.groupBy("task").count().collect()]
-    assert max(sizes) < sum(sizes) / 4
+    assert largest_task_share(open_silver(spark, lopsided_dir).table(child)) < 0.25
 
 
 @pytest.mark.parametrize(

@@ -21,9 +21,9 @@ _KEY = PAYMENTS.generated_key
 
 
 def accepted_postings(postings: DataFrame, trips: DataFrame) -> DataFrame:
-    """The postings that silver accepts as payments, converted, each once. Redeliveries are copies."""
+    """The postings that silver accepts, converted and followed by their trip's columns. Redeliveries count once."""
     valid = valid_rows(postings, PAYMENTS, keep=[POSTING_ID, POSTED_AT]).distinct()
-    return salted_join(valid, trips.select(TRIP_ID), [TRIP_ID], spread_by=POSTING_ID, source=postings)
+    return salted_join(valid, trips, [TRIP_ID], spread_by=POSTING_ID, source=postings)
 
 
 def merge_postings(warehouse: Warehouse, postings: DataFrame) -> None:
@@ -32,7 +32,7 @@ def merge_postings(warehouse: Warehouse, postings: DataFrame) -> None:
     A late payment keeps its posting number and time in two extra columns, so the table itself
     tells what has been merged. New keys lie above all earlier ones.
     """
-    trips, stored = warehouse.read(TRIPS.silver), stored_payments(warehouse)
+    trips, stored = warehouse.read(TRIPS.silver).select(TRIP_ID), stored_payments(warehouse)
     merged = stored.where(f"{POSTING_ID} IS NOT NULL")
     next_key = stored.selectExpr(f"nvl(max({_KEY}), 0) + 1").scalar()
     new = (

@@ -1,4 +1,4 @@
-"""The change jobs. Each stores the silver it needs in a fresh warehouse and applies a feed to it."""
+"""The change jobs, each applied to silver in a fresh warehouse, and the reports on what the feeds change."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viatica.changes.effects import posting_delays, revision_effects
 from viatica.changes.late_payments import late_payments, merge_postings, refresh_gold, split_by_time
 from viatica.changes.revisions import TRIP_HISTORY, delete_withdrawn, record_revisions, upsert_trips, version_history
 from viatica.concurrency import side_by_side
@@ -60,6 +61,16 @@ def trip_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.fresh(spark).replace(TRIP_HISTORY, history)
 
 
+def late_payment_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a trip's end each body's late payments are posted."""
+    return posting_delays(open_silver(spark, data_dir).trips, POSTINGS.read(spark, data_dir))
+
+
+def revision_effect_by_body(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the revisions change each body's number of trips and net cost."""
+    return revision_effects(open_silver(spark, data_dir).trips, REVISIONS.read(spark, data_dir))
+
+
 def _with_payments(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.fresh(spark)
     store_silver(warehouse, open_silver(spark, data_dir), [PAYMENTS])

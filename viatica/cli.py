@@ -12,7 +12,7 @@ from viatica.catalog import QUERIES
 from viatica.changes.late_payments import merge_postings, refresh_gold
 from viatica.changes.revisions import delete_withdrawn, record_revisions, upsert_trips
 from viatica.layers.silver import open_silver
-from viatica.model import DEFAULT_YEAR, PAYMENTS, TICKETS, TRIPS
+from viatica.model import DEFAULT_YEAR, PAYMENTS, TICKETS, TRIPS, table_named
 from viatica.plans.analysis import run_analysis, run_sql
 from viatica.plans.extraction import load_archives
 from viatica.plans.full_run import run_all_phases
@@ -22,7 +22,7 @@ from viatica.plans.transformation import rebuild_silver
 from viatica.quality.integrity import IntegrityError
 from viatica.session import start_session
 from viatica.sources.archives import read_zip_files
-from viatica.sources.inputs import ARCHIVES, POSTINGS, RAW, REVISIONS, Input
+from viatica.sources.inputs import ARCHIVES, BYTES_PER_BATCH, POSTINGS, RAW, REVISIONS, Input
 from viatica.sources.warehouse import MissingTableError, Warehouse
 from viatica.streaming import alerts, ingest, totals, trip_state
 
@@ -63,8 +63,10 @@ def transform(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rebuild the silver tables from the raw ones."""
     warehouse = _warehouse(spark, args)
     if args.strict:
+        if args.data or args.relink:
+            raise SystemExit("viatica: --strict judges the stored archives as they are, without --data or --relink")
         return load_strictly(warehouse)
-    return rebuild_silver(warehouse, open_silver(spark, args.data).raw if args.data else None)
+    return rebuild_silver(warehouse, open_silver(spark, args.data).raw if args.data else None, relink=args.relink)
 
 
 def analyse(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -103,7 +105,7 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame:
     warehouse, every = _warehouse(spark, args), args.every
 
     def feed(table: Input) -> DataFrame:
-        return table.stream(spark, args.data, maxBytesPerTrigger=args.batch_bytes)
+        return table.stream(spark, args.data, args.batch_bytes)
 
     match args.name:
         case "archives":
@@ -129,6 +131,11 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame:
     return result(warehouse)
 
 
+def compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge the small files of a table that feeds or streams have appended to."""
+    return _warehouse(spark, args).compact(table_named(args.table)).selectExpr("count(*) AS row_count")
+
+
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on a folder of input tables or on a warehouse."""
     return QUERIES[args.name](spark, args.data)
@@ -160,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="Print each ready-made query with its purpose.").set_defaults(command=None)
     add(setup)
     extracting, transforming, analysing, running = add(extract), add(transform), add(analyse), add(run)
+    add(compact).add_argument("table", help="the table's name")
     add(sql).add_argument("text", help="a SQL statement")
     merging, revising, streaming = add(merge_payments), add(apply_revisions), add(stream)
     querying = add(query, stored=False)
@@ -175,12 +183,12 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (merging, revising, streaming, querying):
         sub.add_argument("--data", required=True, **data)
 
-    mode = transforming.add_mutually_exclusive_group()
-    mode.add_argument("--data", metavar="FOLDER", help="take the raw tables from here, not from the warehouse")
-    mode.add_argument("--strict", action="store_true", help="load each archive's tables entirely or not at all")
+    transforming.add_argument("--data", metavar="FOLDER", help="take the raw tables from here, not from the warehouse")
+    transforming.add_argument("--relink", action="store_true", help="match trip ids ignoring case and accents")
+    transforming.add_argument("--strict", action="store_true", help="load each archive's tables entirely or not at all")
     running.add_argument("--run-id", help="name of the run; a restart under it skips the finished phases")
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '5 minutes'")
-    streaming.add_argument("--batch-bytes", type=int, default=64 << 30, help="input per micro-batch (default: 64 GiB)")
+    streaming.add_argument("--batch-bytes", type=int, default=BYTES_PER_BATCH, help="most input per micro-batch")
     querying.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     return parser

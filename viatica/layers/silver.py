@@ -152,7 +152,7 @@ def _one_per_key(rows: DataFrame, entity: Entity) -> DataFrame:
 
 
 def _fingerprint(values: Sequence[str]) -> str:
-    """A 64-bit hash that tells versions of one key apart.
+    """A 64-bit hash that tells versions of one key apart. It is compared only within a key.
 
     The hash skips nulls, so the column numbers in between keep values from shifting.
     """

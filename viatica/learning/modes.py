@@ -21,7 +21,7 @@ LEARNED_MODES = 32
 TREE_DEPTH = 5
 
 TRIP_INPUTS = ("duracao_dias", "valor_passagens")
-_INPUTS = (REACH, "datediff(destino_data, origem_data)", "numero_diarias", *TRIP_INPUTS)
+_INPUTS = (REACH, "datediff(destino_data, origem_data)", *TRIP_INPUTS)
 
 
 def predict_modes(legs: DataFrame) -> DataFrame:

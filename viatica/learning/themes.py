@@ -75,7 +75,8 @@ def assign_themes(wordings: DataFrame, themes: int | None = None) -> DataFrame:
         return wordings.withColumn("theme", F.when(known, 0))
 
     counter = CountVectorizerModel.from_vocabulary(list(frequencies), inputCol="terms", outputCol="counts")
-    rarity = ElementwiseProduct(scalingVec=[n**-0.5 for n in frequencies.values()], inputCol="counts", outputCol="scaled")
+    weights = [frequency**-0.5 for frequency in frequencies.values()]
+    rarity = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="scaled")
     unit = Normalizer(inputCol="scaled", outputCol="unit")
     directions = PCA(k=min(themes or MOST_THEMES, len(frequencies)), inputCol="unit", outputCol="latent")
     analysis = Pipeline(stages=[counter, rarity, unit, directions]).fit(wordings.where(known))
@@ -100,7 +101,8 @@ def _vocabulary(wordings: DataFrame) -> dict[str, int]:
 
 def _telling_terms(themed: DataFrame) -> DataFrame:
     """Per theme, the terms that are both frequent in it and rare in the others."""
-    uses = summarize(themed.selectExpr("theme", "trips", "explode(terms) AS term"), ["theme", "term"], trips="sum(trips)")
+    terms = themed.selectExpr("theme", "trips", "explode(terms) AS term")
+    uses = summarize(terms, ["theme", "term"], trips="sum(trips)")
     leaders = (
         uses.selectExpr("*", "pow(trips, 2) / sum(trips) OVER (PARTITION BY term) AS weight")
         .selectExpr("*", "row_number() OVER (PARTITION BY theme ORDER BY weight DESC, term) AS place")

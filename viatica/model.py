@@ -264,3 +264,8 @@ LEGS = Entity(
 
 CHILDREN = (PAYMENTS, TICKETS, LEGS)
 ENTITIES = (TRIPS, *CHILDREN)
+
+
+def table_named(name: str) -> Table:
+    """The raw or silver table of that name with its limits, or else a table without any."""
+    return next((table for e in ENTITIES for table in (e.raw, e.silver) if table.name == name), Table(name))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from viatica.operators.frames import stack, summarize
+from viatica.operators.skew import salted_join
 from viatica.sources.scratch import materialize
 
 STEPS_PER_PASS = 5
@@ -96,34 +97,36 @@ def cheapest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` for each ``node`` with an edge to another; it is the id of one of its nodes.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the
-    neighbour that comes first in a hashed order. The graph shrinks by a constant share per
-    pass, so even a long chain needs only a logarithmic number of passes.
+    Nodes are merged with neighbours, pass after pass, until no edge is left (after Bögeholz,
+    Brand and Todor, 2020, "In-database connected component analysis").
     """
     merges: list[DataFrame] = []
-    edges = _undirected(edges)
+    edges = _both_ways(edges)
     while not edges.isEmpty():
-        seed = len(merges)
-        reach = edges.selectExpr(
-            "explode(array(src, dst)) AS node",
-            f"least(struct(xxhash64({seed}, src) AS lot, src AS node),"
-            f" struct(xxhash64({seed}, dst) AS lot, dst AS node)) AS drawn",
-        )
-        merged = materialize(summarize(reach, ["node"], component="min(drawn).node"))
+        merged = _merge_neighbours(edges, seed=len(merges))
         merges.append(merged)
-        edges = _undirected(
-            edges.join(merged.toDF("src", "left"), "src")
-            .join(merged.toDF("dst", "right"), "dst")
-            .selectExpr("`left` AS src", "`right` AS dst")
-        )
-    components = edges.toDF("node", "component")
+        ends = salted_join(edges, merged.toDF("src", "new_src"), ["src"])
+        ends = salted_join(ends, merged.toDF("dst", "new_dst"), ["dst"], spread_by="src", source=edges)
+        edges = _both_ways(ends.selectExpr("new_src AS src", "new_dst AS dst"))
+    components = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
-        components = merged.join(components.toDF("component", "later"), "component", "left").selectExpr(
-            "node", "nvl(later, component) AS component"
-        )
+        followed = salted_join(merged, components.toDF("component", "later"), ["component"], "left")
+        components = followed.selectExpr("node", "nvl(later, component) AS component")
     return components
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    pairs = edges.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-    return materialize(pairs.distinct())
+def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node picks a leader among itself and its neighbours, and merges into that leader's leader.
+
+    The best connected node leads, so a star collapses at once. Ties are drawn by lot, so a long
+    chain shrinks by a constant share.
+    """
+    claims = summarize(edges, ["src"], claim=f"struct(count(*), xxhash64({seed}, src), src AS node)")
+    offers = salted_join(edges, claims, ["src"]).selectExpr("dst AS node", "claim").union(claims)
+    leaders = materialize(summarize(offers, ["node"], leader="max(claim).node"))
+    return materialize(salted_join(leaders, leaders.toDF("leader", "component"), ["leader"]).drop("leader"))
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge between two different nodes, once in either direction."""
+    return materialize(edges.where("src <> dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").distinct())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viatica.concurrency import side_by_side
 from viatica.layers import gold
-from viatica.model import ENTITIES, LEGS, PAYMENTS, TRIPS, Table
+from viatica.model import LEGS, PAYMENTS, TRIPS, Table, table_named
 from viatica.operators.frames import stack
 from viatica.reports import headlines
 from viatica.sources.folders import Folder
@@ -97,10 +97,9 @@ def run_sql(warehouse: Warehouse, text: str) -> DataFrame:
 
     A session without a metastore starts with an empty catalog, so both are made known first.
     """
-    declared = {table.name: table for entity in ENTITIES for table in (entity.raw, entity.silver)}
     stored = warehouse.table_names()
     for name in stored:
-        warehouse.attach(declared.get(name, Table(name)))
+        warehouse.attach(table_named(name))
     if TRIPS.silver.name in stored and PAYMENTS.silver.name in stored:
         gold.publish_view(warehouse)
     return warehouse.sql(text)

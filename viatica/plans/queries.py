@@ -85,6 +85,11 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_silver(Warehouse.fresh(spark), open_silver(spark, data_dir).raw)
 
 
+def silver_rebuild_relinked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild silver, also loading children whose trip id is off only in case, accents or trailing spaces."""
+    return rebuild_silver(Warehouse.fresh(spark), open_silver(spark, data_dir).raw, relink=True)
+
+
 def silver_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each archive on its own, where one bad row fails a table and skips those after it."""
     warehouse = Warehouse.fresh(spark)

@@ -18,18 +18,29 @@ from viatica.layers.silver import Silver
 from viatica.model import CHILDREN, ENTITIES, TRIP_ID, TRIPS, Entity
 from viatica.operators.frames import stack, tally
 from viatica.quality.integrity import verify_silver
+from viatica.quality.orphans import recoverable_orphans, relinked
 from viatica.sources.scratch import materialize, scratch_scope
 from viatica.sources.warehouse import Warehouse
 
 
-def rebuild_silver(warehouse: Warehouse, read_raw: Callable[[Entity], DataFrame] | None = None) -> DataFrame:
+def rebuild_silver(
+    warehouse: Warehouse, read_raw: Callable[[Entity], DataFrame] | None = None, *, relink: bool = False
+) -> DataFrame:
     """Replace the silver tables and their quarantine, verify them and account for every raw row.
 
-    The raw rows are those of the warehouse, unless ``read_raw`` gives others.
+    The raw rows are those of the warehouse, unless ``read_raw`` gives others. With ``relink``, a
+    child whose id differs from one trip's only in case, accents or trailing spaces joins that trip.
     """
     raw = {entity: read_raw(entity) if read_raw else warehouse.read(entity.raw) for entity in ENTITIES}
     trips = load_table(warehouse, raw[TRIPS], TRIPS)
-    side_by_side(warehouse.spark, (partial(load_table, warehouse, raw[child], child, trips) for child in CHILDREN))
+    with scratch_scope():
+        recoverable = materialize(recoverable_orphans(raw.get, trips)) if relink else None
+
+        def load_child(child: Entity) -> None:
+            rows = materialize(relinked(raw[child], child, recoverable)) if relink else raw[child]
+            load_table(warehouse, rows, child, trips)
+
+        side_by_side(warehouse.spark, (partial(load_child, child) for child in CHILDREN))
     verify_silver(warehouse)
     return stack(_account(warehouse, raw[entity], entity) for entity in ENTITIES)
 

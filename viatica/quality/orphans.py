@@ -1,44 +1,55 @@
-"""Child rows without a silver trip: why they have none, and which could be recovered."""
+"""Child rows without a silver trip: why they have none, and how some can be given back to theirs."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from viatica.functions.amounts import money_sum
 from viatica.functions.parsing import parse_money
 from viatica.functions.text import is_blank, loosely
-from viatica.layers.silver import Silver
-from viatica.model import CHILDREN, TRIP_ID, TRIPS, Kind
+from viatica.model import CHILDREN, TRIP_ID, TRIPS, Entity, Kind
 from viatica.operators.frames import stack, summarize
+from viatica.operators.skew import salted_join
 from viatica.sources.scratch import materialize
 
 
-def orphans_by_cause(silver: Silver) -> DataFrame:
+def orphans_by_cause(raw: Callable[[Entity], DataFrame], trips: DataFrame) -> DataFrame:
     """Per child table and orphaned id: the cause, the number of rows and the amount they carry."""
-    published = silver.raw(TRIPS).selectExpr(TRIP_ID, "true AS _published").distinct()
+    published = raw(TRIPS).selectExpr(TRIP_ID, "true AS _published").distinct()
     cause = f"""CASE WHEN {is_blank(TRIP_ID)} THEN 'blank_id'
                      WHEN _published THEN 'trip_refused'
                      ELSE 'unknown_trip' END"""
-    orphans = _orphaned_ids(silver).join(published, TRIP_ID, "left")
+    orphans = _orphaned_ids(raw, trips).join(published, TRIP_ID, "left")
     return orphans.selectExpr("table_name", TRIP_ID, f"{cause} AS cause", "row_count", "amount")
 
 
-def recoverable_orphans(silver: Silver) -> DataFrame:
+def recoverable_orphans(raw: Callable[[Entity], DataFrame], trips: DataFrame) -> DataFrame:
     """The orphaned ids that do match a trip once case, accents and trailing spaces are ignored."""
     loose_id = f"{loosely(f'rtrim({TRIP_ID})')} AS _loose_id"
-    orphans = materialize(_orphaned_ids(silver).where(f"NOT {is_blank(TRIP_ID)}").drop("amount"))
+    ids = materialize(trips.select(TRIP_ID))
+    orphans = materialize(_orphaned_ids(raw, ids).where(f"NOT {is_blank(TRIP_ID)}").drop("amount"))
     orphans = orphans.selectExpr("*", loose_id)
     # Sorting under a collation is slow, so a hash join first narrows the trips to those in question.
-    wanted = silver.trips.selectExpr(TRIP_ID, loose_id).join(orphans.hint("shuffle_hash"), "_loose_id", "left_semi")
-    trips = summarize(wanted, ["_loose_id"], matched_id=f"min({TRIP_ID})", candidates="count(*)")
-    return orphans.join(trips, "_loose_id").select("table_name", TRIP_ID, "matched_id", "candidates", "row_count")
+    wanted = ids.selectExpr("*", loose_id).join(orphans.hint("shuffle_hash"), "_loose_id", "left_semi")
+    matches = summarize(wanted, ["_loose_id"], matched_id=f"min({TRIP_ID})", candidates="count(*)")
+    return orphans.join(matches, "_loose_id").select("table_name", TRIP_ID, "matched_id", "candidates", "row_count")
+
+
+def relinked(raw: DataFrame, child: Entity, recoverable: DataFrame) -> DataFrame:
+    """The raw rows, with each of the ``recoverable_orphans`` that has a single candidate under that trip's id."""
+    certain = recoverable.where(f"table_name = '{child.raw.name}' AND candidates = 1").select(TRIP_ID, "matched_id")
+    matched = salted_join(raw, certain, [TRIP_ID], "left")
+    return matched.withColumn(TRIP_ID, F.coalesce("matched_id", TRIP_ID)).drop("matched_id")
 
 
-def _orphaned_ids(silver: Silver) -> DataFrame:
+def _orphaned_ids(raw: Callable[[Entity], DataFrame], trips: DataFrame) -> DataFrame:
     """One row per child table and id without a trip. ``amount`` sums the table's first amount column."""
     per_id = stack(
         summarize(
-            silver.raw(child),
+            raw(child),
             [TRIP_ID],
             table_name=f"'{child.raw.name}'",
             row_count="count(*)",
@@ -46,4 +57,4 @@ def _orphaned_ids(silver: Silver) -> DataFrame:
         )
         for child in CHILDREN
     )
-    return per_id.join(silver.trips, TRIP_ID, "left_anti")
+    return per_id.join(trips, TRIP_ID, "left_anti")

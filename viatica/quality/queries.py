@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viatica.layers.screening import refused_rows
 from viatica.layers.silver import open_silver
-from viatica.model import ENTITIES, LEGS, TRIPS, Kind
+from viatica.model import ENTITIES, LEGS, PAYMENTS, TRIPS, Kind
 from viatica.operators.frames import stack
 from viatica.quality.constraints import constraint_violations, repeated_leg_numbers, repeated_trip_ids
+from viatica.quality.losses import losses_by_payer
 from viatica.quality.orphans import orphans_by_cause, recoverable_orphans
 from viatica.quality.profiles import conversions, text_lengths, text_profile
 from viatica.quality.spellings import spelling_groups
@@ -58,12 +60,20 @@ def dq_duplicate_leg_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_orphan_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments, tickets and legs that silver drops for want of a trip, and why."""
-    return orphans_by_cause(open_silver(spark, data_dir))
+    silver = open_silver(spark, data_dir)
+    return orphans_by_cause(silver.raw, silver.trips)
+
+
+def refused_payments_by_body(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that each body loses to cleaning, by reason, and the money that the reports lack."""
+    silver = open_silver(spark, data_dir)
+    return losses_by_payer(refused_rows(silver.raw(PAYMENTS), PAYMENTS, silver.trips))
 
 
 def collated_trip_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orphaned ids that match a trip when case, accents and trailing spaces are ignored."""
-    return recoverable_orphans(open_silver(spark, data_dir))
+    silver = open_silver(spark, data_dir)
+    return recoverable_orphans(silver.raw, silver.trips)
 
 
 def collated_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,6 +120,12 @@ def reconcile_cost_by_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.gaps_by_trip(silver.trips, silver.unlinked(PAYMENTS), silver.unlinked(TICKETS))
 
 
+def cancelled_trip_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cancelled trips whose payments have not been refunded in full."""
+    silver = open_silver(spark, data_dir)
+    return reconciliation.paid_though_cancelled(silver.trips, silver.unlinked(PAYMENTS))
+
+
 def trips_awaiting_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips for which no cost, payment or ticket has been posted yet."""
     silver = open_silver(spark, data_dir)

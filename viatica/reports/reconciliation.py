@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from viatica.functions.amounts import money, ratio
+from viatica.functions.text import loosely
 from viatica.layers.gold import payments_per_trip, tickets_per_trip
 from viatica.model import TRIP_ID
 from viatica.operators.frames import summarize
@@ -48,6 +50,17 @@ def gaps_by_trip(trips: DataFrame, payments: DataFrame, tickets: DataFrame) -> D
     )
 
 
+def paid_though_cancelled(trips: DataFrame, payments: DataFrame, situation: str = "Cancelada") -> DataFrame:
+    """The trips in that ``situation``, however it is spelled, for which more was paid than refunded."""
+    return (
+        trips.where(F.expr(loosely("situacao")) == situation)
+        .join(payments_per_trip(payments).where("total_pago > 0"), TRIP_ID)
+        .select(TRIP_ID, "nome_orgao_superior", "qtd_pagamentos", "total_pago", "valor_devolucao")
+        .selectExpr("*", f"{money('total_pago - nvl(valor_devolucao, 0)', 22)} AS unrefunded")
+        .where("unrefunded > 0")
+    )
+
+
 def awaiting_costs(trips: DataFrame, payments: DataFrame, tickets: DataFrame, legs: DataFrame) -> DataFrame:
     """The trips of no net cost for which no payment or ticket has been posted, with their number of legs."""
     posted = payments.select(TRIP_ID).union(tickets.select(TRIP_ID)).distinct()

@@ -23,6 +23,11 @@ from viatica.sources.unzip import OK
 
 RESENT = "resent"
 
+# Spark's CSV parser fails the whole job on a record with more fields than this.
+_PARSER_FIELD_LIMIT = 20_000
+# The separators outside quoted fields, plus one.
+_FIELD_COUNT = r"""regexp_count(regexp_replace(record, '(?<![^;])"(?:[^"]++|"")*+"?', ''), ';') + 1"""
+
 # Executors need not have the package installed.
 cloudpickle.register_pickle_by_value(unzip)
 
@@ -75,19 +80,17 @@ def unpack(
     Pass the frames on to ``well_formed`` and ``malformed``.
     """
     members = [entity.member_name(year) for entity in entities]
-    blocks = (
+    records = (
         archives.join(admitted(intake), ARCHIVE_ID, "left_semi")
         .select(ARCHIVE_ID, "conteudo")
         .mapInArrow(lambda batches: unzip.blocks(batches, members), unzip.BLOCK_SCHEMA)
-        .repartition(ARCHIVE_ID, "first_record_no")
-    )
-    staged = materialize(blocks, "member_name")
-    records = (
-        staged.selectExpr("*", "posexplode(records) AS (pos, record)")
+        .repartition(ARCHIVE_ID, "member_name", "first_record_no")
+        .selectExpr("*", "posexplode(records) AS (pos, record)")
         .selectExpr(ARCHIVE_ID, "member_name", "first_record_no + pos AS record_no", "record")
         .where("record_no > 0")
     )
-    return {entity: records.where(f"member_name = '{member}'") for entity, member in zip(entities, members)}
+    staged = materialize(records, "member_name")
+    return {entity: staged.where(f"member_name = '{member}'") for entity, member in zip(entities, members)}
 
 
 def well_formed(records: DataFrame, entity: Entity) -> DataFrame:
@@ -99,14 +102,12 @@ def well_formed(records: DataFrame, entity: Entity) -> DataFrame:
 def malformed(records: DataFrame, entity: Entity) -> DataFrame:
     """The records with a wrong field count or an overlong field: place, fault and content."""
     expected = len(entity.fields)
-    unquoted = r"""regexp_replace(record, '(?<![^;])"(?:[^"]++|"")*+"?', '')"""
-    field_count = f"if(_misfit IS NULL, {expected}, regexp_count({unquoted}, ';') + 1)"
     # Nearly all records plainly fit, and a pattern shows that at a fraction of the cost of parsing them.
     plain_fields = ";".join(f'(?:"[^"]{{0,{f.limit}}}+"|[^";]{{0,{f.limit}}}+)' for f in entity.fields)
     return (
         _with_fields(records.where(~F.col("record").rlike(rf"\A{plain_fields}\z")), entity)
         .where("_misfit IS NOT NULL OR _too_long IS NOT NULL")
-        .withColumn("field_count", F.expr(field_count))
+        .withColumn("field_count", F.expr(f"if(_misfit IS NULL, {expected}, {_FIELD_COUNT})"))
         .selectExpr(
             ARCHIVE_ID,
             "member_name",
@@ -124,8 +125,10 @@ def malformed(records: DataFrame, entity: Entity) -> DataFrame:
 def _with_fields(records: DataFrame, entity: Entity) -> DataFrame:
     """Add the fields, bound by position to the raw columns, and the faults ``_misfit`` and ``_too_long``."""
     options = {**FIELD_FORMAT, "columnNameOfCorruptRecord": "_misfit"}
+    beyond_parser = f"octet_length(record) >= {_PARSER_FIELD_LIMIT} AND {_FIELD_COUNT} > {len(entity.fields)}"
     # The parser mistakes a NUL in the last field for the end of input, so an empty field goes last.
-    fields = F.from_csv(F.concat("record", F.lit(";")), f"{entity.raw_schema}, _end string, _misfit string", options)
+    text = F.expr(f"concat(if({beyond_parser}, '', record), ';')")
+    fields = F.from_csv(text, f"{entity.raw_schema}, _end string, _misfit string", options)
     overlong = " ".join(f"WHEN {longer_than(f.name, f.limit)} THEN '{f.name}'" for f in entity.fields)
     # Filters cannot move below a generator, so each record is parsed once and not once per use.
     return records.select("*", F.inline(F.array(fields))).withColumn("_too_long", F.expr(f"CASE {overlong} END"))

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from viatica.model import ENTITIES, PAYMENTS, TRIPS
 from viatica.sources.folders import without_globs
 
+# A backlog is worked off in micro-batches of this size, so that a stop costs only one of them.
+BYTES_PER_BATCH = 64 << 30
+
 
 @dataclass(frozen=True)
 class Input:
@@ -26,10 +29,10 @@ class Input:
         if lacking := [name for name in self.read(spark, data_dir).columns if name not in found]:
             raise ValueError(f"{self.name} lacks the columns {lacking}")
 
-    def stream(self, spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
-        """The table as a file stream. ``options``, such as ``maxBytesPerTrigger``, go to Spark."""
+    def stream(self, spark: SparkSession, data_dir: str, batch_bytes: int = BYTES_PER_BATCH) -> DataFrame:
+        """The table as a stream of its files."""
         # A file stream takes a plain path for a folder; a glob also matches a single file.
-        reader = spark.readStream.schema(self.schema).options(**options)
+        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(f"{without_globs(data_dir)}/{self.name}.{{parquet}}")
 
 

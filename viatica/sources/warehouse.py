@@ -59,11 +59,7 @@ class Warehouse:
         A write that names a ``batch`` is skipped if the table already holds that batch.
         """
         if not (batch and self.holds(table, batch)):
-            first_part = edition_name(1, batch)
-            version = self.root.add_edition(table.name, lambda draft: rows.write.parquet(f"{draft}/{first_part}"))
-            _log.info("replaced %s", self.root.path(version))
-            self._register(table, rows.schema)
-            self._retire(table, version)
+            self._add_version(table, rows, batch)
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> DataFrame:
@@ -89,6 +85,15 @@ class Warehouse:
         known = self.read_or_empty(table, rows.schema)
         return self.append(table, rows.join(known, key, "left_anti").select(*rows.columns))
 
+    def compact(self, table: Table) -> DataFrame:
+        """Rewrite a table's many small parts as one, while its writer is stopped.
+
+        The newest batch stays on record, since a restarted stream may offer that one again.
+        """
+        newest_batch = self.root.newest_edition(self._current(table)).partition(".")[2]
+        self._add_version(table, self.read(table).hint("rebalance"), newest_batch)
+        return self.read(table)
+
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later writes do not show in the returned frame."""
         reader = self.spark.read.schema(self._columns_of(table)).option("recursiveFileLookup", True)
@@ -176,9 +181,13 @@ class Warehouse:
             f" LOCATION {location}" + (f" TBLPROPERTIES ({properties})" if properties else "")
         )
 
-    def _retire(self, table: Table, new_version: str) -> None:
+    def _add_version(self, table: Table, rows: DataFrame, batch: str | None) -> None:
+        first_part = edition_name(1, batch)
+        version = self.root.add_edition(table.name, lambda draft: rows.write.parquet(f"{draft}/{first_part}"))
+        _log.info("replaced %s", self.root.path(version))
+        self._register(table, rows.schema)
         own = self._own_versions[table.name]
-        own.append(new_version)
+        own.append(version)
         if len(own) > VERSIONS_KEPT:
             self.root.remove(own.popleft())
 
