@@ -55,7 +55,7 @@ def itineraries(legs: DataFrame) -> DataFrame:
     """
     pieces = legs.where("sequencia_trecho IS NOT NULL").selectExpr(
         TRIP_ID,
-        f"sequencia_trecho DIV {NUMBERS_PER_STRETCH} AS stretch",
+        f"xxhash64({TRIP_ID}) ^ (sequencia_trecho DIV {NUMBERS_PER_STRETCH}) AS stretch",
         "sequencia_trecho AS first_number",
         "sequencia_trecho AS last_number",
         "struct(origem_uf AS uf, origem_cidade AS city, origem_data AS day) AS departure",
@@ -64,7 +64,8 @@ def itineraries(legs: DataFrame) -> DataFrame:
         "0L AS jumps",
         "0L AS date_reversals",
     )
-    routes = _chained(_chained(pieces, [TRIP_ID, "stretch"]), [TRIP_ID])
+    # Mixed with the id's hash, the stretch is a much quicker first sort key than the id itself.
+    routes = _chained(_chained(pieces, ["stretch", TRIP_ID]), [TRIP_ID])
     return routes.selectExpr(
         TRIP_ID,
         "leg_count",

@@ -73,8 +73,9 @@ def travel_circles(trips: DataFrame) -> DataFrame:
     travellers makes n links.
     """
     name = "nome_viajante"
-    complete = " AND ".join(f"{column} IS NOT NULL" for column in MISSION)
-    mission = f"if({complete}, unhex(sha2(to_json(struct({', '.join(MISSION)})), 256)), NULL) AS mission"
+    # Each part follows its length, so no two missions read alike. A missing part makes the digest null.
+    parts = ", ".join(f"octet_length(string({column})), ':', string({column})" for column in MISSION)
+    mission = f"unhex(sha2(concat({parts}), 256)) AS mission"
     members = materialize(trips.where(f"{name} IS NOT NULL").selectExpr(name, "valor_total", mission))
     anchors = summarize(members, ["mission"], anchor=f"min({name})", shared=f"min({name}) < max({name})")
     links = salted_join(members, anchors.where("shared"), ["mission"]).selectExpr(f"{name} AS src", "anchor AS dst")
