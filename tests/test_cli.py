@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -82,6 +83,20 @@ def test_every_stream_runs_on_the_warehouse_of_a_full_run(viatica, inputs, tmp_p
     assert_rows(viatica("sql", "SELECT count(*) FROM raw_viagem"), [(2,)])
 
 
+def test_rejected_row_is_exported_repaired_and_loaded(viatica, tmp_path):
+    (tmp_path / "trips.csv").write_text(member(TRIPS, trip("1"), trip("2", data_fim="31/02/2025")), "latin-1")
+    viatica("setup")
+    viatica("add-csv", "viagem", tmp_path / "trips.csv")
+    viatica("transform")
+
+    exported = viatica("export-refused", "viagem", "--output", tmp_path / "exports").first().folder
+    rejected = max((file.read_bytes() for file in Path(exported.removeprefix("file:")).glob("*.csv")), key=len)
+    (tmp_path / "repaired.csv").write_bytes(rejected.replace(b"31/02", b"28/02"))
+    for _ in range(2):
+        assert_rows(viatica("add-csv", "viagem", tmp_path / "repaired.csv"), [(3,)])
+    assert_rows(viatica("transform").where("rows_read > 0"), [("silver_viagem", 3, 0, 1, 0, 2)])
+
+
 def test_query_by_name(viatica, small_dir):
     assert_as_defined(viatica("query", "longest_trip", "--data", small_dir), "longest_trip", small_dir)
 

@@ -112,11 +112,12 @@ def test_zip_files_of_another_year_are_read_from_a_folder(spark, warehouse, tmp_
     assert_rows(warehouse.read(ARCHIVE_INTAKE).select("status"), [("ok",), ("resent",), ("missing_member",)])
 
 
-@pytest.mark.parametrize("block_bytes", [1, 2, 3, 7, 1000])
-def test_records_do_not_depend_on_where_blocks_end(block_bytes):
+def test_records_do_not_depend_on_where_blocks_end():
     text = 'a;"b\r\n""c""\n";d\r\n\r\n\n5" disk;e\n"";"\n"\nlast'
-    blocks = unzip.split_records(io.BytesIO(text.encode("latin-1")), block_bytes)
-    assert sum(blocks, []) == ['a;"b\r\n""c""\n";d', '5" disk;e', '"";"\n"', "last"]
+    for block_bytes in range(1, len(text) + 2):
+        blocks = unzip.split_records(io.BytesIO(text.encode()), block_bytes)
+        records = [record.decode() for block in blocks for record in block]
+        assert records == ['a;"b\r\n""c""\n";d', '5" disk;e', '"";"\n"', "last"]
 
 
 def test_no_damage_to_an_archive_raises():

@@ -7,6 +7,7 @@ WITH versions AS (
     WHERE id_revisao IS NOT NULL AND if(operacao = 'D', trim(id_viagem, ' ') <> '', fault IS NULL)
 )
 SELECT *,
-       (row_number() OVER (PARTITION BY id_viagem ORDER BY publicado_em NULLS FIRST, id_revisao))::INTEGER AS version_no,
+       (row_number() OVER (PARTITION BY id_viagem ORDER BY publicado_em NULLS FIRST, id_revisao))::INTEGER
+           AS version_no,
        version_no = count(*) OVER (PARTITION BY id_viagem) AS is_last
 FROM versions

@@ -9,7 +9,8 @@ WITH stored AS (
 ), counts AS (
     SELECT table_name,
            count(id_viagem) AS rows_before,
-           count(*) FILTER (id_viagem IN (SELECT id_viagem FROM trip_versions WHERE is_last AND withdrawn)) AS rows_deleted
+           count(*) FILTER (id_viagem IN (SELECT id_viagem FROM trip_versions WHERE is_last AND withdrawn))
+               AS rows_deleted
     FROM tables LEFT JOIN stored USING (table_name)
     GROUP BY table_name
 )

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from viatica.catalog import QUERIES
 from viatica.changes.late_payments import merge_postings, refresh_gold
 from viatica.changes.revisions import delete_withdrawn, record_revisions, upsert_trips
+from viatica.layers.rules import REJECTED
 from viatica.layers.silver import open_silver
-from viatica.model import DEFAULT_YEAR, PAYMENTS, TICKETS, TRIPS, table_named
+from viatica.model import DEFAULT_YEAR, ENTITIES, PAYMENTS, TICKETS, TRIPS, table_named
 from viatica.plans.analysis import run_analysis, run_sql
-from viatica.plans.extraction import load_archives
+from viatica.plans.extraction import add_csv_files, load_archives
 from viatica.plans.full_run import run_all_phases
 from viatica.plans.setup import create_tables
 from viatica.plans.strict import load_strictly
@@ -22,6 +23,7 @@ from viatica.plans.transformation import rebuild_silver
 from viatica.quality.integrity import IntegrityError
 from viatica.session import start_session
 from viatica.sources.archives import read_zip_files
+from viatica.sources.csv_extract import write_extract
 from viatica.sources.inputs import ARCHIVES, BYTES_PER_BATCH, POSTINGS, RAW, REVISIONS, Input
 from viatica.sources.warehouse import MissingTableError, Warehouse
 from viatica.streaming import alerts, ingest, totals, trip_state
@@ -29,6 +31,7 @@ from viatica.streaming import alerts, ingest, totals, trip_state
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
 
+RECORD_KINDS = {entity.name: entity for entity in ENTITIES}
 STREAMS = ("archives", "payment-totals", "daily-tickets", "trip-states", "overpayments", "withdrawals")
 
 
@@ -46,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
-        result.show(args.rows, truncate=80)
+        result.show(args.rows, truncate=120)
 
 
 def setup(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -84,6 +87,20 @@ def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     return run_sql(_warehouse(spark, args), args.text)
 
 
+def export_refused(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the rows that silver rejected as CSV files in the source format, for repair."""
+    entity = RECORD_KINDS[args.kind]
+    refused = _warehouse(spark, args).read(entity.refused)
+    folder = write_extract(refused.where(refused.reason.isin(*REJECTED)), entity, args.output)
+    return spark.sql("SELECT ? AS folder", [folder])
+
+
+def add_csv(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Add CSV files in the source format to a raw table."""
+    raw = add_csv_files(_warehouse(spark, args), RECORD_KINDS[args.kind], args.path)
+    return raw.selectExpr("count(*) AS row_count")
+
+
 def merge_payments(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge late payments into silver and bring gold up to date."""
     warehouse = _warehouse(spark, args)
@@ -170,7 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     add(compact).add_argument("table", help="the table's name")
     add(sql).add_argument("text", help="a SQL statement")
     merging, revising, streaming = add(merge_payments), add(apply_revisions), add(stream)
-    querying = add(query, stored=False)
+    exporting, adding, querying = add(export_refused), add(add_csv), add(query, stored=False)
 
     for sub in (extracting, running):
         source = sub.add_mutually_exclusive_group(required=True)
@@ -178,14 +195,17 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--data", **data)
     for sub in (extracting, running, streaming):
         sub.add_argument("--year", type=int, default=DEFAULT_YEAR, help="year in the CSV names (default: %(default)s)")
-    for sub in (analysing, running):
-        sub.add_argument("--output", required=True, metavar="FOLDER", help="where the reports are written")
+    for sub in (analysing, running, exporting):
+        sub.add_argument("--output", required=True, metavar="FOLDER", help="where the files are written")
+    for sub in (exporting, adding):
+        sub.add_argument("kind", choices=RECORD_KINDS)
     for sub in (merging, revising, streaming, querying):
         sub.add_argument("--data", required=True, **data)
 
     transforming.add_argument("--data", metavar="FOLDER", help="take the raw tables from here, not from the warehouse")
     transforming.add_argument("--relink", action="store_true", help="match trip ids ignoring case and accents")
     transforming.add_argument("--strict", action="store_true", help="load each archive's tables entirely or not at all")
+    adding.add_argument("path", help="a CSV file or a folder of them")
     running.add_argument("--run-id", help="name of the run; a restart under it skips the finished phases")
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '5 minutes'")

@@ -41,7 +41,7 @@ class Screening:
 
 
 def screen(raw: DataFrame, entity: Entity, trips: DataFrame | None = None, scope: Sequence[str] = ()) -> Screening:
-    """Judge all rows of a raw table. A child table needs the silver ``trips`` to tell its orphans.
+    """Check all rows of a raw table. A child table needs the silver ``trips`` to tell its orphans.
 
     With a ``scope``, such as the archive id, keys and trips count only among rows that agree in
     those columns, which the loaded rows then carry in front.

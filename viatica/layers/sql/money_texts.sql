@@ -12,5 +12,7 @@ WITH texts AS (
     FROM texts
     WHERE trim(raw_text, ' ') <> ''
 )
-SELECT raw_text, CASE WHEN NOT well_formed THEN 'malformed' WHEN parsed IS NULL THEN 'overflow' ELSE 'ok' END AS status, parsed
+SELECT raw_text,
+       CASE WHEN NOT well_formed THEN 'malformed' WHEN parsed IS NULL THEN 'overflow' ELSE 'ok' END AS status,
+       parsed
 FROM numbers

@@ -12,9 +12,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from viatica.concurrency import side_by_side
-from viatica.model import DEFAULT_YEAR, ENTITIES, Entity, Table
+from viatica.model import ARCHIVE_ID, DEFAULT_YEAR, ENTITIES, Entity, Table
 from viatica.operators.frames import stack, tally
 from viatica.sources.archives import admitted, check_intake, malformed, unpack, well_formed
+from viatica.sources.csv_extract import read_extract
 from viatica.sources.scratch import scratch_scope
 from viatica.sources.warehouse import Warehouse
 
@@ -46,6 +47,16 @@ def load_archives(
     )
 
 
+def add_csv_files(warehouse: Warehouse, entity: Entity, path: str) -> DataFrame:
+    """Add loose CSV files, such as repaired rows, to a raw table and return it. They belong to no archive.
+
+    A delivery with exactly the rows of an earlier one is skipped, so the job can be repeated.
+    """
+    rows = read_extract(warehouse.spark, entity, path).selectExpr(f"bigint(NULL) AS {ARCHIVE_ID}", "*")
+    checksum = rows.selectExpr("sum(CAST(xxhash64(*) AS decimal(20,0)))").first()[0]
+    return warehouse.append(entity.raw, rows, batch=f"csv-{checksum}")
+
+
 def find_malformed_records(warehouse: Warehouse, archives: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Store and return the records that a load would set aside, leaving the raw tables alone."""
     with scratch_scope():

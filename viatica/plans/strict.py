@@ -17,6 +17,7 @@ from viatica.layers.rules import DROPPED
 from viatica.layers.screening import Screening, screen
 from viatica.model import ARCHIVE_ID, CHILDREN, ENTITIES, TRIP_ID, TRIPS, Entity, Table
 from viatica.operators.frames import stack, summarize
+from viatica.operators.skew import salted_join
 from viatica.plans.extraction import ARCHIVE_INTAKE
 from viatica.sources.archives import admitted
 from viatica.sources.scratch import materialize, scratch_scope
@@ -44,7 +45,8 @@ def load_strictly(warehouse: Warehouse) -> DataFrame:
 
         def store(entity: Entity) -> DataFrame:
             passed = outcomes.where(f"table_name = '{entity.silver.name}' AND status = 'loaded'")
-            rows = screenings[entity].loaded.join(passed, ARCHIVE_ID, "left_semi")
+            loaded, raw = screenings[entity].loaded, warehouse.read(entity.raw)
+            rows = salted_join(loaded, passed, [ARCHIVE_ID], "left_semi", spread_by=entity.primary_key, source=raw)
             return _of_table(warehouse.replace(strict_table(entity), rows), entity)
 
         stored = stack(side_by_side(warehouse.spark, (partial(store, entity) for entity in ENTITIES)))

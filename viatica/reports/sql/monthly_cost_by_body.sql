@@ -12,7 +12,8 @@ WITH months AS (
     GROUP BY ALL
 )
 SELECT m.*,
-       (sum(m.custo_total) OVER (PARTITION BY m.cod_orgao_superior ORDER BY m.start_month))::DECIMAL(22, 2) AS running_total,
+       (sum(m.custo_total) OVER (PARTITION BY m.cod_orgao_superior ORDER BY m.start_month))::DECIMAL(22, 2)
+           AS running_total,
        (m.custo_total - earlier.custo_total)::DECIMAL(22, 2) AS month_change
 FROM months AS m
 LEFT JOIN months AS earlier

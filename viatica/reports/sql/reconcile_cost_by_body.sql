@@ -8,5 +8,7 @@ WITH bodies AS (
     FROM trip_fact_table
     GROUP BY lower(strip_accents(nome_orgao_superior))
 )
-SELECT *, (total_pago - custo_total)::DECIMAL(22, 2) AS difference, total_pago::DOUBLE / nullif(custo_total, 0) AS paid_ratio
+SELECT *,
+       (total_pago - custo_total)::DECIMAL(22, 2) AS difference,
+       total_pago::DOUBLE / nullif(custo_total, 0) AS paid_ratio
 FROM bodies

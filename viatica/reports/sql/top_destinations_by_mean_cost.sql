@@ -5,7 +5,9 @@ WITH totals AS (
     WHERE destinos IS NOT NULL
     GROUP BY lower(strip_accents(destinos))
 ), means AS (
-    SELECT destino, ((2 * micros + sign(micros) * n) // (2 * n) * 0.000001)::DECIMAL(16, 6) AS custo_medio, n AS qtd_viagens
+    SELECT destino,
+           ((2 * micros + sign(micros) * n) // (2 * n) * 0.000001)::DECIMAL(16, 6) AS custo_medio,
+           n AS qtd_viagens
     FROM totals
     WHERE n >= 30
 )

@@ -1,6 +1,8 @@
 -- Each trip spread over all its days, summed per body and day.
 WITH days AS (
-    SELECT *, data_inicio + unnest(range(duracao_dias + 1))::INTEGER AS travel_day FROM silver_trips WHERE duracao_dias >= 0
+    SELECT *, data_inicio + unnest(range(duracao_dias + 1))::INTEGER AS travel_day
+    FROM silver_trips
+    WHERE duracao_dias >= 0
 )
 SELECT cod_orgao_superior, travel_day,
        count(*) AS qtd_viagens,

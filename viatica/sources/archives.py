@@ -1,9 +1,9 @@
 """Downloaded zip archives as a source: intake check, unpacking and binding of CSV records.
 
 A compressed member can only be read from front to back, so the task that holds an archive
-does no more than inflate it and cut it into blocks of whole records. The blocks are shuffled,
-and Spark's CSV parser splits them into fields all over the cluster. One very large archive
-therefore does not make one very long task.
+does no more than inflate it and cut it into blocks of whole records. The blocks are staged as
+Parquet, which can be split, so that even one very large archive is decoded and parsed by
+Spark all over the cluster, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from viatica.functions.text import longer_than
 from viatica.model import ARCHIVE_ID, DEFAULT_YEAR, ENTITIES, Entity
 from viatica.sources import unzip
-from viatica.sources.csv_extract import FIELD_FORMAT
+from viatica.sources.csv_extract import ENCODING, FIELD_FORMAT
 from viatica.sources.scratch import materialize
 from viatica.sources.unzip import OK
 
 RESENT = "resent"
 
+# Small row groups, their size checked often, keep the staged blocks easy to split and light to read.
+_STAGING_OPTIONS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.max": 100}
 # Spark's CSV parser fails the whole job on a record with more fields than this.
 _PARSER_FIELD_LIMIT = 20_000
 # The separators outside quoted fields, plus one.
@@ -80,17 +82,19 @@ def unpack(
     Pass the frames on to ``well_formed`` and ``malformed``.
     """
     members = [entity.member_name(year) for entity in entities]
-    records = (
+    blocks = (
         archives.join(admitted(intake), ARCHIVE_ID, "left_semi")
         .select(ARCHIVE_ID, "conteudo")
         .mapInArrow(lambda batches: unzip.blocks(batches, members), unzip.BLOCK_SCHEMA)
-        .repartition(ARCHIVE_ID, "member_name", "first_record_no")
-        .selectExpr("*", "posexplode(records) AS (pos, record)")
+    )
+    records = (
+        materialize(blocks, "member_name", **_STAGING_OPTIONS)
+        .selectExpr("*", "posexplode(records) AS (pos, bytes)")
+        .withColumn("record", F.decode("bytes", ENCODING))
         .selectExpr(ARCHIVE_ID, "member_name", "first_record_no + pos AS record_no", "record")
         .where("record_no > 0")
     )
-    staged = materialize(records, "member_name")
-    return {entity: staged.where(f"member_name = '{member}'") for entity, member in zip(entities, members)}
+    return {entity: records.where(f"member_name = '{member}'") for entity, member in zip(entities, members)}
 
 
 def well_formed(records: DataFrame, entity: Entity) -> DataFrame:

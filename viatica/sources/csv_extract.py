@@ -8,6 +8,7 @@ from viatica.model import Entity
 from viatica.sources.folders import Folder
 
 # The source format: Latin-1, one header, ';' between fields, quotes doubled inside quotes.
+ENCODING = "ISO-8859-1"
 FIELD_FORMAT = {
     "sep": ";",
     "quote": '"',
@@ -15,7 +16,7 @@ FIELD_FORMAT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-FILE_FORMAT = {**FIELD_FORMAT, "encoding": "ISO-8859-1", "header": "true"}
+FILE_FORMAT = {**FIELD_FORMAT, "encoding": ENCODING, "header": "true"}
 
 # A file whose fields hold line breaks is read by one task, so files are kept moderate.
 RECORDS_PER_FILE = 250_000

@@ -34,15 +34,15 @@ def shared_folder(spark: SparkSession) -> Folder:
     return _folder(spark, location)
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute ``rows`` once, into Parquet, and read them back.
+def materialize(rows: DataFrame, *partition_by: str, **options: object) -> DataFrame:
+    """Compute ``rows`` once, into Parquet with any writer ``options``, and read them back.
 
     This cuts the lineage, pins values that are not repeatable and gives the planner the real
     size. The files are removed when the enclosing ``scratch_scope`` or the application ends.
     """
     spark = rows.sparkSession
     folder, name = shared_folder(spark), f"viatica-step-{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(folder.path(name))
+    rows.write.options(**options).partitionBy(*partition_by).parquet(folder.path(name))
     folder.remove_at_exit(name)
     if scope := _open_scope.get():
         scope.callback(folder.remove, name)

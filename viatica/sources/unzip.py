@@ -22,7 +22,7 @@ UNREADABLE = "unreadable"
 MISSING_MEMBER = "missing_member"
 CORRUPT_MEMBER = "corrupt_member"
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 128 << 10
 BATCH_BYTES = 16 << 20
 # A quote that never closes would swallow the rest of the file. Text beyond this length is
 # handed on as one record, to be set aside, and reading continues behind it.
@@ -41,8 +41,16 @@ _DAMAGE = (
     ValueError,
 )
 
-# A record runs to the first line feed outside quotes. A quote opens only at a field's start.
-_RECORD = re.compile(r'(?:[^"\n]++|(?<![^;\n])"(?:[^"]++|"")*+"?|")++\n?|\n')
+# A record runs to the first line feed outside quotes.
+_RECORD = re.compile(
+    rb"""
+    (?!\Z) [^"\n]*+
+    (?: " (?<![^;\n]") [^"]*+ (?:""[^"]*+)*+ "? [^"\n]*+  # a quote at the start of a field, up to its partner
+      | " [^"\n]*+                                        # any other quote, which is an ordinary character
+    )*+ \n?
+    """,
+    re.VERBOSE,
+)
 
 _VERDICTS = pa.schema(
     {
@@ -58,13 +66,11 @@ _BLOCKS = pa.schema(
         "id_arquivo": pa.int64(),
         "member_name": pa.string(),
         "first_record_no": pa.int64(),
-        "records": pa.list_(pa.string()),
+        "records": pa.list_(pa.binary()),
     }
 )
-VERDICT_SCHEMA = (
-    "id_arquivo bigint, content_sha256 string, status string, members_found int, csv_bytes bigint"
-)
-BLOCK_SCHEMA = "id_arquivo bigint, member_name string, first_record_no bigint, records array<string>"
+VERDICT_SCHEMA = "id_arquivo bigint, content_sha256 string, status string, members_found int, csv_bytes bigint"
+BLOCK_SCHEMA = "id_arquivo bigint, member_name string, first_record_no bigint, records array<binary>"
 
 
 def verdicts(batches: Iterable[pa.RecordBatch], members: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -107,29 +113,28 @@ def inspect(content: bytes | None, members: Sequence[str]) -> tuple[str, int, in
         if found < len(members):
             return MISSING_MEMBER, found, None
         try:
-            return OK, found, sum(len(b) for member in members for b in _chunks(opened.open(member)))
+            return OK, found, sum(_inflated_size(opened.open(member)) for member in members)
         except _DAMAGE:
             return CORRUPT_MEMBER, found, None
 
 
-def split_records(member: IO[bytes], block_bytes: int = BLOCK_BYTES) -> Iterator[list[str]]:
+def split_records(member: IO[bytes], block_bytes: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
     """Lists of whole records, without their line ends and without empty lines."""
-    unfinished = ""
-    for chunk in _chunks(member, block_bytes):
-        lines = _RECORD.findall(unfinished + chunk.decode("latin-1"))
-        unfinished = lines.pop() if len(lines[-1]) < RUNAWAY_RECORD else ""
+    unfinished = b""
+    while chunk := member.read(max(block_bytes, len(unfinished))):
+        lines = _RECORD.findall(unfinished + chunk)
+        unfinished = lines.pop() if len(lines[-1]) < RUNAWAY_RECORD else b""
         yield _stripped(lines)
     yield _stripped([unfinished])
 
 
-def _stripped(lines: list[str]) -> list[str]:
-    return [record for line in lines if (record := line.removesuffix("\n").removesuffix("\r"))]
+def _stripped(lines: list[bytes]) -> list[bytes]:
+    return [record for line in lines if (record := line.removesuffix(b"\n").removesuffix(b"\r"))]
 
 
-def _chunks(member: IO[bytes], size: int = BLOCK_BYTES) -> Iterator[bytes]:
-    with member:
-        while chunk := member.read(size):
-            yield chunk
+def _inflated_size(member: IO[bytes]) -> int:
+    """Reading a member to its end also verifies its checksum."""
+    return sum(map(len, iter(lambda: member.read(BLOCK_BYTES), b"")))
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[list]:
