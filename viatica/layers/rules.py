@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from viatica.functions.parsing import PARSERS
 from viatica.functions.text import clean_text, is_blank, longer_than
 from viatica.model import Entity, Field, Kind
-from viatica.operators.frames import computed_once
+from viatica.operators.frames import compiled_apart, computed_once
 
 # Why a raw row does not reach silver, in order of precedence.
 MISSING_REQUIRED = "missing_required"
@@ -79,7 +79,7 @@ def to_silver_columns(typed: DataFrame, entity: Entity, keep: Sequence[str] = ()
     """The columns ``keep``, then the converted and the derived columns of typed rows."""
     converted = typed.selectExpr(*keep, *(f"{silver_value(f)} AS {f.name}" for f in entity.kept_fields))
     derived = [f"CAST({d.expression} AS {d.sql_type}) AS {d.name}" for d in entity.derived]
-    return converted.selectExpr("*", *derived) if derived else converted
+    return compiled_apart(converted.selectExpr("*", *derived) if derived else converted)
 
 
 def valid_rows(raw: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFrame:

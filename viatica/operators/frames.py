@@ -28,7 +28,16 @@ def computed_once(rows: DataFrame, /, **values: str) -> DataFrame:
     out of a one-row generator instead, which filters cannot move below.
     """
     fields = ", ".join(f"{sql} AS {name}" for name, sql in values.items())
-    return rows.selectExpr("*", f"inline(array(struct({fields})))")
+    return compiled_apart(rows.selectExpr("*", f"inline(array(struct({fields})))"))
+
+
+def compiled_apart(rows: DataFrame) -> DataFrame:
+    """The same rows, with the steps before and after in separate methods of the generated code.
+
+    The JVM compiles a method again whenever a rare branch is first taken, as dirty rows keep
+    causing, and a long method runs slowly for seconds each time. A one-row generator starts a new one.
+    """
+    return rows.selectExpr("*", "explode(array(0)) AS _once").drop("_once")
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
