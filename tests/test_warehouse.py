@@ -10,6 +10,7 @@ from tests.support import Crash, assert_rows
 from viatica.concurrency import side_by_side
 from viatica.model import Table
 from viatica.sources import scratch
+from viatica.sources.folders import Folder
 from viatica.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
 from viatica.sources.warehouse import VERSIONS_KEPT, MissingTableError, Warehouse
 
@@ -90,6 +91,22 @@ def test_only_versions_of_the_same_run_are_retired(spark, warehouse):
     assert_rows(earlier_run, [(0,)])
 
 
+def test_folder_refuses_to_remove_what_it_did_not_make(spark, tmp_path):
+    (tmp_path / "precious").mkdir()
+    with pytest.raises(ValueError, match="not made by this run"):
+        Folder(spark, str(tmp_path)).remove("precious")
+    assert (tmp_path / "precious").exists()
+
+
+def test_second_writer_of_the_same_edition_fails(spark, tmp_path, monkeypatch):
+    first, second = Folder(spark, str(tmp_path)), Folder(spark, str(tmp_path))
+    monkeypatch.setattr(second, "newest_edition", lambda name: None)
+    edition = first.add_edition("numbers", spark.range(1).write.parquet)
+    with pytest.raises(OSError, match="could not make"):
+        second.add_edition("numbers", spark.range(5).write.parquet)
+    assert_rows(spark.read.parquet(first.path(edition)), [(0,)])
+
+
 def test_managed_table_of_the_same_name_is_left_alone(spark, tmp_path):
     spark.range(3).withColumnRenamed("id", "mine").write.saveAsTable("default.numbers")
     with pytest.raises(ValueError, match="left alone"):

@@ -16,7 +16,7 @@ SQL_DEFAULTS = {
 
 
 def start_session(app_name: str = "viatica") -> SparkSession:
-    """Start or join a session. Settings given to ``spark-submit`` win over the defaults."""
+    """Start or join a session without a web UI. SQL settings given to ``spark-submit`` win over the defaults."""
     spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
     submitted = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():

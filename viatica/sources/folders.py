@@ -14,13 +14,14 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, reached through the session's Hadoop configuration."""
+    """A folder, reached through the session's Hadoop configuration. It removes only entries that it made."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._hadoop_path(str(location))
         self._files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location: str = self._files.makeQualified(path).toString()
+        self._own_entries: set[str] = set()
 
     def path(self, name: str) -> str:
         """The full location of an entry, given relative to this folder."""
@@ -38,9 +39,15 @@ class Folder:
         """The highest numbered folder inside ``name``, if there is one."""
         return self.last_match(f"{name}/{'[0-9]' * 9}*")
 
+    def new_entry(self, prefix: str) -> str:
+        """A name that nothing else uses."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._own_entries.add(name)
+        return name
+
     def add_edition(self, name: str, write: Callable[[str], object], label: str | None = None) -> str:
         """Let ``write`` fill a new folder, make that the newest edition of ``name`` and return its entry."""
-        draft = f"{name}/_draft-{uuid.uuid4().hex}"
+        draft = self.new_entry(f"{name}/_draft")
         try:
             write(self.path(draft))
         except Exception:
@@ -48,17 +55,26 @@ class Folder:
             raise
         number = int((self.newest_edition(name) or "0").partition(".")[0]) + 1
         edition = f"{name}/{edition_name(number, label)}"
-        if not self._files.rename(self._entry(draft), self._entry(edition)):
-            raise OSError(f"could not move {self.path(draft)} to {self.path(edition)}")
+        # If another writer has just taken that number, the rename puts the draft inside its folder.
+        if not self._files.rename(self._entry(draft), self._entry(edition)) or self.last_match(f"{edition}/_draft-*"):
+            raise OSError(f"could not make {self.path(draft)} the edition {self.path(edition)}")
+        self._own_entries.remove(draft)
+        self._own_entries.add(edition)
         return edition
 
     def remove(self, name: str) -> None:
-        entry = self._entry(name)
+        entry = self._own(name)
         self._files.cancelDeleteOnExit(entry)
         self._files.delete(entry, True)
+        self._own_entries.remove(name)
 
     def remove_at_exit(self, name: str) -> None:
-        self._files.deleteOnExit(self._entry(name))
+        self._files.deleteOnExit(self._own(name))
+
+    def _own(self, name: str):
+        if name not in self._own_entries:
+            raise ValueError(f"{self.path(name)} was not made by this run")
+        return self._entry(name)
 
     def _entry(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -41,7 +40,8 @@ def materialize(rows: DataFrame, *partition_by: str, **options: object) -> DataF
     size. The files are removed when the enclosing ``scratch_scope`` or the application ends.
     """
     spark = rows.sparkSession
-    folder, name = shared_folder(spark), f"viatica-step-{uuid.uuid4().hex}"
+    folder = shared_folder(spark)
+    name = folder.new_entry("viatica-step")
     rows.write.options(**options).partitionBy(*partition_by).parquet(folder.path(name))
     folder.remove_at_exit(name)
     if scope := _open_scope.get():
