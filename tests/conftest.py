@@ -6,11 +6,11 @@ import os
 import uuid
 
 import pytest
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.support import SPREAD_OUT, Crash, write_inputs
+from viatica.session import START_SETTINGS
 from viatica.sources.folders import Folder
 from viatica.sources.warehouse import Warehouse
 
@@ -18,14 +18,13 @@ from viatica.sources.warehouse import Warehouse
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.ui.enabled": "false",
+        **START_SETTINGS,
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = SparkSession.builder.master("local[*]").config(conf=SparkConf().setAll(settings.items())).getOrCreate()
+    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -66,6 +66,9 @@ DATE_TEXTS = [
     for year in ("0000", "0001", "1582", "1900", "2024", "9999", "25", "20250")
     for before, after in (("", ""), (" ", "  "), ("\t", ""), ("", "\n"), ("", " x"))
 ] + ["2025-06-30", "2025", "today", "--", "1/1/2025 1/1/2025", "", " "]
+DATE_TEXTS += [
+    "11/11/2011"[:start] + slip + "11/11/2011"[start + 2 :] for start in range(9) for slip in all_texts("0/-+T \né", 2)
+]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])

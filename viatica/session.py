@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# One phase or micro-batch generates more classes than Spark keeps by default, and would compile them all anew.
+START_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
 # Size estimates made from compressed files are far too low for these tables, so join
 # strategies are chosen at run time, from the measured size of each side.
 SQL_DEFAULTS = {
@@ -17,7 +19,7 @@ SQL_DEFAULTS = {
 
 def start_session(app_name: str = "viatica") -> SparkSession:
     """Start or join a session without a web UI. SQL settings given to ``spark-submit`` win over the defaults."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=START_SETTINGS).getOrCreate()
     submitted = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():
         if not submitted.contains(key):
