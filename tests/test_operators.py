@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import dijkstra, exact_pagerank, merged_groups
-from tests.support import assert_rows, largest_task_share
+from tests.support import assert_rows, final_plan, largest_task_share
+from viatica.operators import skew
 from viatica.operators.frames import drill_down, latest_per_key, summarize, tally
 from viatica.operators.graph import cheapest_paths, connected_components, pagerank
 from viatica.operators.names import totals_by_name
 from viatica.operators.ordered import neighbours, numbered, ranked, running_totals
 from viatica.operators.quantiles import cumulative_counts, percentile
-from viatica.operators.skew import salted_join
+from viatica.operators.skew import lookup_join, salted_join, salts_per_key
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -52,6 +53,22 @@ def test_salted_join_spreads_hot_and_null_keys_over_the_tasks(skewed, lookup):
     assert largest_task_share(salted_join(skewed, lookup, ["key"], "left")) < 0.25
 
 
+def test_every_hot_key_gets_salts_by_its_share(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    rows = spark.range(24_000_000, numPartitions=8).selectExpr("if(id % 2 = 0, -1, id div 2 % 1200) AS key")
+    salts = dict(spark.range(-1, 1201).toDF("key").selectExpr("key", salts_per_key(rows, ["key"])).collect())
+    assert salts.pop(-1) == 4096 and salts.pop(1200) == 1
+    assert set(salts.values()) <= {2, 4, 8}
+
+
+@pytest.mark.parametrize("limit, broadcast", [(1 << 20, True), (1 << 10, False)])
+def test_lookup_is_broadcast_only_if_it_measures_small(skewed, lookup, monkeypatch, limit, broadcast):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
+    joined = lookup_join(skewed, lookup, ["key"], "left")
+    assert ("BroadcastHashJoin" in final_plan(joined)) == broadcast
+    assert_rows(joined, skewed.join(lookup, "key", "left").collect())
+
+
 def test_numbering_has_no_gaps(skewed):
     numbers = numbered(skewed, ["key", F.desc("place")], "number")
     assert_rows(numbers, skewed.selectExpr("*", "row_number() OVER (ORDER BY key, place DESC)").collect())

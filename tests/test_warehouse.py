@@ -9,9 +9,8 @@ import pytest
 from tests.support import Crash, assert_rows
 from viatica.concurrency import side_by_side
 from viatica.model import Table
-from viatica.sources import scratch
 from viatica.sources.folders import Folder
-from viatica.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
+from viatica.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, supersede
 from viatica.sources.warehouse import VERSIONS_KEPT, MissingTableError, Warehouse
 
 NUMBERS = Table("numbers")
@@ -137,12 +136,20 @@ def test_intermediate_results_go_to_the_shared_folder_and_only_they_are_removed(
     assert [entry.name for entry in tmp_path.iterdir()] == ["of another job"]
 
 
-def test_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.checkpoint.dir.unset")
-    with pytest.raises(RuntimeError, match="every executor"):
-        materialize(spark.range(1))
+def test_without_a_checkpoint_folder_intermediate_results_go_below_the_warehouse_folder(spark):
+    below = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    assert all(below in file for file in materialize(spark.range(1)).inputFiles())
+
+
+def test_a_loop_keeps_only_its_latest_state(spark, configure, tmp_path):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", CHECKPOINT_SETTING: str(tmp_path)})
+    with scratch_scope():
+        state = spark.range(1)
+        for _ in range(3):
+            state = supersede(state, state.selectExpr("id + 1 AS id"))
+        assert state.first().id == 3
+        assert len(list(tmp_path.iterdir())) == 1
+    assert not list(tmp_path.iterdir())
 
 
 def test_steps_side_by_side_all_end_before_a_failure_is_raised(spark):

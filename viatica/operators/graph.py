@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins and aggregations over a frame of edges.
 
 Edges have the columns ``src`` and ``dst``, of any orderable type. The state after each pass
-is written to the shared folder, so lineage stays short and a lost executor costs one pass.
+replaces the one before in the shared folder, so lineage stays short and a lost executor costs one pass.
 Each algorithm runs until its result is final; none stops at a fixed number of passes.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from viatica.operators.frames import stack, summarize
 from viatica.operators.skew import salted_join
-from viatica.sources.scratch import materialize
+from viatica.sources.scratch import discard, materialize, supersede
 
 STEPS_PER_PASS = 5
 _RELAY = -1
@@ -33,6 +33,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
 
     state = moves.where("id = target").selectExpr("id", f"1 / (1 - {damping}D) AS visits").distinct()
     while True:
+        earlier = state
         for _ in range(STEPS_PER_PASS):
             # The hint keeps a step to one shuffle: the state is already partitioned for the join.
             state = summarize(
@@ -41,11 +42,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
                 arrived=f"1 + {damping}D * sum(share * visits)",
                 before="max(visits) FILTER (WHERE id = target)",
             ).selectExpr("target AS id", "arrived AS visits", "arrived - before AS change")
-        state = materialize(state)
+        state = supersede(earlier, state)
         low, high, total = state.selectExpr(
             "least(min(change), 0)", "greatest(max(change), 0)", f"sum(visits) FILTER (WHERE id <> {_RELAY})"
         ).first()
         if 1 - low <= (1 + tolerance) * (1 - high):
+            discard(edges, moves)
             scores = state.select("id", (state.visits / total).alias("score"))
             return nodes.join(scores, "id").drop("id")
 
@@ -89,7 +91,7 @@ def cheapest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
         )
         paths = offers.unionByName(best.selectExpr("node", "cost", "hops", "false AS improved"))
         winners = summarize(paths, ["node"], path="min(struct(cost, hops, improved))")
-        best = materialize(winners.selectExpr("node", "path.*"))
+        best = supersede(best, winners.selectExpr("node", "path.*"))
         if best.where("improved").isEmpty():
             return best.drop("improved")
 
@@ -101,13 +103,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Brand and Todor, 2020, "In-database connected component analysis").
     """
     merges: list[DataFrame] = []
-    edges = _both_ways(edges)
+    edges = materialize(_both_ways(edges))
     while not edges.isEmpty():
         merged = _merge_neighbours(edges, seed=len(merges))
         merges.append(merged)
         ends = salted_join(edges, merged.toDF("src", "new_src"), ["src"])
         ends = salted_join(ends, merged.toDF("dst", "new_dst"), ["dst"], spread_by="src", source=edges)
-        edges = _both_ways(ends.selectExpr("new_src AS src", "new_dst AS dst"))
+        edges = supersede(edges, _both_ways(ends.selectExpr("new_src AS src", "new_dst AS dst")))
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
         followed = salted_join(merged, components.toDF("component", "later"), ["component"], "left")
@@ -124,9 +126,9 @@ def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     claims = summarize(edges, ["src"], claim=f"struct(count(*), xxhash64({seed}, src), src AS node)")
     offers = salted_join(edges, claims, ["src"]).selectExpr("dst AS node", "claim").union(claims)
     leaders = materialize(summarize(offers, ["node"], leader="max(claim).node"))
-    return materialize(salted_join(leaders, leaders.toDF("leader", "component"), ["leader"]).drop("leader"))
+    return supersede(leaders, salted_join(leaders, leaders.toDF("leader", "component"), ["leader"]).drop("leader"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     """Each edge between two different nodes, once in either direction."""
-    return materialize(edges.where("src <> dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").distinct())
+    return edges.where("src <> dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").distinct()

@@ -6,19 +6,48 @@ relies on the partitioning. Salting works in every plan and under any session se
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viatica.session import shuffle_partitions
+
 SCAN_POSITION = "monotonically_increasing_id()"
 
 SALTS_PER_PARTITION = 4
 SAMPLE_SHARE = 0.01
 # Below this count a key's share of the sample is mostly chance.
 FEWEST_SAMPLED_ROWS = 20
-# Any further key holds under a thousandth of the rows, and joins in the ordinary way.
-MOST_HOT_KEYS = 1000
+
+BROADCAST_BYTES = 32 << 20
+_ROW_OVERHEAD_BYTES = 48
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str = SCAN_POSITION,
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """As ``salted_join``, but the ``rows`` stay where they are if the ``lookup`` proves small enough to broadcast.
+
+    The lookup is read once more to be measured, so it should come straight from files.
+    """
+    if not fits_broadcast(lookup):
+        return salted_join(rows, lookup, keys, how, spread_by=spread_by, source=source)
+    return _own_columns_first(rows.join(F.broadcast(lookup), list(keys), how), rows)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, measured and not estimated, take at most ``BROADCAST_BYTES`` in memory."""
+    size = rows.selectExpr(f"sum({_ROW_OVERHEAD_BYTES} + octet_length(CAST(struct(*) AS string)))").first()[0]
+    return (size or 0) <= BROADCAST_BYTES
 
 
 def salted_join(
@@ -32,35 +61,49 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` to a ``lookup`` that has few rows per key.
 
-    The rows of each hot key are dealt out over many salts, and its lookup rows are copied to
-    all of them. A sample decides which keys are hot, and has no bearing on the result.
+    The rows of each hot key are dealt out over as many salts as its share calls for, and its
+    lookup rows are copied to them. A sample decides which keys are hot, and has no bearing on
+    the result.
 
     The defaults suit rows that come straight from files. For rows that have been shuffled, name
     a value to ``spread_by`` that differs within a key and survives a retry, and a ``source``
     with the same keys that is cheap to sample.
     """
-    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = f"xxhash64({', '.join(keys)})"
     row_lane = lookup_lane = key_hash
-    if hot := _hot_hashes(rows if source is None else source, key_hash, one_in=salts):
-        is_hot = f"{key_hash} IN ({', '.join(map(str, hot))})"
-        row_lane = f"{key_hash} ^ if({is_hot}, pmod(hash({spread_by}), {salts}), 0)"
+    if salts := salts_per_key(rows if source is None else source, keys):
+        row_lane = f"{key_hash} ^ pmod(hash({spread_by}), {salts})"
         lookup_lane = f"{key_hash} ^ _salt"
-        lookup = lookup.selectExpr("*", f"explode(if({is_hot}, sequence(0, {salts - 1}), array(0))) AS _salt")
+        lookup = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     # As the first join key, the lane also spares the sort from comparing long, similar texts.
     joined = rows.selectExpr("*", f"{row_lane} AS _lane").join(
         lookup.selectExpr("*", f"{lookup_lane} AS _lane"), ["_lane", *keys], how
     )
-    looked_up = [name for name in joined.columns if name not in (*rows.columns, "_lane", "_salt")]
-    return joined.selectExpr(*rows.columns, *looked_up)
+    return _own_columns_first(joined.drop("_lane", "_salt"), rows)
 
 
-def _hot_hashes(rows: DataFrame, key_hash: str, one_in: int) -> list[int]:
-    """The hashes of the keys that hold more than one in ``one_in`` of the rows."""
+def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """SQL for the number of salts that a row's key needs; ``None`` if every key gets by with one.
+
+    No salt is to hold more than a ``SALTS_PER_PARTITION``-th of a partition's rows. As shares add
+    up to one, both the hot keys and their salts are bounded by the number of partitions. Rows
+    that fit a single task as a whole are not sampled.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
     hashes = rows.selectExpr(f"{key_hash} AS key_hash")
     if hashes.rdd.getNumPartitions() <= 1:
-        return []
+        return None
+    all_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     counts = hashes.sample(SAMPLE_SHARE, seed=0).rollup("key_hash").count()
-    commonest = dict(counts.where(f"count >= {FEWEST_SAMPLED_ROWS}").orderBy(F.desc("count")).take(MOST_HOT_KEYS + 1))
+    commonest = dict(counts.where(f"count >= {FEWEST_SAMPLED_ROWS}").orderBy(F.desc("count")).take(all_salts + 1))
     sampled = commonest.pop(None, 0)
-    return [value for value, count in commonest.items() if count * one_in > sampled]
+    hot = defaultdict(list)
+    for value, count in commonest.items():
+        if count * all_salts > sampled:
+            hot[2 ** math.ceil(math.log2(count * all_salts / sampled))].append(str(value))
+    cases = " ".join(f"WHEN {key_hash} IN ({', '.join(values)}) THEN {salts}" for salts, values in hot.items())
+    return f"CASE {cases} ELSE 1 END" if hot else None
+
+
+def _own_columns_first(joined: DataFrame, rows: DataFrame) -> DataFrame:
+    return joined.selectExpr(*rows.columns, *(name for name in joined.columns if name not in rows.columns))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -39,12 +40,17 @@ class Folder:
         """The highest numbered folder inside ``name``, if there is one."""
         return self.last_match(f"{name}/{'[0-9]' * 9}*")
 
-    def new_entry(self, prefix: str) -> str:
+    def new_entry(self, prefix: str, suffix: str = "") -> str:
         """A name that nothing else uses."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
+        name = f"{prefix}-{uuid.uuid4().hex}{suffix}"
         self._own_entries.add(name)
         return name
 
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file. It must not exist yet."""
+        with closing(self._files.create(self._entry(name), False)) as file:
+            file.write(content)
+
     def add_edition(self, name: str, write: Callable[[str], object], label: str | None = None) -> str:
         """Let ``write`` fill a new folder, make that the newest edition of ``name`` and return its entry."""
         draft = self.new_entry(f"{name}/_draft")

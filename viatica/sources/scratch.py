@@ -2,60 +2,84 @@
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viatica.session import runs_on_one_machine
 from viatica.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_removals: WeakKeyDictionary[DataFrame, ExitStack] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder named by ``spark.checkpoint.dir``.
-
-    Only a session that runs on one machine may fall back to a temporary folder.
-    """
-    context = spark.sparkContext
-    location = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not location:
-        if not runs_on_one_machine(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="viatica-"))
-        location = context.getCheckpointDir()
-    return _folder(spark, location)
+    """The folder named by ``spark.checkpoint.dir``, or else one below ``spark.sql.warehouse.dir``."""
+    location = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return _folder(spark, location or f"{spark.conf.get('spark.sql.warehouse.dir')}/viatica-scratch")
 
 
 def materialize(rows: DataFrame, *partition_by: str, **options: object) -> DataFrame:
     """Compute ``rows`` once, into Parquet with any writer ``options``, and read them back.
 
     This cuts the lineage, pins values that are not repeatable and gives the planner the real
-    size. The files are removed when the enclosing ``scratch_scope`` or the application ends.
+    size. The files last until ``discard``, or until the enclosing ``scratch_scope`` or the
+    application ends.
     """
     spark = rows.sparkSession
     folder = shared_folder(spark)
     name = folder.new_entry("viatica-step")
     rows.write.options(**options).partitionBy(*partition_by).parquet(folder.path(name))
     folder.remove_at_exit(name)
+    stored = spark.read.schema(rows.schema).parquet(folder.path(name))
+    removal = _removals[stored] = ExitStack()
+    removal.callback(folder.remove, name)
     if scope := _open_scope.get():
-        scope.callback(folder.remove, name)
-    return spark.read.schema(rows.schema).parquet(folder.path(name))
+        scope.push(removal)
+    return stored
+
+
+def materialize_alone(compute: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the intermediate results that it wrote on the way."""
+    with ExitStack() as scope:
+        with _writing_into(scope):
+            rows = compute(*arguments)
+        return materialize(rows)
+
+
+def discard(*frames: DataFrame) -> None:
+    """Remove the files of results of ``materialize`` that nothing will read again. Other frames are left alone."""
+    for frame in frames:
+        if removal := _removals.pop(frame, None):
+            removal.close()
+
+
+def supersede(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, and then discard the ``earlier`` one."""
+    stored = materialize(rows)
+    discard(earlier)
+    return stored
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving the block, the intermediate results that were written inside it."""
-    with ExitStack() as scope:
-        token = _open_scope.set(scope)
-        scope.callback(_open_scope.reset, token)
+    with ExitStack() as scope, _writing_into(scope):
+        yield
+
+
+@contextmanager
+def _writing_into(scope: ExitStack) -> Iterator[None]:
+    token = _open_scope.set(scope)
+    try:
         yield
+    finally:
+        _open_scope.reset(token)
 
 
 @lru_cache(maxsize=1)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from viatica.session import runs_on_one_machine
+from viatica.session import session_defaults
 from viatica.sources.scratch import scratch_scope
 from viatica.sources.warehouse import Warehouse
 
@@ -49,22 +48,8 @@ def start_stream(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(store_batch)
     )
-    spark, settings = rows.sparkSession, dict(STATE_DEFAULTS)
-    if runs_on_one_machine(spark):
-        # Every partition opens its own state stores, and streams cannot merge small partitions.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _defaults(spark, settings):
+    spark = rows.sparkSession
+    # Every partition opens its own state stores, and streams cannot merge small partitions.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with session_defaults(spark, STATE_DEFAULTS | one_per_core):
         return writer.start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open while a stream starts and takes its copy."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
