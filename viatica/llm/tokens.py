@@ -10,6 +10,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -20,9 +22,11 @@ from viatica.shipping import ship_package
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-# What a worker may spend on remembering the ids of words; it then starts afresh.
-MEMO_BYTES = 96 << 20
-_MEMO_ENTRY_BYTES = 120
+
+# How byte-level tokenizers split a text before they merge.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# A space, and then only characters whose classes are the same in every version of Unicode.
+_PLAIN_WORD = r"^ [\n -~\x{c0}-\x{24f}]*[!-~\x{c0}-\x{24f}]$"
 
 
 def token_pieces(docs: DataFrame, length: int, end_id: int, tokenizer_file: str | None = None) -> DataFrame:
@@ -49,51 +53,70 @@ def token_pieces(docs: DataFrame, length: int, end_id: int, tokenizer_file: str
 
 
 class Encoder:
-    """A tokenizer that works out each distinct word only once, where that gives the same ids."""
+    """A tokenizer, with two shortcuts for byte-level ones that leave its ids as they are.
+
+    Each distinct word of a slice is encoded only once. And for plain Latin words the tokenizer's
+    merges are carried out by ``tiktoken``, which is several times quicker at it.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _never_merges_across_spaces(json.loads(definition))
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._merger = None
+        if ranks := _byte_level_ranks(json.loads(definition)):
+            self._merger = tiktoken.Encoding("bpe", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+            self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+            self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, back to back, and the edges between the texts."""
-        if not self._by_words:
-            whole = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in as_strings(texts)]
-            return np.concatenate([np.array(ids, ID_TYPE) for ids in whole]), edges_of([len(ids) for ids in whole])
+        if self._merger is None:
+            ids, edges = flat_bytes(self._ids_of_any(texts))
+            return ids.view(ID_TYPE), edges // ID_TYPE.itemsize
         data, text_edges = flat_bytes(texts)
         word_edges = _word_edges(data, text_edges)
         words = binary_array(data, word_edges).dictionary_encode()
-        of_distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_edges = flat_bytes(pa.array(of_distinct, pa.large_binary()).take(words.indices))
-        return ids.view(ID_TYPE), id_edges[np.searchsorted(word_edges, text_edges)] // ID_TYPE.itemsize
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        if new := [word for word in words if word not in self._memo]:
-            decoded = [word.decode(errors="replace") for word in new]
-            encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE)
-            edges = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
-            self._memo.update(zip(new, binary_array(ids, edges).to_numpy(zero_copy_only=False)))
-            self._memo_bytes += sum(map(len, new)) + ids.nbytes + _MEMO_ENTRY_BYTES * len(new)
-        return list(map(self._memo.__getitem__, words))
-
-
-def _never_merges_across_spaces(definition: dict) -> bool:
-    """Whether a tokenizer splits, as byte-level ones do, before every space that follows a visible character."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
+        ids, edges = flat_bytes(self._ids_of_words(words.dictionary.view(pa.string())).take(words.indices))
+        return ids.view(ID_TYPE), edges[np.searchsorted(word_edges, text_edges)] // ID_TYPE.itemsize
+
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        is_plain = np.array(pc.match_substring_regex(words, _PLAIN_WORD)) & (np.array(pc.binary_length(words)) < 256)
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            is_plain &= ~np.array(pc.match_substring(words, token.content))
+        ids = pa.concat_arrays([self._ids_of_any(words.filter(~is_plain)), self._ids_of_plain(words.filter(is_plain))])
+        return ids.take(np.argsort(np.argsort(is_plain, kind="stable"), kind="stable"))
+
+    def _ids_of_any(self, texts: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in as_strings(texts))
+        return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.binary())
+
+    def _ids_of_plain(self, words: pa.Array) -> pa.Array:
+        """Such words can be encoded in a row, since no token reaches from one into the next."""
+        data, edges = flat_bytes(words)
+        ids = self._merger.encode_to_numpy(data.tobytes().decode()).astype(ID_TYPE)
+        return binary_array(ids, np.searchsorted(edges_of(self._token_bytes[ids]), edges))
+
+
+def _byte_level_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if this is plain byte-level BPE with its ids in the order of its merges."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    if not (
         definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
+        and (model["type"], splitter.get("type"), splitter.get("add_prefix_space")) == ("BPE", "ByteLevel", False)
         and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(token["rstrip"] or " " in token["content"] for token in definition["added_tokens"])
-    )
+    ):
+        return None
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    if merged != sorted(set(merged)):
+        return None
+    # In the file a visible byte stands for itself, and the others take the characters from U+0100 on.
+    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
+    hidden = dict(enumerate((byte for byte in range(256) if byte not in visible), 0x100))
+    added = {token["content"] for token in definition["added_tokens"]}
+    return {token.translate(hidden).encode("latin-1"): n for token, n in model["vocab"].items() if token not in added}
 
 
 def _word_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
