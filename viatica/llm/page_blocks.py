@@ -74,8 +74,8 @@ class Page:
 def read_page(html: str) -> Page:
     """Character references are decoded, and white space inside a block, ``<br>`` included, becomes one space."""
     reader = _PageReader()
-    reader.feed(html)
-    reader.close()
+    # The line feed lets the last text through. A tag or comment that is cut off stays behind, as in a browser.
+    reader.feed(html + "\n")
     reader.end_block()
     return reader.page
 
@@ -125,6 +125,10 @@ class _PageReader(HTMLParser):
         elif self._current.tag == "title" and not self.page.title:
             self.page.title = " ".join(data.split())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers take ``<![...>`` for a comment, where the base class would fail."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
         if pieces and (text := " ".join("".join([data for data, _ in pieces]).split())):

@@ -69,10 +69,14 @@ def remove_repeated_passages(
 def repeat_profile(docs: DataFrame, first_length: int = FIRST_LENGTH, block_bytes: int = SLICE_BYTES) -> DataFrame:
     """For each doubled ``length`` at which any survive, the number of ``repeated_windows``. It helps choose one."""
     blocks, layout = _store_in_blocks(docs, block_bytes)
-    counts = [
-        materialize(repeats.selectExpr(f"{length}L AS length", "sum(length(windows) div 8) AS repeated_windows"))
-        for length, repeats in _levels(blocks, layout, first_length, math.inf)
-    ]
+
+    def count(packs: pa.Table) -> pa.Table:
+        return pa.table({"found": [len(layout.unpack(packs)[0])]})
+
+    counts = []
+    for length, repeats in _levels(blocks, layout, first_length, math.inf):
+        per_block = repeats.groupBy("block").applyInArrow(count, "found long")
+        counts.append(materialize(per_block.selectExpr(f"{length}L AS length", "sum(found) AS repeated_windows")))
     discard(blocks)
     return stack(counts).where("repeated_windows > 0")
 
