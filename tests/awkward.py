@@ -64,6 +64,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         trip("last", data_inicio="30/12/9999", data_fim="31/12/9999", valor_diarias="0,01"),
         trip("shifted", nome_viajante="X"),
         trip("shifted", cargo="X"),
+        trip("dated", data_inicio="09/01/1970"),
+        trip("dated", data_fim="09/01/1970"),
     ]
     revisions = [
         {"id_revisao": number - 5, "publicado_em": moment(), "operacao": rng.choice("UUUDd"), **row}
@@ -76,7 +78,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "raw_viagem": with_copies(trips),
         "raw_pagamento": with_copies(rows(PAYMENTS, 700)),
         "raw_passagem": with_copies(rows(TICKETS, 700)),
-        "raw_trecho": with_copies(rows(LEGS, 1200)),
+        "raw_trecho": with_copies(rows(LEGS, 1200)) + [{TRIP_ID: i, "sequencia_trecho": "1"} for i in ("Ç1", "c1 ")],
         "revisoes_viagem": with_copies(revisions),
         "lancamentos_pagamento": with_copies(postings),
         "arquivos_zip": _archives(rng),

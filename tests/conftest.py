@@ -78,14 +78,21 @@ def crash_at(monkeypatch):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def supplied_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(supplied_dir):
     """The supplied tables at a size at which models can be held to their quality."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{supplied_dir}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def small_dir(supplied_dir):
+    return f"{supplied_dir}/sf0.001"
 
 
 @pytest.fixture(scope="session")

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viatica.functions.digests import digest
 from viatica.layers.rules import valid_rows
 from viatica.model import LEGS, PAYMENTS, TICKETS, TRIP_ID, TRIPS, Entity
 from viatica.operators.frames import summarize
@@ -16,6 +16,8 @@ from viatica.operators.skew import SCAN_POSITION, salted_join
 from viatica.sources.inputs import RAW
 from viatica.sources.warehouse import Warehouse
 
+MOST_BROADCAST_TRIPS = 250_000
+
 
 class Silver(ABC):
     """The four silver tables, and the raw tables behind them, as reports and models read them."""
@@ -43,6 +45,9 @@ class Silver(ABC):
         the cleaning, and shuffles typed and pruned columns instead of all the raw text.
         """
         rows = self.unlinked(child)
+        # Trip ids compress so well that Spark's estimate would have millions of them broadcast.
+        if self._files(TRIPS).count() > MOST_BROADCAST_TRIPS:
+            trips = trips.hint("merge")
         return salted_join(rows, trips, [TRIP_ID], spread_by=child.generated_key, source=self._files(child))
 
     @abstractmethod
@@ -131,10 +136,10 @@ def _one_per_key(rows: DataFrame, entity: Entity) -> DataFrame:
     """Keep one of a key's rows if they are all equal, and none if they differ.
 
     This is a single aggregate: copies collapse before the shuffle, and the columns that a
-    query does not use are never shuffled.
+    query does not use are never shuffled, since the rows of a key are compared by their digests.
     """
     key = entity.unique_key
-    version = _fingerprint([f.name for f in entity.kept_fields if f.name not in key])
+    version = digest([f.name for f in entity.kept_fields if f.name not in key])
     # A row with a null in its key clashes with nothing, so it forms a group of its own.
     incomplete = " OR ".join(f"{name} IS NULL" for name in key)
     alone = f"if({incomplete}, {entity.generated_key}, NULL)" if entity.is_child else "0"
@@ -149,11 +154,3 @@ def _one_per_key(rows: DataFrame, entity: Entity) -> DataFrame:
         **values,
     )
     return merged.where("_agreed").selectExpr(*rows.columns)
-
-
-def _fingerprint(values: Sequence[str]) -> str:
-    """A 64-bit hash that tells versions of one key apart. It is compared only within a key.
-
-    The hash skips nulls, so the column numbers in between keep values from shifting.
-    """
-    return f"xxhash64({', '.join(f'{number}, {value}' for number, value in enumerate(values))})"
