@@ -9,6 +9,8 @@ import math
 import random
 import unicodedata
 from collections import Counter, defaultdict
+from datetime import date, timedelta
+from itertools import combinations
 from statistics import fmean, median
 
 import numpy as np
@@ -19,6 +21,9 @@ from tests.support import assert_rows, defined_rows, payment, trip, write_inputs
 from viatica.layers.silver import open_silver
 from viatica.learning import queries
 from viatica.learning.costs import estimate_costs
+from viatica.learning.holdout import MODEL_QUALITY
+from viatica.learning.segments import SEGMENT_PROFILES
+from viatica.sources.warehouse import Warehouse
 
 
 def role(trip_id: str) -> str:
@@ -36,6 +41,21 @@ def plain(text: str) -> str:
     return unicodedata.normalize("NFD", text).encode("ascii", "ignore").decode().lower()
 
 
+def made_up_word(rng: random.Random) -> str:
+    return "".join(rng.choice("bcdfglmnprstvz") + rng.choice("aeiou") for _ in range(4))
+
+
+@pytest.fixture
+def used_warehouse(warehouse, monkeypatch):
+    """The warehouse in which the queries of this test store their tables."""
+    monkeypatch.setattr(Warehouse, "fresh", lambda spark: warehouse)
+    return warehouse
+
+
+def stored_metrics(warehouse: Warehouse, model: str) -> dict[str, float]:
+    return {row.metric: row.value for row in warehouse.read(MODEL_QUALITY).collect() if row.model == model}
+
+
 def test_every_eligible_trip_gets_a_usable_cost_estimate(spark, data_dir):
     estimates = queries.trip_cost_estimates(spark, data_dir)
     assert all(0 <= row.estimated_cost < math.inf for row in estimates.collect())
@@ -49,11 +69,25 @@ def test_every_eligible_trip_gets_a_usable_cost_estimate(spark, data_dir):
     )
 
 
-def test_cost_estimates_halve_the_error_of_guessing_the_median(spark, sample_dir):
+def test_cost_estimates_halve_the_error_of_guessing_the_median(spark, sample_dir, used_warehouse):
     rows = by_role(queries.trip_cost_estimates(spark, sample_dir))
     guess = median(row.valor_total for row in rows["train"])
     error = median(abs(row.estimated_cost - float(row.valor_total)) for row in rows["test"])
     assert error <= median(abs(guess - row.valor_total) for row in rows["test"]) / 2
+    reported = stored_metrics(used_warehouse, "trip_cost")
+    assert (reported["test_rows"], reported["median_error"]) == (len(rows["test"]), pytest.approx(error, rel=0.02))
+
+
+def test_each_of_thirty_kinds_of_leg_gets_its_price(spark, tmp_path):
+    rng, trips, legs = random.Random(1), [], []
+    for number in map(str, range(900)):
+        kinds = rng.choices(range(30), k=rng.randint(1, 3))
+        cost = str(sum(100 + 50 * kind for kind in kinds))
+        trips.append(trip(number, data_inicio="1/1/2025", data_fim="2/1/2025", valor_passagens=cost))
+        legs += ({"id_viagem": number, "meio_transporte": f"mode {kind}"} for kind in kinds)
+    silver = open_silver(spark, write_inputs(tmp_path, raw_viagem=trips, raw_trecho=legs))
+    estimates = estimate_costs(silver.trips, silver.legs, extreme=1).collect()
+    assert all(abs(row.estimated_cost - float(row.valor_total)) < 5 for row in estimates)
 
 
 def test_costs_of_test_trips_do_not_reach_the_model(spark, small_dir):
@@ -80,11 +114,24 @@ def test_every_leg_gets_a_mode_seen_in_training(spark, data_dir):
     assert {row.predicted_mode for row in predictions.collect()} <= trained
 
 
-def test_mode_prediction_beats_the_commonest_mode_by_ten_points(spark, sample_dir):
+def test_mode_prediction_beats_the_commonest_mode_by_ten_points(spark, sample_dir, used_warehouse):
     rows = by_role(queries.leg_mode_prediction(spark, sample_dir))
     ((guess, _),) = Counter(plain(row.meio_transporte) for row in rows["train"]).most_common(1)
     accuracy = fmean(plain(row.meio_transporte) == plain(row.predicted_mode) for row in rows["test"])
     assert accuracy >= fmean(plain(row.meio_transporte) == guess for row in rows["test"]) + 0.1
+    assert stored_metrics(used_warehouse, "leg_mode")["accuracy"] == pytest.approx(accuracy)
+
+
+def test_each_of_forty_modes_is_learned(spark, tmp_path):
+    legs = [
+        {"id_viagem": str(n), "meio_transporte": f"mode {days}", "origem_data": "1/1/2025", "destino_data": arrival}
+        for n in range(10)
+        for days in range(40)
+        for arrival in [f"{date(2025, 1, 1) + timedelta(days):%d/%m/%Y}"]
+    ]
+    inputs = write_inputs(tmp_path, raw_viagem=[trip(str(n)) for n in range(10)], raw_trecho=legs)
+    tested = by_role(queries.leg_mode_prediction(spark, inputs))["test"]
+    assert len(tested) == 80 and all(row.predicted_mode == row.meio_transporte for row in tested)
 
 
 def test_models_cope_with_a_single_trip(spark, tmp_path):
@@ -112,12 +159,16 @@ def test_segments_cover_the_costed_trips_and_keep_equal_points_together(spark, d
     assert len(placed) == len({row[:3] for row in placed})
 
 
-def test_five_segments_explain_most_of_the_variance(spark, sample_dir):
+def test_five_segments_explain_most_of_the_variance(spark, sample_dir, used_warehouse):
     rows = np.array([row[1:] for row in queries.trip_spending_segments(spark, sample_dir).collect()])
     points, segments = (rows[:, :3] - rows[:, :3].mean(axis=0)) / rows[:, :3].std(axis=0), rows[:, 3]
     assert set(segments) == set(range(5))
     within = sum(((members - members.mean(axis=0)) ** 2).sum() for members in (points[segments == n] for n in range(5)))
     assert within <= 0.35 * (points**2).sum()
+    assert_rows(
+        used_warehouse.read(SEGMENT_PROFILES).select("segment", "qtd_viagens", "log_per_diem", "log_fares", "log_days"),
+        [(n, (segments == n).sum(), *rows[segments == n, :3].mean(axis=0)) for n in range(5)],
+    )
 
 
 def test_themes_account_for_every_trip_and_all_spending(spark, data_dir):
@@ -145,6 +196,27 @@ def test_planted_themes_are_found(spark, tmp_path):
     assert [set(theme.top_terms.split(", ")) for theme in found[:4]] == [set(plain(s).split()) for s in subjects]
 
 
+@pytest.mark.parametrize(("subjects", "words"), [(15, 100), (40, 12)])
+def test_many_themes_over_a_large_vocabulary_are_all_found(spark, tmp_path, subjects, words):
+    rng = random.Random(subjects)
+    vocabularies = [[made_up_word(rng) for _ in range(words)] for _ in range(subjects)]
+    trips = [
+        trip(f"{cost}-{n}", motivo=" ".join(rng.sample(vocabulary, 4)), valor_diarias=str(cost))
+        for cost, vocabulary in enumerate(vocabularies, 1)
+        for n in range(150)
+    ]
+    themes = queries.trip_purpose_topics(spark, write_inputs(tmp_path, raw_viagem=trips))
+    assert_rows(themes.select("qtd_viagens", "custo_medio"), [(150, cost + 1) for cost in range(subjects)])
+
+
+def test_standard_wordings_are_themes(spark, tmp_path):
+    purposes = ["Vacinar idosos", "Vistoriar barragem rachada", "Ministrar curso", "Auditoria"]
+    trips = [trip(f"{kind}-{n}", motivo=f"{text} {n}") for kind, text in enumerate(purposes) for n in range(150)]
+    themes = queries.trip_purpose_topics(spark, write_inputs(tmp_path, raw_viagem=trips))
+    expected = [(", ".join(sorted(text.lower().split())), 150) for text in purposes]
+    assert_rows(themes.select("top_terms", "qtd_viagens"), expected)
+
+
 def test_every_named_trip_belongs_to_one_person_whose_totals_add_up(spark, data_dir):
     resolved = queries.traveller_identity_resolution(spark, data_dir)
     named = [t for t in defined_rows("silver_trips", data_dir) if t["nome_viajante"]]
@@ -168,7 +240,13 @@ def test_variants_of_a_name_are_linked_and_namesakes_kept_apart(spark, tmp_path)
         ],
         [("IARA CONCEIÇÃO VALE", another)],
         [("IARA CONCEIÇÃO VALE", None)],
-        [("OTO BRAGA LIMA", shared), ("OTO B. LIMA", None)],
+        [("OTO BRAGA LIMA", shared), ("OTO B. LIMA", None), ("OTO LIMA", shared)],
+        [("JOAO SILVA SANTOS", another)],
+        [("JOAO SAMPAIO SANTOS", another)],
+        [("JOAO S. SANTOS", another)],
+        [("JOAO P. SANTOS", another)],
+        [*[("MARTA REGINA LOPES", None)] * 2, ("MARTA R. LOPES", None), ("MARTA REGINA LOPSE", None)],
+        [("MARIA REGINA LOPES", None)],
     ]
     trips = [
         trip(f"{person}-{number}", nome_viajante=name, cpf_viajante=tax_id)
@@ -186,6 +264,24 @@ def test_variants_of_a_name_are_linked_and_namesakes_kept_apart(spark, tmp_path)
     )
 
 
+def test_planted_persons_who_share_masked_tax_ids_are_found_with_precision_and_recall(spark, tmp_path):
+    rng, trips = random.Random(9), []
+    given, family = ([made_up_word(rng) for _ in range(count)] for count in (15, 25))
+    for person in range(400):
+        first, middle, last, tax_id = rng.choice(given), *rng.sample(family, 2), f"***.000.{person % 60:03}-**"
+        full, slip = f"{first} {middle} {last}", f"{first} {middle} {last[:3]}{last[4:]}"
+        mentions = [(name, tax_id) for name in (full, slip, f"{first} {middle[0]}. {last}", f"{first} {last}")]
+        for n, (name, shown) in enumerate([*mentions, (full.upper(), None)]):
+            body = str(person % 7)
+            trips.append(trip(f"{person}-{n}", nome_viajante=name, cpf_viajante=shown, cod_orgao_superior=body))
+    found, planted = defaultdict(list), defaultdict(list)
+    for row in sorted(queries.traveller_identity_resolution(spark, write_inputs(tmp_path, raw_viagem=trips)).collect()):
+        found[row.person_id].append(row.id_viagem)
+        planted[row.id_viagem.partition("-")[0]].append(row.id_viagem)
+    linked, true = ({pair for ids in groups.values() for pair in combinations(ids, 2)} for groups in (found, planted))
+    assert len(linked & true) >= 0.995 * len(linked) and len(linked & true) >= 0.97 * len(true)
+
+
 def test_audit_queue_orders_all_trips_by_score(spark, data_dir):
     queue = queries.trip_anomaly_scores(spark, data_dir).orderBy("audit_rank").collect()
     assert {row.id_viagem for row in queue} == {t["id_viagem"] for t in defined_rows("silver_trips", data_dir)}

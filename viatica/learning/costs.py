@@ -2,35 +2,52 @@
 
 Costs add up: a rate for each day and per diem, and a price for each leg that depends on its
 mode, its reach and the urgency. A linear regression learns those rates and prices in one pass
-over the trips, and its coefficients can be read as such.
+over the trips, and its coefficients can be read as such. Every kind of leg has a price of its own;
+a trip lists only the kinds that it has.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viatica.functions.text import folded
 from viatica.learning.holdout import IS_TEST, IS_TRAIN, row_role
 from viatica.model import TRIP_ID
 from viatica.operators.frames import summarize
+from viatica.operators.ordered import numbered
+from viatica.operators.skew import lookup_join
 from viatica.reports.routes import REACH
 from viatica.reports.spending import IS_URGENT
 from viatica.sources.scratch import materialize
 
-# The commonest kinds of leg get a price of their own; all others share one.
-PRICED_LEG_KINDS = 24
-# For training, a cost per day and leg above this quantile counts as if it were at it.
 EXTREME_COST_QUANTILE = 0.995
 
+# What every trip has, whatever the kinds of its legs.
+_GENERAL_INPUTS = (
+    "days",
+    "days * abroad",
+    "days * int(all_legs IS NULL)",
+    "int(all_legs IS NULL)",
+    "all_per_diems",
+    "all_legs",
+)
 
-def estimate_costs(trips: DataFrame, legs: DataFrame) -> DataFrame:
-    """Each trip of known duration and non-negative cost with its ``row_role`` and ``estimated_cost``."""
-    examples = materialize(_examples(trips, legs)).withColumn("features", array_to_vector("inputs"))
+
+def estimate_costs(trips: DataFrame, legs: DataFrame, extreme: float = EXTREME_COST_QUANTILE) -> DataFrame:
+    """Each trip of known duration and non-negative cost with its ``row_role`` and ``estimated_cost``.
+
+    For training, a cost per day and leg above the quantile ``extreme`` counts as if it were at
+    it, so that a mistyped amount does not set the prices. With 1, all costs count as they are.
+    """
+    # JSON is the one way to make a sparse vector without leaving the JVM.
+    vector = F.from_json(F.to_json(F.struct("inputs")), StructType().add("inputs", VectorUDT())).inputs
+    examples = materialize(_examples(trips, legs).withColumn("features", vector).drop("inputs"))
     train = examples.where(IS_TRAIN)
-    ceiling = train.selectExpr(f"percentile_approx(double(valor_total) / size, {EXTREME_COST_QUANTILE})").first()[0]
+    ceiling = train.selectExpr(f"percentile_approx(double(valor_total) / size, {extreme}D)").first()[0]
     if ceiling is None:
         predicted = examples.withColumn("prediction", F.lit(0.0))
     else:
@@ -38,7 +55,7 @@ def estimate_costs(trips: DataFrame, legs: DataFrame) -> DataFrame:
         weighted = train.selectExpr(
             "features", f"least(double(valor_total), size * {ceiling}D) AS label", "pow(size, -2) AS weight"
         )
-        model = LinearRegression(weightCol="weight", solver="normal", regParam=0.01).fit(weighted)
+        model = LinearRegression(weightCol="weight", regParam=0.01).fit(weighted)
         predicted = model.transform(examples)
     return predicted.selectExpr(TRIP_ID, "row_role", "valor_total", "greatest(prediction, 0D) AS estimated_cost")
 
@@ -61,26 +78,25 @@ def _examples(trips: DataFrame, legs: DataFrame) -> DataFrame:
         legs, [TRIP_ID, "meio_transporte", f"{REACH} AS reach"], legs="count(*)", per_diems="sum(numero_diarias)"
     )
     kinds = materialize(per_spelling.selectExpr("*", f"xxhash64({folded('meio_transporte')}, reach) AS kind"))
-    commonest = summarize(kinds, ["kind"], trips="count(*)").orderBy(F.desc("trips"), "kind").take(PRICED_LEG_KINDS)
-    leg_counts = {f"legs_{n}": f"sum(legs) FILTER (WHERE kind = {row.kind})" for n, row in enumerate(commonest)}
+    numbers = materialize(numbered(kinds.select("kind").distinct(), ["kind"], "number"))
+    coded = lookup_join(kinds, numbers, ["kind"])
+    per_kind = summarize(coded, [TRIP_ID, "number", "reach"], legs="sum(legs)", per_diems="sum(per_diems)")
     routes = summarize(
-        kinds,
+        per_kind,
         [TRIP_ID],
         all_legs="sum(legs)",
         all_per_diems="sum(per_diems)",
         abroad="max(int(reach = 2))",
-        **leg_counts,
+        kinds="sort_array(collect_list(struct(number, legs)))",
     )
-    inputs = [
-        "days",
-        "days * abroad",
-        "days * int(all_legs IS NULL)",
-        "int(all_legs IS NULL)",
-        "all_per_diems",
-        "all_legs",
-        *leg_counts,
-        *(f"{count} * urgent" for count in leg_counts),
-    ]
+    # After the general inputs, each kind has two: its legs, and those again if the trip is urgent.
+    general = len(_GENERAL_INPUTS)
+    general_values = ", ".join(f"nvl(double({value}), 0D)" for value in _GENERAL_INPUTS)
+    inputs = f"""named_struct(
+        'type', 0,
+        'size', {general + 2 * numbers.count()},
+        'indices', sequence(0, {general - 1}) || {_of_each_kind(f"{general - 2} + 2 * kind.number + side")},
+        'values', array({general_values}) || {_of_each_kind("double(kind.legs * if(side = 0, 1, nvl(urgent, 0)))")})"""
     return (
         trips.where("duracao_dias >= 0 AND valor_total >= 0")
         .selectExpr(TRIP_ID, "valor_total", "duracao_dias AS days", f"int({IS_URGENT}) AS urgent")
@@ -90,6 +106,11 @@ def _examples(trips: DataFrame, legs: DataFrame) -> DataFrame:
             row_role("valor_total = 0", "unposted"),
             "valor_total",
             "double(1 + days + nvl(all_legs, 0)) AS size",
-            f"array({', '.join(f'nvl(double({value}), 0D)' for value in inputs)}) AS inputs",
+            f"{inputs} AS inputs",
         )
     )
+
+
+def _of_each_kind(value: str) -> str:
+    """The array of a ``value`` for each ``kind`` of a trip, and for ``side`` 0 and 1."""
+    return f"flatten(transform(nvl(kinds, array()), kind -> transform(array(0, 1), side -> {value})))"

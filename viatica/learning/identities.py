@@ -1,10 +1,15 @@
 """From names as written to persons, so that spending adds up per person.
 
 Neither clue is enough alone: the published tax id shows only six digits, which strangers share,
-and namesakes share a name. Two mentions are one person if they have the same masked tax id and
-names that differ only in case, accents and spacing, in one slip of the keyboard, or in middle
-names cut to initials. A mention without a tax id joins a person of the same body if exactly one
-has a matching name. Trips whose traveller's name is withheld are not attributed to anyone.
+and namesakes share a name. So names are compared within a circle: the mentions with one masked
+tax id, or those without any in one body.
+
+1. Names of a circle that differ only in case, accents, spacing or one slip of the keyboard are one.
+2. A name that is short for another, with middle names cut to initials or left out, joins that
+   one if it fits no other in the circle, or at least no other of the circle in the same body.
+3. A name without a tax id joins a person of the same body if exactly one has it or is called so for short.
+
+Trips whose traveller's name is withheld are not attributed to anyone.
 
 Mentions are never compared in pairs. Each yields a few match keys, and is linked to one
 representative of every key.
@@ -36,7 +41,7 @@ def resolve_persons(trips: DataFrame, raw_trips: DataFrame) -> DataFrame:
     mentions = materialize(
         summarize(
             mentioned,
-            ["mention", "tax_id", "body", "name", "nome_viajante"],
+            ["mention", "circle", "tax_id", "body", "name", "nome_viajante"],
             trips="count(*)",
             cost="sum(valor_total)",
             first_trip=f"min({TRIP_ID})",
@@ -47,7 +52,7 @@ def resolve_persons(trips: DataFrame, raw_trips: DataFrame) -> DataFrame:
         mentions.join(owners, "mention"),
         ["person"],
         person_id="min(first_trip)",
-        person_name=r"max_by(nome_viajante, (name NOT RLIKE r' \p{L} ', trips, length(name), nome_viajante))",
+        person_name=r"max_by(nome_viajante, (regexp_count(name, r'\p{L}{2,}'), trips, length(name), nome_viajante))",
         person_trips="sum(trips)",
         person_cost=money_sum("cost", 22),
     )
@@ -71,50 +76,81 @@ def _with_mentions(trips: DataFrame, raw_trips: DataFrame) -> DataFrame:
             "nvl(cod_orgao_superior, '') AS body",
             f"nvl(nullif(array_join({words('nome_viajante')}, ' '), ''), nome_viajante) AS name",
         )
-        .selectExpr("*", "concat(name, nvl2(tax_id, concat('#', tax_id), concat('@', body))) AS mention")
+        .selectExpr("*", "nvl2(tax_id, concat('#', tax_id), concat('@', body)) AS circle")
+        .selectExpr("*", "concat(name, circle) AS mention")
     )
 
 
 def _owners(mentions: DataFrame) -> DataFrame:
     """The ``person`` of each ``mention``, named after one of the person's mentions."""
-    identified = mentions.where("tax_id IS NOT NULL")
-    components = connected_components(_links(identified)).toDF("mention", "component")
-    known = identified.join(components, "mention", "left").selectExpr("*", "nvl(component, mention) AS person")
-
-    bearers = summarize(
-        known.selectExpr("person", "body", f"explode(array(name, {_with_initials('name')})) AS name"),
-        ["body", "name"],
-        only_bearer="if(min(person) = max(person), min(person), NULL)",
-    )
-    others = mentions.where("tax_id IS NULL").join(bearers, ["body", "name"], "left")
-    return (
-        known.select("mention", "person")
-        .unionByName(others.selectExpr("mention", "nvl(only_bearer, mention) AS person"))
-        .distinct()
+    components = connected_components(_slips(mentions)).toDF("mention", "component")
+    spelled = materialize(
+        mentions.join(components, "mention", "left").selectExpr("*", "nvl(component, mention) AS person")
     )
+    joined = salted_join(spelled, _fuller_names(spelled), ["person"], "left")
+    return joined.selectExpr("mention", "nvl(fuller, person) AS person").distinct()
 
 
-def _links(identified: DataFrame) -> DataFrame:
-    """Edges between the mentions of one tax id whose names have a match key in common.
+def _slips(mentions: DataFrame) -> DataFrame:
+    """Edges between the mentions of one circle whose names have a match key in common.
 
-    The keys are the name, its short form, and the name with any one letter left out. A letter
-    dropped, added, replaced or swapped with its neighbour leaves one of these in common.
+    The keys are the name, and the name with any one letter left out that is not an initial. A
+    letter dropped, added, replaced or swapped with its neighbour leaves one of these in common.
+    Without a tax id the first name must be exact, or Paulo would be Paula.
     """
-    ambiguous = summarize(identified, ["tax_id"], several="min(xxhash64(name)) < max(xxhash64(name))").where("several")
-    slips = f"""if(length(name) < {SHORTEST_NAME_WITH_TYPOS}, array(),
-                   transform(sequence(1, length(name)), at -> overlay(name, '', at, 1)))"""
+    ambiguous = summarize(mentions, ["circle"], several="min(xxhash64(name)) < max(xxhash64(name))").where("several")
+    first = "nvl2(tax_id, 1, nvl(nullif(instr(name, ' '), 0), length(name) + 1))"
+    slips = f"""if(length(name) < {SHORTEST_NAME_WITH_TYPOS}, array(name),
+                   transform(sequence({first}, length(name) + 1), at -> overlay(name, '', at, 1)))"""
     keyed = materialize(
-        salted_join(identified, ambiguous, ["tax_id"], "left_semi")
-        .selectExpr("*", f"explode(concat(array(name, {_with_initials('name')}), {slips})) AS variant")
-        .selectExpr("mention", "xxhash64(tax_id, variant) AS match_key", "tax_id")
+        salted_join(mentions, ambiguous, ["circle"], "left_semi")
+        .selectExpr("*", f"explode({slips}) AS variant")
+        .where("NOT contains(variant, '  ')")
+        .selectExpr("mention", "xxhash64(circle, variant) AS match_key", "xxhash64(circle) AS circle")
     )
-    key = ["match_key", "tax_id"]
+    key = ["match_key", "circle"]
     # Nearly every key has a single bearer. Those fall away in an aggregate of numbers, which needs no sort.
     shared = summarize(keyed, key, several="min(xxhash64(mention)) < max(xxhash64(mention))").where("several")
     matched = materialize(keyed.join(materialize(shared), key, "left_semi"))
     return matched.join(summarize(matched, key, dst="min(mention)"), key).selectExpr("mention AS src", "dst")
 
 
-def _with_initials(name: str) -> str:
-    """A folded name with each word between the first and the last cut to its initial."""
-    return rf"regexp_replace({name}, r'(?<= \p{{L}})\p{{L}}+(?= )', '')"
+def _fuller_names(spelled: DataFrame) -> DataFrame:
+    """For each ``person`` whose name can stand for just one other, that ``fuller`` one.
+
+    A person offers the forms by which others might call it, and claims its own name, each in the
+    scopes in which that counts. Persons that could themselves stand for another are no candidates.
+    """
+    in_body, in_both = "concat('@', body)", "concat(circle, '@', body)"
+    forms = spelled.selectExpr("*", f"explode({_short_forms('name')}) AS form")
+    offers = forms.selectExpr(
+        "person",
+        "form",
+        f"""explode(CASE WHEN form <> name THEN nvl2(tax_id, array({in_both}, circle, {in_body}), array(circle))
+                         WHEN tax_id IS NOT NULL THEN array({in_body}) END) AS scope""",
+    ).selectExpr("person AS fuller", "concat(form, scope) AS call")
+    claims = spelled.selectExpr(
+        "*", f"posexplode(nvl2(tax_id, array({in_both}, circle), array(circle))) AS (distance, scope)"
+    ).selectExpr("person", "distance", "concat(name, scope) AS call")
+
+    heard = materialize(offers.join(claims.select("call").distinct(), "call", "left_semi"))
+    answered = materialize(
+        claims.join(summarize(heard, ["call"], one="min(fuller)", other="max(fuller)"), "call")
+        .where("one <> person OR other <> person")
+        .select(claims.columns)
+    )
+    candidates = heard.join(answered.selectExpr("person AS fuller"), "fuller", "left_anti")
+    only = summarize(candidates, ["call"], fuller="min(fuller)", last="max(fuller)").where("fuller = last")
+    return summarize(answered.join(only, "call"), ["person"], fuller="min(struct(distance, fuller)).fuller")
+
+
+def _short_forms(name: str) -> str:
+    """A folded name, and the same with its particles, one middle name or all of them cut to initials or left out."""
+    plain = f"regexp_replace({name}, ' (?:d[aeo]s?|e)(?= )', '')"
+    initials = [rf"regexp_replace({form}, r'(?<= \p{{L}})\p{{L}}+(?= )', '')" for form in (name, plain)]
+    one_middle_name = f"""flatten(transform(
+        slice(split({name}, ' '), 2, greatest(regexp_count({name}, ' ') - 1, 0)),
+        word -> transform(array(' ', ' ' || left(word, 1) || ' '), short -> replace({name}, ' ' || word || ' ', short))
+    ))"""
+    ends = f"regexp_replace({name}, ' .* ', ' ')"
+    return f"array_union(array({name}, {plain}, {', '.join(initials)}, {ends}), {one_middle_name})"

@@ -1,52 +1,53 @@
-"""Telling a leg's transport mode from how far it goes, how long it takes and what its trip paid in fares."""
+"""Telling a leg's transport mode from how far it goes, how long it takes and what its trip paid in fares.
+
+The model is a decision tree that asks its questions in a fixed order, and is pruned wherever no
+mode is clearly ahead. It is learned by counting and applied by a join, so it holds any number of
+modes and stays distributed.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viatica.functions.text import loosely
+from viatica.functions.digests import digest
+from viatica.functions.text import folded, loosely
 from viatica.learning.holdout import IS_TEST, IS_TRAIN, row_role
 from viatica.model import TRIP_ID
 from viatica.operators.frames import summarize
 from viatica.operators.names import totals_by_name
+from viatica.operators.skew import lookup_join
 from viatica.reports.routes import REACH
 from viatica.sources.scratch import materialize
 
 MODE = "meio_transporte"
-# The tree chooses among this many of the commonest modes. Rarer ones are stray spellings.
-LEARNED_MODES = 32
-TREE_DEPTH = 5
-
 TRIP_INPUTS = ("duracao_dias", "valor_passagens")
-_INPUTS = (REACH, "datediff(destino_data, origem_data)", *TRIP_INPUTS)
 
+_QUESTIONS = (
+    REACH,
+    "valor_passagens > 0",
+    "datediff(destino_data, origem_data)",
+    "floor(log2(valor_passagens))",
+    "floor(2 * log2(duracao_dias + 1))",
+    f"struct({folded('origem_uf')}, {folded('destino_uf')})",
+)
+# A mode is clearly ahead if it leads the next by this many standard errors.
+_CLEAR_LEAD = 2
 
-def predict_modes(legs: DataFrame) -> DataFrame:
-    """Each leg with its ``row_role`` and ``predicted_mode``, from a decision tree.
 
-    The legs must carry the ``TRIP_INPUTS`` of their trip.
-    """
+def predict_modes(legs: DataFrame) -> DataFrame:
+    """Each leg with its ``row_role`` and ``predicted_mode``. The legs must carry the ``TRIP_INPUTS`` of their trip."""
     columns = [TRIP_ID, "sequencia_trecho", "row_role", MODE]
-    inputs = ", ".join(f"nvl(double({value}), -1D)" for value in _INPUTS)
-    described = legs.selectExpr("*", row_role(f"{MODE} IS NULL", "unknown"))
-    examples = materialize(described.selectExpr(*columns, f"array({inputs}) AS inputs"))
-    examples = examples.withColumn("features", array_to_vector("inputs"))
-
-    modes = [row[MODE] for row in _commonest_first(examples.where(IS_TRAIN)).take(LEARNED_MODES)]
-    if len(modes) < 2:
-        return examples.select(*columns, F.lit(modes[0] if modes else None).cast("string").alias("predicted_mode"))
+    answers = f"array({', '.join(digest([question]) for question in _QUESTIONS)}) AS answers"
+    described = legs.selectExpr("*", row_role(f"{MODE} IS NULL", "unknown"), answers)
+    examples = materialize(described.selectExpr(*columns, "answers", "xxhash64(answers) AS leaf"))
+    taught = f"if({IS_TRAIN}, {MODE}, NULL) AS {MODE}"
+    leaves = materialize(summarize(examples, ["leaf", "answers", taught], legs="count(*)"))
 
-    classes = F.lit(modes).cast("array<string collate UNICODE_CI_AI>")
-    label = F.array_position(classes, F.expr(loosely(MODE))) - 1
-    # Declaring the number of classes spares the learner a pass over the data to find it.
-    declared = {"ml_attr": {"type": "nominal", "num_vals": len(modes)}}
-    train = examples.where(IS_TRAIN).select("features", label.cast("double").alias("label", metadata=declared))
-    tree = DecisionTreeClassifier(maxDepth=TREE_DEPTH, seed=1).fit(train.where("label >= 0"))
-    predicted = F.get(F.lit(modes), F.col("prediction").cast("int"))
-    return tree.transform(examples).select(*columns, predicted.alias("predicted_mode"))
+    paths = _along_path(leaves.select("leaf", "answers").distinct())
+    decided = lookup_join(paths, materialize(_clear_leaders(leaves.dropna())), ["node"], spread_by="leaf")
+    verdicts = materialize(summarize(decided, ["leaf"], predicted_mode="max_by(leader, depth)"))
+    return lookup_join(examples, verdicts, ["leaf"], "left").select(*columns, "predicted_mode")
 
 
 def prediction_accuracy(predictions: DataFrame) -> DataFrame:
@@ -62,5 +63,24 @@ def prediction_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _along_path(leaves: DataFrame) -> DataFrame:
+    """Each row once for every ``node`` from the root, at ``depth`` 0, down to its leaf."""
+    levels = leaves.selectExpr("*", f"explode(sequence(0, {len(_QUESTIONS)})) AS depth")
+    return levels.selectExpr("*", "xxhash64(slice(answers, 1, depth)) AS node")
+
+
+def _clear_leaders(leaves: DataFrame) -> DataFrame:
+    """The commonest mode of the root, and of each node in which it is clearly ahead."""
+    per_spelling = summarize(_along_path(leaves), ["node", "depth", MODE], legs="sum(legs)")
+    usual_spelling = f"max_by({MODE}, (legs, {MODE}))"
+    per_mode = summarize(per_spelling, ["node", "depth", loosely(MODE)], leader=usual_spelling, legs="sum(legs)")
+    ranking = "OVER (PARTITION BY node ORDER BY legs DESC, leader)"
+    return (
+        per_mode.selectExpr("*", f"row_number() {ranking} AS place", f"lead(legs, 1, 0) {ranking} AS rival")
+        .where(f"place = 1 AND (depth = 0 OR legs - rival >= {_CLEAR_LEAD} * sqrt(legs + rival))")
+        .select("node", "leader")
+    )
+
+
 def _commonest_first(legs: DataFrame) -> DataFrame:
     return totals_by_name(legs.selectExpr(MODE, "1L AS legs"), MODE).orderBy(F.desc("legs"), MODE)

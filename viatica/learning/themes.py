@@ -3,27 +3,27 @@
 Purposes are too short for their own words to place them reliably. Latent semantic analysis
 first finds the directions along which words occur together, and k-means then groups the
 purposes in that space. Phrases that are appended to all kinds of purposes span no strong
-direction, and so do not become themes. Equal wordings are handled once, however many trips
-share them.
+direction, and so do not become themes. Equal wordings are handled once, and weigh as much as the
+trips that share them.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover, VectorSlicer
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viatica.functions.amounts import exact_mean, money_sum, ratio
 from viatica.functions.text import words
+from viatica.learning.directions import BUCKETS_OF_TERMS, coordinates, strong_directions
 from viatica.operators.frames import summarize
 from viatica.operators.ordered import ranked
 from viatica.sources.scratch import materialize
 
-VOCABULARY_SIZE = 1000
-MOST_THEMES = 24
+# Words that fewer than this share of the trips use join a theme, but do not make one.
+SMALLEST_THEME = 0.0005
 TERMS_PER_THEME = 6
 
 
@@ -67,44 +67,28 @@ def distinct_wordings(trips: DataFrame) -> DataFrame:
     return materialize(wordings.withColumn("terms", F.expr(terms)).drop("wording"))
 
 
-def assign_themes(wordings: DataFrame, themes: int | None = None) -> DataFrame:
-    """Add each wording's ``theme`` number, which is null if none of its terms is in the vocabulary."""
-    frequencies = _vocabulary(wordings)
-    known = F.arrays_overlap("terms", F.split(F.lit(" ".join(frequencies)), " "))
-    if len(frequencies) < 3 or themes == 1:
-        return wordings.withColumn("theme", F.when(known, 0))
-
-    counter = CountVectorizerModel.from_vocabulary(list(frequencies), inputCol="terms", outputCol="counts")
-    weights = [frequency**-0.5 for frequency in frequencies.values()]
-    rarity = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="scaled")
-    unit = Normalizer(inputCol="scaled", outputCol="unit")
-    directions = PCA(k=min(themes or MOST_THEMES, len(frequencies)), inputCol="unit", outputCol="latent")
-    analysis = Pipeline(stages=[counter, rarity, unit, directions]).fit(wordings.where(known))
-
-    # n themes span n - 1 strong directions, and the strength drops most after the last of them.
-    strength = analysis.stages[-1].explainedVariance.toArray()
-    themes = themes or int(np.argmax(strength[:-1] - strength[1:])) + 2
-    strong = VectorSlicer(indices=list(range(min(themes - 1, len(strength)))), inputCol="latent", outputCol="strong")
-    grouping = KMeans(k=themes, seed=1, tol=0.01, weightCol="trips", predictionCol="theme")
-    clustering = Pipeline(stages=[strong, Normalizer(inputCol="strong", outputCol="features"), grouping])
-    embedded = analysis.transform(wordings)
-    themed = clustering.fit(embedded.where(known)).transform(embedded)
-    return themed.select(*wordings.columns, F.when(known, F.col("theme")).alias("theme"))
-
-
-def _vocabulary(wordings: DataFrame) -> dict[str, int]:
-    """The commonest terms with their number of wordings, leaving out those in one only or in most."""
-    counts = summarize(wordings.selectExpr("explode(terms) AS term"), ["term"], wordings="count(*)")
-    telling = counts.where(F.col("wordings").between(2, 0.6 * wordings.selectExpr("count(*)").scalar()))
-    return dict(telling.orderBy(F.desc("wordings"), "term").take(VOCABULARY_SIZE))
+def assign_themes(wordings: DataFrame, themes: int | None = None, smallest_theme: float = SMALLEST_THEME) -> DataFrame:
+    """Add each wording's ``theme`` number, which is null only if it has no terms."""
+    hashed, has_terms = wordings.withColumn("buckets", F.expr(BUCKETS_OF_TERMS)), F.size("terms") > 0
+    directions = strong_directions(hashed.where(has_terms), smallest_theme, themes)
+    if len(directions) < 2:
+        return wordings.withColumn("theme", F.when(has_terms, 0))
+    placed = materialize(hashed.withColumn("place", coordinates(directions, "buckets")))
+    placed = placed.withColumn("features", array_to_vector("place"))
+    grouping = KMeans(k=len(directions), seed=1, initSteps=4, tol=0.01, weightCol="trips", predictionCol="theme")
+    themed = grouping.fit(placed.where(has_terms)).transform(placed)
+    return themed.select(*wordings.columns, F.when(has_terms, F.col("theme")).alias("theme"))
 
 
 def _telling_terms(themed: DataFrame) -> DataFrame:
     """Per theme, the terms that are both frequent in it and rare in the others."""
     terms = themed.selectExpr("theme", "trips", "explode(terms) AS term")
     uses = summarize(terms, ["theme", "term"], trips="sum(trips)")
+    # There is one such row per theme.
+    shares = summarize(themed, ["theme"], trips="sum(trips)").selectExpr("theme", "trips / sum(trips) OVER () AS share")
     leaders = (
-        uses.selectExpr("*", "pow(trips, 2) / sum(trips) OVER (PARTITION BY term) AS weight")
+        uses.join(F.broadcast(shares), "theme")
+        .selectExpr("*", "trips * (trips / sum(trips) OVER (PARTITION BY term) - share) AS weight")
         .selectExpr("*", "row_number() OVER (PARTITION BY theme ORDER BY weight DESC, term) AS place")
         .where(f"place <= {TERMS_PER_THEME}")
     )
