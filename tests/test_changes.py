@@ -6,12 +6,13 @@ import pytest
 
 from tests.support import Crash, assert_as_defined, assert_rows, frame, payment, posting, revision, trip, write_inputs
 from viatica.changes.late_payments import REFUSED_POSTINGS, late_payments, merge_postings, refresh_gold
+from viatica.changes.refresh import merge_feeds
 from viatica.changes.revisions import REFUSED_REVISIONS, delete_withdrawn, record_revisions, upsert_trips
 from viatica.layers import gold
 from viatica.layers.silver import open_silver
-from viatica.model import PAYMENTS, TRIPS
-from viatica.plans.transformation import store_silver
-from viatica.quality.integrity import verify_no_orphans
+from viatica.model import LEGS, PAYMENTS, TRIPS
+from viatica.plans.transformation import rebuild_silver, store_silver
+from viatica.quality.integrity import verify_no_orphans, verify_silver
 from viatica.sources.inputs import POSTINGS, REVISIONS
 
 
@@ -96,3 +97,28 @@ def test_interrupted_deletion_leaves_no_orphan_and_can_be_repeated(spark, two_tr
     delete_withdrawn(two_trips, winners)
     assert_rows(two_trips.read(TRIPS.silver).select("id_viagem"), [("2",)])
     assert_rows(two_trips.read(PAYMENTS.silver), surviving)
+
+
+def test_children_follow_their_trip_as_it_comes_goes_and_returns(spark, warehouse, tmp_path, crash_at):
+    children = {"raw_pagamento": [payment(name, "10") for name in ("old", "new", "calm")]}
+    children["raw_trecho"] = [{"id_viagem": "new", "sequencia_trecho": number} for number in ("1", "1", "x")]
+    read_raw = open_silver(spark, write_inputs(tmp_path / "in", raw_viagem=[trip("old"), trip("calm")], **children)).raw
+    rebuild_silver(warehouse, read_raw)
+    calm = warehouse.read(PAYMENTS.silver).where("id_viagem = 'calm'").first().id_pagamento
+
+    def merge(revisions: list[dict], postings: list[dict]) -> dict[str, int]:
+        feeds = frame(spark, REVISIONS, *revisions), frame(spark, POSTINGS, *postings)
+        return {row.orgao: row.total_pago for row in merge_feeds(warehouse, *feeds, read_raw).collect()}
+
+    assert merge([revision(1, 1, "old", "D")], [posting(1, 1, "old", "1"), posting(2, 1, "new", "2")]) == {"Órgão": 10}
+    batch = [revision(2, 2, "old"), revision(3, 2, "new", nome_orgao_superior="B")], [posting(3, 3, "new", "4")]
+    crash_at(PAYMENTS.refused.name)
+    with pytest.raises(Crash):
+        merge(*batch)
+    for _ in range(2):
+        assert merge(*batch) == {"Órgão": 21, "B": 16}
+
+    verify_silver(warehouse)
+    assert warehouse.read(PAYMENTS.silver).where("id_viagem = 'calm'").first().id_pagamento == calm
+    assert warehouse.read(PAYMENTS.refused).isEmpty() and warehouse.read(REFUSED_POSTINGS).isEmpty()
+    assert_rows(warehouse.read(LEGS.refused).select("reason"), [("repeat",), ("bad_value",)])

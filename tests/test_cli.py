@@ -64,8 +64,8 @@ def test_phases_feeds_and_questions(viatica, inputs, tmp_path):
     total_paid = "SELECT total_pago FROM vw_gold_pagamentos_por_orgao"
     assert viatica("setup").count() == 113
     viatica("extract", "--zips", tmp_path / "extract.zip")
-    assert_rows(viatica("transform", "--strict").select("status").distinct(), [("loaded",)])
-    assert_rows(viatica("transform").select("rows_loaded"), [(2,), (2,), (0,), (0,)])
+    assert_rows(viatica("vet-archives").select("status").distinct(), [("loaded",)])
+    assert_rows(viatica("transform", "--strict").select("rows_loaded"), [(2,), (2,), (0,), (0,)])
     summary = viatica("analyse", "--output", tmp_path / "reports")
     assert summary.where("report = 'top_paying_bodies'").first().figure == 30
 
@@ -81,20 +81,34 @@ def test_every_stream_runs_on_the_warehouse_of_a_full_run(viatica, inputs, tmp_p
     for name in STREAMS:
         assert not viatica("stream", name, "--data", inputs).isEmpty(), name
     assert_rows(viatica("sql", "SELECT count(*) FROM raw_viagem"), [(2,)])
+    summary = viatica("refresh", "--data", inputs, "--output", tmp_path / "reports")
+    assert summary.where("report = 'top_paying_bodies'").first().figure == 15
 
 
 def test_rejected_row_is_exported_repaired_and_loaded(viatica, tmp_path):
     (tmp_path / "trips.csv").write_text(member(TRIPS, trip("1"), trip("2", data_fim="31/02/2025")), "latin-1")
     viatica("setup")
     viatica("add-csv", "viagem", tmp_path / "trips.csv")
-    viatica("transform")
+    for command in ["transform", "--strict"], ["gate", "--output", tmp_path / "reports"]:
+        with pytest.raises(SystemExit, match="viatica: .*rows"):
+            viatica(*command)
+    assert not (tmp_path / "reports").exists()
 
     exported = viatica("export-refused", "viagem", "--output", tmp_path / "exports").first().folder
     rejected = max((file.read_bytes() for file in Path(exported.removeprefix("file:")).glob("*.csv")), key=len)
     (tmp_path / "repaired.csv").write_bytes(rejected.replace(b"31/02", b"28/02"))
-    for _ in range(2):
-        assert_rows(viatica("add-csv", "viagem", tmp_path / "repaired.csv"), [(3,)])
-    assert_rows(viatica("transform").where("rows_read > 0"), [("silver_viagem", 3, 0, 1, 0, 2)])
+    for replaced in 1, 0:
+        assert_rows(viatica("repair", "viagem", tmp_path / "repaired.csv"), [(1, 0, replaced)])
+    assert_rows(viatica("transform").where("rows_read > 0"), [("silver_viagem", 2, 0, 0, 0, 2)])
+
+
+def test_strict_run_with_a_wrong_row_exits_with_an_error_and_writes_no_report(viatica, tmp_path):
+    (tmp_path / "a.zip").write_bytes(zipped(viagem=member(TRIPS, trip("1", valor_diarias="-1"))))
+    with pytest.raises(SystemExit, match="1 rows breach the rules of silver_viagem"):
+        viatica("run", "--strict", "--zips", tmp_path / "a.zip", "--output", tmp_path / "reports")
+    assert not (tmp_path / "reports").exists()
+    with pytest.raises(SystemExit, match="stopped a strict load"):
+        viatica("vet-archives")
 
 
 def test_query_by_name(viatica, small_dir):

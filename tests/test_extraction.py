@@ -8,18 +8,20 @@ from __future__ import annotations
 import csv
 import io
 import random
+from itertools import product
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.brute_force import MEMBERS, unpack_archives
-from tests.support import Crash, archive, assert_rows, csv_text, frame, input_rows, zipped
+from tests.support import Crash, archive, assert_rows, csv_text, final_plan, frame, input_rows, zipped
 from viatica.model import ARCHIVE_ID, ENTITIES, LEGS, PAYMENTS, TICKETS, TRIPS
 from viatica.plans import queries
-from viatica.plans.extraction import ARCHIVE_INTAKE, load_archives
+from viatica.plans.extraction import ARCHIVE_INTAKE, add_csv_files, load_archives
+from viatica.session import SQL_DEFAULTS
 from viatica.sources import unzip
-from viatica.sources.archives import read_zip_files
+from viatica.sources.archives import inflated, read_zip_files
 from viatica.sources.csv_extract import read_extract, write_extract
 from viatica.sources.inputs import ARCHIVES, RAW
 
@@ -104,22 +106,74 @@ def test_garbage_records_are_set_aside_and_stop_nothing(spark, warehouse):
     assert_rows(warehouse.read(PAYMENTS.malformed).select("record_no", "field_count"), [(1, 30_001), (2, 1), (4, 10)])
 
 
+def test_oversized_quoted_field_is_one_record_and_later_ones_keep_their_numbers(spark, warehouse):
+    sound, endless = ";".join("abcdefghij"), f'"{"x" * 990};""\n' + f'{"y" * 990};""\n' * 100_000 + '"'
+    member = "\n".join(["header", sound, sound.replace("c", endless), sound, "short"])
+    assert len(endless) > unzip.LONGEST_RECORD
+    load_archives(warehouse, frame(spark, ARCHIVES, archive(1, zipped(pagamento=member))), entities=[PAYMENTS])
+    assert_rows(warehouse.read(PAYMENTS.raw), [(1, *"abcdefghij")] * 2)
+    assert_rows(
+        warehouse.read(PAYMENTS.malformed).select("record_no", "field_count", "reason", "column_name", "is_abridged"),
+        [(2, 10, "too_long", "cod_orgao_superior", True), (4, 1, "too_few_fields", None, False)],
+    )
+
+
+def test_members_are_inflated_in_separate_tasks_and_no_archive_is_shuffled(spark, configure, small_dir):
+    configure(SQL_DEFAULTS)
+    rows = inflated(ARCHIVES.read(spark, small_dir), ENTITIES)
+    assert "Exchange" not in final_plan(rows)
+    tasks = rows.where("size(records) > 0").selectExpr("spark_partition_id() AS task", "part").distinct().collect()
+    assert len({row.task for row in tasks}) == len(tasks) == len(ENTITIES)
+
+
+def test_zip_file_beyond_two_gigabytes_is_read_where_it_lies(spark, warehouse, tmp_path):
+    with (tmp_path / "huge.zip").open("wb") as sparse:
+        sparse.seek(2**31 + 1)
+        sparse.write(zipped(pagamento="header\n1;;;;;;;;x;2,00"))
+    (tmp_path / "tiny.zip").write_bytes(b"PK")
+    load_archives(warehouse, read_zip_files(spark, str(tmp_path)), entities=[PAYMENTS])
+    assert_rows(warehouse.read(ARCHIVE_INTAKE).select("status"), [("ok",), ("unreadable",)])
+    assert_rows(warehouse.read(PAYMENTS.raw).select("valor"), [("2,00",)])
+
+
+def test_loose_files_keep_the_length_limits_and_are_added_once_even_after_compaction(warehouse, tmp_path):
+    for name, amounts in ("first.csv", ["1", "9" * 31]), ("second.csv", ["2"]):
+        (tmp_path / name).write_text(csv_text([["header"], *([*"abcdefghi", amount] for amount in amounts)]))
+        add_csv_files(warehouse, PAYMENTS, str(tmp_path / name))
+    warehouse.compact(PAYMENTS.raw)
+    assert_rows(add_csv_files(warehouse, PAYMENTS, str(tmp_path / "first.csv")).select("valor"), [("1",), ("2",)])
+    assert_rows(warehouse.read(PAYMENTS.overlong).select("column_name", "valor"), [("valor", "9" * 31)])
+
+
 def test_zip_files_of_another_year_are_read_from_a_folder(spark, warehouse, tmp_path):
-    for name, year in ("first.zip", 2024), ("copy.zip", 2024), ("later.zip", 2025), ("notes.txt", 2024):
+    for name, year in ("first.zip", 2024), ("the copy, 100%.zip", 2024), ("later.zip", 2025), ("notes.txt", 2024):
         (tmp_path / name).write_bytes(zipped(year, pagamento="header\n1;;;;;;;;x;2,00"))
     report = load_archives(warehouse, read_zip_files(spark, str(tmp_path)), year=2024, entities=[PAYMENTS])
     assert_rows(report, [("raw_pagamento", "2024_Pagamento.csv", 1, 1, 0)])
     assert_rows(warehouse.read(ARCHIVE_INTAKE).select("status"), [("ok",), ("resent",), ("missing_member",)])
 
 
+def split(text: str, *limits: int) -> list[tuple[str, int | None]]:
+    blocks = unzip.split_records(io.BytesIO(text.encode()), *limits)
+    return [(record.decode(), left_out) for records, left_out in blocks for record in records.to_pylist()]
+
+
 def test_records_do_not_depend_on_where_blocks_end():
     text = 'a;"b\r\n""c""\n";d\r\n\r\n\n5" disk;e\n"";"\n"\nlast'
-    for block_bytes in range(1, len(text) + 2):
-        blocks = unzip.split_records(io.BytesIO(text.encode()), block_bytes)
-        records = [record.decode() for block in blocks for record in block]
+    for block_bytes, longest in product(range(1, len(text) + 2), (3, 1000)):
+        records = [record for record, _ in split(text, block_bytes, longest)]
         assert records == ['a;"b\r\n""c""\n";d', '5" disk;e', '"";"\n"', "last"]
 
 
+@pytest.mark.parametrize(
+    ("record", "fields"), [(";" * 300_000, 300_001), ('a;"' + '""' * 300_000 + '\n";b', 3)], ids=["fields", "quotes"]
+)
+def test_abridged_record_keeps_its_number_of_fields(record, fields):
+    (abridged, left_out), after = split(f"{record}\nnext", 1001, 50_000)
+    assert after == ("next", None) and len(abridged) < 100_000
+    assert abridged.count(";") + 1 + left_out == fields
+
+
 def test_no_damage_to_an_archive_raises():
     rng, sound = random.Random(3), zipped(viagem="header\n" + "a;b\n" * 50)
     statuses = set()
@@ -127,7 +181,9 @@ def test_no_damage_to_an_archive_raises():
         damaged = bytearray(sound)
         for _ in range(rng.randint(1, 4)):
             damaged[rng.randrange(len(damaged))] = rng.randrange(256)
-        statuses.add(unzip.inspect(bytes(damaged), list(MEMBERS.values()))[0])
+        for member in MEMBERS.values():
+            *_, verdict = unzip.read_member(io.BytesIO(damaged), member, list(MEMBERS.values()), with_records=True)
+            statuses.add(verdict["status"])
     assert statuses == {"ok", "unreadable", "missing_member", "corrupt_member"}
 
 

@@ -21,6 +21,7 @@ from tests.support import (
     trip,
     write_inputs,
 )
+from viatica.catalog import QUERIES
 from viatica.layers import gold
 from viatica.layers.silver import StoredSilver, open_silver
 from viatica.model import ENTITIES, LEGS, PAYMENTS, TICKETS, TRIPS, Table
@@ -28,12 +29,14 @@ from viatica.plans import queries
 from viatica.plans.analysis import REPORTS, newest_reports, read_summary, run_analysis, run_sql
 from viatica.plans.extraction import load_archives
 from viatica.plans.full_run import run_all_phases
+from viatica.plans.gate import STAGES, run_behind_gate
 from viatica.plans.setup import create_tables
 from viatica.plans.strict import load_strictly, strict_table
 from viatica.plans.transformation import load_table, rebuild_silver, store_silver
 from viatica.quality.integrity import IntegrityError, verify_silver
 from viatica.reports.queries import legs_by_mode
 from viatica.sources.inputs import ARCHIVES, RAW
+from viatica.sources.scratch import CHECKPOINT_SETTING
 from viatica.sources.warehouse import MissingTableError, Warehouse
 
 DEFINITIONS = {TRIPS: "silver_trips", PAYMENTS: "silver_payments", TICKETS: "silver_tickets", LEGS: "silver_legs"}
@@ -95,6 +98,32 @@ def test_trips_are_cleaned_and_each_refusal_has_its_first_reason(spark, warehous
     )
 
 
+def test_rows_that_differ_only_in_which_column_is_empty_conflict_everywhere(spark, tmp_path):
+    versions = [trip("1", data_inicio="09/01/1970"), trip("1", data_fim="09/01/1970")]
+    inputs = write_inputs(tmp_path, raw_viagem=versions, raw_pagamento=[payment("1")])
+    assert open_silver(spark, inputs).trips.isEmpty()
+    for name in "silver_trips", "silver_payments", "top_bodies_by_cost":
+        assert QUERIES[name](spark, inputs).isEmpty(), name
+
+
+def test_gate_stops_at_a_breach_and_leaves_the_earlier_reports(spark, warehouse, tmp_path):
+    output = str(tmp_path / "reports")
+
+    def attempt(name: str, amount: str, fare: str) -> list[tuple]:
+        tables = {"raw_viagem": [trip("1"), trip(" ")], "raw_pagamento": [payment("1", amount), payment("orphan")]}
+        inputs = write_inputs(tmp_path / name, **tables, raw_passagem=[{"id_viagem": "1", "valor_passagem": fare}] * 2)
+        outcomes = run_behind_gate(warehouse, output, open_silver(spark, inputs).raw).collect()
+        return [row[2:] for row in sorted(outcomes, key=lambda row: STAGES.index(row.stage))]
+
+    assert attempt("clean", "5", "1") == [("done", 0, rows) for rows in (1, 1, 2, 0, 1, 4)]
+    published = newest_reports(spark, output)
+    assert attempt("dirty", "7", "-1") == [*[("done", 0, 1)] * 2, ("failed", 2, 0), *[("skipped", None, 0)] * 3]
+    assert [warehouse.read(entity.silver).count() for entity in ENTITIES] == [1, 1, 0, 0]
+    assert_rows(warehouse.read(TICKETS.refused).select("reason"), [("negative",)] * 2)
+    assert warehouse.read(gold.PAYMENTS_BY_BODY).first().total_pago == 5
+    assert newest_reports(spark, output) == published
+
+
 def test_rebuild_that_stopped_is_completed_by_running_it_again(spark, warehouse, awkward_dir, crash_at):
     read_raw = open_silver(spark, awkward_dir).raw
     crash_at(LEGS.silver.name)
@@ -194,6 +223,15 @@ def test_reports_read_stored_silver_when_given_a_warehouse(spark, warehouse, awk
     assert_as_defined(legs_by_mode(spark, warehouse.root.location), "legs_by_mode", awkward_dir)
 
 
+def test_analysis_of_a_warehouse_neither_copies_nor_changes_it(spark, warehouse, awkward_dir, configure, tmp_path):
+    store_silver(warehouse, open_silver(spark, awkward_dir))
+    before, scratch = sorted(tmp_path.rglob("*")), tmp_path.with_name(f"{tmp_path.name}-scratch")
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", CHECKPOINT_SETTING: str(scratch)})
+    for name in "analysis_report_run", "top_paying_bodies", "adhoc_sql_over_layers":
+        assert_as_defined(QUERIES[name](spark, warehouse.root.location), name, awkward_dir)
+    assert not list(scratch.rglob("silver_*")) and sorted(tmp_path.rglob("*")) == before
+
+
 def unpacked_inputs(data_dir: str, folder) -> str:
     return write_inputs(folder, **unpack_archives(input_rows(data_dir, ARCHIVES)).raw_tables())
 

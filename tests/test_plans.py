@@ -5,12 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import INPUTS, assert_as_defined, deliver, final_plan, largest_task_share, payment, trip
 from viatica.catalog import QUERIES
 from viatica.layers.silver import open_silver
 from viatica.model import LEGS, PAYMENTS, TRIPS, Kind
-from viatica.plans.transformation import store_silver
+from viatica.plans.transformation import load_table, store_silver
 from viatica.sources.inputs import RAW
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -40,6 +41,20 @@ def test_report_on_stored_silver_pushes_its_filter_and_columns_into_the_scan(spa
     assert "Exchange" not in plan
 
 
+@pytest.mark.parametrize("entity", [TRIPS, PAYMENTS, LEGS], ids=lambda entity: entity.name)
+def test_load_writes_clean_rows_once_and_does_not_shuffle_them(spark, warehouse, small_dir, monkeypatch, entity):
+    silver, write, writes = open_silver(spark, small_dir), DataFrameWriter.parquet, []
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        writes.append((writer._df.count(), final_plan(writer._df)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    loaded = load_table(warehouse, silver.raw(entity), entity, silver.trips).count()
+    (plan,) = (plan for rows, plan in writes if rows > loaded / 2)
+    assert not re.search(r"\bExchange", plan)
+
+
 def test_leaders_per_body_are_cut_before_the_shuffle(spark, small_dir):
     assert re.search("WindowGroupLimit.*Partial", final_plan(QUERIES["top_travellers_per_body"](spark, small_dir)))
 

@@ -10,14 +10,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
+from tests.awkward import BUSY_TRIP
 from tests.brute_force import unpack_archives
-from tests.support import assert_as_defined, assert_rows, deliver, input_rows, posting, trip, write_inputs
+from tests.support import assert_as_defined, assert_rows, deliver, input_rows, posting, rows_scanned, trip, write_inputs
 from viatica.layers.silver import open_silver
 from viatica.model import ENTITIES, PAYMENTS, TICKETS, Table
+from viatica.operators.frames import empty_frame
 from viatica.plans.extraction import ARCHIVE_INTAKE
 from viatica.sources.inputs import ARCHIVES, POSTINGS, RAW, REVISIONS, Input
 from viatica.sources.scratch import materialize
-from viatica.streaming import alerts, ingest, totals, trip_state
+from viatica.streaming import ingest, overpayments, totals, trip_state, withdrawals
 from viatica.streaming.queries import stream_archive_ingest
 
 DELIVERIES = 3
@@ -97,33 +99,55 @@ def test_trip_states(warehouse, awkward_dir, run_in_deliveries):
 def test_overpayment_alerts(spark, warehouse, awkward_dir, trips, run_in_deliveries):
     payments = open_silver(spark, awkward_dir).payments
     run_in_deliveries(
-        lambda rows: alerts.start_overpayment_alerts(warehouse, rows, trips, payments),
+        lambda rows: overpayments.start_overpayment_alerts(warehouse, rows, trips, payments),
         POSTINGS,
-        failing=alerts.OVERPAYMENTS,
+        failing=overpayments.ACCOUNTS,
     )
-    assert_as_defined(alerts.overpayments(warehouse), "stream_overpayment_alerts", awkward_dir)
+    assert_as_defined(overpayments.current_alerts(warehouse), "stream_overpayment_alerts", awkward_dir)
 
 
-def test_withdrawal_watch(warehouse, awkward_dir, run_in_deliveries):
+def test_withdrawal_watch(spark, warehouse, awkward_dir, run_in_deliveries):
+    typical = POSTINGS.read(spark, awkward_dir)
     run_in_deliveries(
-        lambda *feeds: alerts.start_withdrawal_watch(warehouse, *feeds),
+        lambda *feeds: withdrawals.start_withdrawal_watch(warehouse, *feeds, typical=typical, lanes=30),
         REVISIONS,
         POSTINGS,
-        failing=alerts.PAID_AFTER_WITHDRAWAL,
+        failing=withdrawals.PAID_AFTER_WITHDRAWAL,
     )
-    assert_as_defined(alerts.payments_after_withdrawal(warehouse), "stream_payments_after_withdrawal", awkward_dir)
+    pairs = withdrawals.payments_after_withdrawal(warehouse)
+    assert_as_defined(pairs, "stream_payments_after_withdrawal", awkward_dir)
+    ((trip_id, salts),) = warehouse.read(withdrawals.BUSY_TRIPS).collect()
+    assert trip_id == BUSY_TRIP and 8 <= salts <= 13
 
 
 def test_running_stream_moves_an_alert_when_an_earlier_posting_comes_late(spark, warehouse, tmp_path):
     silver = open_silver(spark, write_inputs(tmp_path / "inputs", raw_viagem=[trip("1", valor_diarias="10")]))
     deliver(tmp_path, POSTINGS, [posting(1, 10, "1", "6"), posting(2, 20, "1", "6")])
     postings = POSTINGS.stream(spark, str(tmp_path))
-    running = alerts.start_overpayment_alerts(warehouse, postings, silver.trips, silver.payments, every="0 seconds")
+    running = overpayments.start_overpayment_alerts(warehouse, postings, silver.trips, silver.payments, "0 seconds")
     try:
         running.processAllAvailable()
-        assert_rows(alerts.overpayments(warehouse).select("id_lancamento", "paid_after"), [(2, 12)])
+        assert_rows(overpayments.current_alerts(warehouse).select("id_lancamento", "paid_after"), [(2, 12)])
         deliver(tmp_path, POSTINGS, [posting(3, 1, "1", "5")])
         running.processAllAvailable()
-        assert_rows(alerts.overpayments(warehouse).select("id_lancamento", "paid_after"), [(1, 17)])
+        assert_rows(overpayments.current_alerts(warehouse).select("id_lancamento", "paid_after"), [(1, 17)])
     finally:
         running.stop()
+
+
+def test_small_delivery_reads_and_writes_only_what_it_touches(spark, warehouse, tmp_path, monkeypatch):
+    trips = spark.range(400_000).selectExpr("string(id) AS id_viagem", "CAST(10 AS decimal(12,2)) AS valor_total")
+    payments = empty_frame(spark, PAYMENTS.silver_schema)
+    tables, narrowed, reads = (overpayments.ACCOUNTS, overpayments.WATCHED_POSTINGS), overpayments.in_buckets_of, []
+
+    def work_off(*postings: dict) -> list[tuple]:
+        deliver(tmp_path, POSTINGS, postings)
+        feed = POSTINGS.stream(spark, str(tmp_path))
+        overpayments.start_overpayment_alerts(warehouse, feed, trips, payments).awaitTermination()
+        return [(warehouse.version(table), warehouse.read(table).count()) for table in tables]
+
+    before = work_off(*(posting(number, 5, str(number), "6") for number in range(200_000)))
+    monkeypatch.setattr(overpayments, "in_buckets_of", lambda *given: reads.append(narrowed(*given)) or reads[-1])
+    assert work_off(posting(-1, 9, "77", "6")) == [(version, rows + 1) for version, rows in before]
+    assert_rows(overpayments.current_alerts(warehouse).select("id_viagem", "id_lancamento"), [("77", -1)])
+    assert all(rows_scanned(read) < rows / 5 for read, (_, rows) in zip(reads, before, strict=True))

@@ -59,12 +59,15 @@ def test_named_batch_is_written_once(spark, warehouse):
     assert_numbers(warehouse, [1, 2])
 
 
-def test_compaction_keeps_the_rows_and_remembers_the_newest_batch(spark, warehouse):
+def test_compaction_keeps_the_rows_and_remembers_every_batch(spark, warehouse):
     for number in range(3):
         warehouse.append(NUMBERS, spark.range(number, number + 1), f"b-{number}")
     assert len(warehouse.compact(NUMBERS).inputFiles()) == 1
-    warehouse.append(NUMBERS, spark.range(2, 3), "b-2")
-    assert_numbers(warehouse, [0, 1, 2])
+    warehouse.append(NUMBERS, spark.range(3, 4), "b-3")
+    warehouse.compact(NUMBERS)
+    for number in range(4):
+        reopened(warehouse).append(NUMBERS, spark.range(9), f"b-{number}")
+    assert_numbers(warehouse, [0, 1, 2, 3])
 
 
 def test_only_missing_keys_are_appended(spark, warehouse):

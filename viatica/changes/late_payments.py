@@ -15,6 +15,7 @@ from viatica.sources.warehouse import Warehouse
 
 POSTING_ID = "id_lancamento"
 POSTED_AT = "lancado_em"
+POSTING_LOG = Table("raw_lancamento")
 REFUSED_POSTINGS = Table("refused_lancamento")
 
 _KEY = PAYMENTS.generated_key
@@ -27,7 +28,7 @@ def accepted_postings(postings: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def merge_postings(warehouse: Warehouse, postings: DataFrame) -> None:
-    """Add the postings that the stored silver payments lack, and log those that are refused.
+    """Add the postings that the stored silver payments lack, log all of them, and keep the refusals.
 
     A late payment keeps its posting number and time in two extra columns, so the table itself
     tells what has been merged. New keys lie above all earlier ones.
@@ -47,6 +48,7 @@ def merge_postings(warehouse: Warehouse, postings: DataFrame) -> None:
         [
             lambda: warehouse.append(PAYMENTS.silver, new),
             lambda: warehouse.append_missing(REFUSED_POSTINGS, refused, POSTING_ID),
+            lambda: warehouse.append_missing(POSTING_LOG, postings.distinct(), POSTING_ID),
         ],
     )
 
@@ -86,15 +88,15 @@ def refresh_gold(warehouse: Warehouse) -> DataFrame:
     return warehouse.replace(gold.PAYMENTS_BY_BODY, totals.withColumn("basis", F.lit(basis))).drop("last_key", "basis")
 
 
-def split_by_time(postings: DataFrame, batches: int) -> list[DataFrame]:
-    """Divide a backlog into equal periods of posting time, so that it can be merged in steps."""
-    first, last = postings.selectExpr(f"min({POSTED_AT})", f"max({POSTED_AT})").first()
+def split_by_time(backlog: DataFrame, time: str, batches: int) -> list[DataFrame]:
+    """Divide a backlog into equal periods of the column ``time``, so that it can be merged in steps."""
+    first, last = backlog.selectExpr(f"min({time})", f"max({time})").first()
     if first is None:
-        return []
+        return [backlog] * batches
     cuts = [f"TIMESTAMP_NTZ '{first + (last - first) * step / batches}'" for step in range(1, batches)]
-    starts = ["true", *(f"{POSTED_AT} >= {cut}" for cut in cuts)]
-    ends = [*(f"{POSTED_AT} < {cut}" for cut in cuts), "true"]
-    return [postings.where(f"{start} AND {end}") for start, end in zip(starts, ends)]
+    starts = ["true", *(f"{time} >= {cut}" for cut in cuts)]
+    ends = [*(f"{time} < {cut}" for cut in cuts), "true"]
+    return [backlog.where(f"{start} AND {end}") for start, end in zip(starts, ends)]
 
 
 def _gold_on(warehouse: Warehouse, basis: str) -> DataFrame | None:

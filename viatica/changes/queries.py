@@ -8,13 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from viatica.changes.effects import posting_delays, revision_effects
-from viatica.changes.late_payments import late_payments, merge_postings, refresh_gold, split_by_time
+from viatica.changes.late_payments import POSTED_AT, late_payments, merge_postings, refresh_gold, split_by_time
+from viatica.changes.refresh import merge_feeds
 from viatica.changes.revisions import TRIP_HISTORY, delete_withdrawn, record_revisions, upsert_trips, version_history
 from viatica.concurrency import side_by_side
 from viatica.layers import gold
 from viatica.layers.silver import open_silver
-from viatica.model import CHILDREN, PAYMENTS, Entity
-from viatica.plans.transformation import store_silver
+from viatica.model import CHILDREN, ENTITIES, PAYMENTS, Entity
+from viatica.plans.analysis import run_analysis
+from viatica.plans.transformation import rebuild_silver, store_silver
 from viatica.reports.headlines import ranked_payers
 from viatica.sources.inputs import POSTINGS, REVISIONS
 from viatica.sources.warehouse import Warehouse
@@ -39,7 +41,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, batches: int =
     """Store the gold table and keep it current while the late postings are merged in batches."""
     warehouse = _with_payments(spark, data_dir)
     totals = refresh_gold(warehouse)
-    for postings in split_by_time(POSTINGS.read(spark, data_dir), batches):
+    for postings in split_by_time(POSTINGS.read(spark, data_dir), POSTED_AT, batches):
         merge_postings(warehouse, postings)
         totals = refresh_gold(warehouse)
     return totals
@@ -55,6 +57,18 @@ def withdrawn_trips_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     return delete_withdrawn(*_with_revisions(spark, data_dir, CHILDREN))
 
 
+def warehouse_refresh_run(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """Merge both feeds into silver and gold in batches, write the reports, and total the final tables by body."""
+    warehouse, read_raw = Warehouse.fresh(spark), open_silver(spark, data_dir).raw
+    rebuild_silver(warehouse, read_raw)
+    refresh_gold(warehouse)
+    revisions = split_by_time(REVISIONS.read(spark, data_dir), "publicado_em", batches)
+    for batch in zip(revisions, split_by_time(POSTINGS.read(spark, data_dir), POSTED_AT, batches)):
+        merge_feeds(warehouse, *batch, read_raw)
+    run_analysis(warehouse, warehouse.root.path("reports"))
+    return gold.overview_by_body(*(warehouse.read(entity.silver) for entity in ENTITIES))
+
+
 def trip_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every published version of each trip."""
     history = version_history(open_silver(spark, data_dir).trips, REVISIONS.read(spark, data_dir))

@@ -5,28 +5,30 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viatica.catalog import QUERIES
 from viatica.changes.late_payments import merge_postings, refresh_gold
+from viatica.changes.refresh import merge_feeds
 from viatica.changes.revisions import delete_withdrawn, record_revisions, upsert_trips
-from viatica.layers.rules import REJECTED
 from viatica.layers.silver import open_silver
-from viatica.model import DEFAULT_YEAR, ENTITIES, PAYMENTS, TICKETS, TRIPS, table_named
+from viatica.model import DEFAULT_YEAR, ENTITIES, PAYMENTS, TICKETS, TRIPS, Entity, table_named
 from viatica.plans.analysis import run_analysis, run_sql
 from viatica.plans.extraction import add_csv_files, load_archives
 from viatica.plans.full_run import run_all_phases
+from viatica.plans.gate import run_behind_gate
+from viatica.plans.repair import apply_repairs, export_rejected
 from viatica.plans.setup import create_tables
 from viatica.plans.strict import load_strictly
-from viatica.plans.transformation import rebuild_silver
+from viatica.plans.transformation import BreachError, rebuild_silver
 from viatica.quality.integrity import IntegrityError
 from viatica.session import start_session
 from viatica.sources.archives import read_zip_files
-from viatica.sources.csv_extract import write_extract
 from viatica.sources.inputs import ARCHIVES, BYTES_PER_BATCH, POSTINGS, RAW, REVISIONS, Input
 from viatica.sources.warehouse import MissingTableError, Warehouse
-from viatica.streaming import alerts, ingest, totals, trip_state
+from viatica.streaming import ingest, overpayments, totals, trip_state, withdrawals
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
@@ -35,6 +37,14 @@ RECORD_KINDS = {entity.name: entity for entity in ENTITIES}
 STREAMS = ("archives", "payment-totals", "daily-tickets", "trip-states", "overpayments", "withdrawals")
 
 
+class _PartlyFailed(Exception):
+    """A job has reported a failure among its ``outcomes``."""
+
+    def __init__(self, outcomes: DataFrame) -> None:
+        super().__init__("wrong rows have stopped a strict load")
+        self.outcomes = outcomes
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command is None:
@@ -43,13 +53,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        result = args.command(start_session(), args)
-    except (MissingTableError, IntegrityError) as error:
+        _present(args.command(start_session(), args), args)
+    except (MissingTableError, IntegrityError, BreachError, _PartlyFailed) as error:
+        if isinstance(error, _PartlyFailed):
+            _present(error.outcomes, args)
         raise SystemExit(f"viatica: {error}") from error
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.rows, truncate=120)
 
 
 def setup(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -64,12 +72,17 @@ def extract(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def transform(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rebuild the silver tables from the raw ones."""
-    warehouse = _warehouse(spark, args)
-    if args.strict:
-        if args.data or args.relink:
-            raise SystemExit("viatica: --strict judges the stored archives as they are, without --data or --relink")
-        return load_strictly(warehouse)
-    return rebuild_silver(warehouse, open_silver(spark, args.data).raw if args.data else None, relink=args.relink)
+    return rebuild_silver(_warehouse(spark, args), _raw(spark, args.data), relink=args.relink, strict=args.strict)
+
+
+def vet_archives(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load each stored archive strictly and on its own, into side tables, to show which ones are faulty."""
+    return _unless_failed(load_strictly(_warehouse(spark, args)))
+
+
+def gate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Transform strictly, and publish gold and the reports only if no row is wrong."""
+    return _unless_failed(run_behind_gate(_warehouse(spark, args), args.output, _raw(spark, args.data)))
 
 
 def analyse(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -79,7 +92,8 @@ def analyse(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run setup, extract, transform and analyse in order."""
-    return run_all_phases(_warehouse(spark, args), _archives(spark, args), args.output, args.year, args.run_id)
+    warehouse, archives = _warehouse(spark, args), _archives(spark, args)
+    return run_all_phases(warehouse, archives, args.output, args.year, args.run_id, strict=args.strict)
 
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -88,13 +102,19 @@ def sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def export_refused(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Write the rows that silver rejected as CSV files in the source format, for repair."""
-    entity = RECORD_KINDS[args.kind]
-    refused = _warehouse(spark, args).read(entity.refused)
-    folder = write_extract(refused.where(refused.reason.isin(*REJECTED)), entity, args.output)
+    """Write the rows that silver rejected as CSV files, for repair."""
+    folder = export_rejected(_warehouse(spark, args), RECORD_KINDS[args.kind], args.output)
     return spark.sql("SELECT ? AS folder", [folder])
 
 
+def repair(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Put the corrected records of an export in the place of their raw rows, and update silver."""
+    warehouse = _warehouse(spark, args)
+    counts = apply_repairs(warehouse, RECORD_KINDS[args.kind], args.path)
+    rebuild_silver(warehouse)
+    return counts
+
+
 def add_csv(spark: SparkSession, args: Arguments) -> DataFrame:
     """Add CSV files in the source format to a raw table."""
     raw = add_csv_files(_warehouse(spark, args), RECORD_KINDS[args.kind], args.path)
@@ -117,6 +137,13 @@ def apply_revisions(spark: SparkSession, args: Arguments) -> DataFrame:
     return deleted
 
 
+def refresh(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge one batch of revisions and late payments into silver and gold, and write the reports."""
+    warehouse = _warehouse(spark, args)
+    merge_feeds(warehouse, REVISIONS.read(spark, args.data), POSTINGS.read(spark, args.data), _raw(spark, args.raw))
+    return run_analysis(warehouse, args.output)
+
+
 def stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a stream over the input files that it has not seen yet, and show its table."""
     warehouse, every = _warehouse(spark, args), args.every
@@ -129,8 +156,9 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame:
             running = ingest.start_archive_ingest(warehouse, feed(ARCHIVES), args.year, every)
             result = ingest.loaded_contents
         case "payment-totals":
-            running = totals.start_payment_totals(warehouse, feed(RAW[PAYMENTS]), warehouse.read(TRIPS.silver), every)
-            result = totals.payment_totals
+            trips, target = warehouse.read(TRIPS.silver), table_named(args.totals_table)
+            running = totals.start_payment_totals(warehouse, feed(RAW[PAYMENTS]), trips, every, target)
+            result = partial(totals.payment_totals, target=target)
         case "daily-tickets":
             running = totals.start_daily_tickets(warehouse, feed(RAW[TICKETS]), warehouse.read(TRIPS.silver), every)
             result = totals.daily_tickets
@@ -139,18 +167,23 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame:
             result = trip_state.trip_states
         case "overpayments":
             silver = warehouse.read(TRIPS.silver), warehouse.read(PAYMENTS.silver)
-            running = alerts.start_overpayment_alerts(warehouse, feed(POSTINGS), *silver, every)
-            result = alerts.overpayments
+            running = overpayments.start_overpayment_alerts(warehouse, feed(POSTINGS), *silver, every)
+            result = overpayments.current_alerts
         case _:
-            running = alerts.start_withdrawal_watch(warehouse, feed(REVISIONS), feed(POSTINGS), every=every)
-            result = alerts.payments_after_withdrawal
+            feeds, typical = (feed(REVISIONS), feed(POSTINGS)), POSTINGS.read(spark, args.data)
+            running = withdrawals.start_withdrawal_watch(
+                warehouse, *feeds, every=every, typical=typical, lanes=args.lanes
+            )
+            result = withdrawals.payments_after_withdrawal
     running.awaitTermination()
     return result(warehouse)
 
 
 def compact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge the small files of a table that feeds or streams have appended to."""
-    return _warehouse(spark, args).compact(table_named(args.table)).selectExpr("count(*) AS row_count")
+    ordered = {table.name: table for table in (overpayments.ACCOUNTS, overpayments.WATCHED_POSTINGS)}
+    table = ordered.get(args.table) or table_named(args.table)
+    return _warehouse(spark, args).compact(table).selectExpr("count(*) AS row_count")
 
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -158,6 +191,23 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
     return QUERIES[args.name](spark, args.data)
 
 
+def _present(result: DataFrame, args: Arguments) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(args.rows, truncate=120)
+
+
+def _unless_failed(outcomes: DataFrame) -> DataFrame:
+    if not outcomes.where("status = 'failed'").isEmpty():
+        raise _PartlyFailed(outcomes)
+    return outcomes
+
+
+def _raw(spark: SparkSession, folder: str | None) -> Callable[[Entity], DataFrame] | None:
+    return open_silver(spark, folder).raw if folder else None
+
+
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.schema)
 
@@ -183,11 +233,13 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="Print each ready-made query with its purpose.").set_defaults(command=None)
     add(setup)
+    add(vet_archives)
     extracting, transforming, analysing, running = add(extract), add(transform), add(analyse), add(run)
     add(compact).add_argument("table", help="the table's name")
     add(sql).add_argument("text", help="a SQL statement")
     merging, revising, streaming = add(merge_payments), add(apply_revisions), add(stream)
     exporting, adding, querying = add(export_refused), add(add_csv), add(query, stored=False)
+    gating, repairing, refreshing = add(gate), add(repair), add(refresh)
 
     for sub in (extracting, running):
         source = sub.add_mutually_exclusive_group(required=True)
@@ -195,20 +247,27 @@ def _parser() -> argparse.ArgumentParser:
         source.add_argument("--data", **data)
     for sub in (extracting, running, streaming):
         sub.add_argument("--year", type=int, default=DEFAULT_YEAR, help="year in the CSV names (default: %(default)s)")
-    for sub in (analysing, running, exporting):
+    for sub in (analysing, running, exporting, gating, refreshing):
         sub.add_argument("--output", required=True, metavar="FOLDER", help="where the files are written")
-    for sub in (exporting, adding):
+    for sub in (exporting, adding, repairing):
         sub.add_argument("kind", choices=RECORD_KINDS)
-    for sub in (merging, revising, streaming, querying):
+    for sub in (merging, revising, refreshing, streaming, querying):
         sub.add_argument("--data", required=True, **data)
+    for sub, flag in (transforming, "--data"), (gating, "--data"), (refreshing, "--raw"):
+        sub.add_argument(flag, metavar="FOLDER", help="take the raw tables from here, not from the warehouse")
+    for sub in (transforming, running):
+        sub.add_argument("--strict", action="store_true", help="fail at the first table with a wrong row")
+    for sub in (adding, repairing):
+        sub.add_argument("path", help="a CSV file or a folder of them")
 
-    transforming.add_argument("--data", metavar="FOLDER", help="take the raw tables from here, not from the warehouse")
     transforming.add_argument("--relink", action="store_true", help="match trip ids ignoring case and accents")
-    transforming.add_argument("--strict", action="store_true", help="load each archive's tables entirely or not at all")
-    adding.add_argument("path", help="a CSV file or a folder of them")
     running.add_argument("--run-id", help="name of the run; a restart under it skips the finished phases")
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '5 minutes'")
     streaming.add_argument("--batch-bytes", type=int, default=BYTES_PER_BATCH, help="most input per micro-batch")
+    streaming.add_argument("--lanes", type=int, help="salts that the busy trips share in the withdrawals stream")
+    streaming.add_argument(
+        "--totals-table", default=totals.LIVE_PAYMENTS_BY_BODY.name, help="for payment-totals (default: %(default)s)"
+    )
     querying.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     return parser

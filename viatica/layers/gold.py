@@ -6,6 +6,8 @@ children thus weighs no more in the join than any other, and orphans fall away i
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,22 @@ PAYMENTS_BY_BODY_SCHEMA = "orgao string, qtd_pagamentos bigint, total_pago decim
 PAYMENTS_BY_BODY_VIEW = f"vw_{PAYMENTS_BY_BODY.name}"
 TRIP_FACTS = Table("gold_fato_viagem")
 
+_VIEW_TEXT = f"""
+    WITH per_trip AS (
+        SELECT id_viagem, count(*) AS payments, sum(valor) AS paid FROM {{payments}} GROUP BY id_viagem
+    ), per_spelling AS (
+        SELECT nome_orgao_superior AS spelling, sum(payments) AS payments, sum(paid) AS paid
+        FROM per_trip JOIN {{trips}} USING (id_viagem)
+        GROUP BY nome_orgao_superior
+    )
+    SELECT min(spelling) AS orgao,
+           sum(payments) AS qtd_pagamentos,
+           CAST(sum(paid) AS decimal(20,2)) AS total_pago
+    FROM per_spelling
+    GROUP BY {loosely("spelling")}
+"""
+_view_lock = threading.Lock()
+
 
 def payments_per_trip(payments: DataFrame, **more: str) -> DataFrame:
     """Each trip's ``qtd_pagamentos`` and ``total_pago``, which is null if no payment has an amount."""
@@ -62,21 +80,16 @@ def total_by_body(partial: DataFrame, maxima: tuple[str, ...] = ()) -> DataFrame
 def publish_view(warehouse: Warehouse) -> None:
     """Define ``payments_by_body`` as a view that shows the stored silver tables as they are when read."""
     trips, payments = warehouse.attach(TRIPS.silver), warehouse.attach(PAYMENTS.silver)
-    warehouse.spark.sql(f"""
-        CREATE OR REPLACE VIEW {warehouse.qualified(PAYMENTS_BY_BODY_VIEW)} AS
-        WITH per_trip AS (
-            SELECT id_viagem, count(*) AS payments, sum(valor) AS paid FROM {payments} GROUP BY id_viagem
-        ), per_spelling AS (
-            SELECT nome_orgao_superior AS spelling, sum(payments) AS payments, sum(paid) AS paid
-            FROM per_trip JOIN {trips} USING (id_viagem)
-            GROUP BY nome_orgao_superior
-        )
-        SELECT min(spelling) AS orgao,
-               sum(payments) AS qtd_pagamentos,
-               CAST(sum(paid) AS decimal(20,2)) AS total_pago
-        FROM per_spelling
-        GROUP BY {loosely("spelling")}
-    """)
+    text = _VIEW_TEXT.format(trips=trips, payments=payments)
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.qualified(PAYMENTS_BY_BODY_VIEW)} AS {text}")
+
+
+def publish_temporary_view(trips: DataFrame, payments: DataFrame) -> DataFrame:
+    """Publish the same view in ``global_temp``, over silver wherever it lies, and return it. Nothing is written."""
+    spark = trips.sparkSession
+    with _view_lock:
+        spark.sql(_VIEW_TEXT, trips=trips, payments=payments).createOrReplaceGlobalTempView(PAYMENTS_BY_BODY_VIEW)
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{PAYMENTS_BY_BODY_VIEW}")
 
 
 def read_view(warehouse: Warehouse) -> DataFrame:
@@ -105,3 +118,22 @@ def trip_facts(trips: DataFrame, payments: DataFrame, tickets: DataFrame, legs:
             "nvl(states_visited, 0) AS states_visited",
         )
     )
+
+
+def overview_by_body(trips: DataFrame, payments: DataFrame, tickets: DataFrame, legs: DataFrame) -> DataFrame:
+    """Per superior body: its trips and their cost, and the numbers of their children and the amount paid."""
+    per_trip = (
+        trips.join(payments_per_trip(payments), TRIP_ID, "left")
+        .join(tickets_per_trip(tickets), TRIP_ID, "left")
+        .join(legs_per_trip(legs), TRIP_ID, "left")
+        .selectExpr(
+            "nome_orgao_superior AS orgao",
+            "1L AS qtd_viagens",
+            "valor_total AS custo_total",
+            "nvl(qtd_pagamentos, 0) AS qtd_pagamentos",
+            "total_pago",
+            "nvl(ticket_count, 0) AS ticket_count",
+            "nvl(leg_count, 0) AS leg_count",
+        )
+    )
+    return total_by_body(per_trip).withColumn("custo_total", F.expr("CAST(custo_total AS decimal(22,2))"))

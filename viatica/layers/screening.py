@@ -1,8 +1,8 @@
 """Dividing raw rows into those that silver loads and those that it refuses, with the reason.
 
-Orphaned and repeated keys are found first, from the key columns alone. The full rows meet that
-list in a single join, so they are shuffled at most once, and are parsed once. Only the few
-rows that share a key are then compared with each other.
+Orphaned and repeated keys are found first, from the key columns alone. That list is broadcast if
+it measures small, and then the full rows are not shuffled at all. They are parsed and written
+once, and only the few that share a key are then compared with each other.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from viatica.functions.parsing import PARSERS
 from viatica.layers.rules import (
+    DROPPED,
     KEY_CONFLICT,
     MISSING_REQUIRED,
     ORPHAN,
@@ -26,39 +27,70 @@ from viatica.layers.rules import (
 )
 from viatica.model import TRIP_ID, Entity
 from viatica.operators.frames import computed_once, summarize
-from viatica.operators.skew import SCAN_POSITION, salted_join
+from viatica.operators.skew import SCAN_POSITION, lookup_join, salted_join
 from viatica.sources.scratch import materialize
 
 FAULT_COLUMNS = ("reason", "column_name", "raw_value")
+# Where, in the folder given to ``screen``, the files of the clean rows lie.
+CLEAN_FILES = "_doubtful=false"
 
 
 @dataclass(frozen=True)
 class Screening:
-    """Every raw row is in one of the two: converted, or untouched and followed by ``FAULT_COLUMNS``."""
+    """Every raw row is in one of the three.
 
-    loaded: DataFrame
+    The ``clean`` rows were never in doubt, and the ``settled`` ones stand for their equal copies.
+    Both are converted. The ``refused`` ones are untouched, and followed by ``FAULT_COLUMNS``.
+    """
+
+    clean: DataFrame
+    settled: DataFrame
     refused: DataFrame
 
+    @property
+    def loaded(self) -> DataFrame:
+        return self.clean.unionByName(self.settled)
 
-def screen(raw: DataFrame, entity: Entity, trips: DataFrame | None = None, scope: Sequence[str] = ()) -> Screening:
+
+def screen(
+    raw: DataFrame, entity: Entity, trips: DataFrame | None = None, scope: Sequence[str] = (), folder: str | None = None
+) -> Screening:
     """Check all rows of a raw table. A child table needs the silver ``trips`` to tell its orphans.
 
     With a ``scope``, such as the archive id, keys and trips count only among rows that agree in
-    those columns, which the loaded rows then carry in front.
+    those columns, which the loaded rows then carry in front. The rows are stored as an
+    intermediate result, or else in a new ``folder``, so that a table can take their files over.
     """
-    judged = materialize(_judged(raw, entity, trips, scope), "_doubtful")
-    doubtful = _settled(judged.where("_doubtful"), entity, scope)
-    loaded = judged.where("NOT _doubtful").unionByName(doubtful.where("reason IS NULL"))
-    generated = [f"_row AS {entity.generated_key}"] if entity.is_child else []
-    return Screening(loaded.selectExpr(*scope, *generated, *entity.value_columns), _refused(doubtful, entity))
+    columns = [*scope, *([entity.generated_key] if entity.is_child else []), *entity.value_columns]
+    judged = _judged(raw, entity, trips, scope).selectExpr(
+        *(f"_row AS {name}" if name == entity.generated_key else name for name in columns),
+        "if(_doubtful, struct(_row, reason, column_name, _raw), NULL) AS _doubt",
+        "_doubtful",
+    )
+    if folder is None:
+        judged = materialize(judged, "_doubtful")
+    else:
+        judged.write.partitionBy("_doubtful").parquet(folder)
+        judged = raw.sparkSession.read.schema(judged.schema).parquet(folder)
+    doubtful = _settled(judged.where("_doubtful").selectExpr(*columns, "_doubt.*"), entity, scope)
+    return Screening(
+        judged.where("NOT _doubtful").selectExpr(*columns),
+        doubtful.where("reason IS NULL" if entity.unique_key else "false").selectExpr(*columns),
+        _refused(doubtful, entity),
+    )
 
 
 def refused_rows(raw: DataFrame, entity: Entity, trips: DataFrame | None = None) -> DataFrame:
-    """The refused half of ``screen`` alone, without the cost of storing the other."""
+    """The refused rows of ``screen`` alone, without the cost of storing the others."""
     doubtful = _judged(raw, entity, trips, scope=()).where("_doubtful")
     return _refused(_settled(materialize(doubtful), entity, scope=()) if entity.unique_key else doubtful, entity)
 
 
+def breaching(refused: DataFrame) -> DataFrame:
+    """The refused rows that a strict load does not tolerate: all but those that are merely out of scope."""
+    return refused.where(~F.col("reason").isin(*DROPPED))
+
+
 def invalid_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     """The rows that are refused even when taken alone, followed by ``FAULT_COLUMNS``."""
     faults = _with_first_fault(raw, entity, row_rules(entity))
@@ -86,32 +118,28 @@ def _judged(raw: DataFrame, entity: Entity, trips: DataFrame | None, scope: Sequ
 
 def _with_key_checks(raw: DataFrame, entity: Entity, trips: DataFrame | None, scope: Sequence[str]) -> DataFrame:
     """Add ``_orphan``, for a row without a trip, and ``_repeated``, for one whose unique key is on others too."""
-
-    def with_orphan_check(rows: DataFrame) -> DataFrame:
-        if not entity.is_child:
-            return rows.selectExpr("*", "false AS _orphan")
-        link = [*scope, TRIP_ID]
-        known = trips.selectExpr(*link, "true AS _has_trip")
-        linked = salted_join(rows, known, link, "left", spread_by="_row", source=raw)
-        return linked.selectExpr(*rows.columns, "_has_trip IS NULL AS _orphan")
-
-    if not entity.unique_key:
-        return with_orphan_check(raw).selectExpr("*", "false AS _repeated")
+    key = entity.unique_key or (TRIP_ID,)
     parts = [
-        f.name if f.stays_text else f"{PARSERS[f.kind](f.name)} AS {f.name}"
-        for f in entity.fields
-        if f.name in entity.unique_key
+        f.name if f.stays_text else f"{PARSERS[f.kind](f.name)} AS {f.name}" for f in entity.fields if f.name in key
     ]
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in entity.unique_key)
-    keys = with_orphan_check(summarize(raw, [*scope, *parts], _rows="count(*)", _row="min(_row)")).selectExpr(
-        f"struct({', '.join([*scope, *entity.unique_key])}) AS _key",
-        "_orphan",
-        f"_rows > 1 AND {complete} AS _repeated",
+    keys = summarize(raw, [*scope, *parts], _rows="count(*)")
+    if entity.is_child:
+        link = [*scope, TRIP_ID]
+        known = trips.selectExpr(*link, "true AS _has_trip")
+        # A busy trip is down to one row here, unless each of its children has a key of its own.
+        if entity.unique_key:
+            keys = salted_join(keys, known, link, "left", spread_by=key[-1], source=raw)
+        else:
+            keys = keys.join(known, link, "left")
+    clashes = " AND ".join(["_rows > 1", *(f"{name} IS NOT NULL" for name in key)])
+    checked = keys.selectExpr(
+        f"struct({', '.join([*scope, *key])}) AS _key",
+        f"{'_has_trip IS NULL' if entity.is_child else 'false'} AS _orphan",
+        f"{clashes if entity.unique_key else 'false'} AS _repeated",
     )
-    # Stored, the list has a known size, and Spark broadcasts it as long as it is small.
-    exceptions = materialize(keys.where("_orphan OR _repeated"))
+    exceptions = materialize(checked.where("_orphan OR _repeated"))
     keyed = raw.selectExpr("*", f"struct({', '.join([*scope, *parts])}) AS _key")
-    return salted_join(keyed, exceptions, ["_key"], "left", spread_by="_row").fillna(False, ["_orphan", "_repeated"])
+    return lookup_join(keyed, exceptions, ["_key"], "left", spread_by="_row").fillna(False, ["_orphan", "_repeated"])
 
 
 def _with_first_fault(raw: DataFrame, entity: Entity, rules: Sequence[Rule]) -> DataFrame:

@@ -61,11 +61,12 @@ class Derived:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its name, and the text limits and properties kept in the catalog."""
+    """A stored table: its name, the text limits and properties kept in the catalog, and the order of its rows."""
 
     name: str
     limits: Mapping[str, int] = field(default_factory=dict)
     properties: Mapping[str, str] = field(default_factory=dict)
+    order: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -128,6 +129,11 @@ class Entity:
         """The CSV records that did not fit the raw table."""
         return Table(f"malformed_{self.name}")
 
+    @property
+    def overlong(self) -> Table:
+        """The records of loose CSV files that exceed a length limit."""
+        return Table(f"overlong_{self.name}")
+
     @property
     def silver(self) -> Table:
         """The cleaned and typed rows."""

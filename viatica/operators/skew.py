@@ -40,7 +40,8 @@ def lookup_join(
     The lookup is read once more to be measured, so it should come straight from files.
     """
     if not fits_broadcast(lookup):
-        return salted_join(rows, lookup, keys, how, spread_by=spread_by, source=source)
+        # Without the hint, Spark might still broadcast it on the estimate from its compressed files.
+        return salted_join(rows, lookup.hint("merge"), keys, how, spread_by=spread_by, source=source)
     return _own_columns_first(rows.join(F.broadcast(lookup), list(keys), how), rows)
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from viatica.concurrency import side_by_side
 from viatica.model import ARCHIVE_ID, DEFAULT_YEAR, ENTITIES, Entity, Table
 from viatica.operators.frames import stack, tally
-from viatica.sources.archives import admitted, check_intake, malformed, unpack, well_formed
-from viatica.sources.csv_extract import read_extract
+from viatica.sources.archives import admitted, malformed, unpack, well_formed
+from viatica.sources.csv_extract import first_overlong, read_extract
 from viatica.sources.scratch import scratch_scope
 from viatica.sources.warehouse import Warehouse
 
@@ -31,12 +31,12 @@ def load_archives(
     go to ``malformed_<entity>``.
     """
     with scratch_scope():
-        intake = warehouse.replace(ARCHIVE_INTAKE, check_intake(archives, year))
-        writes = []
-        for entity, records in unpack(archives, intake, entities, year).items():
+        unpacked = unpack(archives, entities, year)
+        writes = [partial(warehouse.replace, ARCHIVE_INTAKE, unpacked.intake)]
+        for entity, records in unpacked.records.items():
             writes.append(partial(warehouse.replace, entity.raw, well_formed(records, entity)))
             writes.append(partial(warehouse.replace, entity.malformed, malformed(records, entity)))
-        side_by_side(warehouse.spark, writes)
+        intake = side_by_side(warehouse.spark, writes)[0]
     return stack(
         tally(
             archives_read=admitted(intake),
@@ -48,18 +48,35 @@ def load_archives(
 
 
 def add_csv_files(warehouse: Warehouse, entity: Entity, path: str) -> DataFrame:
-    """Add loose CSV files, such as repaired rows, to a raw table and return it. They belong to no archive.
+    """Add loose CSV files to a raw table and return it. They belong to no archive.
 
-    A delivery with exactly the rows of an earlier one is skipped, so the job can be repeated.
+    Overlong records are set aside. A delivery with exactly the rows of an earlier one is
+    skipped, so the job can be repeated.
     """
-    rows = read_extract(warehouse.spark, entity, path).selectExpr(f"bigint(NULL) AS {ARCHIVE_ID}", "*")
-    checksum = rows.selectExpr("sum(CAST(xxhash64(*) AS decimal(20,0)))").first()[0]
-    return warehouse.append(entity.raw, rows, batch=f"csv-{checksum}")
+    records = read_extract(warehouse.spark, entity, path)
+    delivery = delivery_name(records)
+    fitting, _ = set_overlong_aside(warehouse, entity, records, delivery)
+    return warehouse.append(entity.raw, fitting.selectExpr(f"bigint(NULL) AS {ARCHIVE_ID}", "*"), delivery)
+
+
+def delivery_name(records: DataFrame) -> str:
+    """A batch name that depends on the records of some CSV files, but not on their order."""
+    return f"csv-{records.selectExpr('sum(CAST(xxhash64(*) AS decimal(20,0)))').first()[0]}"
+
+
+def set_overlong_aside(
+    warehouse: Warehouse, entity: Entity, records: DataFrame, delivery: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add the records that exceed a length limit to ``overlong_<entity>``; return those that fit, and these."""
+    checked = records.selectExpr(*entity.raw_columns, f"{first_overlong(entity)} AS column_name")
+    overlong = checked.where("column_name IS NOT NULL")
+    warehouse.append(entity.overlong, overlong, delivery)
+    return records.where(f"{first_overlong(entity)} IS NULL"), overlong
 
 
 def find_malformed_records(warehouse: Warehouse, archives: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Store and return the records that a load would set aside, leaving the raw tables alone."""
     with scratch_scope():
-        members = unpack(archives, check_intake(archives, year), ENTITIES, year)
+        members = unpack(archives, ENTITIES, year).records
         writes = (partial(warehouse.replace, e.malformed, malformed(records, e)) for e, records in members.items())
         return stack(side_by_side(warehouse.spark, writes))

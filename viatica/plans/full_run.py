@@ -15,19 +15,26 @@ RUN_LOG = Table("run_log")
 
 
 def run_all_phases(
-    warehouse: Warehouse, archives: DataFrame, output_dir: str, year: int = DEFAULT_YEAR, run_id: str | None = None
+    warehouse: Warehouse,
+    archives: DataFrame,
+    output_dir: str,
+    year: int = DEFAULT_YEAR,
+    run_id: str | None = None,
+    *,
+    strict: bool = False,
 ) -> DataFrame:
     """Create the tables, load the archives, build silver, publish gold and write the reports.
 
     A phase that fails stops the later ones. Under a ``run_id`` each finished phase is logged,
     and a restart with the same id continues at the phase that failed. Without one a restart
-    begins at the top, with the same result. Returns the summary of the reports.
+    begins at the top, with the same result. In a ``strict`` run a single wrong row fails the
+    transformation. Returns the summary of the reports.
     """
     spark = warehouse.spark
     phases = {
         "setup": lambda: create_tables(warehouse),
         "extraction": lambda: load_archives(warehouse, archives, year),
-        "transformation": lambda: rebuild_silver(warehouse),
+        "transformation": lambda: rebuild_silver(warehouse, strict=strict),
         "analysis": lambda: run_analysis(warehouse, output_dir),
     }
     for phase, run in phases.items():

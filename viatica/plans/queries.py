@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viatica.layers.silver import open_silver
-from viatica.model import ARCHIVE_ID, LEGS, PAYMENTS, TICKETS, TRIPS, Entity
+from viatica.model import LEGS, PAYMENTS, TICKETS, TRIPS, Entity
 from viatica.plans.analysis import run_analysis, run_sql
 from viatica.plans.extraction import find_malformed_records, load_archives
 from viatica.plans.full_run import run_all_phases
 from viatica.plans.setup import create_tables
 from viatica.plans.strict import load_strictly
-from viatica.plans.transformation import rebuild_silver, store_silver
-from viatica.sources.archives import check_intake
+from viatica.plans.transformation import rebuild_silver, warehouse_with_silver
+from viatica.sources.archives import unpack
 from viatica.sources.csv_extract import read_extract, write_extract
 from viatica.sources.inputs import ARCHIVES, RAW
 from viatica.sources.warehouse import Warehouse
@@ -41,7 +41,7 @@ def create_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_intake_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each downloaded archive is readable, complete, intact and new."""
-    return check_intake(ARCHIVES.read(spark, data_dir)).select(ARCHIVE_ID, "status", "members_found", "csv_bytes")
+    return unpack(ARCHIVES.read(spark, data_dir), entities=()).intake.drop("content_sha256")
 
 
 def raw_load_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def raw_load_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the CSV records that do not fit their raw table, and list their place and fault."""
-    return find_malformed_records(Warehouse.fresh(spark), ARCHIVES.read(spark, data_dir)).drop("record")
+    return find_malformed_records(Warehouse.fresh(spark), ARCHIVES.read(spark, data_dir)).drop("record", "is_abridged")
 
 
 def csv_folder_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +98,8 @@ def silver_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver, publish gold, write the eight headline reports and return their summary."""
-    warehouse = Warehouse.fresh(spark)
-    store_silver(warehouse, open_silver(spark, data_dir), [PAYMENTS, LEGS])
+    """From stored silver, publish gold, write the eight headline reports and return their summary."""
+    warehouse = warehouse_with_silver(spark, data_dir, [PAYMENTS, LEGS])
     return run_analysis(warehouse, warehouse.root.path("reports"))
 
 
@@ -111,10 +110,8 @@ def archives_to_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adhoc_sql_over_layers(spark: SparkSession, data_dir: str, text: str = COST_BY_SITUATION) -> DataFrame:
-    """Store silver and answer an analyst's SQL over it; by default, cost by trip situation."""
-    warehouse = Warehouse.fresh(spark)
-    store_silver(warehouse, open_silver(spark, data_dir))
-    return run_sql(warehouse, text)
+    """Answer an analyst's SQL over stored silver; by default, cost by trip situation."""
+    return run_sql(warehouse_with_silver(spark, data_dir), text)
 
 
 def _load_one_table(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:

@@ -10,11 +10,9 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from viatica.concurrency import side_by_side
-from viatica.layers.rules import DROPPED
-from viatica.layers.screening import Screening, screen
+from viatica.layers.screening import Screening, breaching, screen
 from viatica.model import ARCHIVE_ID, CHILDREN, ENTITIES, TRIP_ID, TRIPS, Entity, Table
 from viatica.operators.frames import stack, summarize
 from viatica.operators.skew import salted_join
@@ -37,10 +35,7 @@ def load_strictly(warehouse: Warehouse) -> DataFrame:
     """Validate the stored raw rows extract by extract, store what passes, and report the outcome."""
     with scratch_scope():
         screenings = _screen_extracts(warehouse)
-        breaches = stack(
-            _of_table(screening.refused.where(~F.col("reason").isin(*DROPPED)), entity)
-            for entity, screening in screenings.items()
-        )
+        breaches = stack(_of_table(breaching(screening.refused), entity) for entity, screening in screenings.items())
         outcomes = warehouse.replace(STRICT_OUTCOMES, _outcomes(admitted(warehouse.read(ARCHIVE_INTAKE)), breaches))
 
         def store(entity: Entity) -> DataFrame:

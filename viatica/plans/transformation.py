@@ -9,56 +9,91 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from viatica.concurrency import side_by_side
 from viatica.layers.rules import DROPPED, REJECTED, REPEAT
-from viatica.layers.screening import FAULT_COLUMNS, refused_rows, screen
-from viatica.layers.silver import Silver
+from viatica.layers.screening import CLEAN_FILES, FAULT_COLUMNS, breaching, refused_rows, screen
+from viatica.layers.silver import Silver, open_silver
 from viatica.model import CHILDREN, ENTITIES, TRIP_ID, TRIPS, Entity
-from viatica.operators.frames import stack, tally
+from viatica.operators.frames import empty_frame, stack, tally
 from viatica.quality.integrity import verify_silver
 from viatica.quality.orphans import recoverable_orphans, relinked
 from viatica.sources.scratch import materialize, scratch_scope
 from viatica.sources.warehouse import Warehouse
 
 
+class BreachError(ValueError):
+    """A strict load has met rows that are wrong."""
+
+    def __init__(self, entity: Entity, breaches: int) -> None:
+        super().__init__(f"{breaches} rows breach the rules of {entity.silver.name}; see {entity.refused.name}")
+        self.entity, self.breaches = entity, breaches
+
+
 def rebuild_silver(
-    warehouse: Warehouse, read_raw: Callable[[Entity], DataFrame] | None = None, *, relink: bool = False
+    warehouse: Warehouse,
+    read_raw: Callable[[Entity], DataFrame] | None = None,
+    *,
+    relink: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Replace the silver tables and their quarantine, verify them and account for every raw row.
 
     The raw rows are those of the warehouse, unless ``read_raw`` gives others. With ``relink``, a
     child whose id differs from one trip's only in case, accents or trailing spaces joins that trip.
+    A ``strict`` run empties the tables, loads them one by one and stops at the first with a breach.
     """
+    spark = warehouse.spark
     raw = {entity: read_raw(entity) if read_raw else warehouse.read(entity.raw) for entity in ENTITIES}
-    trips = load_table(warehouse, raw[TRIPS], TRIPS)
+    if strict:
+        side_by_side(spark, (partial(warehouse.replace, e.silver, empty_frame(spark, e.silver_schema)) for e in raw))
+    trips = load_table(warehouse, raw[TRIPS], TRIPS, strict=strict)
     with scratch_scope():
         recoverable = materialize(recoverable_orphans(raw.get, trips)) if relink else None
 
         def load_child(child: Entity) -> None:
             rows = materialize(relinked(raw[child], child, recoverable)) if relink else raw[child]
-            load_table(warehouse, rows, child, trips)
+            load_table(warehouse, rows, child, trips, strict=strict)
 
-        side_by_side(warehouse.spark, (partial(load_child, child) for child in CHILDREN))
+        if strict:
+            for child in CHILDREN:
+                load_child(child)
+        else:
+            side_by_side(spark, (partial(load_child, child) for child in CHILDREN))
     verify_silver(warehouse)
     return stack(_account(warehouse, raw[entity], entity) for entity in ENTITIES)
 
 
-def load_table(warehouse: Warehouse, raw: DataFrame, entity: Entity, trips: DataFrame | None = None) -> DataFrame:
+def load_table(
+    warehouse: Warehouse, raw: DataFrame, entity: Entity, trips: DataFrame | None = None, *, strict: bool = False
+) -> DataFrame:
     """Replace one silver table and its quarantine, and return the table as stored.
 
     A child table needs the accepted ``trips``. The quarantine keeps all raw columns, so that
-    rows can be repaired and loaded again.
+    rows can be repaired and loaded again. After a breach, a ``strict`` load stores only the
+    quarantine and raises ``BreachError``.
     """
-    with scratch_scope():
-        screening = screen(raw, entity, trips)
-        writes = [
-            partial(warehouse.replace, entity.silver, screening.loaded),
-            partial(warehouse.replace, entity.refused, screening.refused),
-        ]
-        side_by_side(warehouse.spark, writes)
-    return warehouse.read(entity.silver)
+    with scratch_scope(), warehouse.staging(entity.refused) as staged:
+        screening = screen(raw, entity, trips, folder=warehouse.root.path(staged))
+        store_loaded = partial(warehouse.adopt, entity.silver, f"{staged}/{CLEAN_FILES}", screening.settled)
+        store_refused = partial(warehouse.replace, entity.refused, screening.refused)
+        if not strict:
+            return side_by_side(warehouse.spark, [store_loaded, store_refused])[0]
+        if breaches := breaching(store_refused()).count():
+            raise BreachError(entity, breaches)
+        return store_loaded()
+
+
+def warehouse_with_silver(spark: SparkSession, location: str, children: Sequence[Entity] = CHILDREN) -> Warehouse:
+    """A fresh warehouse for reading the trips and ``children``. If ``location`` has them stored, none is copied."""
+    warehouse, given = Warehouse.fresh(spark), Warehouse(spark, location)
+    if given.version(TRIPS.silver):
+        for entity in TRIPS, *children:
+            warehouse.borrow(entity.silver, given)
+    else:
+        store_silver(warehouse, open_silver(spark, location), children)
+    return warehouse
 
 
 def store_silver(warehouse: Warehouse, silver: Silver, children: Sequence[Entity] = CHILDREN) -> None:

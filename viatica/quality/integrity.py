@@ -27,27 +27,36 @@ def verify_no_orphans(warehouse: Warehouse) -> None:
 
 
 def _own_breaches(rows: DataFrame, entity: Entity) -> Iterator[DataFrame]:
+    """One aggregate checks the primary key, the required columns and the ranges.
+
+    Generated keys come in runs, so they are counted 64 at a time, as the bits of a number.
+    """
     missing = [f"{name} IS NULL" for name in entity.required_columns]
-    negative = [f"{f.name} < 0" for f in entity.fields if f.non_negative]
-    yield _named(rows.where(" OR ".join(missing + negative)), entity, "rows with a missing or negative value")
-    for key in dict.fromkeys([(entity.primary_key,), entity.unique_key or (entity.primary_key,)]):
-        repeated = summarize(rows.dropna(subset=key), key, _rows="count(*)").where("_rows > 1")
-        yield _named(repeated, entity, f"repeated values of ({', '.join(key)})")
+    faulty = " OR ".join(missing + [f"{f.name} < 0" for f in entity.fields if f.non_negative])
+    key = entity.primary_key
+    group, distinct = (f"{key} >> 6", f"bit_count(bit_or(1L << int({key} & 63)))") if entity.is_child else (key, "1")
+    checked = summarize(rows, [group], faulty=f"count_if({faulty})", surplus=f"count({key}) - {distinct}")
+    yield _named(checked, entity, faulty="rows with a missing or negative value", surplus=f"repeated values of ({key})")
+    if entity.is_child and entity.unique_key:
+        checked = summarize(rows.dropna(subset=entity.unique_key), entity.unique_key, surplus="count(*) - 1")
+        yield _named(checked, entity, surplus=f"repeated values of ({', '.join(entity.unique_key)})")
 
 
 def _orphans(warehouse: Warehouse) -> DataFrame:
     """One aggregate over the ids of all four tables, which needs no join and no sort."""
     ids = stack(warehouse.read(e.silver).selectExpr(TRIP_ID, f"{n} AS _table") for n, e in enumerate(ENTITIES))
     found_in = summarize(ids, [TRIP_ID], **{e.name: f"any(_table = {n})" for n, e in enumerate(ENTITIES)})
-    breaches = ", ".join(f"if({child.name}, 'ids without a trip in {child.silver.name}', NULL)" for child in CHILDREN)
-    return found_in.where(f"NOT {TRIPS.name}").selectExpr(f"explode(array({breaches})) AS breach").dropna()
+    breaches = ", ".join(f"'ids without a trip in {child.silver.name}', bigint({child.name})" for child in CHILDREN)
+    return found_in.where(f"NOT {TRIPS.name}").selectExpr(f"stack({len(CHILDREN)}, {breaches}) AS (breach, found)")
 
 
-def _named(rows: DataFrame, entity: Entity, breach: str) -> DataFrame:
-    return rows.selectExpr(f"'{breach} in {entity.silver.name}' AS breach")
+def _named(counts: DataFrame, entity: Entity, /, **breaches: str) -> DataFrame:
+    """How many of each ``breach`` were ``found``, from the columns of ``counts`` that the breaches are named after."""
+    pairs = ", ".join(f"'{breach} in {entity.silver.name}', {column}" for column, breach in breaches.items())
+    return counts.selectExpr(f"stack({len(breaches)}, {pairs}) AS (breach, found)")
 
 
 def _raise_if_any(breaches: list[DataFrame]) -> None:
-    found = stack(breaches).groupBy("breach").count().collect()
+    found = stack(breaches).where("found > 0").groupBy("breach").sum("found").collect()
     if found:
         raise IntegrityError("; ".join(f"{count} {breach}" for breach, count in sorted(found)))

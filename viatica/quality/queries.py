@@ -8,11 +8,13 @@ from viatica.layers.screening import refused_rows
 from viatica.layers.silver import open_silver
 from viatica.model import ENTITIES, LEGS, PAYMENTS, TRIPS, Kind
 from viatica.operators.frames import stack
+from viatica.quality.clashes import loose_key_clashes
 from viatica.quality.constraints import constraint_violations, repeated_leg_numbers, repeated_trip_ids
 from viatica.quality.losses import losses_by_payer
 from viatica.quality.orphans import orphans_by_cause, recoverable_orphans
 from viatica.quality.profiles import conversions, text_lengths, text_profile
 from viatica.quality.spellings import spelling_groups
+from viatica.sources.inputs import REVISIONS
 
 
 def parse_money_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +60,12 @@ def dq_duplicate_leg_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_leg_numbers(open_silver(spark, data_dir).raw(LEGS))
 
 
+def dq_collated_key_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip ids and leg keys that stop being unique once case, accents and trailing spaces are ignored."""
+    silver = open_silver(spark, data_dir)
+    return loose_key_clashes(silver.raw(TRIPS), silver.raw(LEGS), REVISIONS.read(spark, data_dir), silver.trips)
+
+
 def dq_orphan_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments, tickets and legs that silver drops for want of a trip, and why."""
     silver = open_silver(spark, data_dir)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from viatica.layers import gold
 from viatica.layers.silver import of_trips, open_silver
 from viatica.model import CHILDREN, LEGS, PAYMENTS, TICKETS
-from viatica.plans.transformation import store_silver
 from viatica.reports import fares, headlines, networks, payments, reconciliation, routes, spending, travellers
 from viatica.sources.warehouse import Warehouse
 
@@ -33,11 +32,9 @@ def longest_trips_with_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_paying_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten bodies that paid most, read through the gold view of a fresh warehouse."""
-    warehouse = Warehouse.fresh(spark)
-    store_silver(warehouse, open_silver(spark, data_dir), [PAYMENTS])
-    gold.publish_view(warehouse)
-    return headlines.biggest_payers(gold.read_view(warehouse))
+    """The ten bodies that paid most, read through the gold view."""
+    silver = open_silver(spark, data_dir)
+    return headlines.biggest_payers(gold.publish_temporary_view(silver.trips, silver.unlinked(PAYMENTS)))
 
 
 def mean_payment_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

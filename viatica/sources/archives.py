@@ -1,27 +1,33 @@
 """Downloaded zip archives as a source: intake check, unpacking and binding of CSV records.
 
-A compressed member can only be read from front to back, so the task that holds an archive
-does no more than inflate it and cut it into blocks of whole records. The blocks are staged as
-Parquet, which can be split, so that even one very large archive is decoded and parsed by
-Spark all over the cluster, and nothing is shuffled.
+A compressed member can only be read from front to back, so the task that has it does no more
+than inflate it and cut it into blocks of whole records. Each member has its own scan of the
+archives, so the members of one archive are inflated side by side and no archive is shuffled.
+The blocks are staged as Parquet, which can be split, so that even one very large member is
+decoded and parsed by Spark all over the cluster.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from viatica.functions.text import longer_than
 from viatica.model import ARCHIVE_ID, DEFAULT_YEAR, ENTITIES, Entity
+from viatica.operators.frames import stack, summarize
+from viatica.operators.skew import lookup_join
 from viatica.sources import unzip
-from viatica.sources.csv_extract import ENCODING, FIELD_FORMAT
+from viatica.sources.csv_extract import ENCODING, FIELD_FORMAT, first_overlong
 from viatica.sources.scratch import materialize
-from viatica.sources.unzip import OK
+from viatica.sources.unzip import OK, VERDICT
 
 RESENT = "resent"
+INTAKE_SCHEMA = f"{ARCHIVE_ID} bigint, content_sha256 string, status string, members_found int, csv_bytes bigint"
 
 # Small row groups, their size checked often, keep the staged blocks easy to split and light to read.
 _STAGING_OPTIONS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.max": 100}
@@ -34,39 +40,64 @@ _FIELD_COUNT = r"""regexp_count(regexp_replace(record, '(?<![^;])"(?:[^"]++|"")*
 cloudpickle.register_pickle_by_value(unzip)
 
 
+@dataclass(frozen=True)
+class Unpacked:
+    """The status of each archive, and per entity the numbered records of those that are ok.
+
+    Pass the records on to ``well_formed`` and ``malformed``.
+    """
+
+    intake: DataFrame
+    records: dict[Entity, DataFrame]
+
+
 def read_zip_files(spark: SparkSession, path: str) -> DataFrame:
-    """A zip file, or a folder of them, as rows of archives. The id is a hash of the path."""
+    """A zip file, or a folder of them, as rows of archives. The id is a hash of the path.
+
+    The rows hold the ``path`` in place of the bytes. Tasks read the files through PyArrow, piece
+    by piece, so they may be of any size.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
     return files.selectExpr(
         f"xxhash64(path) AS {ARCHIVE_ID}",
         "substring_index(path, '/', -1) AS nome_arquivo",
         "CAST(modificationTime AS timestamp_ntz) AS recebido_em",
-        "content AS conteudo",
+        "path",
     )
 
 
-def check_intake(archives: DataFrame, year: int = DEFAULT_YEAR, known: DataFrame | None = None) -> DataFrame:
-    """Give each archive a status: unreadable, missing_member, corrupt_member, resent or ok.
+def unpack(
+    archives: DataFrame, entities: Sequence[Entity], year: int = DEFAULT_YEAR, known: DataFrame | None = None
+) -> Unpacked:
+    """Inflate every member once, to verify it and, for the ``entities``, to stage its records.
 
-    Of sound archives with the same bytes the one with the smallest id is ok, unless its
+    An archive's status is unreadable, missing_member, corrupt_member, resent or ok. Of sound
+    archives with the same bytes the one with the smallest id is ok, unless its
     ``content_sha256`` is among the ``known`` ones, which were loaded earlier.
     """
-    members = [entity.member_name(year) for entity in ENTITIES]
-    contents = archives.selectExpr(ARCHIVE_ID, "sha2(conteudo, 256) AS content_sha256", "conteudo")
-    verdicts = materialize(
-        contents.mapInArrow(lambda batches: unzip.verdicts(batches, members), unzip.VERDICT_SCHEMA)
+    staged = materialize(inflated(archives, entities, year), "part", **_STAGING_OPTIONS)
+    intake = materialize(_intake(staged.where(f"part = '{VERDICT}'"), known))
+    refused = intake.where(f"status <> '{OK}'").select(ARCHIVE_ID)
+    blocks = staged.where(f"part <> '{VERDICT}'")
+    records = (
+        lookup_join(blocks, refused, [ARCHIVE_ID], "left_anti", spread_by="first_record_no")
+        .selectExpr("*", "posexplode(records) AS (pos, bytes)")
+        .withColumn("record", F.decode("bytes", ENCODING))
+        .selectExpr(ARCHIVE_ID, "part", "first_record_no + pos AS record_no", "record", "fields_left_out")
+        .where("record_no > 0")
     )
-    firsts = verdicts.groupBy("content_sha256").agg(F.min(ARCHIVE_ID).alias(ARCHIVE_ID))
-    if known is not None:
-        firsts = firsts.join(known, "content_sha256", "left_anti")
-    status = f"if(status = '{OK}' AND is_first IS NULL, '{RESENT}', status)"
-    return verdicts.join(firsts.selectExpr(ARCHIVE_ID, "true AS is_first"), ARCHIVE_ID, "left").selectExpr(
-        ARCHIVE_ID,
-        "content_sha256",
-        f"{status} AS status",
-        "members_found",
-        f"if({status} = '{OK}', csv_bytes, NULL) AS csv_bytes",
+    return Unpacked(intake, {entity: records.where(f"part = '{entity.member_name(year)}'") for entity in entities})
+
+
+def inflated(archives: DataFrame, entities: Sequence[Entity], year: int = DEFAULT_YEAR) -> DataFrame:
+    """The verdict on each member of each archive, and the blocks of the members of ``entities``."""
+    sources = archives.select(ARCHIVE_ID, "conteudo" if "conteudo" in archives.columns else "path")
+    expected = [entity.member_name(year) for entity in ENTITIES]
+    readers = (
+        partial(unzip.unpack_member, member=member, expected=expected, with_records=entity in entities)
+        for entity, member in zip(ENTITIES, expected)
     )
+    return stack(sources.mapInArrow(reader, from_arrow_schema(unzip.ROWS)) for reader in readers)
 
 
 def admitted(intake: DataFrame) -> DataFrame:
@@ -74,29 +105,6 @@ def admitted(intake: DataFrame) -> DataFrame:
     return intake.where(f"status = '{OK}'")
 
 
-def unpack(
-    archives: DataFrame, intake: DataFrame, entities: Sequence[Entity], year: int = DEFAULT_YEAR
-) -> dict[Entity, DataFrame]:
-    """Inflate the admitted archives once and give the numbered records of each entity.
-
-    Pass the frames on to ``well_formed`` and ``malformed``.
-    """
-    members = [entity.member_name(year) for entity in entities]
-    blocks = (
-        archives.join(admitted(intake), ARCHIVE_ID, "left_semi")
-        .select(ARCHIVE_ID, "conteudo")
-        .mapInArrow(lambda batches: unzip.blocks(batches, members), unzip.BLOCK_SCHEMA)
-    )
-    records = (
-        materialize(blocks, "member_name", **_STAGING_OPTIONS)
-        .selectExpr("*", "posexplode(records) AS (pos, bytes)")
-        .withColumn("record", F.decode("bytes", ENCODING))
-        .selectExpr(ARCHIVE_ID, "member_name", "first_record_no + pos AS record_no", "record")
-        .where("record_no > 0")
-    )
-    return {entity: records.where(f"member_name = '{member}'") for entity, member in zip(entities, members)}
-
-
 def well_formed(records: DataFrame, entity: Entity) -> DataFrame:
     """The records that fit the raw table, verbatim, with the id of their archive."""
     fitting = _with_fields(records, entity).where("_misfit IS NULL AND _too_long IS NULL")
@@ -104,17 +112,21 @@ def well_formed(records: DataFrame, entity: Entity) -> DataFrame:
 
 
 def malformed(records: DataFrame, entity: Entity) -> DataFrame:
-    """The records with a wrong field count or an overlong field: place, fault and content."""
+    """The records with a wrong field count or an overlong field: place, fault and content.
+
+    Of a record beyond ``unzip.LONGEST_RECORD`` the content ``is_abridged``; its archive has the rest.
+    """
     expected = len(entity.fields)
+    all_fields = f"int(least({_FIELD_COUNT} + nvl(fields_left_out, 0), {2**31 - 1}))"
     # Nearly all records plainly fit, and a pattern shows that at a fraction of the cost of parsing them.
     plain_fields = ";".join(f'(?:"[^"]{{0,{f.limit}}}+"|[^";]{{0,{f.limit}}}+)' for f in entity.fields)
     return (
         _with_fields(records.where(~F.col("record").rlike(rf"\A{plain_fields}\z")), entity)
         .where("_misfit IS NOT NULL OR _too_long IS NOT NULL")
-        .withColumn("field_count", F.expr(f"if(_misfit IS NULL, {expected}, {_FIELD_COUNT})"))
+        .withColumn("field_count", F.expr(f"if(_misfit IS NULL, {expected}, {all_fields})"))
         .selectExpr(
             ARCHIVE_ID,
-            "member_name",
+            "part AS member_name",
             "record_no",
             "field_count",
             f"""CASE WHEN _misfit IS NULL THEN 'too_long'
@@ -122,10 +134,35 @@ def malformed(records: DataFrame, entity: Entity) -> DataFrame:
                      ELSE 'too_few_fields' END AS reason""",
             "if(_misfit IS NULL, _too_long, NULL) AS column_name",
             "record",
+            "fields_left_out IS NOT NULL AS is_abridged",
         )
     )
 
 
+def _intake(verdicts: DataFrame, known: DataFrame | None) -> DataFrame:
+    """From the verdicts on the members to the status of their archive. The members' faults, if any, are alike."""
+    archives = summarize(
+        verdicts,
+        [ARCHIVE_ID],
+        content_sha256="max(content_sha256)",
+        fault=f"max(nullif(status, '{OK}'))",
+        members_found="max(members_found)",
+        csv_bytes="sum(csv_bytes)",
+    )
+    checksums = verdicts.where("content_sha256 IS NOT NULL")
+    firsts = summarize(checksums, ["content_sha256"], **{ARCHIVE_ID: f"min({ARCHIVE_ID})"})
+    if known is not None:
+        firsts = firsts.join(known, "content_sha256", "left_anti")
+    status = f"coalesce(fault, if(is_first, '{OK}', '{RESENT}'))"
+    return archives.join(firsts.selectExpr(ARCHIVE_ID, "true AS is_first"), ARCHIVE_ID, "left").selectExpr(
+        ARCHIVE_ID,
+        "content_sha256",
+        f"{status} AS status",
+        "members_found",
+        f"if({status} = '{OK}', csv_bytes, NULL) AS csv_bytes",
+    )
+
+
 def _with_fields(records: DataFrame, entity: Entity) -> DataFrame:
     """Add the fields, bound by position to the raw columns, and the faults ``_misfit`` and ``_too_long``."""
     options = {**FIELD_FORMAT, "columnNameOfCorruptRecord": "_misfit"}
@@ -133,6 +170,5 @@ def _with_fields(records: DataFrame, entity: Entity) -> DataFrame:
     # The parser mistakes a NUL in the last field for the end of input, so an empty field goes last.
     text = F.expr(f"concat(if({beyond_parser}, '', record), ';')")
     fields = F.from_csv(text, f"{entity.raw_schema}, _end string, _misfit string", options)
-    overlong = " ".join(f"WHEN {longer_than(f.name, f.limit)} THEN '{f.name}'" for f in entity.fields)
     # Filters cannot move below a generator, so each record is parsed once and not once per use.
-    return records.select("*", F.inline(F.array(fields))).withColumn("_too_long", F.expr(f"CASE {overlong} END"))
+    return records.select("*", F.inline(F.array(fields))).withColumn("_too_long", F.expr(first_overlong(entity)))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from viatica.functions.text import longer_than
 from viatica.model import Entity
 from viatica.sources.folders import Folder
 
@@ -22,21 +25,28 @@ FILE_FORMAT = {**FIELD_FORMAT, "encoding": ENCODING, "header": "true"}
 RECORDS_PER_FILE = 250_000
 
 
-def write_extract(rows: DataFrame, entity: Entity, export_root: str) -> str:
+def write_extract(rows: DataFrame, entity: Entity, export_root: str, notes: Sequence[str] = ()) -> str:
     """Write raw rows in the source format, as the edition that replaces earlier exports; return its folder.
 
-    Null becomes an empty field, and a code point that Latin-1 lacks becomes ``?``.
+    Null becomes an empty field, and a code point that Latin-1 lacks becomes ``?``. The columns
+    named in ``notes`` follow the raw ones.
     """
-    fields = rows.select(entity.raw_columns)
+    fields = rows.select(*entity.raw_columns, *notes)
     writer = fields.write.options(**FILE_FORMAT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE)
     exports = Folder(rows.sparkSession, export_root)
     return exports.path(exports.add_edition(f"{entity.name}_csv", writer.csv))
 
 
-def read_extract(spark: SparkSession, entity: Entity, path: str) -> DataFrame:
+def read_extract(spark: SparkSession, entity: Entity, path: str, notes: Sequence[str] = ()) -> DataFrame:
     """Read CSV files as raw rows: by position, verbatim, and with ``''`` for an empty field.
 
     A record with the wrong number of fields fails the read, even if few columns are selected.
     """
-    reader = spark.read.schema(entity.raw_schema).options(**FILE_FORMAT)
+    schema = ", ".join(f"{name} string" for name in (*entity.raw_columns, *notes))
+    reader = spark.read.schema(schema).options(**FILE_FORMAT)
     return reader.options(multiLine=True, mode="FAILFAST", columnPruning=False).csv(path).fillna("")
+
+
+def first_overlong(entity: Entity) -> str:
+    """SQL for the name of a record's first field that, untrimmed, exceeds its limit; null if all fit."""
+    return f"CASE {' '.join(f'WHEN {longer_than(f.name, f.limit)} THEN {f.name!r}' for f in entity.fields)} END"

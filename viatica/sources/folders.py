@@ -51,6 +51,18 @@ class Folder:
         with closing(self._files.create(self._entry(name), False)) as file:
             file.write(content)
 
+    def read_bytes(self, name: str) -> bytes:
+        with closing(self._files.open(self._entry(name))) as file:
+            return bytes(file.readAllBytes())
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
+
+    def move(self, name: str, location: str) -> None:
+        """Rename an entry to a full ``location`` that does not exist yet."""
+        if not self._files.rename(self._entry(name), self._hadoop_path(location)):
+            raise OSError(f"could not move {self.path(name)} to {location}")
+
     def add_edition(self, name: str, write: Callable[[str], object], label: str | None = None) -> str:
         """Let ``write`` fill a new folder, make that the newest edition of ``name`` and return its entry."""
         draft = self.new_entry(f"{name}/_draft")

@@ -1,11 +1,13 @@
 """The one step that Spark has no built-in for: opening zip archives inside tasks.
 
-Members are inflated a block at a time, so a task never holds an unpacked file. This module
-travels to the executors by value and therefore imports nothing else from the package.
+A member is inflated once, a block at a time. That both verifies its checksum and yields its
+records, which go into Arrow buffers without becoming Python objects. This module travels to the
+executors by value and therefore imports nothing else from the package.
 """
 
 from __future__ import annotations
 
+import hashlib
 import io
 import lzma
 import re
@@ -14,19 +16,24 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from typing import IO
+from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 
 OK = "ok"
 UNREADABLE = "unreadable"
 MISSING_MEMBER = "missing_member"
 CORRUPT_MEMBER = "corrupt_member"
+# The ``part`` of the row that ends a member. Rows of records have the member's name there.
+VERDICT = "verdict"
 
 BLOCK_BYTES = 128 << 10
 BATCH_BYTES = 16 << 20
-# A quote that never closes would swallow the rest of the file. Text beyond this length is
-# handed on as one record, to be set aside, and reading continues behind it.
-RUNAWAY_RECORD = 64 << 20
+# A longer record cannot fit any table. It stays one record, but only the start of its first fields is kept.
+LONGEST_RECORD = 64 << 20
+_ABRIDGED_FIELDS, _ABRIDGED_BYTES = 100, 16 << 10
 
 # What the zip reader raises for damaged, truncated, encrypted or unsupported content.
 _DAMAGE = (
@@ -41,105 +48,171 @@ _DAMAGE = (
     ValueError,
 )
 
-# A record runs to the first line feed outside quotes.
-_RECORD = re.compile(
-    rb"""
-    (?!\Z) [^"\n]*+
-    (?: " (?<![^;\n]") [^"]*+ (?:""[^"]*+)*+ "? [^"\n]*+  # a quote at the start of a field, up to its partner
-      | " [^"\n]*+                                        # any other quote, which is an ordinary character
-    )*+ \n?
-    """,
-    re.VERBOSE,
-)
+# A quote at the start of a field runs to its partner. Any other quote is an ordinary character.
+_QUOTED = re.compile(rb'"(?<![^;\n]")[^"]*+(?:""[^"]*+)*+"?')
+_FIELD = re.compile(rb';(?:("[^"]*+(?:""[^"]*+)*+)("?))?([^;]*+)')
+_MAY_PRECEDE_QUOTE = np.isin(np.arange(256), list(b';\n"'))
 
-_VERDICTS = pa.schema(
+ROWS = pa.schema(
     {
         "id_arquivo": pa.int64(),
+        "part": pa.string(),
+        "first_record_no": pa.int64(),
+        "fields_left_out": pa.int64(),
         "content_sha256": pa.string(),
         "status": pa.string(),
         "members_found": pa.int32(),
         "csv_bytes": pa.int64(),
-    }
-)
-_BLOCKS = pa.schema(
-    {
-        "id_arquivo": pa.int64(),
-        "member_name": pa.string(),
-        "first_record_no": pa.int64(),
         "records": pa.list_(pa.binary()),
     }
 )
-VERDICT_SCHEMA = "id_arquivo bigint, content_sha256 string, status string, members_found int, csv_bytes bigint"
-BLOCK_SCHEMA = "id_arquivo bigint, member_name string, first_record_no bigint, records array<binary>"
-
 
-def verdicts(batches: Iterable[pa.RecordBatch], members: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Turn (id, checksum, content) rows into rows of ``VERDICT_SCHEMA``."""
-    for batch in batches:
-        rows = [(archive, sha, *inspect(content, members)) for archive, sha, content in _rows(batch)]
-        if rows:
-            yield _batch(rows, _VERDICTS)
 
+class StorageError(Exception):
+    """A file could not be read. That says nothing about the archive, so the task fails and is tried again."""
 
-def blocks(batches: Iterable[pa.RecordBatch], members: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Turn (id, content) rows of sound archives into rows of ``BLOCK_SCHEMA``.
 
-    A member's records are numbered from 0, which is its header.
-    """
+def unpack_member(
+    batches: Iterable[pa.RecordBatch], member: str, expected: Sequence[str], with_records: bool
+) -> Iterator[pa.RecordBatch]:
+    """Turn rows of an id and an archive's bytes or path into the ``ROWS`` of one of its ``expected`` members."""
     rows, size = [], 0
-    for archive, content in (row for batch in batches for row in _rows(batch)):
-        with zipfile.ZipFile(io.BytesIO(content)) as opened:
-            for member in members:
-                record_no = 0
-                for records in split_records(opened.open(member)):
-                    rows.append((archive, member, record_no, records))
-                    record_no += len(records)
-                    size += sum(map(len, records))
-                    if size >= BATCH_BYTES:
-                        yield _batch(rows, _BLOCKS)
-                        rows, size = [], 0
+    for archive, source in (row for batch in batches for row in zip(*batch.columns)):
+        with _StoredFile(source.as_py()) if _is_path(source) else io.BytesIO(source.as_py()) as file:
+            # The checksum of the whole archive is taken only with the first member.
+            checksum = hashlib.file_digest(file, "sha256").hexdigest() if member == expected[0] else None
+            for row in read_member(file, member, expected, with_records):
+                rows.append(row | {"id_arquivo": archive.as_py(), "content_sha256": checksum})
+                size += row["records"].nbytes if "records" in row else 0
+                if size >= BATCH_BYTES:
+                    yield _batch(rows)
+                    rows, size = [], 0
     if rows:
-        yield _batch(rows, _BLOCKS)
+        yield _batch(rows)
 
 
-def inspect(content: bytes | None, members: Sequence[str]) -> tuple[str, int, int | None]:
-    """An archive's status, how many of ``members`` it has, and their unpacked size."""
+def read_member(file: IO[bytes], member: str, expected: Sequence[str], with_records: bool) -> Iterator[dict]:
+    """A member's blocks of records, numbered from 0 for its header, and then the verdict on it."""
     try:
-        opened = zipfile.ZipFile(io.BytesIO(content or b""))
+        archive = zipfile.ZipFile(file)
     except _DAMAGE:
-        return UNREADABLE, 0, None
-    with opened:
-        found = len(set(members) & set(opened.namelist()))
-        if found < len(members):
-            return MISSING_MEMBER, found, None
-        try:
-            return OK, found, sum(_inflated_size(opened.open(member)) for member in members)
-        except _DAMAGE:
-            return CORRUPT_MEMBER, found, None
-
-
-def split_records(member: IO[bytes], block_bytes: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
-    """Lists of whole records, without their line ends and without empty lines."""
-    unfinished = b""
-    while chunk := member.read(max(block_bytes, len(unfinished))):
-        lines = _RECORD.findall(unfinished + chunk)
-        unfinished = lines.pop() if len(lines[-1]) < RUNAWAY_RECORD else b""
-        yield _stripped(lines)
-    yield _stripped([unfinished])
-
-
-def _stripped(lines: list[bytes]) -> list[bytes]:
-    return [record for line in lines if (record := line.removesuffix(b"\n").removesuffix(b"\r"))]
-
-
-def _inflated_size(member: IO[bytes]) -> int:
-    """Reading a member to its end also verifies its checksum."""
-    return sum(map(len, iter(lambda: member.read(BLOCK_BYTES), b"")))
-
+        yield {"part": VERDICT, "status": UNREADABLE, "members_found": 0}
+        return
+    verdict = {"part": VERDICT, "members_found": len(set(expected) & set(archive.namelist()))}
+    if verdict["members_found"] < len(expected):
+        yield verdict | {"status": MISSING_MEMBER}
+        return
+    try:
+        text, record_no = archive.open(member), 0
+        for records, left_out in split_records(text) if with_records else ():
+            yield {"part": member, "first_record_no": record_no, "records": records, "fields_left_out": left_out}
+            record_no += len(records)
+        # Reading a member to its end verifies its checksum.
+        while text.read(BLOCK_BYTES):
+            pass
+        yield verdict | {"status": OK, "csv_bytes": text.tell()}
+    except _DAMAGE:
+        yield verdict | {"status": CORRUPT_MEMBER}
 
-def _rows(batch: pa.RecordBatch) -> Iterator[list]:
-    return ([value.as_py() for value in row] for row in zip(*batch.columns))
 
+def split_records(
+    member: IO[bytes], block_bytes: int = BLOCK_BYTES, longest: int = LONGEST_RECORD
+) -> Iterator[tuple[pa.Array, int | None]]:
+    """Arrays of whole records, without their line ends and without empty lines.
 
-def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
+    An abridged record comes alone, with the number of fields left out; other arrays come with ``None``.
+    """
+    text, left_out, at_end = b"", None, False
+    while not at_end:
+        if len(text) > longest:
+            text, fields = _abridged(text)
+            left_out = (left_out or 0) + fields
+        chunk = member.read(max(block_bytes, min(len(text), longest // 4)))
+        text, at_end = text + chunk, not chunk
+        ends = np.array([len(text)]) if at_end else _record_ends(text)
+        if text and len(ends):
+            records, text = _records(text, ends), text[ends[-1] + 1 :]
+            if left_out is not None:
+                yield records[:1], left_out
+                records, left_out = records[1:], None
+            yield records, None
+
+
+def _record_ends(text: bytes) -> np.ndarray:
+    """The places of the line feeds outside quotes. Unless there is a stray quote, counting the quotes tells."""
+    data = np.frombuffer(text, np.uint8)
+    quotes, line_feeds = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
+    opening = quotes[::2]
+    if not _MAY_PRECEDE_QUOTE[data[opening[opening > 0] - 1]].all():
+        quotes = [edge for quoted in _QUOTED.finditer(text) for edge in quoted.span()]
+    return line_feeds[np.searchsorted(quotes, line_feeds, "right") % 2 == 0]
+
+
+def _records(text: bytes, ends: np.ndarray) -> pa.Array:
+    starts = np.append(0, ends[:-1] + 1)
+    ends = ends - ((ends > starts) & (np.frombuffer(text, np.uint8)[ends - 1] == ord("\r")))
+    offsets = np.column_stack([starts, ends]).astype(np.int32)
+    with_line_ends = pa.Array.from_buffers(pa.binary(), offsets.size - 1, [None, *map(pa.py_buffer, (offsets, text))])
+    return with_line_ends.take(2 * np.flatnonzero(ends > starts))
+
+
+def _abridged(record: bytes) -> tuple[bytes, int]:
+    """Shorten an unfinished record so that it goes on as before, inside quotes or not; count the fields left out."""
+    fields, left_out = [], 0
+    for field in _FIELD.finditer(b";" + record):
+        if len(fields) == _ABRIDGED_FIELDS:
+            fields.pop()
+            left_out += 1
+        fields.append(field)
+    parts = []
+    for quoted, closing, rest in (field.groups(b"") for field in fields):
+        quoted = quoted[:_ABRIDGED_BYTES]
+        # The cut must not part a doubled quote.
+        parts.append((quoted if quoted.count(b'"') % 2 else quoted[:-1]) + closing + rest[:_ABRIDGED_BYTES])
+    return b";".join(parts), left_out
+
+
+def _is_path(source: pa.Scalar) -> bool:
+    return isinstance(source, pa.StringScalar)
+
+
+def _batch(rows: list[dict]) -> pa.RecordBatch:
+    blocks = [row.pop("records") if "records" in row else pa.array([], pa.binary()) for row in rows]
+    records = pa.ListArray.from_arrays(np.cumsum([0, *map(len, blocks)]), pa.concat_arrays(blocks))
+    return pa.RecordBatch.from_pylist(rows, ROWS).set_column(len(ROWS) - 1, "records", records)
+
+
+class _StoredFile(io.RawIOBase):
+    """A file that is read piece by piece from where it lies, whatever its size."""
+
+    def __init__(self, path: str) -> None:
+        store, name = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+        self._file = store.open_input_file(name)
+        self._size, self._place = self._file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        place = offset + (0, self._place, self._size)[whence]
+        if place < 0:
+            raise OSError("seek before the start of the file")
+        self._place = place
+        return place
+
+    def read(self, size: int = -1) -> bytes:
+        left = max(self._size - self._place, 0)
+        try:
+            content = self._file.read_at(left if size < 0 else min(size, left), self._size - left)
+        except OSError as error:
+            raise StorageError(error) from error
+        self._place += len(content)
+        return content
+
+    def readinto(self, buffer: bytearray) -> int:
+        content = self.read(len(buffer))
+        buffer[: len(content)] = content
+        return len(content)

@@ -13,6 +13,8 @@ import re
 import threading
 import uuid
 from collections import defaultdict, deque
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +27,8 @@ from viatica.sources.scratch import shared_folder
 # A stream replaces its totals at every trigger. This many of a run's own versions stay
 # readable for queries still under way; versions from earlier runs are never removed.
 VERSIONS_KEPT = 10
+# In a rewritten version, the file that lists the batches of the versions before it.
+_EARLIER_BATCHES = "_batches"
 
 _log = logging.getLogger(__name__)
 
@@ -44,6 +48,7 @@ class Warehouse:
         self.root = Folder(spark, root)
         self._columns: dict[str, tuple[str, StructType]] = {}
         self._own_versions: dict[str, deque[str]] = defaultdict(deque)
+        self._lenders: dict[str, Warehouse] = {}
         self._catalog_lock = threading.Lock()
         self._has_schema = False
 
@@ -59,9 +64,46 @@ class Warehouse:
         A write that names a ``batch`` is skipped if the table already holds that batch.
         """
         if not (batch and self.holds(table, batch)):
-            self._add_version(table, rows, batch)
+            self._add_version(table, rows, edition_name(1, batch))
         return self.read(table)
 
+    def rewrite(self, table: Table, rows: DataFrame, batch: str | None = None) -> DataFrame:
+        """As ``replace``, for ``rows`` that are made from the table's own. Its batches stay on record."""
+        labels = (part.partition(".")[2] for part in Folder(self.spark, self._location(table)).names())
+        batches = "\n".join([*self._earlier_batches(table), *filter(None, labels)])
+
+        def record(draft: str) -> None:
+            Folder(self.spark, draft).write_bytes(_EARLIER_BATCHES, batches.encode())
+
+        self._add_version(table, rows, edition_name(1, batch), record)
+        return self.read(table)
+
+    @contextmanager
+    def staging(self, beside: Table) -> Iterator[str]:
+        """A hidden entry of the root, for files to ``adopt``. What is left in it goes when the block ends."""
+        entry = self.root.new_entry(f"{beside.name}/_staged")
+        try:
+            yield entry
+        finally:
+            self.root.remove(entry)
+
+    def adopt(self, table: Table, staged: str, rows: DataFrame) -> DataFrame:
+        """Replace the table by the Parquet files of a ``staged`` entry, if there are any, and by ``rows``.
+
+        The files are moved and not written again. Columns that they have beyond those of ``rows`` are not read.
+        """
+
+        def move_in(draft: str) -> None:
+            if self.root.has(staged):
+                self.root.move(staged, f"{draft}/{edition_name(1)}")
+
+        self._add_version(table, rows, edition_name(2), move_in)
+        return self.read(table)
+
+    def borrow(self, table: Table, lender: Warehouse) -> None:
+        """Read a table of another warehouse, where it lies, as if it were one of this."""
+        self._lenders[table.name] = lender
+
     def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Add ``rows`` to the table, creating it if need be, and return it as stored.
 
@@ -75,7 +117,7 @@ class Warehouse:
             stored = self.read(table)
             if lacking := set(stored.dtypes) - set(rows.dtypes):
                 raise ValueError(f"rows for {table.name} lack its columns {sorted(lacking)}")
-            part = self.root.add_edition(f"{table.name}/{version}", rows.write.parquet, batch)
+            part = self.root.add_edition(f"{table.name}/{version}", _arranged(rows, table).write.parquet, batch)
             _log.info("appended %s", self.root.path(part))
             self._register(table, rows.schema)
         return self.read(table)
@@ -86,18 +128,13 @@ class Warehouse:
         return self.append(table, rows.join(known, key, "left_anti").select(*rows.columns))
 
     def compact(self, table: Table) -> DataFrame:
-        """Rewrite a table's many small parts as one, while its writer is stopped.
-
-        The newest batch stays on record, since a restarted stream may offer that one again.
-        """
-        newest_batch = self.root.newest_edition(self._current(table)).partition(".")[2]
-        self._add_version(table, self.read(table).hint("rebalance"), newest_batch)
-        return self.read(table)
+        """Rewrite a table's many small parts as one, while its writer is stopped."""
+        return self.rewrite(table, self.read(table).hint("rebalance"))
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later writes do not show in the returned frame."""
         reader = self.spark.read.schema(self._columns_of(table)).option("recursiveFileLookup", True)
-        return reader.parquet(self.root.path(self._current(table)))
+        return reader.parquet(self._location(table))
 
     def read_or_empty(self, table: Table, schema: StructType | str) -> DataFrame:
         """The table, or no rows of ``schema`` if nothing has been stored yet."""
@@ -108,14 +145,16 @@ class Warehouse:
         return self.root.newest_edition(table.name)
 
     def table_names(self) -> list[str]:
-        return [name for name in self.root.names() if self.root.newest_edition(f"{name}/[0-9]*")]
+        return [*self._lenders, *(name for name in self.root.names() if self.root.newest_edition(f"{name}/[0-9]*"))]
 
     def holds(self, table: Table, batch: str) -> bool:
         """Whether a write named ``batch`` is part of the table's current content."""
         if not re.fullmatch(r"[\w-]+", batch, re.ASCII):
             raise ValueError(f"batch name {batch!r} must consist of letters, digits, '_' and '-'")
         version = self.version(table)
-        return bool(version and self.root.last_match(f"{table.name}/{version}/*.{batch}"))
+        if version is None:
+            return False
+        return bool(self.root.last_match(f"{table.name}/{version}/*.{batch}")) or batch in self._earlier_batches(table)
 
     def attach(self, table: Table) -> str:
         """Make sure that the catalog knows a stored table, and return its name there."""
@@ -149,11 +188,21 @@ class Warehouse:
             raise MissingTableError(f"{self.root.location} holds no table {table.name}")
         return f"{table.name}/{version}"
 
+    def _location(self, table: Table) -> str:
+        home = self._lenders.get(table.name, self)
+        return home.root.path(home._current(table))
+
+    def _earlier_batches(self, table: Table) -> list[str]:
+        listing = f"{self._current(table)}/{_EARLIER_BATCHES}"
+        return self.root.read_bytes(listing).decode().split() if self.root.has(listing) else []
+
     def _newest_part(self, table: Table) -> str:
         current = self._current(table)
         return f"{current}/{self.root.newest_edition(current)}"
 
     def _columns_of(self, table: Table) -> StructType:
+        if lender := self._lenders.get(table.name):
+            return lender._columns_of(table)
         part = self._newest_part(table)
         known_part, schema = self._columns.get(table.name, (None, None))
         if known_part != part:
@@ -163,8 +212,9 @@ class Warehouse:
 
     def _register(self, table: Table, schema: StructType) -> None:
         """Point the catalog at the current version. The entry is external and owns no files."""
-        self._columns[table.name] = self._newest_part(table), schema
-        name, location = self.qualified(table.name), _literal(self.root.path(self._current(table)))
+        if table.name not in self._lenders:
+            self._columns[table.name] = self._newest_part(table), schema
+        name, location = self.qualified(table.name), _literal(self._location(table))
         if self.spark.catalog.tableExists(name):
             if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} is a view or owns its files, and is left alone; choose another schema")
@@ -181,9 +231,16 @@ class Warehouse:
             f" LOCATION {location}" + (f" TBLPROPERTIES ({properties})" if properties else "")
         )
 
-    def _add_version(self, table: Table, rows: DataFrame, batch: str | None) -> None:
-        first_part = edition_name(1, batch)
-        version = self.root.add_edition(table.name, lambda draft: rows.write.parquet(f"{draft}/{first_part}"))
+    def _add_version(
+        self, table: Table, rows: DataFrame, part: str, complete: Callable[[str], None] | None = None
+    ) -> None:
+        def fill(draft: str) -> None:
+            _arranged(rows, table).write.parquet(f"{draft}/{part}")
+            if complete:
+                complete(draft)
+
+        version = self.root.add_edition(table.name, fill)
+        self._lenders.pop(table.name, None)
         _log.info("replaced %s", self.root.path(version))
         self._register(table, rows.schema)
         own = self._own_versions[table.name]
@@ -192,5 +249,9 @@ class Warehouse:
             self.root.remove(own.popleft())
 
 
+def _arranged(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.repartitionByRange(*table.order).sortWithinPartitions(*table.order) if table.order else rows
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -11,8 +11,7 @@ from viatica.concurrency import side_by_side
 from viatica.model import ARCHIVE_ID, DEFAULT_YEAR, ENTITIES, Table
 from viatica.operators.frames import stack, summarize
 from viatica.plans.extraction import ARCHIVE_INTAKE
-from viatica.sources.archives import admitted, check_intake, malformed, unpack, well_formed
-from viatica.sources.unzip import VERDICT_SCHEMA
+from viatica.sources.archives import INTAKE_SCHEMA, admitted, malformed, unpack, well_formed
 from viatica.sources.warehouse import Warehouse
 from viatica.streaming.runner import start_stream
 
@@ -28,13 +27,13 @@ def start_archive_ingest(
     """
 
     def store(arrived: DataFrame, batch: str) -> None:
-        intake = check_intake(arrived, year, known=_loaded(warehouse))
+        unpacked = unpack(arrived, ENTITIES, year, known=_loaded(warehouse))
         writes = []
-        for entity, records in unpack(arrived, intake, ENTITIES, year).items():
+        for entity, records in unpacked.records.items():
             writes.append(partial(warehouse.append, entity.raw, well_formed(records, entity), batch))
             writes.append(partial(warehouse.append, entity.malformed, malformed(records, entity), batch))
         side_by_side(warehouse.spark, writes)
-        warehouse.append(ARCHIVE_INTAKE, intake, batch)
+        warehouse.append(ARCHIVE_INTAKE, unpacked.intake, batch)
 
     return start_stream(warehouse, "archive_ingest", archives, store, every=every)
 
@@ -59,4 +58,4 @@ def loaded_contents(warehouse: Warehouse) -> DataFrame:
 
 
 def _loaded(warehouse: Warehouse) -> DataFrame:
-    return admitted(warehouse.read_or_empty(ARCHIVE_INTAKE, VERDICT_SCHEMA))
+    return admitted(warehouse.read_or_empty(ARCHIVE_INTAKE, INTAKE_SCHEMA))

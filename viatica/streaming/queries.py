@@ -9,7 +9,7 @@ from viatica.model import PAYMENTS, TICKETS, TRIP_ID
 from viatica.sources.inputs import ARCHIVES, POSTINGS, RAW, REVISIONS
 from viatica.sources.scratch import materialize
 from viatica.sources.warehouse import Warehouse
-from viatica.streaming import alerts, ingest, totals, trip_state
+from viatica.streaming import ingest, overpayments, totals, trip_state, withdrawals
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +46,14 @@ def stream_overpayment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the late payments, and list the trips that they take above their net cost."""
     warehouse, silver = Warehouse.fresh(spark), open_silver(spark, data_dir)
     postings = POSTINGS.stream(spark, data_dir)
-    alerts.start_overpayment_alerts(warehouse, postings, silver.trips, silver.unlinked(PAYMENTS)).awaitTermination()
-    return alerts.overpayments(warehouse)
+    running = overpayments.start_overpayment_alerts(warehouse, postings, silver.trips, silver.unlinked(PAYMENTS))
+    running.awaitTermination()
+    return overpayments.current_alerts(warehouse)
 
 
 def stream_payments_after_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds, and list the payments posted within a week after their trip was withdrawn."""
     warehouse = Warehouse.fresh(spark)
     feeds = REVISIONS.stream(spark, data_dir), POSTINGS.stream(spark, data_dir)
-    alerts.start_withdrawal_watch(warehouse, *feeds).awaitTermination()
-    return alerts.payments_after_withdrawal(warehouse)
+    withdrawals.start_withdrawal_watch(warehouse, *feeds, typical=POSTINGS.read(spark, data_dir)).awaitTermination()
+    return withdrawals.payments_after_withdrawal(warehouse)

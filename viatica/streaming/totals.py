@@ -22,7 +22,7 @@ from viatica.operators.frames import summarize
 from viatica.sources.warehouse import Warehouse
 from viatica.streaming.runner import start_stream
 
-# The stream has tables of its own, as the batch phases replace theirs from the stored payments alone.
+# The place for the totals in a warehouse where the batch phases also run, as those replace the gold table.
 LIVE_PAYMENTS_BY_BODY = Table(f"{gold.PAYMENTS_BY_BODY.name}_ao_vivo")
 LIVE_REFUSED_PAYMENTS = Table(f"{PAYMENTS.refused.name}_ao_vivo")
 
@@ -34,15 +34,19 @@ _DAILY_TICKETS_SCHEMA = (
 
 
 def start_payment_totals(
-    warehouse: Warehouse, raw_payments: DataFrame, trips: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    raw_payments: DataFrame,
+    trips: DataFrame,
+    every: str | None = None,
+    target: Table = gold.PAYMENTS_BY_BODY,
 ) -> StreamingQuery:
-    """Add arriving payments to a gold table of payments by body, and keep the refused ones."""
+    """Add arriving payments to the ``target`` table of payments by body, and keep the refused ones."""
 
     def store(arrived: DataFrame, batch: str) -> None:
         added = gold.with_body(gold.payments_per_trip(valid_rows(arrived, PAYMENTS)), trips)
-        totals = gold.total_by_body(added.unionByName(payment_totals(warehouse)))
+        totals = gold.total_by_body(added.unionByName(payment_totals(warehouse, target)))
         writes = [
-            partial(warehouse.replace, LIVE_PAYMENTS_BY_BODY, totals, batch),
+            partial(warehouse.replace, target, totals, batch),
             partial(warehouse.append, LIVE_REFUSED_PAYMENTS, refused_rows(arrived, PAYMENTS, trips), batch),
         ]
         side_by_side(warehouse.spark, writes)
@@ -50,9 +54,9 @@ def start_payment_totals(
     return start_stream(warehouse, "payment_totals", raw_payments, store, every=every)
 
 
-def payment_totals(warehouse: Warehouse) -> DataFrame:
+def payment_totals(warehouse: Warehouse, target: Table = gold.PAYMENTS_BY_BODY) -> DataFrame:
     """The payments by body so far."""
-    return warehouse.read_or_empty(LIVE_PAYMENTS_BY_BODY, gold.PAYMENTS_BY_BODY_SCHEMA)
+    return warehouse.read_or_empty(target, gold.PAYMENTS_BY_BODY_SCHEMA).select("orgao", "qtd_pagamentos", "total_pago")
 
 
 def start_daily_tickets(
