@@ -50,7 +50,7 @@ LAYOUTS = {
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_extractor(composed_pages(spark, 600))
+    return train_extractor(composed_pages(spark, 1000))
 
 
 @pytest.mark.parametrize(

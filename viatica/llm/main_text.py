@@ -24,7 +24,7 @@ from viatica.shipping import ship_package
 from viatica.sources.scratch import materialize
 
 # The bounds of the training sample: its pages, and the blocks of a page that may be part of it.
-TRAINING_PAGES = 1000
+TRAINING_PAGES = 1500
 TRAINING_PAGE_BLOCKS = 400
 
 _BETWEEN_BLOCKS = "\n\n"
@@ -66,7 +66,7 @@ def train_extractor(labelled: DataFrame, most_pages: int = TRAINING_PAGES) -> Ch
     return fit_chains(chains, rows["labels"], KINSHIPS)
 
 
-def starter_labels(pages: DataFrame, composed: int = 600, sampled: int = 200) -> DataFrame:
+def starter_labels(pages: DataFrame, composed: int = 1000, sampled: int = 200) -> DataFrame:
     """Labelled pages for a crawl that has none: ``composed`` ones, and up to ``sampled`` that label themselves."""
 
     def plain_articles(htmls: pa.Array) -> list[str | None]:

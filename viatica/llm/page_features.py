@@ -27,6 +27,8 @@ _PARTS = {
 }
 _PART_NAMED = {word: part for part, words in _PARTS.items() for word in words.split()}
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "has-sidebar" or "tag-social" say what an element has, not what it is.
+_QUALIFIERS = re.compile(r"\b(?:has|with|no|tag|category)-\S+")
 # Tags that give running text its structure, and do not set it apart.
 _TEXT_TAGS = HEADINGS | frozenset(
     "p ul ol li dl dt dd blockquote pre table thead tbody tr td th caption figure figcaption section".split()
@@ -38,6 +40,7 @@ _CUES = re.compile(
 )
 _LONGEST_WITH_CUES = 240
 _SHORTEST_PROSE = 60
+_LONGEST_SITE_NAME = 30
 # Where a box lies, given where its parent does.
 _DEEPER = {"outside": "outside", "text": "child", "child": "box", "box": "box"}
 
@@ -56,32 +59,38 @@ class _Ancestry(NamedTuple):
         return not self.parts <= {"story"}
 
 
+class _Setting(NamedTuple):
+    """Where a block lies: beside the core and the story, and before or after the headline."""
+
+    place: str
+    stage: str
+    # Whether it is marked up like the paragraphs of the core, and whether the page marks its article as one.
+    looks_usual: bool
+    has_article: bool
+
+
 def block_features(page: Page) -> Iterator[tuple[tuple[str, ...], int]]:
     """For each block, the names of its features and its kinship to the block before."""
     headline = _headline(page)
     ancestries = _ancestries(page, headline)
-    core = _core(page, ancestries)
+    core, paragraph = _core(page, ancestries, headline)
     places = _places(page, core, _story(page, ancestries, headline, core))
+    has_article = "story" in ancestries[core].parts
     stage, previous = "before" if headline else "headless", None
     for block in page.blocks:
-        element = block.element
-        yield (
-            _feature_names(
-                element.block.tag,
-                ancestries[element],
-                places[element.block],
-                "headline" if block is headline else stage,
-                *_text_traits(block),
-            ),
-            _kinship(previous, element.block),
-        )
-        stage, previous = "after" if block is headline else stage, element.block
+        holder = block.element.block
+        stage = "headline" if block is headline else "after" if stage == "headline" else stage
+        setting = _Setting(places[holder], stage, _look(holder) == paragraph, has_article)
+        names = _feature_names(holder.tag, ancestries[block.element], setting, *_text_traits(block))
+        yield names, _kinship(previous, holder)
+        previous = holder
 
 
 @lru_cache(maxsize=1 << 14)
 def _feature_names(
-    tag: str, ancestry: _Ancestry, place: str, stage: str, length: int, links: int, is_sentence: bool, has_cue: bool
+    tag: str, ancestry: _Ancestry, setting: _Setting, length: int, links: int, is_sentence: bool, has_cue: bool
 ) -> tuple[str, ...]:
+    place, stage, looks_usual, has_article = setting
     part = f"{ancestry.nearest_part}{' box' * ancestry.is_boxed}{' aside' * ancestry.is_aside}"
     kind = "heading" if tag in HEADINGS else tag
     return (
@@ -95,10 +104,14 @@ def _feature_names(
         f"place={place},aside={ancestry.is_aside}",
         f"place={place},tag={kind}",
         f"place={place},stage={stage}",
+        f"place={place},part={part},article={has_article}",
+        f"place={place},usual={looks_usual}",
+        f"usual={looks_usual},tag={kind}",
         f"stage={stage}",
         f"length={length}",
         f"length={length},tag={kind}",
         f"links={links}",
+        f"links={links},tag={kind}",
         f"sentence={is_sentence}",
         f"cue={has_cue}",
     )
@@ -113,22 +126,26 @@ def _text_traits(block: Block) -> tuple[int, int, bool, bool]:
 
 
 def _headline(page: Page) -> Block | None:
-    """The longest heading that the title repeats, or else the first plain ``h1``, or else a block that the title is."""
-    headings = [block for block in page.blocks if block.element.block.tag in HEADINGS]
-    named = [block for block in headings if block.text in page.title and 3 * len(block.text) >= len(page.title)]
-    plain = (block for block in headings if block.element.block.tag == "h1" and not block.link_share)
-    titled = (block for block in page.blocks if block.text in page.title and 2 * len(block.text) > len(page.title))
-    return max(named, key=lambda block: len(block.text), default=None) or next(plain, None) or next(titled, None)
+    """The likeliest of the unlinked headings and the blocks that the title repeats. A site's name is shorter."""
+
+    def claim(block: Block) -> tuple:
+        tag, words = block.element.block.tag, block.text.count(" ") + 1
+        is_title = 3 * len(block.text) >= len(page.title) and block.text in page.title
+        return is_title and words > 2, tag == "h1" and words > 2, tag in HEADINGS and is_title, tag == "h1"
+
+    claimants = (block for block in page.blocks if block.link_share < 1 and any(claim(block)))
+    return max(claimants, key=lambda block: (claim(block), min(len(block.text), _LONGEST_SITE_NAME)), default=None)
 
 
 def _ancestries(page: Page, headline: Block | None) -> dict[Element, _Ancestry]:
-    """A frame around the headline and most of the text is no side part, whatever it is called."""
+    """An article or a frame around the headline and most of the text is no side part, whatever it is called."""
     held = Counter()
     for block in page.blocks:
         held[block.element] += _prose(block)
     for element in reversed(page.elements):
         held[element.parent] += held[element]
-    frames = {element for element in _upwards(headline and headline.element) if 2 * held[element] >= held[None]}
+    around = _upwards(headline and headline.element)
+    frames = {element for element in around if 2 * held[element] >= held[None] or element.tag in ("article", "main")}
 
     ancestries = {None: _Ancestry()}
     for element in page.elements:
@@ -139,7 +156,7 @@ def _ancestries(page: Page, headline: Block | None) -> dict[Element, _Ancestry]:
 
 @lru_cache(maxsize=1 << 14)
 def _descend(above: _Ancestry, tag: str, names: str, is_frame: bool, is_block: bool) -> _Ancestry:
-    words = [tag, *_NAME_WORDS.findall(names)] if tag not in ("html", "body") else []
+    words = [tag, *_NAME_WORDS.findall(_QUALIFIERS.sub("", names))] if tag not in ("html", "body") else []
     named = {_PART_NAMED.get(word.lower()) for word in words}
     part = next((part for part in _PARTS if part in named and (part == "story" or not is_frame)), None)
     tags = above.tags | {tag} if is_block else above.tags
@@ -148,14 +165,15 @@ def _descend(above: _Ancestry, tag: str, names: str, is_frame: bool, is_block: b
     return above._replace(tags=tags, is_boxed=above.is_boxed or is_block and tag not in _TEXT_TAGS)
 
 
-def _core(page: Page, ancestries: dict[Element, _Ancestry]) -> Element | None:
-    """The element whose own paragraphs hold the most prose."""
-    prose = Counter()
+def _core(page: Page, ancestries: dict[Element, _Ancestry], headline: Block | None) -> tuple[Element | None, tuple]:
+    """The element whose own paragraphs hold the most prose, and the look of those. The headline counts for much."""
+    prose, beside = Counter(), headline and headline.element.block.parent
     for block in page.blocks:
         if not ancestries[block.element].is_aside:
             holder = block.element.block
-            prose[holder if holder.tag in ("td", "body", "page") else holder.parent] += _prose(block)
-    return max(prose, key=prose.get, default=None)
+            owner = holder if holder.tag in ("td", "body", "page") else holder.parent
+            prose[owner, _look(holder)] += _prose(block) * (4 if owner is beside and block is not headline else 1)
+    return max(prose, key=prose.get, default=(None, ()))
 
 
 def _story(
@@ -173,16 +191,25 @@ def _story(
 
 def _places(page: Page, core: Element | None, story: Element | None) -> dict[Element, str]:
     """Whether each element is outside, in the running text of, or in a box inside the core and the story."""
+    paths = {None: 0}
+    for element in page.elements:
+        paths[element] = hash((paths[element.parent], _look(element)))
     states = {None: ("outside", "outside")}
     for element in page.elements:
-        is_box = element.tag not in _TEXT_TAGS and not element.outer_block
+        above, is_box = states[element.parent], element.tag not in _TEXT_TAGS and element.block is element
+        # An article may come in several boxes that are all made alike.
+        is_core = element is core or paths[element] == paths[core] and (element.names or above[1] != "outside")
         states[element] = tuple(
-            "text" if element is anchor else _DEEPER[state] if is_box or state == "child" else state
-            for anchor, state in zip((core, story), states[element.parent])
+            "text" if is_anchor else _DEEPER[state] if is_box or state == "child" else state
+            for is_anchor, state in zip((is_core, element is story), above)
         )
     return {element: "/".join(state) for element, state in states.items()}
 
 
+def _look(element: Element) -> tuple[str, str]:
+    return element.tag, element.names
+
+
 def _kinship(previous: Element | None, element: Element) -> int:
     if not (previous and previous.parent and element.parent):
         return KINSHIPS - 1

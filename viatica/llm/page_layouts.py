@@ -47,19 +47,22 @@ class _Composer:
     def __init__(self, rng: random.Random) -> None:
         self.main_blocks: list[str] = []
         self._rng = rng
+        self._classes: dict[str, str] = {}
         self._uses_tags, self._uses_names = rng.random() < 0.5, rng.random() < 0.55
-        self._paragraph_tag = "p" if rng.random() < 0.85 else "div"
+        self._paragraph_tag = "p" if rng.random() < 0.8 else "div"
 
     def page(self) -> str:
         site, title = self._words(1, 2), self._words(3, 10)
         top = self._some(self._notice, lambda: self._header(site), self._menu, self._advert, chance=0.65)
         story = self._story(title) if self._chance(0.96) else ""
-        columns = [story + self._some(self._advert, self._sidebar, self._comments, self._form)]
-        columns.insert(self._rng.randrange(2), self._some(self._sidebar, self._advert, self._menu, chance=0.5))
+        columns = [story + self._some(self._advert, self._sidebar, self._teasers, self._comments, self._form)]
+        for _ in range(self._rng.randint(1, 2)):
+            side = self._some(self._sidebar, self._advert, self._menu, chance=0.4) or self._some(self._aside_text)
+            columns.insert(self._rng.randrange(2), side)
         if self._uses_tags or self._chance(0.8):
             middle = "".join(f"<div>{column}</div>" if self._chance(0.6) else column for column in columns)
         else:
-            middle = f"<table><tr><td>{columns[0]}</td><td>{columns[1]}</td></tr></table>"
+            middle = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
         body = top + (self._part("frame", middle) if self._chance(0.6) else middle)
         body += self._some(self._advert, self._form) + self._some(self._footer, chance=0.9) + self._some(self._notice)
         head = self._rng.choice((title, f"{title} | {site}", site))
@@ -71,9 +74,11 @@ class _Composer:
         if self._chance(0.25):
             heading = self._part("header", heading)
         passages = [self._passage() for _ in range(self._rng.choice((1, 2, 3, 5, 8, 14)))]
-        if self._chance(0.15):
-            tag = "section" if self._uses_tags else "div"
-            passages = [f"<{tag}>{''.join(passages[at : at + 3])}</{tag}>" for at in range(0, len(passages), 3)]
+        if self._chance(0.25):
+            boxes = ('<div class="c0">{}</div>', '<div class="c0"><div>{}</div></div>', "<section>{}</section>")
+            box, size = self._rng.choice(boxes[: 2 + self._uses_tags]), self._rng.randint(1, 4)
+            parts = ("".join(passages[at : at + size]) for at in range(0, len(passages), size))
+            passages = [box.format(part) + self._some(self._advert) for part in parts]
         text = self._part("text", "".join(passages)) if self._chance(0.4) else "".join(passages)
         extras = self._some(self._sidebar, self._footer, self._comments, self._form, chance=0.15)
         return self._part("story", heading + text + extras)
@@ -93,6 +98,8 @@ class _Composer:
                 lambda: f"<table>{self._times(2, 3, self._table_row)}</table>",
                 self._advert,
                 self._advert,
+                lambda: f"<p>{self._link(2, 9)}</p>",
+                lambda: f"<ul>{self._times(2, 6, lambda: f'<li>{self._link(1, 9)}</li>')}</ul>",
                 self._sidebar,
                 self._form,
                 self._notice,
@@ -134,6 +141,12 @@ class _Composer:
         content = self._rng.choice((f"<ul>{links}</ul>", f"{prose}<ul>{links}</ul>", prose))
         return self._part("sidebar", heading + content)
 
+    def _teasers(self) -> str:
+        def teaser() -> str:
+            return self._part("story", f"<h2>{self._link(3, 9)}</h2><p>{self._sentences(1, 3)}</p>")
+
+        return f"<div>{self._times(1, 3, teaser)}</div>"
+
     def _form(self) -> str:
         fields = f"{self._aside_text('form')}<label>{self._words(1, 3)}</label><input>"
         return self._part("form", fields if self._uses_tags else f"<form>{fields}</form>")
@@ -142,9 +155,10 @@ class _Composer:
         def comment() -> str:
             author = self._link(1, 2) if self._chance(0.5) else self._words(1, 2)
             lead = self._some(lambda: f"<div>{author} {self._phrase('comment')}</div>", chance=0.7)
-            return self._part("comment", lead + self._times(1, 2, lambda: f"<p>{self._sentences(1, 5)}</p>"))
+            text = lead + self._times(1, 2, lambda: f"<p>{self._sentences(1, 5)}</p>")
+            return self._part("comment", text) if is_boxed else text
 
-        tag = self._rng.choice(("h2", "h3"))
+        tag, is_boxed = self._rng.choice(("h2", "h3")), self._chance(0.8)
         heading = self._some(lambda: f"<{tag}>{self._phrase('comments')}</{tag}>", chance=0.7)
         return self._part("comments", heading + self._times(1, 6, comment))
 
@@ -159,8 +173,8 @@ class _Composer:
         tag, names = _MARKUP[part]
         tag = tag if self._uses_tags else "div"
         is_named = self._chance(0.9) and (self._uses_names or self._uses_tags and tag in ("div", "section"))
-        name = self._rng.choice(names.split()) if is_named else f"c{self._rng.randrange(100)}"
-        return f'<{tag} class="{name}">{content}</{tag}>'
+        name = self._rng.choice(names.split()) if is_named else f"c{len(self._classes) + 1}"
+        return f'<{tag} class="{self._classes.setdefault(part, name)}">{content}</{tag}>'
 
     def _phrase(self, part: str) -> str:
         """Only some sites are in English."""
