@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from viatica.llm import recipe
 from viatica.llm.mixing import mix_documents, repeating_weights
 from viatica.llm.near_duplicates import drop_near_duplicates
+from viatica.llm.packing import pack_pieces
 from viatica.llm.personal_data import mask_personal_data
 from viatica.llm.quality import keep_good_documents
-from viatica.llm.queries import DOCUMENTS, packing_manifest
+from viatica.llm.queries import DOCUMENTS
+from viatica.llm.tokens import token_pieces
 from viatica.sources.scratch import discard, materialize_alone
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -52,8 +54,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats and null texts included, and give each piece its place in a sequence."""
-    return packing_manifest(docs)
+    """Tokenize every row, repeats and null texts included, and give each piece its place in a sequence.
+
+    The pieces carry their token ``ids``, which ``assemble_sequences`` joins into the sequences themselves.
+    """
+    pieces = token_pieces(docs, recipe.SEQUENCE_TOKENS, recipe.END_OF_DOCUMENT)
+    return pack_pieces(pieces, recipe.SEQUENCE_TOKENS).selectExpr(
+        "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids"
+    )
 
 
 STAGES = [
