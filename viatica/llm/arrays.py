@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 # The multipliers of the SplitMix64 generator.
@@ -58,15 +60,27 @@ def chained(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
     return earlier * _GOLDEN + later
 
 
-def lockstep(edges: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
-    """Prepare to walk along all sequences at once: an order of their elements, and the steps.
+class Lockstep:
+    """A walk along all sequences at once, for algorithms that must go from one element to the next.
 
-    The order has the first elements of all sequences, then the second ones, and so on. Each step
-    is two equally long slices of the ordered elements: some elements, and their successors.
+    Its ``order`` has the first elements of all sequences, then the second ones, and so on.
     """
-    lengths = np.diff(edges)
-    longest_first = np.argsort(-lengths, kind="stable")
-    alive = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    order = edges[longest_first][ranges(np.zeros_like(alive), alive)] + np.repeat(np.arange(len(alive)), alive)
-    fronts = edges_of(alive).tolist()
-    return order, [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(fronts, fronts[1:], fronts[2:])]
+
+    def __init__(self, edges: np.ndarray) -> None:
+        lengths = np.diff(edges)
+        starts = edges[np.argsort(-lengths, kind="stable")]
+        alive = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+        self.order = starts[ranges(np.zeros_like(alive), alive)] + np.repeat(np.arange(len(alive)), alive)
+        self._fronts = edges_of(alive)
+
+    def steps(self, *, backwards: bool = False) -> Iterator[tuple[slice, slice]]:
+        """Pairs of equally long slices of the ordered elements: some elements, and their successors."""
+        numbers = range(len(self._fronts) - 2)
+        for number in reversed(numbers) if backwards else numbers:
+            earlier, later, end = self._fronts[number : number + 3].tolist()
+            yield slice(earlier, earlier + end - later), slice(later, end)
+
+    def in_given_order(self, values: np.ndarray) -> np.ndarray:
+        restored = np.empty_like(values)
+        restored[self.order] = values
+        return restored

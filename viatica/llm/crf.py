@@ -12,7 +12,7 @@ from functools import cache
 
 import numpy as np
 
-from viatica.llm.arrays import edges_of, lockstep
+from viatica.llm.arrays import Lockstep, edges_of
 
 # The names of an item's features, and the kind of its joint with the item before.
 Item = tuple[tuple[str, ...], int]
@@ -33,14 +33,14 @@ class ChainModel:
         walk = _Walk(chains)
         totals = np.array([(0.0, score(features)) for features, _ in walk.items]).reshape(-1, 2)
         origins = np.zeros(totals.shape, int)
-        for earlier, later in walk.steps:
+        for earlier, later in walk.steps():
             ways = totals[earlier, :, None] + self.transitions[walk.joints[later]]
             origins[later] = ways.argmax(axis=1)
             totals[later] += ways.max(axis=1)
         labels = totals.argmax(axis=1)
-        for earlier, later in reversed(walk.steps):
+        for earlier, later in walk.steps(backwards=True):
             labels[earlier] = np.where(labels[later], origins[later, 1], origins[later, 0])
-        return np.split(labels[np.argsort(walk.order)].astype(bool), walk.edges[1:-1])
+        return np.split(walk.in_given_order(labels).astype(bool), walk.edges[1:-1])
 
 
 def fit_chains(
@@ -56,7 +56,7 @@ def fit_chains(
     names, features = np.unique([name for names, _ in walk.items for name in names], return_inverse=True)
     owners = np.repeat(np.arange(len(truth)), [len(names) for names, _ in walk.items])
     seen_pairs = np.zeros((joint_kinds, 2, 2))
-    for earlier, later in walk.steps:
+    for earlier, later in walk.steps():
         np.add.at(seen_pairs, (walk.joints[later], truth[earlier], truth[later]), 1)
 
     values, velocity, spread = np.zeros((3, len(names) + seen_pairs.size))
@@ -72,14 +72,14 @@ def fit_chains(
     return ChainModel(dict(zip(names.tolist(), weights.tolist())), transitions)
 
 
-class _Walk:
-    """The items of many chains in the order of ``lockstep``."""
+class _Walk(Lockstep):
+    """The items of many chains, in the order of the walk."""
 
     def __init__(self, chains: Sequence[Sequence[Item]]) -> None:
         self.edges = edges_of([len(chain) for chain in chains])
-        self.order, self.steps = lockstep(self.edges)
-        in_given_order = [item for chain in chains for item in chain]
-        self.items = [in_given_order[place] for place in self.order.tolist()]
+        super().__init__(self.edges)
+        given = [item for chain in chains for item in chain]
+        self.items = [given[place] for place in self.order.tolist()]
         self.joints = np.array([joint for _, joint in self.items], int)
 
 
@@ -87,10 +87,10 @@ def _expectations(walk: _Walk, scores: np.ndarray, transitions: np.ndarray) -> t
     """By the forward-backward algorithm: each item's chance of label 1, and the expected counts of label pairs."""
     own = np.column_stack([np.zeros_like(scores), scores])
     forward, backward, pairs = own.copy(), np.zeros_like(own), np.zeros_like(transitions)
-    for earlier, later in walk.steps:
+    for earlier, later in walk.steps():
         ways = forward[earlier, :, None] + transitions[walk.joints[later]]
         forward[later] += np.logaddexp(ways[:, 0], ways[:, 1])
-    for earlier, later in reversed(walk.steps):
+    for earlier, later in walk.steps(backwards=True):
         ways = transitions[walk.joints[later]] + (own[later] + backward[later])[:, None, :]
         backward[earlier] = np.logaddexp(ways[:, :, 0], ways[:, :, 1])
         total = np.logaddexp(*(forward[earlier] + backward[earlier]).T)

@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from viatica.llm.arrays import lockstep, run_edges, sums
+from viatica.llm.arrays import Lockstep, run_edges, sums
 from viatica.llm.batches import SLICE_BYTES, slices, text_column
 from viatica.llm.scripts import SCRIPTS
 from viatica.llm.spelling import FEATURES, LONGEST_GRAM, NO_FEATURE, Spelling
@@ -100,19 +100,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 
 def best_labels(scores: np.ndarray, edges: np.ndarray, switch_penalty: float) -> np.ndarray:
     """Viterbi for many sequences: the row of ``scores`` to choose in each column, if a change costs a penalty."""
-    order, steps = lockstep(edges)
-    totals = scores.take(order, axis=1)
-    for earlier, later in steps:
+    walk = Lockstep(edges)
+    totals = scores.take(walk.order, axis=1)
+    for earlier, later in walk.steps():
         before = totals[:, earlier]
         totals[:, later] += np.maximum(before - before.max(axis=0), -switch_penalty)
     labels = totals.argmax(axis=0)
     worth_staying = totals >= totals.max(axis=0) - switch_penalty
-    columns = np.arange(len(order))
-    for earlier, later in reversed(steps):
+    columns = np.arange(len(labels))
+    for earlier, later in walk.steps(backwards=True):
         np.copyto(labels[earlier], labels[later], where=worth_staying[labels[later], columns[earlier]])
-    in_given_order = np.empty_like(labels)
-    in_given_order[order] = labels
-    return in_given_order
+    return walk.in_given_order(labels)
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -42,12 +42,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenized document lies in the training sequences."""
-    return packing_manifest(DOCUMENTS.read(spark, data_dir))
-
-
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """The packed pieces of ``docs``, with a checksum in place of their token ids."""
-    pieces = token_pieces(docs, recipe.SEQUENCE_TOKENS, recipe.END_OF_DOCUMENT)
+    pieces = token_pieces(DOCUMENTS.read(spark, data_dir), recipe.SEQUENCE_TOKENS, recipe.END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), recipe.SEQUENCE_TOKENS)
 
 

@@ -16,7 +16,7 @@ def tagged(rows: DataFrame, /, **values: Column) -> DataFrame:
     Being stored, the tags tell even equal rows apart, and stay the same when a task is retried.
     """
     measured = rows.select(F.struct("*").alias("original"), *(value.alias(name) for name, value in values.items()))
-    return materialize(measured.withColumn("tag", F.monotonically_increasing_id()))
+    return materialize(measured.withColumn("tag", F.monotonically_increasing_id()), compression="zstd")
 
 
 def restored(rows: DataFrame, /, *results: str) -> DataFrame:
