@@ -26,7 +26,9 @@ DISGUISED = [
     ("email", "ana dot luz AT mail dot example dot com"),
     ("email", "ana.luz42 at example.org"),
     ("email", "ana(at)example(.)org"),
-    ("email", "ana @ example.org"),
+    ("email", "ana @ example . org"),
+    ("email", "ana&#64;example&#46;org"),
+    ("email", "ana at museum [dot] invalid"),
     ("email", "аna＠ex​аmple．org"),
     ("ip", "192[.]0[.]2[.]7"),
     ("ip", "one nine two dot zero dot two dot seven"),
@@ -35,6 +37,7 @@ DISGUISED = [
     ("card", "41l1-1111-111I-1111"),
     ("card", "four " + "one " * 14 + "one"),
     ("card", "4111 1111 eins eins 11 1111"),
+    ("card", "4111 1111 one 111 1111"),
     ("phone", "plus one five five five, zero one zero, zero one nine nine"),
     ("phone", "+1 (five five five) O1O-0199"),
     ("phone", "five five five zero one zero zero one nine nine"),

@@ -30,16 +30,17 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
     "zero um dois três quatro cinco seis sete oito nove",
 )
-# Common top-level domains, without those that are everyday English words.
-_TOP_LEVEL = "com|org|net|edu|gov|info|biz|io|co|eu|uk|de|fr|es|pt|br|ca|ch|nl|ru|cn|jp|au|mx|ar"
+# Common and reserved top-level domains, without those that are everyday English words.
+_TOP_LEVEL = "com|org|net|edu|gov|mil|info|biz|dev|app|xyz|io|co|eu|uk|de|fr|es|pt|br|ca|ch|nl|ru|cn|jp|au|example|test"
 
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
 _NAME = f"(?:{'|'.join(_DIGITS)})"
 _OPEN, _CLOSE = r"[\[({<_] ?", r" ?[\])}>_]"
 _MARKED_DOT = rf"{_OPEN}(?:dot|punkt|point|punto|ponto|\.){_CLOSE}"
 _MARKED_AT = f"{_OPEN}(?:at|arroba|arobase|@){_CLOSE}"
-_DOT = f"(?: ?{_MARKED_DOT} ?| (?:dot|punto|ponto) )"
-_AT = f"(?: ?{_MARKED_AT} ?| @ | (?:at|arroba) )"
+_DOT = f"(?: ?{_MARKED_DOT} ?| (?:dot|punkt|punto|ponto|[.]) |&#46;)"
+_AT = f"(?: ?{_MARKED_AT} ?| (?:at|arroba|@) |&#64;|%40)"
+_LABEL = "[a-z0-9-]{1,63}"
 _SEPARATOR = f"(?:{_DOT}|[ ,.()-]{{1,2}})"
 
 # Every text that some transducer would turn into an identifier has one of these. RE2 can search for them.
@@ -53,7 +54,8 @@ _NAMED_DIGIT = re.compile(rf"\b({_NAME})\b(?:(?:,? |-)(?={_NAME}\b|[0-9]))?", re
 _DOTS = re.compile(rf"(?<=\w){_DOT}(?=\w)", re.IGNORECASE)
 _ATS = re.compile(rf"(?<=\w){_AT}(?=\w)", re.IGNORECASE)
 _DOMAIN = re.compile(
-    rf"(?!(?:the|an?|this|that|www)\b)(?:[a-z0-9-]{{1,63}}(?:\.|{_DOT})){{1,8}}(?:{_TOP_LEVEL})\b", re.IGNORECASE
+    rf"(?!(?:the|an?|this|that|www)\b)(?:{_LABEL}(?:\.|{_DOT})){{1,8}}(?:{_TOP_LEVEL})\b|{_LABEL} ?{_MARKED_DOT} ?\w",
+    re.IGNORECASE,
 )
 _ENDS_LIKE_MAILBOX = re.compile(r"(?:[a-z][._+]\w+|[a-z][0-9]+)\Z", re.IGNORECASE)
 _LONGEST_MAILBOX = 64
@@ -85,10 +87,10 @@ def spelled_ats(text: str) -> Iterator[Edit]:
 
 
 def spelled_digits(text: str) -> Iterator[Edit]:
-    """``plus one five 5`` becomes ``+155``. A single name of a digit is taken for an ordinary word."""
+    """``plus one five 5`` becomes ``+155``. A lone name of a digit at either end is taken for an ordinary word."""
     for number in _NUMBER.finditer(text):
         names = [name for name in _NAMED_DIGIT.finditer(text, *number.span()) if name[1].lower() in _DIGITS]
-        if len(names) > 1:
+        if len(names) > 1 or number[0][0].isdigit() and number[0][-1].isdigit():
             if number[0].lower().startswith("plus "):
                 yield number.start(), number.start() + len("plus "), "+"
             yield from ((*name.span(), _DIGITS[name[1].lower()]) for name in names)

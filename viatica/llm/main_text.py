@@ -9,6 +9,7 @@ reads each page once and shuffles nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -51,15 +52,18 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     return pages.withColumn("text", text_column(main_texts, pa.string(), "html", _SLICE_BYTES)).drop("html")
 
 
-def train_extractor(labelled: DataFrame, most_pages: int = TRAINING_PAGES) -> ChainModel:
+def train_extractor(
+    labelled: DataFrame, most_pages: int = TRAINING_PAGES, most_blocks: int = TRAINING_PAGE_BLOCKS
+) -> ChainModel:
     """Fit the model to pages with ``html`` and its right ``main_text``; rows with a null in either are passed over.
 
-    Of more than ``most_pages`` pages, a repeatable sample of that many is used.
+    The fit takes a repeatable sample of at most ``most_pages`` pages, and of those the ones with
+    at most ``most_blocks`` blocks.
     """
     ship_package(labelled.sparkSession)
     sample = _sample(labelled.select("html", "main_text").dropna(), most_pages)
     schema = "features array<array<string>>, joints array<int>, labels array<boolean>"
-    rows = sample.mapInArrow(_training_chains, schema).toArrow().to_pydict()
+    rows = sample.mapInArrow(partial(_training_chains, most_blocks=most_blocks), schema).toArrow().to_pydict()
     if not rows["labels"]:
         raise ValueError("there is no labelled page to learn from")
     chains = [list(zip(map(tuple, features), joints)) for features, joints in zip(rows["features"], rows["joints"])]
@@ -114,11 +118,11 @@ def _sample(pages: DataFrame, size: int) -> DataFrame:
     return drawn.orderBy(F.hash("html"), "html").limit(size)
 
 
-def _training_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _training_chains(batches: Iterator[pa.RecordBatch], most_blocks: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for html, main_text in zip(as_strings(batch["html"]), as_strings(batch["main_text"])):
             page = read_page(html)
-            if 0 < len(page.blocks) <= TRAINING_PAGE_BLOCKS:
+            if 0 < len(page.blocks) <= most_blocks:
                 main_blocks = {" ".join(block.split()) for block in main_text.split(_BETWEEN_BLOCKS)}
                 features, joints = zip(*block_features(page))
                 labels = [block.text in main_blocks for block in page.blocks]
