@@ -6,7 +6,7 @@ its own, which depends on the kind of the joint between the two items.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -53,8 +53,10 @@ def fit_chains(
     """Maximize the conditional likelihood of the ``labels``, less a ``penalty`` on squared weights, by Adam."""
     walk = _Walk(chains)
     truth = np.array([label for chain in labels for label in chain], int)[walk.order]
-    names, features = np.unique([name for names, _ in walk.items for name in names], return_inverse=True)
-    owners = np.repeat(np.arange(len(truth)), [len(names) for names, _ in walk.items])
+    # Many items have the same set of features, which is then scored once.
+    sets, set_of_item = _numbered(features for features, _ in walk.items)
+    names, features = _numbered(name for features in sets for name in features)
+    owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
     seen_pairs = np.zeros((joint_kinds, 2, 2))
     for earlier, later in walk.steps():
         np.add.at(seen_pairs, (walk.joints[later], truth[earlier], truth[later]), 1)
@@ -62,14 +64,16 @@ def fit_chains(
     values, velocity, spread = np.zeros((3, len(names) + seen_pairs.size))
     weights, transitions = values[: len(names)], values[len(names) :].reshape(seen_pairs.shape)
     for iteration in range(1, iterations + 1):
-        beliefs, pairs = _expectations(walk, np.bincount(owners, weights[features], len(truth)), transitions)
-        gradient = np.append(np.bincount(features, (truth - beliefs)[owners], len(names)), seen_pairs - pairs)
+        scores = np.bincount(owners, weights[features], len(sets))
+        beliefs, pairs = _expectations(walk, scores[set_of_item], transitions)
+        errors = np.bincount(set_of_item, truth - beliefs)
+        gradient = np.append(np.bincount(features, errors[owners], len(names)), seen_pairs - pairs)
         gradient -= penalty * values
         velocity += (1 - _MOMENTUM) * (gradient - velocity)
         spread += (1 - _MEMORY) * (gradient**2 - spread)
         direction = velocity / (1 - _MOMENTUM**iteration) / np.sqrt(spread / (1 - _MEMORY**iteration) + 1e-12)
         values += _STEP_SIZE * direction
-    return ChainModel(dict(zip(names.tolist(), weights.tolist())), transitions)
+    return ChainModel(dict(zip(names, weights.tolist())), transitions)
 
 
 class _Walk(Lockstep):
@@ -83,6 +87,13 @@ class _Walk(Lockstep):
         self.joints = np.array([joint for _, joint in self.items], int)
 
 
+def _numbered(values: Iterable[Hashable]) -> tuple[list, np.ndarray]:
+    """The distinct values, and each value's place among them."""
+    places: dict[Hashable, int] = {}
+    numbers = np.fromiter((places.setdefault(value, len(places)) for value in values), int)
+    return list(places), numbers
+
+
 def _expectations(walk: _Walk, scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """By the forward-backward algorithm: each item's chance of label 1, and the expected counts of label pairs."""
     own = np.column_stack([np.zeros_like(scores), scores])

@@ -8,8 +8,9 @@ reads each page once and shuffles nothing.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from viatica.sources.scratch import materialize
 TRAINING_PAGES = 1500
 TRAINING_PAGE_BLOCKS = 400
 
-_BETWEEN_BLOCKS = "\n\n"
+_BETWEEN_BLOCKS, _BETWEEN_FEATURES = "\n\n", ";"
 _PLAIN_TAGS = HEADINGS | {"p"}
 # Parsed pages take many times the memory of their html.
 _SLICE_BYTES = 1 << 20
@@ -62,12 +63,14 @@ def train_extractor(
     """
     ship_package(labelled.sparkSession)
     sample = _sample(labelled.select("html", "main_text").dropna(), most_pages)
-    schema = "features array<array<string>>, joints array<int>, labels array<boolean>"
-    rows = sample.mapInArrow(partial(_training_chains, most_blocks=most_blocks), schema).toArrow().to_pydict()
-    if not rows["labels"]:
+    schema = "features array<string>, joints array<int>, labels array<boolean>"
+    rows = sample.mapInArrow(partial(_training_chains, most_blocks=most_blocks), schema).toArrow()
+    if not len(rows):
         raise ValueError("there is no labelled page to learn from")
-    chains = [list(zip(map(tuple, features), joints)) for features, joints in zip(rows["features"], rows["joints"])]
-    return fit_chains(chains, rows["labels"], KINSHIPS)
+    names = cache(lambda joined: tuple(map(sys.intern, joined.split(_BETWEEN_FEATURES))))
+    pages = zip(rows["features"], rows["joints"])
+    chains = [list(zip(map(names, features.as_py()), joints.as_py())) for features, joints in pages]
+    return fit_chains(chains, rows["labels"].to_pylist(), KINSHIPS)
 
 
 def starter_labels(pages: DataFrame, composed: int = 1000, sampled: int = 200) -> DataFrame:
@@ -125,6 +128,10 @@ def _training_chains(batches: Iterator[pa.RecordBatch], most_blocks: int) -> Ite
             if 0 < len(page.blocks) <= most_blocks:
                 main_blocks = {" ".join(block.split()) for block in main_text.split(_BETWEEN_BLOCKS)}
                 features, joints = zip(*block_features(page))
-                labels = [block.text in main_blocks for block in page.blocks]
-                columns = {"features": [features], "joints": [np.array(joints, np.int32)], "labels": [labels]}
-                yield pa.record_batch(columns)
+                yield pa.record_batch(
+                    {
+                        "features": [list(map(_BETWEEN_FEATURES.join, features))],
+                        "joints": [np.array(joints, np.int32)],
+                        "labels": [[block.text in main_blocks for block in page.blocks]],
+                    }
+                )
