@@ -60,11 +60,12 @@ def model(spark):
         ("<div>a<div>b</div>c</div>d", ["a", "b", "c", "d"]),
         ("<title>t</title><style>p{}</style><script>x='</p><p>y'</script><!-- <p>z -->a", ["a"]),
         ('<p hidden>a<p style="display: none">b<p>c<button>d</button><select><option>e</select>', ["c"]),
+        ("<p>a <noscript><div>b</div><p>c</p></noscript>d</p>e", ["a d", "e"]),
         ("</div></b><ul><li>a<li>b</ul>1 < 2<p><i>c", ["a", "b", "1 < 2", "c"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
         ("<![bad <?x <a href='", []),
     ],
-    ids=["spaces", "nesting", "code", "unseen", "stray tags", "deep", "cut off"],
+    ids=["spaces", "nesting", "code", "unseen", "unseen blocks", "stray tags", "deep", "cut off"],
 )
 def test_blocks(markup, blocks):
     assert [block.text for block in read_page(markup).blocks] == blocks

@@ -89,7 +89,8 @@ class _PageReader(HTMLParser):
         self._pieces: list[tuple[str, Element]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in _BLOCK_LEVEL
+        # What lies in an unseen part of a paragraph does not end it.
+        is_block = tag in _BLOCK_LEVEL and self._current.unseen == self._current.block.unseen
         if is_block:
             self.end_block()
             while (open_tag := self._current.block.tag) == "p" or open_tag in _ENDS.get(tag, ()):
@@ -114,10 +115,11 @@ class _PageReader(HTMLParser):
         self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "p" or tag in _BLOCK_LEVEL and self._open[tag]:
-            self.end_block()
+        block = self._current.block
         if self._open[tag]:
             self._close(tag)
+        if self._current.block is not block or tag == "p" and not self._current.unseen:
+            self.end_block()
 
     def handle_data(self, data: str) -> None:
         if not self._current.unseen:

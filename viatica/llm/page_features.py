@@ -1,4 +1,9 @@
-"""What is known about each leaf block of a page: its ancestors, its text, and its place beside the story."""
+"""What is known about each leaf block of a page: its ancestors, its text, and its place beside the story.
+
+A page's core is the element whose own paragraphs hold most of the prose, and its story is the
+element that has both the headline and the opening paragraph. Both are guesses, which the model
+learns how far to trust.
+"""
 
 from __future__ import annotations
 
