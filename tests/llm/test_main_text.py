@@ -63,9 +63,10 @@ def model(spark):
         ("<p>a <noscript><div>b</div><p>c</p></noscript>d</p>e", ["a d", "e"]),
         ("</div></b><ul><li>a<li>b</ul>1 < 2<p><i>c", ["a", "b", "1 < 2", "c"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
         ("<![bad <?x <a href='", []),
     ],
-    ids=["spaces", "nesting", "code", "unseen", "unseen blocks", "stray tags", "deep", "cut off"],
+    ids=["spaces", "nesting", "code", "unseen", "unseen blocks", "stray tags", "deep", "references", "cut off"],
 )
 def test_blocks(markup, blocks):
     assert [block.text for block in read_page(markup).blocks] == blocks

@@ -34,6 +34,8 @@ _ENDS = {
     **dict.fromkeys([*HEADINGS, "p"], HEADINGS),
 }
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
+# Python refuses to convert thousands of digits. Eight are enough to be beyond Unicode.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -75,7 +77,7 @@ def read_page(html: str) -> Page:
     """Character references are decoded, and white space inside a block, ``<br>`` included, becomes one space."""
     reader = _PageReader()
     # The line feed lets the last text through. A tag or comment that is cut off stays behind, as in a browser.
-    reader.feed(html + "\n")
+    reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html) + "\n")
     reader.end_block()
     return reader.page
 
