@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import cycle
@@ -10,9 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 from viatica.llm.mixing import mix_documents, named_weights, plan_mixture, repeating_weights
-from viatica.llm.queries import source_mixture
+from viatica.llm.queries import DOCUMENTS, source_mixture
 from viatica.operators import skew
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -72,6 +73,15 @@ def test_mixture_has_the_planned_words_and_all_other_columns(odd_docs):
     assert all(abs(words[source] - target) <= 0.5 for source, target in sizes_and_targets(odd_rows())[1].items())
 
 
+def test_documents_with_unique_ids_are_mixed_as_planned_without_being_copied_or_shuffled(spark, small_dir):
+    mixed = mix_documents(DOCUMENTS.read(spark, small_dir), repeating_weights([5, 2, 1]), scale=1.5)
+    assert not re.search(r"\bExchange", final_plan(mixed)) and any(small_dir in file for file in mixed.inputFiles())
+    words = Counter()
+    for row in mixed.collect():
+        words[row.doc_id] += len(words_of(row.text))
+    assert words == Counter({row.doc_id: row.taken for row in source_mixture(spark, small_dir).collect()})
+
+
 def test_a_mixture_larger_than_the_limits_allow_takes_what_there_is(spark):
     docs = documents(spark, [(1, "a b", None, "x"), (2, "c", None, "y")])
     assert_rows(plan_mixture(docs, repeating_weights([1]), scale=9).select("target", "taken"), [(4.0, 4), (2.0, 2)])

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from viatica.shipping import ship_package
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_column(

@@ -3,7 +3,7 @@
 A source's budget is some whole passes over it, its epochs, and a rest. For the rest, its
 documents are put in a random order by a hash of their id and range-sorted, so that a large
 source spreads over many tasks. Prefix sums of the sizes along that order show where the rest is
-used up. That point is all that the documents need to know, so their texts are not shuffled.
+used up. That point is all that the documents need to know, so their texts stay where they are.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viatica.llm.rows import restored, tagged
+from viatica.llm.rows import measured, restored, tagged
 from viatica.llm.words import SPACES, word_count
 from viatica.operators.frames import summarize
 from viatica.operators.ordered import numbered, running_totals
@@ -23,7 +23,7 @@ from viatica.sources.scratch import materialize
 # Adds a ``weight`` to a frame with one row per ``source`` and its ``source_size``.
 Weighting = Callable[[DataFrame], DataFrame]
 
-_ORDER = ("lot", "size", "tag")
+_ORDER = ("lot", "tag")
 _PLACE = f"struct({', '.join(_ORDER)})"
 
 
@@ -47,7 +47,7 @@ def plan_mixture(
     size: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """Add each row's ``size``, its source's ``source_size`` and ``target``, and how much of the row is ``taken``.
+    """Each row's ``doc_id`` and ``size``, how much is ``taken``, and its ``source``, ``source_size`` and ``target``.
 
     The sources share ``scale`` times the size of the corpus by weight. A target stops at
     ``most_epochs`` times its source's size, and the excess goes to the others, again by weight.
@@ -56,26 +56,13 @@ def plan_mixture(
 
     Sizes are numbers of words unless ``size`` gives others, such as token counts; null or
     negative counts as 0. Null is a source like any other. Rows with the same or no id count
-    separately and lie side by side. Columns with the name of a result are replaced, and no rows
-    give no rows.
+    separately and lie side by side. Other columns are left out, and no rows give no rows.
     """
-    if scale < 0 or most_epochs < 0:
-        raise ValueError("scale and most_epochs must not be negative")
     size = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
-    # As a struct, a null source joins like any other.
-    stored = tagged(docs, origin=F.struct("source"), size=size, lot=F.xxhash64(F.lit(seed), "doc_id"))
-    sizes = materialize(summarize(stored, ["origin.source AS source"], source_size="sum(size)"))
-    budgets = _budgets(materialize(weighting(sizes)), scale, most_epochs)
-
-    totals = running_totals(stored.select("origin", *_ORDER), ["origin"], _ORDER, "size")
-    cuts = (
-        lookup_join(totals, budgets.select("origin", "rest"), ["origin"], spread_by="tag", source=stored)
-        .where("running - size < rest AND rest <= running")
-        .selectExpr("origin", f"{_PLACE} AS cut", "rest - (running - size) AS part")
-    )
-    planned = lookup_join(stored, materialize(budgets.join(cuts, "origin", "left")), ["origin"], spread_by="tag")
-    taken = f"epochs * size + CASE WHEN {_PLACE} < cut THEN size WHEN {_PLACE} = cut THEN part ELSE 0 END"
-    return restored(planned.withColumn("taken", F.expr(taken)), "size", "source_size", "target", "taken")
+    sizes = tagged(docs, doc_id="doc_id", size=size, **_keys("source", "doc_id", seed))
+    planned = lookup_join(sizes, _cuts(sizes, weighting, scale, most_epochs), ["origin"], spread_by="tag")
+    taken = f"epochs * size + CASE WHEN {_PLACE} < cut THEN size WHEN {_PLACE} = cut THEN part ELSE 0 END AS taken"
+    return planned.selectExpr("doc_id", "size", "source_size", "target", taken, "origin.source")
 
 
 def mix_documents(
@@ -86,19 +73,44 @@ def mix_documents(
     The ``text`` in which a budget runs out ends after its last word taken. Documents without
     words are not in the mixture. All other columns stay as they are, but for one called ``epoch``.
     """
-    boxed = docs.select("doc_id", "source", F.struct("*").alias("document"))
-    plan = plan_mixture(boxed, weighting, scale, most_epochs, word_count("document.text"), seed)
-    copies = plan.where("taken > 0").selectExpr(
-        "document AS original", "size", "taken", "explode(sequence(0, CAST((taken - 1) div size AS int))) AS epoch"
+    sizes, originals = measured(docs, size=word_count(), **_keys("source", "doc_id", seed))
+    keyed = originals.withColumns(_keys("original.source", "original.doc_id", seed))
+    planned = lookup_join(keyed, _cuts(sizes, weighting, scale, most_epochs), ["origin"], spread_by="tag", source=sizes)
+    text = F.col("original.text")
+    copies = (
+        planned.where(text.rlike(f"[^{SPACES}]"))
+        .selectExpr("*", f"int(epochs) + if({_PLACE} <= cut, 1, 0) AS copies")
+        .where("copies > 0")
+        .selectExpr("*", "explode(sequence(0, copies - 1)) AS epoch")
+    )
+    words = F.split(text, f"(?<=[^{SPACES}])(?=[{SPACES}])")
+    shortened = F.array_join(F.slice(words, 1, copies.part.cast("int")), "")
+    taken = F.when(F.expr(f"epoch = epochs AND {_PLACE} = cut AND is_partial"), shortened).otherwise(text)
+    return restored(copies.withColumn("text", taken), "text", "epoch")
+
+
+def _keys(source: str, doc_id: str, seed: int) -> dict[str, Column]:
+    """A row's ``lot`` in the random order, and its source as the struct ``origin``, in which null joins too."""
+    return {"origin": F.struct(F.col(source).alias("source")), "lot": F.xxhash64(F.lit(seed), doc_id)}
+
+
+def _cuts(sizes: DataFrame, weighting: Weighting, scale: float, most_epochs: float) -> DataFrame:
+    """Each source's budget, the place of the document at which its rest is ``cut``, and the ``part`` taken of that."""
+    if scale < 0 or most_epochs < 0:
+        raise ValueError("scale and most_epochs must not be negative")
+    sources = materialize(summarize(sizes, ["origin.source AS source"], source_size="sum(size)"))
+    budgets = _budgets(materialize(weighting(sources)), scale, most_epochs)
+    totals = running_totals(sizes.select("origin", *_ORDER, "size"), ["origin"], _ORDER, "size")
+    cuts = (
+        lookup_join(totals, budgets.select("origin", "rest"), ["origin"], spread_by="tag", source=sizes)
+        .where("running - size < rest AND rest <= running")
+        .selectExpr("origin", f"{_PLACE} AS cut", "rest - (running - size) AS part", "rest < running AS is_partial")
     )
-    wanted, text = F.expr("taken - epoch * size"), F.col("original.text")
-    leading_words = F.array_join(F.slice(F.split(text, f"(?<=[^{SPACES}])(?=[{SPACES}])"), 1, wanted.cast("int")), "")
-    taken_text = F.when(wanted < copies.size, leading_words).otherwise(text)
-    return restored(copies.withColumn("text", taken_text), "text", "epoch")
+    return materialize(budgets.join(cuts, "origin", "left"))
 
 
 def _budgets(sources: DataFrame, scale: float, most_epochs: float) -> DataFrame:
-    """Each source's ``target``, and its budget as whole ``epochs`` and a ``rest``."""
+    """Each source's ``target``, and that as whole ``epochs`` and a ``rest``."""
     limit = f"{float(most_epochs)}D * source_size"
     target = f"least({limit}, {_size_per_weight(sources, scale, limit)}D * weight)"
     budget = f"CAST(least(round({target}), {limit}) AS long)"

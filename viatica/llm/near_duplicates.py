@@ -18,12 +18,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from viatica.llm import golay
 from viatica.llm.batches import as_bytes, text_column
 from viatica.llm.components import components, merged_labels
-from viatica.llm.rows import restored, tagged
+from viatica.llm.rows import measured, restored, tagged
 from viatica.operators.frames import summarize
 from viatica.operators.skew import lookup_join
 from viatica.shipping import ship_package
@@ -62,12 +61,7 @@ def near_duplicate_groups(
     link like any other. Repeated rows each get their row. A null id is never the smallest, so
     only a group without any id has a null component. Other columns are left out.
     """
-    stored = tagged(
-        docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")),
-        doc_id=F.col("doc_id"),
-        fingerprint=F.col("fingerprint"),
-    )
-    grouped = _with_keepers(stored, distance)
+    grouped = _with_keepers(tagged(docs, doc_id="doc_id", fingerprint=simhash("text", shingle_words)), distance)
     return grouped.selectExpr("doc_id", "fingerprint", "nvl(keeper.doc_id, doc_id) AS component_id")
 
 
@@ -75,8 +69,9 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MOST_DIFFERING_BITS
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``: one with the smallest id, all columns unchanged."""
-    stored = tagged(docs, doc_id=F.col("doc_id"), fingerprint=simhash("text", shingle_words))
-    return restored(_with_keepers(stored, distance).where("keeper IS NULL OR keeper.tag = tag"))
+    measures, originals = measured(docs, doc_id="doc_id", fingerprint=simhash("text", shingle_words))
+    surplus = materialize(_with_keepers(measures, distance).where("keeper.tag <> tag").select("tag"))
+    return restored(lookup_join(originals, surplus, ["tag"], "left_anti", spread_by="tag", source=measures))
 
 
 def close_links(fingerprints: DataFrame, distance: int, part_size: int = PART_SIZE) -> DataFrame:

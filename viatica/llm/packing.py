@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viatica.llm.arrays import edges_of
-from viatica.llm.rows import restored, tagged
+from viatica.llm.rows import restored, tagged, whole_row
 from viatica.llm.swaps import best_fit, improve_by_swaps
 from viatica.operators.frames import summarize
 from viatica.operators.ordered import numbered
@@ -32,7 +32,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = PIECES
     but for any already called ``sequence_id`` or ``offset``. No pieces give no rows.
     """
     ship_package(pieces.sparkSession)
-    stored = tagged(pieces, length=F.col("length").cast("long"), lot=F.xxhash64("doc_id"))
+    stored = tagged(pieces, original=whole_row(), length=F.col("length").cast("long"), lot=F.xxhash64("doc_id"))
     short, misfits = stored.selectExpr(
         f"count_if(length < {capacity})", f"count_if((length BETWEEN 1 AND {capacity}) IS NOT TRUE)"
     ).first()

@@ -20,7 +20,7 @@ from viatica.llm.quality import judge_quality
 from viatica.llm.sharding import assign_shards
 from viatica.llm.substrings import remove_repeated_passages
 from viatica.llm.tokens import token_pieces
-from viatica.llm.words import SPACES, word_count
+from viatica.llm.words import SPACES
 from viatica.sources.inputs import Input
 
 DOCUMENTS = Input("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
@@ -70,10 +70,8 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mixture takes, beside the size and target of its source."""
-    sized = DOCUMENTS.read(spark, data_dir).select("doc_id", "source", word_count("text").alias("size"))
     weighting = repeating_weights(recipe.SOURCE_WEIGHTS)
-    plan = plan_mixture(sized, weighting, recipe.MIXTURE_SCALE, recipe.MOST_EPOCHS, size=sized.size)
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return plan_mixture(DOCUMENTS.read(spark, data_dir), weighting, recipe.MIXTURE_SCALE, recipe.MOST_EPOCHS)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,19 +7,41 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viatica.sources.scratch import materialize
+from viatica.sources.scratch import discard, materialize
 
 
-def tagged(rows: DataFrame, /, **values: Column) -> DataFrame:
-    """Store each row as the struct ``original``, beside the named ``values`` and a unique ``tag``.
+def tagged(rows: DataFrame, /, **values: Column | str) -> DataFrame:
+    """Store the named ``values`` of each row with a unique ``tag``.
 
     Being stored, the tags tell even equal rows apart, and stay the same when a task is retried.
     """
-    measured = rows.select(F.struct("*").alias("original"), *(value.alias(name) for name, value in values.items()))
-    return materialize(measured.withColumn("tag", F.monotonically_increasing_id()), compression="zstd")
+    return materialize(_named(rows, values).withColumn("tag", F.monotonically_increasing_id()), compression="zstd")
+
+
+def measured(docs: DataFrame, /, **values: Column | str) -> tuple[DataFrame, DataFrame]:
+    """The stored ``values`` of each document, and the document as the struct ``original``, under the same ``tag``.
+
+    If the ids prove unique, they are the tags, and the documents are read again instead of being
+    copied. Otherwise the documents are stored too.
+    """
+    measures = materialize(_named(docs, {**values, "tag": "doc_id"}))
+    if measures.groupBy("tag").count().where("count > 1 OR tag IS NULL").isEmpty():
+        return measures, _named(docs, {"original": whole_row(), "tag": "doc_id"})
+    discard(measures)
+    stored = tagged(docs, original=whole_row(), **values)
+    return stored.drop("original"), stored.select("original", "tag")
+
+
+def whole_row() -> Column:
+    return F.struct("*")
 
 
 def restored(rows: DataFrame, /, *results: str) -> DataFrame:
-    """The ``original`` columns of tagged rows, and the named ``results``, which replace any of the same name."""
+    """The columns of the struct ``original``, and the named ``results``, which replace any of the same name."""
     row = reduce(lambda row, name: row.withField(name, F.col(name)), results, F.col("original"))
     return rows.select(row.alias("original")).select("original.*")
+
+
+def _named(rows: DataFrame, values: dict[str, Column | str]) -> DataFrame:
+    columns = (F.col(value) if isinstance(value, str) else value for value in values.values())
+    return rows.select(*(column.alias(name) for name, column in zip(values, columns)))

@@ -16,7 +16,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viatica.llm.rows import restored, tagged
+from viatica.llm.rows import restored, tagged, whole_row
 from viatica.operators.frames import summarize
 from viatica.operators.ordered import numbered
 from viatica.sources.scratch import materialize, supersede
@@ -38,7 +38,7 @@ def assign_shards(
     if shards < 1 or replicas < 1 or slack < 0:
         raise ValueError("shards and replicas must be positive, and slack must not be negative")
     ring = _ring(rows.sparkSession, shards, replicas)
-    stored = tagged(rows, point=F.xxhash64(key))
+    stored = tagged(rows, original=whole_row(), point=F.xxhash64(key))
     on_arcs = _with_arcs(stored.select("tag", "point"), ring, cell_bits=(shards * replicas).bit_length())
     # Range partitions split even a single key that most rows have.
     keys = numbered(on_arcs, ["arc", "point", "tag"], "number")

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from viatica.llm.arrays import chained, covered, edges_of, has_equal_neighbour, run_edges, scrambled, sums
-from viatica.llm.batches import SLICE_BYTES, binary_array, flat_bytes, slices
+from viatica.llm.batches import binary_array, flat_bytes, slices
 from viatica.llm.words import Words
 from viatica.operators.frames import stack
 from viatica.session import session_defaults, shuffle_partitions
@@ -35,6 +35,7 @@ from viatica.shipping import ship_package
 from viatica.sources.scratch import discard, materialize
 
 FIRST_LENGTH = 9
+BLOCK_BYTES = 4 << 20
 WINDOWS_PER_BUCKET = 2_000_000
 BUCKETS_PER_PARTITION = 4
 
@@ -45,7 +46,7 @@ _CANDIDATES = f"{_PACKS}, is_repeated boolean"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int, first_length: int = FIRST_LENGTH, block_bytes: int = SLICE_BYTES
+    docs: DataFrame, window: int, first_length: int = FIRST_LENGTH, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Remove every word that lies in ``window`` consecutive words which also start anywhere else.
 
@@ -66,7 +67,7 @@ def remove_repeated_passages(
     return blocks.groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(cut, schema)
 
 
-def repeat_profile(docs: DataFrame, first_length: int = FIRST_LENGTH, block_bytes: int = SLICE_BYTES) -> DataFrame:
+def repeat_profile(docs: DataFrame, first_length: int = FIRST_LENGTH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For each doubled ``length`` at which any survive, the number of ``repeated_windows``. It helps choose one."""
     blocks, layout = _store_in_blocks(docs, block_bytes)
 
