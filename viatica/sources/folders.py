@@ -59,7 +59,8 @@ class Folder:
         return self._files.exists(self._entry(name))
 
     def move(self, name: str, location: str) -> None:
-        """Rename an entry to a full ``location`` that does not exist yet."""
+        """Rename what lies directly in an entry of this run to a full ``location`` that does not exist yet."""
+        self._own(name.rpartition("/")[0])
         if not self._files.rename(self._entry(name), self._hadoop_path(location)):
             raise OSError(f"could not move {self.path(name)} to {location}")
 
