@@ -6,7 +6,7 @@ completed by running it again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from viatica.concurrency import side_by_side
 from viatica.model import ARCHIVE_ID, DEFAULT_YEAR, ENTITIES, Entity, Table
 from viatica.operators.frames import stack, tally
-from viatica.sources.archives import admitted, malformed, unpack, well_formed
+from viatica.sources.archives import Unpacked, admitted, malformed, unpack, well_formed
 from viatica.sources.csv_extract import first_overlong, read_extract
 from viatica.sources.scratch import scratch_scope
 from viatica.sources.warehouse import Warehouse
@@ -32,11 +32,8 @@ def load_archives(
     """
     with scratch_scope():
         unpacked = unpack(archives, entities, year)
-        writes = [partial(warehouse.replace, ARCHIVE_INTAKE, unpacked.intake)]
-        for entity, records in unpacked.records.items():
-            writes.append(partial(warehouse.replace, entity.raw, well_formed(records, entity)))
-            writes.append(partial(warehouse.replace, entity.malformed, malformed(records, entity)))
-        intake = side_by_side(warehouse.spark, writes)[0]
+        record_intake = partial(warehouse.replace, ARCHIVE_INTAKE, unpacked.intake)
+        intake, *_ = side_by_side(warehouse.spark, [record_intake, *record_writes(unpacked, warehouse.replace)])
     return stack(
         tally(
             archives_read=admitted(intake),
@@ -47,6 +44,17 @@ def load_archives(
     )
 
 
+def record_writes(unpacked: Unpacked, write: Callable[[Table, DataFrame], object]) -> Iterator[Callable[[], object]]:
+    """Independent steps that ``write`` the well-formed and the malformed records of each entity."""
+
+    def step(entity: Entity, table: Table, pick: Callable[[DataFrame, Entity], DataFrame]) -> object:
+        return write(table, pick(unpacked.records[entity], entity))
+
+    for entity in unpacked.records:
+        yield partial(step, entity, entity.raw, well_formed)
+        yield partial(step, entity, entity.malformed, malformed)
+
+
 def add_csv_files(warehouse: Warehouse, entity: Entity, path: str) -> DataFrame:
     """Add loose CSV files to a raw table and return it. They belong to no archive.
 

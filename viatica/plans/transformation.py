@@ -61,8 +61,8 @@ def rebuild_silver(
                 load_child(child)
         else:
             side_by_side(spark, (partial(load_child, child) for child in CHILDREN))
-    verify_silver(warehouse)
-    return stack(_account(warehouse, raw[entity], entity) for entity in ENTITIES)
+    accounts = (partial(_account, warehouse, raw[entity], entity) for entity in ENTITIES)
+    return stack(side_by_side(spark, [partial(verify_silver, warehouse), *accounts])[1:])
 
 
 def load_table(

@@ -16,6 +16,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Clean and doubtful rows go to two files at once, and need not be sorted apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.session.timeZone": "UTC",
 }
 

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from viatica.concurrency import side_by_side
 from viatica.model import ARCHIVE_ID, DEFAULT_YEAR, ENTITIES, Table
 from viatica.operators.frames import stack, summarize
-from viatica.plans.extraction import ARCHIVE_INTAKE
-from viatica.sources.archives import INTAKE_SCHEMA, admitted, malformed, unpack, well_formed
+from viatica.plans.extraction import ARCHIVE_INTAKE, record_writes
+from viatica.sources.archives import INTAKE_SCHEMA, admitted, unpack
 from viatica.sources.warehouse import Warehouse
 from viatica.streaming.runner import start_stream
 
@@ -28,11 +28,7 @@ def start_archive_ingest(
 
     def store(arrived: DataFrame, batch: str) -> None:
         unpacked = unpack(arrived, ENTITIES, year, known=_loaded(warehouse))
-        writes = []
-        for entity, records in unpacked.records.items():
-            writes.append(partial(warehouse.append, entity.raw, well_formed(records, entity), batch))
-            writes.append(partial(warehouse.append, entity.malformed, malformed(records, entity), batch))
-        side_by_side(warehouse.spark, writes)
+        side_by_side(warehouse.spark, record_writes(unpacked, partial(warehouse.append, batch=batch)))
         warehouse.append(ARCHIVE_INTAKE, unpacked.intake, batch)
 
     return start_stream(warehouse, "archive_ingest", archives, store, every=every)
