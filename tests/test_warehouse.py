@@ -9,6 +9,7 @@ import pytest
 from tests.support import Crash, assert_rows
 from viatica.concurrency import side_by_side
 from viatica.model import Table
+from viatica.sources import scratch
 from viatica.sources.folders import Folder
 from viatica.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, supersede
 from viatica.sources.warehouse import VERSIONS_KEPT, MissingTableError, Warehouse
@@ -139,7 +140,9 @@ def test_intermediate_results_go_to_the_shared_folder_and_only_they_are_removed(
     assert [entry.name for entry in tmp_path.iterdir()] == ["of another job"]
 
 
-def test_without_a_checkpoint_folder_intermediate_results_go_below_the_warehouse_folder(spark):
+def test_without_a_checkpoint_folder_intermediate_results_go_below_the_warehouse_folder(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.checkpoint.dir.unset")
     below = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
     assert all(below in file for file in materialize(spark.range(1)).inputFiles())
 
