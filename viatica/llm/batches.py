@@ -16,6 +16,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 from viatica.shipping import ship_package
 
 SLICE_BYTES = 2 << 20
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "12m"
+
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Let tasks import the library, and, unless the session says otherwise, hand them smaller batches than usual."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
 
 
 def text_column(
@@ -25,7 +33,7 @@ def text_column(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """The column of the values that ``compute`` gives, one per text, for slices of a ``text`` column."""
-    ship_package(SparkSession.active())
+    prepare_tasks(SparkSession.active())
 
     def per_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

@@ -20,12 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from viatica.llm.arrays import Lockstep, run_edges, sums
-from viatica.llm.batches import SLICE_BYTES, slices, text_column
+from viatica.llm.batches import SLICE_BYTES, prepare_tasks, slices, text_column
 from viatica.llm.scripts import SCRIPTS
 from viatica.llm.spelling import FEATURES, LONGEST_GRAM, NO_FEATURE, Spelling
 from viatica.llm.words import Words
 from viatica.operators.frames import summarize
-from viatica.shipping import ship_package
 
 UNDETERMINED = "und"
 SWITCH_PENALTY = 12.0
@@ -62,7 +61,7 @@ def train_language_model(docs: DataFrame, most_languages: int = MOST_LANGUAGES)
 
     More than ``most_languages`` labels are an error, as that bounds the model.
     """
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     labelled = docs.selectExpr("CAST(lang AS string) AS lang", "CAST(text AS string) AS text").where("lang IS NOT NULL")
     languages = tuple(sorted(lang for (lang,) in labelled.select("lang").distinct().take(most_languages + 1)))
     if len(languages) > most_languages:

@@ -17,12 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viatica.llm.batches import as_strings, text_column
+from viatica.llm.batches import as_strings, prepare_tasks, text_column
 from viatica.llm.crf import ChainModel, fit_chains
 from viatica.llm.page_blocks import HEADINGS, Page, read_page
 from viatica.llm.page_features import KINSHIPS, block_features
 from viatica.llm.page_layouts import composed_page
-from viatica.shipping import ship_package
 from viatica.sources.scratch import materialize
 
 # The bounds of the training sample: its pages, and the blocks of a page that may be part of it.
@@ -61,7 +60,7 @@ def train_extractor(
     The fit takes a repeatable sample of at most ``most_pages`` pages, and of those the ones with
     at most ``most_blocks`` blocks.
     """
-    ship_package(labelled.sparkSession)
+    prepare_tasks(labelled.sparkSession)
     sample = _sample(labelled.select("html", "main_text").dropna(), most_pages)
     schema = "features array<string>, joints array<int>, labels array<boolean>"
     rows = sample.mapInArrow(partial(_training_chains, most_blocks=most_blocks), schema).toArrow()
@@ -92,7 +91,7 @@ def composed_pages(spark: SparkSession, count: int, first_seed: int = 0) -> Data
             htmls, main_texts = zip(*map(composed_page, batch["id"].to_pylist()))
             yield pa.record_batch({"html": htmls, "main_text": main_texts})
 
-    ship_package(spark)
+    prepare_tasks(spark)
     return spark.range(first_seed, first_seed + count).mapInArrow(compose, "html string, main_text string")
 
 

@@ -27,11 +27,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from viatica.llm.arrays import chained, covered, edges_of, has_equal_neighbour, run_edges, scrambled, sums
-from viatica.llm.batches import binary_array, flat_bytes, slices
+from viatica.llm.batches import binary_array, flat_bytes, prepare_tasks, slices
 from viatica.llm.words import Words
 from viatica.operators.frames import stack
 from viatica.session import session_defaults, shuffle_partitions
-from viatica.shipping import ship_package
 from viatica.sources.scratch import discard, materialize
 
 FIRST_LENGTH = 9
@@ -117,7 +116,7 @@ class _Layout:
 
 def _store_in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, _Layout]:
     """Give each document a ``block``, and in it places for its words from ``first_place`` on."""
-    ship_package(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
 
     def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[rows] for batch in batches for rows in slices(batch["text"], block_bytes))

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from viatica.llm.arrays import edges_of, ranges
-from viatica.llm.batches import as_strings, binary_array, flat_bytes, slices
-from viatica.shipping import ship_package
+from viatica.llm.batches import as_strings, binary_array, flat_bytes, prepare_tasks, slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
@@ -44,7 +43,7 @@ def token_pieces(docs: DataFrame, length: int, end_id: int, tokenizer_file: str
     if length < 1:
         raise ValueError("length must be positive")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_tasks(spark)
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
     texts = docs.selectExpr("doc_id", "CAST(text AS string) AS text")
