@@ -9,9 +9,9 @@ from pydoc_data.topics import topics
 
 import pyarrow.parquet as pq
 
-from tests.llm.corpus import documents, words_of
+from tests.llm.corpus import documents, prose, words_of
 from tests.support import assert_rows
-from viatica.llm.quality import QualityRules, judge_quality, keep_good_documents
+from viatica.llm.quality import QualityRules, fitted_rules, judge_quality, keep_good_documents
 from viatica.llm.queries import document_quality
 
 
@@ -62,8 +62,35 @@ def test_bands_keep_the_documents_labelled_good(spark, sample_dir):
     assert verdicts and all(row.kept or row.base_failed for row in verdicts)
 
 
+def test_fitted_bands_reject_junk_that_the_general_ones_keep(spark, sample_dir):
+    bad = spark.read.parquet(f"{sample_dir}/labels.parquet").where("quality = 0")
+    missed = judge_quality(spark.read.parquet(f"{sample_dir}/documents.parquet")).where("kept").join(bad, "doc_id")
+    verdicts = document_quality(spark, sample_dir).join(missed, "doc_id", "semi")
+    reasons = Counter(row.reason for row in verdicts.collect())
+    assert reasons["repetitive"] > reasons.total() / 3
+
+
+def test_a_third_of_the_corpus_in_copies_does_not_set_the_floor(spark):
+    rng = random.Random(3)
+    clean = [prose(rng, round(100 * 2 ** rng.uniform(0, 3))) for _ in range(600)]
+    spam = [" | ".join(prose(rng, words).split()) for words in (250, 400)]
+    # Text in two languages compresses worse than all other text of its length.
+    copies = [f"{prose(rng, 150)} {prose(rng, 150, 'es')}"] * 300
+    docs = documents(spark, enumerate(spam + clean + copies))
+    rules = fitted_rules(docs)
+    rejected = judge_quality(docs, rules).where("NOT kept")
+    assert_rows(rejected.select("doc_id", "reason"), [(0, "repetitive"), (1, "repetitive")])
+    assert judge_quality(docs).where("NOT kept").isEmpty()
+    assert fitted_rules(docs.repartition(7)) == rules
+
+
+def test_rules_fitted_to_no_text_judge_like_the_general_ones(spark, odd_docs):
+    for rows in ([], [(1, None), (2, ""), (3, "short")]):
+        assert_rows(judge_quality(odd_docs, fitted_rules(documents(spark, rows))), judge_quality(odd_docs).collect())
+
+
 def test_filter_keeps_the_rows_that_pass_as_they_are(odd_docs):
-    rules = QualityRules(fewest_words=30)
+    rules = fitted_rules(odd_docs, QualityRules(fewest_words=30))
     kept = keep_good_documents(odd_docs, rules)
     assert kept.dtypes == odd_docs.dtypes and 0 < kept.count() < odd_docs.count()
     assert_rows(kept.select("doc_id"), judge_quality(odd_docs, rules).where("kept").select("doc_id").collect())

@@ -1,24 +1,22 @@
 """Quality rules: counts of words and repeats, and bands for how well a text compresses.
 
-Prose compresses to a narrow range of sizes. Templates and spam shrink much more, and encoded or
-random data much less. The range depends on the length, because a compressor needs some text to
-learn from. Chunks are judged as well as the whole text, since a repetitive part and an
-incompressible part can add up to an ordinary ratio. Each text is judged alone, so nothing is
-shuffled, and the verdict does not depend on the rest of the corpus.
+Chunks are judged as well as the whole text, since a repetitive part and an incompressible part
+can add up to an ordinary ratio. Under given rules each text is judged alone, so nothing is
+shuffled. Rules that were fitted to a corpus can be kept, and applied to later additions.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 
 from viatica.llm.arrays import chained, covered, edges_of, has_equal_neighbour, ranges, sums
 from viatica.llm.batches import as_bytes, binary_array, text_column
+from viatica.llm.compression import GENERAL_BANDS, LEVEL, Bands, Compressed, fit_bands
 from viatica.llm.words import Words
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -42,26 +40,19 @@ class QualityRules:
     fewest_words: int = 10
     repeat_window: int = 5
     most_repeat_percent: int = 20
-    # Bytes of text, and the lowest and highest ratio of compressed to original size at that length.
-    # Limits in between are interpolated over the logarithm of the length.
-    bands: tuple[tuple[int, float, float], ...] = (
-        (32, 0.60, 1.50),
-        (64, 0.52, 1.20),
-        (128, 0.46, 1.10),
-        (256, 0.40, 0.86),
-        (512, 0.36, 0.77),
-        (1024, 0.32, 0.70),
-        (2048, 0.29, 0.65),
-        (4096, 0.26, 0.61),
-        (16384, 0.22, 0.57),
-        (65536, 0.18, 0.55),
-    )
-    level: int = 3
+    level: int = LEVEL
+    bands: Bands = GENERAL_BANDS
     chunk_bytes: int = 1024
+    chunk_bands: Bands = GENERAL_BANDS
     # The share of a text that may lie in chunks outside their band.
     most_odd_share: float = 0.25
 
 
+def fitted_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityRules:
+    """The ``rules``, with the bands for whole texts narrowed by ``fit_bands`` in one pass over all documents."""
+    return replace(rules, bands=fit_bands(docs, rules.bands, rules.level))
+
+
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """``doc_id`` and the fields of ``quality_verdict`` for every row, repeated or without an id as it may be."""
     return docs.select("doc_id", quality_verdict("text", rules).alias("verdict")).select("doc_id", "verdict.*")
@@ -101,7 +92,8 @@ def _verdicts(texts: pa.Array, rules: QualityRules) -> pa.StructArray:
         [_duplicate_lines(text) for text in as_bytes(texts)],
         repeated,
     )
-    ratios, below, above = _against_bands(words, words.text_edges, rules)
+    whole = Compressed(words.data, words.text_edges, rules.level)
+    below, above = whole.outside(rules.bands)
     odd_share = _bytes_in_odd_chunks(words, rules) / np.maximum(sizes, 1)
     faults = {
         "too_short": words.counts < rules.fewest_words,
@@ -113,7 +105,8 @@ def _verdicts(texts: pa.Array, rules: QualityRules) -> pa.StructArray:
     reasons = np.select(list(faults.values()), list(faults), "")
     kept = reasons == ""
     base_failed = faults["too_short"] | faults["repeated_words"]
-    fields = (*counts, base_failed, kept, pa.array(ratios, mask=sizes == 0), odd_share, pa.array(reasons, mask=kept))
+    ratios = pa.array(whole.ratios, mask=sizes == 0)
+    fields = (*counts, base_failed, kept, ratios, odd_share, pa.array(reasons, mask=kept))
     return pa.StructArray.from_arrays(fields, fields=list(VERDICT))
 
 
@@ -140,22 +133,5 @@ def _bytes_in_odd_chunks(words: Words, rules: QualityRules) -> np.ndarray:
     counts = -(-np.diff(words.text_edges) // rules.chunk_bytes)
     starts = np.repeat(words.text_edges[:-1], counts) + ranges(np.zeros_like(counts), counts) * rules.chunk_bytes
     edges = np.append(starts, len(words.data))
-    _, below, above = _against_bands(words, edges, rules)
+    below, above = Compressed(words.data, edges, rules.level).outside(rules.chunk_bands)
     return sums(np.diff(edges) * (below | above), edges_of(counts))
-
-
-def _against_bands(words: Words, edges: np.ndarray, rules: QualityRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ratio of each stretch between ``edges``, and whether it is below or above its band.
-
-    Stretches shorter than the first band are not judged. Scripts with several bytes per
-    character get a wider band: alphabets among them compress better than Latin, ideographs worse.
-    """
-    compress, data = zstandard.ZstdCompressor(level=rules.level).compress, memoryview(words.data)
-    sizes = np.maximum(np.diff(edges), 1)
-    ratios = [len(compress(data[start:end])) for start, end in zip(edges.tolist(), edges[1:].tolist())] / sizes
-    lengths, lows, highs = zip(*rules.bands)
-    density = np.diff(words.code_points_before(edges)) / sizes
-    low = np.interp(np.log(sizes), np.log(lengths), lows) * np.sqrt(density)
-    high = np.interp(np.log(sizes), np.log(lengths), highs) + (1 - density) / 4
-    judged = sizes >= lengths[0]
-    return ratios, judged & (ratios < low), judged & (ratios > high)

@@ -16,7 +16,7 @@ from viatica.llm.mixing import plan_mixture, repeating_weights
 from viatica.llm.near_duplicates import near_duplicate_groups
 from viatica.llm.packing import pack_pieces
 from viatica.llm.personal_data import KINDS, find_personal_data
-from viatica.llm.quality import judge_quality
+from viatica.llm.quality import fitted_rules, judge_quality
 from viatica.llm.sharding import assign_shards
 from viatica.llm.substrings import remove_repeated_passages
 from viatica.llm.tokens import token_pieces
@@ -76,7 +76,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word counts and compression ratio, whether it is kept, and if not, why."""
-    return judge_quality(DOCUMENTS.read(spark, data_dir))
+    docs = DOCUMENTS.read(spark, data_dir)
+    return judge_quality(docs, fitted_rules(docs))
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
