@@ -14,7 +14,7 @@ from viatica.llm.mixing import mix_documents, repeating_weights
 from viatica.llm.near_duplicates import drop_near_duplicates
 from viatica.llm.packing import pack_pieces
 from viatica.llm.personal_data import mask_personal_data
-from viatica.llm.quality import keep_good_documents
+from viatica.llm.quality import fitted_rules, keep_good_documents
 from viatica.llm.queries import DOCUMENTS
 from viatica.llm.tokens import token_pieces
 from viatica.sources.scratch import discard, materialize_alone
@@ -25,10 +25,10 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, repetitive or incompressible, and so all null and empty texts.
 
-    Rows are judged one by one, whatever their ids. Here and in every stage, further columns are
-    left out, and no rows give no rows.
+    The compression bands are fitted to all rows, which are then judged one by one, whatever their
+    ids. Here and in every stage, further columns are left out, and no rows give no rows.
     """
-    return keep_good_documents(docs.select(*COLUMNS))
+    return keep_good_documents(docs.select(*COLUMNS), fitted_rules(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
