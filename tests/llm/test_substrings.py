@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tests.llm.corpus import documents, odd_rows, words_of
+from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tests.support import assert_rows
 from viatica.definitions import definition
 from viatica.llm.queries import repeated_passage_removal
@@ -62,6 +62,15 @@ def test_windows_whose_halves_are_all_repeated(spark, window, first_length):
     assert_as_brute_force(cleaned, rows, window)
 
 
+def test_a_bucket_that_arrives_in_many_lots_loses_no_repeat(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    rng = random.Random(5)
+    common, pairs = prose(rng, 12), [prose(rng, 9) for _ in range(40)]
+    texts = [*pairs, *(f"{prose(rng, 10)} {common}" for _ in range(80)), *pairs, f"{common} {common}"]
+    rows = list(enumerate(texts))
+    assert_as_brute_force(remove_repeated_passages(documents(spark, rows), 8, 4, block_bytes=40), rows, 8)
+
+
 def test_the_rest_keeps_its_layout_and_windows_end_with_their_text(spark):
     rows = [(1, " é  a b\nc\t😀 \n"), (2, "x\n\na b c"), (3, "p q"), (4, "r"), (5, "p q r"), (6, None)]
     cleaned = remove_repeated_passages(documents(spark, rows, partitions=1), 3, first_length=1)

@@ -54,6 +54,19 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def lots(batches: Iterator[pa.RecordBatch], lot_bytes: int) -> Iterator[pa.Table]:
+    """The batches, gathered into tables that end as soon as they hold ``lot_bytes``."""
+    gathered, size = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        size += batch.nbytes
+        if size >= lot_bytes:
+            yield pa.Table.from_batches(gathered)
+            gathered, size = [], 0
+    if gathered:
+        yield pa.Table.from_batches(gathered)
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     return _filled(texts).to_pylist()
 

@@ -7,8 +7,9 @@ by the names of its halves, so the later levels do not read the texts.
 
 Documents lie in blocks of a few megabytes, and windows meet in buckets of bounded size, chosen
 by name. A window travels as eight bytes, its name and its place in its block, packed with the
-others that go the same way. A block sends only one of its own equal windows to be compared, so
-a passage that a third of the corpus has is no heavier than the number of blocks.
+others that go the same way. A block sends only one of its own equal windows to be compared, and
+a bucket is read in lots and remembers each name once. So a passage that a third of the corpus
+has takes no more memory than any other.
 
 Names are hashes. With the default sizes, about one in ten million of the unique windows whose
 halves are both repeated is mistaken for a repeat. No repeat is ever missed.
@@ -23,11 +24,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from viatica.llm.arrays import chained, covered, edges_of, has_equal_neighbour, run_edges, scrambled, sums
-from viatica.llm.batches import binary_array, flat_bytes, prepare_tasks, slices
+from viatica.llm.batches import binary_array, flat_bytes, lots, prepare_tasks, slices
 from viatica.llm.words import Words
 from viatica.operators.frames import stack
 from viatica.session import session_defaults, shuffle_partitions
@@ -37,11 +39,14 @@ FIRST_LENGTH = 9
 BLOCK_BYTES = 4 << 20
 WINDOWS_PER_BUCKET = 2_000_000
 BUCKETS_PER_PARTITION = 4
+BLOCKS_PER_LOT = 5
 
 # Each level is stored, so its shuffle files need not wait for the garbage collector.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _PACKS = "block long, bucket long, windows binary"
 _CANDIDATES = f"{_PACKS}, is_repeated boolean"
+# Stands for the block of a window that has been handed on already.
+_REPORTED = -1
 
 
 def remove_repeated_passages(
@@ -87,6 +92,7 @@ class _Layout:
 
     buckets: int
     place_bits: int
+    lot_bytes: int
 
     def pack(self, block: int, places: np.ndarray, names: np.ndarray) -> pa.Table:
         """A block's windows as ``_CANDIDATES``. Those that it has twice are known to be repeated."""
@@ -114,6 +120,36 @@ class _Layout:
         return places, scrambled(chained(buckets[firsts], windows[firsts] >> self.place_bits))
 
 
+class _Bucket:
+    """One window of each name that a bucket has met so far, and the block it came from."""
+
+    def __init__(self, number: int, place_bits: int) -> None:
+        self._number, self._place_bits = number, place_bits
+        self._windows, self._blocks = np.empty(0, np.uint64), np.empty(0, np.int64)
+
+    def new_repeats(self, packs: pa.Table) -> pa.RecordBatch:
+        """Take in more packs, and give as ``_PACKS`` the windows, earlier ones too, that now prove repeated."""
+        arrived, edges = _windows_in(packs)
+        windows = np.concatenate([self._windows, arrived])
+        blocks = np.concatenate([self._blocks, np.repeat(packs["block"].to_numpy(), np.diff(edges))])
+        order = np.argsort(windows)
+        names = windows[order] >> self._place_bits
+        is_repeated, is_first = np.zeros((2, len(windows)), bool)
+        is_repeated[order[has_equal_neighbour(names)]] = True
+        is_first[order[run_edges(names)[:-1]]] = True
+        self._windows, self._blocks = windows[is_first], np.where(is_repeated, _REPORTED, blocks)[is_first]
+
+        found = np.flatnonzero(is_repeated & (blocks != _REPORTED))
+        edges = run_edges(blocks[found])
+        return pa.record_batch(
+            {
+                "block": blocks[found[edges[:-1]]],
+                "bucket": np.full(len(edges) - 1, self._number),
+                "windows": binary_array(windows[found], edges),
+            }
+        )
+
+
 def _store_in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, _Layout]:
     """Give each document a ``block``, and in it places for its words from ``first_place`` on."""
     prepare_tasks(docs.sparkSession)
@@ -131,7 +167,7 @@ def _store_in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, _Lay
     blocks = materialize(texts.mapInArrow(in_blocks, schema), compression="zstd")
     places, highest = blocks.selectExpr("nvl(sum(end_place - first_place), 0)", "nvl(max(end_place), 1)").first()
     buckets = max(places // WINDOWS_PER_BUCKET + 1, BUCKETS_PER_PARTITION * shuffle_partitions(docs.sparkSession))
-    return blocks, _Layout(buckets, highest.bit_length())
+    return blocks, _Layout(buckets, highest.bit_length(), BLOCKS_PER_LOT * block_bytes)
 
 
 def _levels(blocks: DataFrame, layout: _Layout, length: int, longest: float) -> Iterator[tuple[int, DataFrame]]:
@@ -173,15 +209,12 @@ def _extended(repeats: DataFrame, layout: _Layout, shift: int) -> DataFrame:
 def _survivors(candidates: DataFrame, layout: _Layout) -> DataFrame:
     """Store the candidates that are repeated. Those known to be are spread evenly, and only pass through."""
 
-    def compare(packs: pa.Table) -> pa.Table:
-        windows, edges = _windows_in(packs)
-        survives = np.repeat(packs["is_repeated"].to_numpy(), np.diff(edges))
-        doubtful = np.flatnonzero(~survives)
-        doubtful = doubtful[np.argsort(windows[doubtful])]
-        survives[doubtful] = has_equal_neighbour(windows[doubtful] >> layout.place_bits)
-        counts = sums(survives, edges)
-        kept = binary_array(windows[survives], edges_of(counts))
-        return packs.select(["block", "bucket"]).append_column("windows", kept).filter(counts > 0)
+    def compare(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket = _Bucket(key[0].as_py(), layout.place_bits)
+        for lot in lots(batches, layout.lot_bytes):
+            packs = lot.select(["block", "bucket", "windows"])
+            yield from packs.filter(lot["is_repeated"]).to_batches()
+            yield bucket.new_repeats(packs.filter(pc.invert(lot["is_repeated"])))
 
     routed = candidates.selectExpr("*", f"pmod(bucket + if(is_repeated, hash(block), 0), {layout.buckets}) AS route")
     with session_defaults(candidates.sparkSession, _FREE_SHUFFLES):
