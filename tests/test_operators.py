@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import dijkstra, exact_pagerank, merged_groups
 from tests.support import assert_rows, final_plan, largest_task_share
-from viatica.operators import skew
+from viatica.operators import graph, skew
 from viatica.operators.frames import drill_down, latest_per_key, summarize, tally
 from viatica.operators.graph import cheapest_paths, connected_components, pagerank
 from viatica.operators.names import totals_by_name
@@ -153,6 +153,24 @@ def test_cheapest_paths_prefer_a_long_cheap_chain_and_then_fewer_hops(spark):
     assert {row.node: (row.cost, row.hops) for row in paths.collect()} == dijkstra(weights, 0)
 
 
+def test_the_edges_of_a_hub_are_spread_over_the_tasks(spark, monkeypatch):
+    leaves, shares = 8000, {}
+
+    def measured_join(rows, lookup, keys, salts, **options):
+        joined = skew.join_with_salts(rows, lookup, keys, salts, **options)
+        if keys[0] not in shares:
+            shares[keys[0]] = largest_task_share(joined)
+        return joined
+
+    monkeypatch.setattr(graph, "join_with_salts", measured_join)
+    star = spark.range(1, leaves + 1, numPartitions=4).selectExpr("0L AS src", "id AS dst", "2L AS weight")
+    paths = cheapest_paths(star, spark.sql("SELECT 0 AS node"))
+    assert_rows(paths, [(0, 0, 0), *((leaf + 1, 2, 1) for leaf in range(leaves))])
+    hub, *others = (row.score * (leaves + 1.85) for row in pagerank(star).orderBy("node").collect())
+    assert [hub, min(others), max(others)] == pytest.approx([1, 1 + 0.85 / leaves, 1 + 0.85 / leaves], rel=1e-5)
+    assert len(others) == leaves and len(shares) == 2 and max(shares.values()) < 1 / 3
+
+
 def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
     chain = {(step, step + 1): 1 for step in range(1000, 1300)}
     star = {(leaf, 2000): 1 for leaf in range(2001, 2300)}

@@ -3,6 +3,7 @@
 Edges have the columns ``src`` and ``dst``, of any orderable type. The state after each pass
 replaces the one before in the shared folder, so lineage stays short and a lost executor costs one pass.
 Each algorithm runs until its result is final; none stops at a fixed number of passes.
+The edges of a hub are salted in every join.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from viatica.operators.frames import stack, summarize
-from viatica.operators.skew import salted_join
+from viatica.operators.skew import join_with_salts, salted_join, salts_per_key
 from viatica.sources.scratch import discard, materialize, supersede
 
 STEPS_PER_PASS = 5
@@ -30,14 +31,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     degrees = summarize(ends, ["node"], weight_in="sum(arriving)", weight_out="sum(leaving)")
     nodes = materialize(degrees.selectExpr("*", "monotonically_increasing_id() AS id"))
     moves = materialize(_moves(edges, nodes))
+    salts = salts_per_key(moves, ["id"])
 
     state = moves.where("id = target").selectExpr("id", f"1 / (1 - {damping}D) AS visits").distinct()
     while True:
         earlier = state
         for _ in range(STEPS_PER_PASS):
-            # The hint keeps a step to one shuffle: the state is already partitioned for the join.
+            # Without hubs a step takes one shuffle: the state is already partitioned for the plain join.
+            state = state.hint("shuffle_hash")
             state = summarize(
-                moves.join(state.hint("shuffle_hash"), "id"),
+                join_with_salts(moves, state, ["id"], salts, spread_by="target") if salts else moves.join(state, "id"),
                 ["target"],
                 arrived=f"1 + {damping}D * sum(share * visits)",
                 before="max(visits) FILTER (WHERE id = target)",
@@ -59,14 +62,12 @@ def _moves(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     that way, and the iteration converges much sooner. A move of no share from each node to
     itself carries the node and its last value through a step.
     """
-    along_edges = (
-        edges.join(nodes.selectExpr("node AS src", "id", "weight_out"), "src")
-        .join(nodes.selectExpr("node AS dst", "id AS target"), "dst")
-        .selectExpr("id", "target", "weight / weight_out AS share")
-    )
+    leaving = salted_join(edges, nodes.selectExpr("node AS src", "id", "weight_out"), ["src"])
+    targets = nodes.selectExpr("node AS dst", "id AS target")
+    along_edges = salted_join(leaving, targets, ["dst"], spread_by="id", source=edges)
     return stack(
         [
-            along_edges,
+            along_edges.selectExpr("id", "target", "weight / weight_out AS share"),
             nodes.where("weight_out = 0").selectExpr("id", f"{_RELAY}L AS target", "1D AS share"),
             nodes.selectExpr(f"{_RELAY}L AS id", "id AS target", f"1D / {max(nodes.count(), 1)} AS share"),
             nodes.selectExpr("id", "id AS target", "0D AS share"),
@@ -83,11 +84,11 @@ def cheapest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """
     cost_type = edges.selectExpr("sum(weight)").dtypes[0][1]
     best = starts.selectExpr("node", f"CAST(0 AS {cost_type}) AS cost", "0 AS hops", "true AS improved")
+    salts = salts_per_key(edges, ["src"])
     while True:
-        offers = (
-            best.where("improved")
-            .join(edges.withColumnRenamed("src", "node"), "node")
-            .selectExpr("dst AS node", f"CAST(cost + weight AS {cost_type}) AS cost", "hops + 1 AS hops", "improved")
+        ends = best.where("improved").selectExpr(f"CAST(node AS {dict(edges.dtypes)['src']}) AS src", "cost", "hops")
+        offers = join_with_salts(edges, ends, ["src"], salts, spread_by="dst").selectExpr(
+            "dst AS node", f"CAST(cost + weight AS {cost_type}) AS cost", "hops + 1 AS hops", "true AS improved"
         )
         paths = offers.unionByName(best.selectExpr("node", "cost", "hops", "false AS improved"))
         winners = summarize(paths, ["node"], path="min(struct(cost, hops, improved))")

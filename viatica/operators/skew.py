@@ -70,9 +70,17 @@ def salted_join(
     a value to ``spread_by`` that differs within a key and survives a retry, and a ``source``
     with the same keys that is cheap to sample.
     """
+    salts = salts_per_key(rows if source is None else source, keys)
+    return join_with_salts(rows, lookup, keys, salts, how, spread_by=spread_by)
+
+
+def join_with_salts(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salts: str | None, how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """As ``salted_join``, with the ``salts`` of ``salts_per_key`` given, so that a loop samples its rows only once."""
     key_hash = f"xxhash64({', '.join(keys)})"
     row_lane = lookup_lane = key_hash
-    if salts := salts_per_key(rows if source is None else source, keys):
+    if salts:
         row_lane = f"{key_hash} ^ pmod(hash({spread_by}), {salts})"
         lookup_lane = f"{key_hash} ^ _salt"
         lookup = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
