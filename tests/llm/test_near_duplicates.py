@@ -15,7 +15,7 @@ from tests.llm.corpus import odd_rows, words_of
 from tests.support import assert_rows, largest_task_share
 from viatica.llm import golay
 from viatica.llm.components import components
-from viatica.llm.near_duplicates import close_links, drop_near_duplicates
+from viatica.llm.near_duplicates import close_links, drop_near_duplicates, golay_keys
 from viatica.llm.queries import near_duplicate_documents
 
 
@@ -89,6 +89,11 @@ def test_crowded_keys_are_cut_into_parts_without_losing_a_link(spark, spread_out
     assert largest_task_share(links) < 0.25
 
 
+def test_the_keys_of_one_small_file_are_made_by_many_tasks(spark):
+    fingerprints = spark.range(2000, numPartitions=1).selectExpr("xxhash64(id) AS fingerprint")
+    assert largest_task_share(golay_keys(fingerprints, 4, per_task=200)) < 0.15
+
+
 def test_a_distance_that_the_keys_cannot_guarantee_is_refused(spark):
     with pytest.raises(ValueError, match="from 0 to 5"):
         close_links(spark.range(1).toDF("fingerprint"), 6)

@@ -11,7 +11,6 @@ its own. So no task gets a large bucket, and still no pair is missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import count, islice, repeat
 
 import numpy as np
@@ -33,6 +32,8 @@ MOST_DIFFERING_BITS = 4
 HASH_SEED = 42
 # A bucket holds about this many fingerprints at most, or twice as many where two parts meet.
 PART_SIZE = 2048
+# Each fingerprint turns into about a hundred keys, so a task takes far fewer than a file split holds.
+FINGERPRINTS_PER_TASK = 250_000
 _SAMPLED_PER_PART = 32
 _HASHES_AT_ONCE = 1 << 16
 
@@ -77,17 +78,16 @@ def drop_near_duplicates(
 def close_links(fingerprints: DataFrame, distance: int, part_size: int = PART_SIZE) -> DataFrame:
     """Links, ``src`` to ``dst``, that connect the same groups as all pairs of close ``fingerprint`` values would.
 
-    The fingerprints must be distinct, and are read twice. A sample of them tells into how many
-    parts each key is cut, which has no bearing on the result.
+    The fingerprints must be distinct, and should come straight from files. A sample of them tells
+    into how many parts each key is cut, which has no bearing on the result.
     """
     if not 0 <= distance <= golay.LARGEST_DISTANCE:
         raise ValueError(f"distance must be from 0 to {golay.LARGEST_DISTANCE}")
-    with_keys = partial(_with_keys, distance=distance)
     one_in = max(1, part_size // _SAMPLED_PER_PART)
-    sampled = with_keys(fingerprints.where(f"pmod(xxhash64(fingerprint), {one_in}) = 0"))
+    sampled = golay_keys(fingerprints.where(f"pmod(xxhash64(fingerprint), {one_in}) = 0"), distance)
     crowded = summarize(sampled, ["key"], parts=f"ceil(count(*) * {one_in} / {part_size})").where("parts > 1")
-    keys = lookup_join(with_keys(fingerprints), materialize(crowded), ["key"], "left", spread_by="fingerprint")
-    meetings = keys.selectExpr(
+    keys = golay_keys(fingerprints, distance)
+    meetings = lookup_join(keys, materialize(crowded), ["key"], "left", spread_by="fingerprint").selectExpr(
         "*", "pmod(hash(fingerprint), nvl(parts, 1)) AS own", "explode(sequence(0, nvl(parts, 1) - 1)) AS other"
     )
     buckets = meetings.selectExpr("xxhash64(key, least(own, other), greatest(own, other)) AS bucket", "fingerprint")
@@ -98,6 +98,20 @@ def close_links(fingerprints: DataFrame, distance: int, part_size: int = PART_SI
     return buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(verify, "src long, dst long")
 
 
+def golay_keys(fingerprints: DataFrame, distance: int, per_task: int = FINGERPRINTS_PER_TASK) -> DataFrame:
+    """One row for each ``fingerprint`` and ``key`` of it. Two within ``distance`` bits have a key in common."""
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for owners, keys in golay.fuzzy_keys(batch["fingerprint"].to_numpy().view(np.uint64), distance):
+                yield pa.record_batch({"fingerprint": owners.view(np.int64), "key": keys.view(np.int64)})
+
+    spark = fingerprints.sparkSession
+    ship_package(spark)
+    tasks = max(spark.sparkContext.defaultParallelism, fingerprints.count() // per_task + 1)
+    return fingerprints.repartition(tasks, "fingerprint").mapInArrow(expand, "fingerprint long, key long")
+
+
 def _with_keepers(stored: DataFrame, distance: int) -> DataFrame:
     """Add the ``doc_id`` and ``tag`` of each group's first row as ``keeper``; null for a row that is alone."""
     first = "min(struct(doc_id IS NULL AS is_unnamed, doc_id, tag))"
@@ -124,16 +138,6 @@ def _simhash(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > len(hashes)).tobytes()
 
 
-def _with_keys(fingerprints: DataFrame, distance: int) -> DataFrame:
-    def golay_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for owners, keys in golay.fuzzy_keys(batch["fingerprint"].to_numpy().view(np.uint64), distance):
-                yield pa.record_batch({"fingerprint": owners.view(np.int64), "key": keys.view(np.int64)})
-
-    ship_package(fingerprints.sparkSession)
-    return fingerprints.mapInArrow(golay_keys, "fingerprint long, key long")
-
-
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The two columns of rows sorted by bucket, in lots that do not end inside a bucket."""
     rest = np.empty((2, 0), np.int64)
