@@ -16,9 +16,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import odd_rows
+from tests.llm.corpus import documents, odd_rows
 from tests.support import assert_rows
 from viatica.llm.packing import assemble_sequences, pack_pieces
 from viatica.llm.queries import packed_sequences
@@ -82,6 +83,17 @@ def test_sequences_hold_the_ids_of_their_pieces(odd_docs):
     assert sorted(found) == sorted((i is None, i, ids) for i, t, *_ in odd_rows() for *_, ids in pieces_of(t, 300))
 
 
+def test_two_byte_ids_are_the_same_numbers_under_the_same_checksum(spark, odd_docs):
+    expected = [
+        (doc_id, *place, np.frombuffer(ids, "<u4").astype("<u2").tobytes(), zlib.crc32(ids))
+        for doc_id, text, *_ in odd_rows()
+        for *place, ids in pieces_of(text, 300)
+    ]
+    assert_rows(token_pieces(odd_docs, 300, 2, id_bytes=2), expected)
+    with pytest.raises(PythonException, match="id 65536 does not fit 2 bytes"):
+        token_pieces(documents(spark, [(1, "a")], partitions=1), 300, 2**16, id_bytes=2).collect()
+
+
 def test_small_groups_cost_little_whatever_the_partitioning(spark):
     pieces = spark.range(4000).selectExpr("id AS doc_id", "1 + pmod(hash(id), 100) AS length", "0 AS tag", "0 AS hand")
     packed, again = (pack_pieces(rows, 100, pieces_per_group=500) for rows in (pieces, pieces.repartition(5)))

@@ -42,8 +42,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenized document lies in the training sequences."""
-    pieces = token_pieces(DOCUMENTS.read(spark, data_dir), recipe.SEQUENCE_TOKENS, recipe.END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), recipe.SEQUENCE_TOKENS)
+    docs = DOCUMENTS.read(spark, data_dir)
+    pieces = token_pieces(docs, recipe.SEQUENCE_TOKENS, recipe.END_OF_DOCUMENT, id_bytes=recipe.ID_BYTES)
+    return pack_pieces(pieces.drop("ids"), recipe.SEQUENCE_TOKENS)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ SHARDS = 40
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
+# Enough for a vocabulary of up to 65,536 tokens.
+ID_BYTES = 2
 
 # The weights go to the sources in turn. Together these fill one and a half times the corpus, none more than twice.
 SOURCE_WEIGHTS = (5, 2, 1)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -28,27 +30,33 @@ _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 _PLAIN_WORD = r"^ [\n -~\x{c0}-\x{24f}]*[!-~\x{c0}-\x{24f}]$"
 
 
-def token_pieces(docs: DataFrame, length: int, end_id: int, tokenizer_file: str | None = None) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, length: int, end_id: int, tokenizer_file: str | None = None, id_bytes: int = ID_TYPE.itemsize
+) -> DataFrame:
     """Each document's token ids, followed by ``end_id``, in pieces of at most ``length``.
 
     A row has the ``doc_id``, the number of the ``piece`` from 0, its ``start`` among the
-    document's ids, its ``length`` and its ``ids`` as little-endian unsigned 32-bit numbers. Only
-    longer documents are cut, and only their first piece may be short. A null or empty text is
-    just ``end_id``. Repeated rows and rows without an id get their pieces like any other, and
-    other columns are left out.
+    document's ids, its ``length``, its ``ids`` as little-endian unsigned numbers and their
+    ``ids_crc32``. Only longer documents are cut, and only their first piece may be short. A null
+    or empty text is just ``end_id``. Repeated rows and rows without an id get their pieces like
+    any other, and other columns are left out.
+
+    With 2 ``id_bytes`` instead of 4, half as much is stored and shuffled later, and an id that
+    does not fit is an error. The checksum is always that of the four-byte form.
 
     The ``tokenizer_file`` is read where the job is submitted. It defaults to
     ``DEFAULT_TOKENIZER`` in the folder named by the environment variable ``TOKENIZER_DIR``.
     """
-    if length < 1:
-        raise ValueError("length must be positive")
+    if length < 1 or id_bytes not in (2, 4):
+        raise ValueError("length must be positive, and id_bytes must be 2 or 4")
     spark = docs.sparkSession
     prepare_tasks(spark)
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
     texts = docs.selectExpr("doc_id", "CAST(text AS string) AS text")
-    schema = f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary"
-    return texts.mapInArrow(partial(_pieces, definition=definition, length=length, end_id=end_id), schema)
+    schema = f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary, ids_crc32 long"
+    cut = partial(_pieces, definition=definition, length=length, end_id=end_id, id_bytes=id_bytes)
+    return texts.mapInArrow(cut, schema)
 
 
 class Encoder:
@@ -134,7 +142,7 @@ def _encoder(definition: str) -> Encoder:
 
 
 def _pieces(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast[str], length: int, end_id: int
+    batches: Iterator[pa.RecordBatch], definition: Broadcast[str], length: int, end_id: int, id_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     encoder = _encoder(definition.value)
     for docs in (batch[rows] for batch in batches for rows in slices(batch["text"])):
@@ -145,12 +153,16 @@ def _pieces(
         piece = ranges(np.zeros_like(counts), counts)
         ends = sizes[doc] - (counts[doc] - 1 - piece) * length
         starts = np.maximum(ends - length, 0)
+        ids, edges = np.insert(ids, edges[1:], end_id), edges_of(ends - starts)
+        if int(ids.max()) >= 256**id_bytes:
+            raise ValueError(f"id {ids.max()} does not fit {id_bytes} bytes")
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"].take(doc),
                 "piece": piece.astype(np.int32),
                 "start": starts,
                 "length": ends - starts,
-                "ids": binary_array(np.insert(ids, edges[1:], end_id), edges_of(ends - starts)),
+                "ids": binary_array(ids.astype(f"<u{id_bytes}", copy=False), edges),
+                "ids_crc32": [zlib.crc32(ids[a:b]) for a, b in pairwise(edges.tolist())],
             }
         )
