@@ -56,11 +56,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeats and null texts included, and give each piece its place in a sequence.
 
-    The pieces carry their token ``ids``, which ``assemble_sequences`` joins into the sequences themselves.
+    The pieces carry their token ``ids``, of ``recipe.ID_BYTES`` each, which ``assemble_sequences``
+    joins into the sequences themselves.
     """
-    pieces = token_pieces(docs, recipe.SEQUENCE_TOKENS, recipe.END_OF_DOCUMENT)
-    return pack_pieces(pieces, recipe.SEQUENCE_TOKENS).selectExpr(
-        "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids"
+    pieces = token_pieces(docs, recipe.SEQUENCE_TOKENS, recipe.END_OF_DOCUMENT, id_bytes=recipe.ID_BYTES)
+    return pack_pieces(pieces, recipe.SEQUENCE_TOKENS).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
     )
 
 
