@@ -84,6 +84,28 @@ def test_a_third_of_the_corpus_in_copies_does_not_set_the_floor(spark):
     assert fitted_rules(docs.repartition(7)) == rules
 
 
+def varied_prose(rng: random.Random, texts: int, doublings: float) -> list[str]:
+    return [prose(rng, round(100 * 2 ** rng.uniform(0, doublings))) for _ in range(texts)]
+
+
+def symbol_spam(rng: random.Random, words: int) -> str:
+    # Corrupted on purpose, and made up for the tests.
+    return " ".join(f"{word}###" for word in prose(rng, words).split())
+
+
+def reasons_of(docs, rules: QualityRules = QualityRules()) -> list[str | None]:
+    return [row.reason for row in judge_quality(docs, rules).orderBy("doc_id").collect()]
+
+
+def test_rare_lengths_are_held_to_the_standard_of_the_common_ones(spark):
+    rng = random.Random(4)
+    spam = [symbol_spam(rng, words) for words in (3000, 20_000)]
+    clean = [prose(rng, 8000), prose(rng, 30_000), *varied_prose(rng, 600, 3)]
+    docs = documents(spark, enumerate(spam + clean))
+    assert not any(reasons_of(docs))
+    assert reasons_of(docs, fitted_rules(docs)) == ["repetitive"] * len(spam) + [None] * len(clean)
+
+
 def test_rules_fitted_to_no_text_judge_like_the_general_ones(spark, odd_docs):
     for rows in ([], [(1, None), (2, ""), (3, "short")]):
         assert_rows(judge_quality(odd_docs, fitted_rules(documents(spark, rows))), judge_quality(odd_docs).collect())

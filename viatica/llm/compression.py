@@ -8,15 +8,15 @@ The general bands are wide enough for any prose; those fitted to a corpus also c
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from viatica.llm.batches import flat_bytes, text_column
+from viatica.llm.batches import flat_bytes, prepare_tasks, slices
 from viatica.operators.frames import summarize
 
 # Bytes of text, and the lowest and highest ratio of compressed to original size at that length.
@@ -42,9 +42,16 @@ _STEPS_PER_DOUBLING = 4
 _LAST_STEP = 31 * _STEPS_PER_DOUBLING
 # A floor lies so many interquartile ranges below the first quartile, and at least this share below the median.
 _FENCE, _LEAST_MARGIN = 1.5, 0.07
-# The general floor weighs as much as this many texts of a length.
+# Short texts scatter by chance, so no margin is less than this, divided by the square root of the length.
+_SCATTER = 2
+# What the lengths before it suggest weighs as much as this many texts of a length.
+_EXPECTED_WEIGHT = 10
+# The margins grow by this share with each doubling of the length that has no texts to go by.
+_DOUBT_PER_DOUBLING = 0.01
+# The general bands weigh as much as this many texts of the whole corpus.
 _GENERAL_WEIGHT = 2
 _NEIGHBOURING_STEPS = 2
+_QUARTILES = (0.25, 0.5, 0.75)
 
 
 class Compressed:
@@ -76,31 +83,78 @@ def fit_bands(docs: DataFrame, general: Bands = GENERAL_BANDS, level: int = LEVE
     """The ``general`` bands, with their floors raised to Tukey's lower fence of the corpus at each length.
 
     Every whole ``text`` counts, repeats included; nulls, texts shorter than the first band and
-    other columns do not. The fewer texts a length has, the nearer its floor stays to the general
-    one, so no rows change nothing. Each floor is then the median of those around it. Copies have
-    about the same length, so even a third of the corpus cannot set the standard for the rest.
+    other columns do not. Without any such text the bands stay as they are.
     """
+    prepare_tasks(docs.sparkSession)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["text"]):
+                yield _standings(*flat_bytes(batch["text"][rows]), general, level)
+
+    texts = docs.selectExpr("CAST(text AS string) AS text")
+    measured = texts.mapInArrow(measure, "step long, standing double")
+    return _narrowed(general, summarize(measured, ["step", "standing"], texts="count(*)").toArrow())
+
+
+def _standings(data: np.ndarray, edges: np.ndarray, general: Bands, level: int) -> pa.RecordBatch:
+    """The ``step`` of each stretch's length, and its ``standing``: its ratio over the middle of its general band.
+
+    Standings change slowly with the length, so lengths can be pooled. They are rounded, so that
+    their histogram is small whatever the size of the corpus.
+    """
+    compressed, sizes = Compressed(data, edges, level), np.diff(edges)
+    counted = sizes >= general[0][0]
+    sizes = sizes[counted]
+    return pa.record_batch(
+        {
+            "step": np.rint(np.log2(sizes) * _STEPS_PER_DOUBLING).astype(np.int64),
+            "standing": (compressed.latin_ratios[counted] / np.mean(_limits(general, sizes), axis=0)).round(3),
+        }
+    )
+
+
+def _narrowed(general: Bands, histogram: pa.Table) -> Bands:
+    """Follow the quartiles of the standings from the median length outwards, and set the limits by them.
+
+    Each length starts from what the lengths before it suggest, and departs from that as far as it
+    has texts, so rare lengths are held to the standard of the common ones. Copies have about the
+    same length, and medians over neighbouring lengths keep them from setting the standard.
+    """
+    if not histogram.num_rows:
+        return general
     steps = np.arange(math.floor(math.log2(general[0][0]) * _STEPS_PER_DOUBLING), _LAST_STEP + 1)
     lengths = np.maximum(2 ** (steps / _STEPS_PER_DOUBLING), general[0][0])
     lows, highs = _limits(general, lengths)
-    floors = lows.copy()
-    for step, texts, (lower, median, upper) in _quartiles_by_length(docs, general[0][0], level).collect():
-        fence = min(lower - _FENCE * (upper - lower), (1 - _LEAST_MARGIN) * median)
-        floors[step - steps[0]] = np.average([fence, lows[step - steps[0]]], weights=[texts, _GENERAL_WEIGHT])
-    around = sliding_window_view(np.pad(floors, _NEIGHBOURING_STEPS), 2 * _NEIGHBOURING_STEPS + 1)
-    return tuple(zip(lengths.tolist(), np.maximum(np.median(around, axis=1), lows).tolist(), highs.tolist()))
-
-
-def _quartiles_by_length(docs: DataFrame, shortest: float, level: int) -> DataFrame:
-    """At most ``_LAST_STEP`` rows. The ratios are rounded, so that tasks hand on only a small histogram per step."""
-    texts = docs.selectExpr("CAST(text AS string) AS text").where(F.octet_length("text") >= shortest)
-    ratio = text_column(lambda part: Compressed(*flat_bytes(part), level).latin_ratios.round(3), pa.float64(), "text")
-    return summarize(
-        texts.withColumn("ratio", ratio),
-        [f"int(round(log2(octet_length(text)) * {_STEPS_PER_DOUBLING})) AS step"],
-        texts="count(*)",
-        quartiles="percentile(ratio, array(0.25, 0.5, 0.75))",
-    )
+    middles = (lows + highs) / 2
+    places = histogram["step"].to_numpy() - steps[0]
+    standings, texts = histogram["standing"].to_numpy(), histogram["texts"].to_numpy()
+
+    start, span = int(_quantiles(places, texts, 0.5)), 2 * _NEIGHBOURING_STEPS + 1
+    quartiles, doubts = np.empty((len(steps), 3)), np.empty(len(steps))
+    for outwards in (range(start, -1, -1), range(start, len(steps))):
+        trail, doubt = [_quantiles(standings, texts, _QUARTILES)] * span, 0.0
+        for place in outwards:
+            expected, here = np.median(trail[-span:], axis=0), np.flatnonzero(places == place)
+            doubt += _DOUBT_PER_DOUBLING / _STEPS_PER_DOUBLING
+            trust = texts[here].sum() / (texts[here].sum() + _EXPECTED_WEIGHT)
+            trail.append(trust * _quantiles(standings[here], texts[here], _QUARTILES) + (1 - trust) * expected)
+            doubt *= 1 - trust
+            quartiles[place], doubts[place] = trail[-1], doubt
+
+    padded = np.pad(quartiles, ((_NEIGHBOURING_STEPS,), (0,)), "reflect")
+    lower, median, upper = np.median(sliding_window_view(padded, span, axis=0), axis=2).T * middles
+    least_low = median * (1 - np.maximum(_LEAST_MARGIN, _SCATTER / np.sqrt(lengths)) - doubts)
+    floors = np.maximum(np.minimum(lower - _FENCE * (upper - lower), least_low), lows)
+    floors += (lows - floors) * _GENERAL_WEIGHT / (texts.sum() + _GENERAL_WEIGHT)
+    return tuple(zip(lengths.tolist(), floors.tolist(), highs.tolist()))
+
+
+def _quantiles(values: np.ndarray, weights: np.ndarray, shares: float | tuple[float, ...]) -> np.ndarray:
+    """Zero if there are no values."""
+    if not len(values):
+        return np.zeros_like(shares)
+    return np.quantile(values, shares, weights=weights, method="inverted_cdf")
 
 
 def _limits(bands: Bands, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
