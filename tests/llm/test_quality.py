@@ -8,6 +8,7 @@ from collections import Counter
 from pydoc_data.topics import topics
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.llm.corpus import documents, prose, words_of
 from tests.support import assert_rows
@@ -106,6 +107,17 @@ def test_rare_lengths_are_held_to_the_standard_of_the_common_ones(spark):
     assert reasons_of(docs, fitted_rules(docs)) == ["repetitive"] * len(spam) + [None] * len(clean)
 
 
+@pytest.mark.parametrize("fewest_words", [100, 800], ids=["at all lengths", "as most of the long texts"])
+def test_a_third_of_the_corpus_in_distinct_spam_does_not_set_the_floor(spark, fewest_words):
+    rng = random.Random(5)
+    spam = [symbol_spam(rng, round(fewest_words * (2400 / fewest_words) ** rng.random())) for _ in range(300)]
+    clean = varied_prose(rng, 600, 5)
+    rows = [(text, "en", "farm") for text in spam] + [(text, "en", rng.choice("abcd")) for text in clean]
+    docs = documents(spark, ((number, *row) for number, row in enumerate(rows)))
+    assert not any(reasons_of(docs))
+    assert reasons_of(docs, fitted_rules(docs)) == ["repetitive"] * len(spam) + [None] * len(clean)
+
+
 def test_rules_fitted_to_no_text_judge_like_the_general_ones(spark, odd_docs):
     for rows in ([], [(1, None), (2, ""), (3, "short")]):
         assert_rows(judge_quality(odd_docs, fitted_rules(documents(spark, rows))), judge_quality(odd_docs).collect())

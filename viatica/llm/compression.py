@@ -48,6 +48,8 @@ _SCATTER = 2
 _EXPECTED_WEIGHT = 10
 # The margins grow by this share with each doubling of the length that has no texts to go by.
 _DOUBT_PER_DOUBLING = 0.01
+# Texts beyond the least margins shape a band only up to so many median distances from the expected median.
+_REACH = 3
 # The general bands weigh as much as this many texts of the whole corpus.
 _GENERAL_WEIGHT = 2
 _NEIGHBOURING_STEPS = 2
@@ -82,8 +84,8 @@ class Compressed:
 def fit_bands(docs: DataFrame, general: Bands = GENERAL_BANDS, level: int = LEVEL) -> Bands:
     """The ``general`` bands, with their floors raised to Tukey's lower fence of the corpus at each length.
 
-    Every whole ``text`` counts, repeats included; nulls, texts shorter than the first band and
-    other columns do not. Without any such text the bands stay as they are.
+    Every ``text`` is measured in one pass, repeats included. Nulls do not count, nor does what the
+    given bands reject or find too short to judge. If nothing is left, the bands stay as they are.
     """
     prepare_tasks(docs.sparkSession)
 
@@ -104,7 +106,8 @@ def _standings(data: np.ndarray, edges: np.ndarray, general: Bands, level: int)
     their histogram is small whatever the size of the corpus.
     """
     compressed, sizes = Compressed(data, edges, level), np.diff(edges)
-    counted = sizes >= general[0][0]
+    below, above = compressed.outside(general)
+    counted = (sizes >= general[0][0]) & ~below & ~above
     sizes = sizes[counted]
     return pa.record_batch(
         {
@@ -137,6 +140,9 @@ def _narrowed(general: Bands, histogram: pa.Table) -> Bands:
         for place in outwards:
             expected, here = np.median(trail[-span:], axis=0), np.flatnonzero(places == place)
             doubt += _DOUBT_PER_DOUBLING / _STEPS_PER_DOUBLING
+            ratios, median = standings[here] * middles[place], expected[1] * middles[place]
+            least = _least_band(median, lengths[place], doubt)
+            here = here[_ordinary(ratios, texts[here], median, *least)]
             trust = texts[here].sum() / (texts[here].sum() + _EXPECTED_WEIGHT)
             trail.append(trust * _quantiles(standings[here], texts[here], _QUARTILES) + (1 - trust) * expected)
             doubt *= 1 - trust
@@ -144,12 +150,30 @@ def _narrowed(general: Bands, histogram: pa.Table) -> Bands:
 
     padded = np.pad(quartiles, ((_NEIGHBOURING_STEPS,), (0,)), "reflect")
     lower, median, upper = np.median(sliding_window_view(padded, span, axis=0), axis=2).T * middles
-    least_low = median * (1 - np.maximum(_LEAST_MARGIN, _SCATTER / np.sqrt(lengths)) - doubts)
+    least_low, _ = _least_band(median, lengths, doubts)
     floors = np.maximum(np.minimum(lower - _FENCE * (upper - lower), least_low), lows)
     floors += (lows - floors) * _GENERAL_WEIGHT / (texts.sum() + _GENERAL_WEIGHT)
     return tuple(zip(lengths.tolist(), floors.tolist(), highs.tolist()))
 
 
+def _least_band(median: np.ndarray, length: np.ndarray, doubt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The range around a median that is ordinary however alike the texts of a length are."""
+    margin = np.maximum(_LEAST_MARGIN, _SCATTER / np.sqrt(length))
+    return median * (1 - margin - doubt), median * (1 + margin + doubt)
+
+
+def _ordinary(ratios: np.ndarray, texts: np.ndarray, median: float, low: float, high: float) -> np.ndarray:
+    """Which ratios lie between ``low`` and ``high``, or within reach of the expected ``median``.
+
+    Junk widens the side that it lies on, so the narrower side sets the reach. Junk that stands apart
+    from prose is thus left out even at lengths where it is the majority.
+    """
+    distances = np.abs(ratios - median)
+    sides = (ratios <= median, ratios >= median)
+    reach = _REACH * min(_quantiles(distances[side], texts[side], 0.5) for side in sides)
+    return (low <= ratios) & (ratios <= high) | (distances <= reach)
+
+
 def _quantiles(values: np.ndarray, weights: np.ndarray, shares: float | tuple[float, ...]) -> np.ndarray:
     """Zero if there are no values."""
     if not len(values):
