@@ -118,6 +118,16 @@ def test_a_third_of_the_corpus_in_distinct_spam_does_not_set_the_floor(spark, fe
     assert reasons_of(docs, fitted_rules(docs)) == ["repetitive"] * len(spam) + [None] * len(clean)
 
 
+def test_fitted_chunk_bands_find_spam_that_the_whole_ratio_hides(spark):
+    rng = random.Random(6)
+    # The second language compresses worse, which makes up for the spam.
+    mixed = f"{symbol_spam(rng, 240)} {prose(rng, 220)} {prose(rng, 220, 'es')}"
+    docs = documents(spark, enumerate([mixed, *varied_prose(rng, 600, 4)]))
+    rules = fitted_rules(docs)
+    assert not any(reasons_of(docs, QualityRules(bands=rules.bands)))
+    assert reasons_of(docs, rules) == ["odd_chunks"] + [None] * 600
+
+
 def test_rules_fitted_to_no_text_judge_like_the_general_ones(spark, odd_docs):
     for rows in ([], [(1, None), (2, ""), (3, "short")]):
         assert_rows(judge_quality(odd_docs, fitted_rules(documents(spark, rows))), judge_quality(odd_docs).collect())

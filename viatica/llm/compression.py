@@ -12,10 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
+from viatica.llm.arrays import ranges
 from viatica.llm.batches import flat_bytes, prepare_tasks, slices
 from viatica.operators.frames import summarize
 
@@ -54,6 +56,8 @@ _REACH = 3
 _GENERAL_WEIGHT = 2
 _NEIGHBOURING_STEPS = 2
 _QUARTILES = (0.25, 0.5, 0.75)
+# The votes of a text, which its chunks share. Whole numbers have the same sum in any order.
+_VOTES = 1 << 16
 
 
 class Compressed:
@@ -81,8 +85,15 @@ class Compressed:
         return judged & (self.latin_ratios < low), judged & (self.ratios > high + (1 - self._density) / 4)
 
 
-def fit_bands(docs: DataFrame, general: Bands = GENERAL_BANDS, level: int = LEVEL) -> Bands:
-    """The ``general`` bands, with their floors raised to Tukey's lower fence of the corpus at each length.
+def chunk_edges(edges: np.ndarray, chunk_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The edges of the chunks of the texts between ``edges``, and how many chunks each text has."""
+    counts = -(-np.diff(edges) // chunk_bytes)
+    starts = np.repeat(edges[:-1], counts) + ranges(np.zeros_like(counts), counts) * chunk_bytes
+    return np.append(starts, edges[-1]), counts
+
+
+def fit_bands(docs: DataFrame, bands: Bands, chunk_bands: Bands, chunk_bytes: int, level: int) -> tuple[Bands, Bands]:
+    """The bands for whole texts and for chunks, with their floors raised to Tukey's lower fence at each length.
 
     Every ``text`` is measured in one pass, repeats included. Nulls do not count, nor does what the
     given bands reject or find too short to judge. If nothing is left, the bands stay as they are.
@@ -92,14 +103,21 @@ def fit_bands(docs: DataFrame, general: Bands = GENERAL_BANDS, level: int = LEVE
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"]):
-                yield _standings(*flat_bytes(batch["text"][rows]), general, level)
+                data, edges = flat_bytes(batch["text"][rows])
+                cuts, counts = chunk_edges(edges, chunk_bytes)
+                yield _standings("text", data, edges, np.diff(edges), bands, level)
+                yield _standings("chunk", data, cuts, np.repeat(np.diff(edges), counts), chunk_bands, level)
 
     texts = docs.selectExpr("CAST(text AS string) AS text")
-    measured = texts.mapInArrow(measure, "step long, standing double")
-    return _narrowed(general, summarize(measured, ["step", "standing"], texts="count(*)").toArrow())
+    measured = texts.mapInArrow(measure, "unit string, step long, standing double, votes long")
+    histogram = summarize(measured, ["unit", "step", "standing"], texts=f"sum(votes) / {_VOTES}").toArrow()
+    is_chunk = pc.field("unit") == "chunk"
+    return _narrowed(bands, histogram.filter(~is_chunk)), _narrowed(chunk_bands, histogram.filter(is_chunk))
 
 
-def _standings(data: np.ndarray, edges: np.ndarray, general: Bands, level: int) -> pa.RecordBatch:
+def _standings(
+    unit: str, data: np.ndarray, edges: np.ndarray, text_sizes: np.ndarray, general: Bands, level: int
+) -> pa.RecordBatch:
     """The ``step`` of each stretch's length, and its ``standing``: its ratio over the middle of its general band.
 
     Standings change slowly with the length, so lengths can be pooled. They are rounded, so that
@@ -111,8 +129,10 @@ def _standings(data: np.ndarray, edges: np.ndarray, general: Bands, level: int)
     sizes = sizes[counted]
     return pa.record_batch(
         {
+            "unit": pa.repeat(unit, len(sizes)),
             "step": np.rint(np.log2(sizes) * _STEPS_PER_DOUBLING).astype(np.int64),
             "standing": (compressed.latin_ratios[counted] / np.mean(_limits(general, sizes), axis=0)).round(3),
+            "votes": -(-_VOTES * sizes // text_sizes[counted]),
         }
     )
 

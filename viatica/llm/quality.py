@@ -14,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from viatica.llm.arrays import chained, covered, edges_of, has_equal_neighbour, ranges, sums
+from viatica.llm.arrays import chained, covered, edges_of, has_equal_neighbour, sums
 from viatica.llm.batches import as_bytes, binary_array, text_column
-from viatica.llm.compression import GENERAL_BANDS, LEVEL, Bands, Compressed, fit_bands
+from viatica.llm.compression import GENERAL_BANDS, LEVEL, Bands, Compressed, chunk_edges, fit_bands
 from viatica.llm.words import Words
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -49,8 +49,9 @@ class QualityRules:
 
 
 def fitted_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityRules:
-    """The ``rules``, with the bands for whole texts narrowed by ``fit_bands`` in one pass over all documents."""
-    return replace(rules, bands=fit_bands(docs, rules.bands, rules.level))
+    """The ``rules``, with the bands for texts and chunks narrowed by ``fit_bands`` in one pass over all documents."""
+    bands, chunk_bands = fit_bands(docs, rules.bands, rules.chunk_bands, rules.chunk_bytes, rules.level)
+    return replace(rules, bands=bands, chunk_bands=chunk_bands)
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -130,8 +131,6 @@ def _duplicate_lines(text: bytes) -> int:
 
 def _bytes_in_odd_chunks(words: Words, rules: QualityRules) -> np.ndarray:
     """The last chunk of a text is what remains, and is held to the band of its own length."""
-    counts = -(-np.diff(words.text_edges) // rules.chunk_bytes)
-    starts = np.repeat(words.text_edges[:-1], counts) + ranges(np.zeros_like(counts), counts) * rules.chunk_bytes
-    edges = np.append(starts, len(words.data))
+    edges, counts = chunk_edges(words.text_edges, rules.chunk_bytes)
     below, above = Compressed(words.data, edges, rules.level).outside(rules.chunk_bands)
     return sums(np.diff(edges) * (below | above), edges_of(counts))
