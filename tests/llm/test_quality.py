@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import random
+import string
 from collections import Counter
 from pydoc_data.topics import topics
 
@@ -128,6 +129,21 @@ def test_fitted_chunk_bands_find_spam_that_the_whole_ratio_hides(spark):
     assert reasons_of(docs, rules) == ["odd_chunks"] + [None] * 600
 
 
+@pytest.mark.parametrize("each", [1, 50], ids=["a few", "a third of the corpus"])
+def test_fitted_ceilings_reject_random_words(spark, each):
+    rng = random.Random(7)
+    # The random words and the key are made up for the test.
+    junk = [
+        " ".join("".join(rng.choices(letters, k=rng.randint(3, 9))) for _ in range(words))
+        for letters, lengths in ((string.ascii_lowercase, (150, 300, 600)), ("0123456789abcdef", (600, 1200, 5000)))
+        for words in lengths * each
+    ]
+    clean = [f"{prose(rng, 60)} key {base64.b64encode(rng.randbytes(30)).decode()}", *varied_prose(rng, 600, 4)]
+    docs = documents(spark, enumerate(junk + clean))
+    assert not any(reasons_of(docs))
+    assert reasons_of(docs, fitted_rules(docs)) == ["incompressible"] * len(junk) + [None] * len(clean)
+
+
 def test_rules_fitted_to_no_text_judge_like_the_general_ones(spark, odd_docs):
     for rows in ([], [(1, None), (2, ""), (3, "short")]):
         assert_rows(judge_quality(odd_docs, fitted_rules(documents(spark, rows))), judge_quality(odd_docs).collect())

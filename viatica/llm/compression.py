@@ -44,6 +44,11 @@ _STEPS_PER_DOUBLING = 4
 _LAST_STEP = 31 * _STEPS_PER_DOUBLING
 # A floor lies so many interquartile ranges below the first quartile, and at least this share below the median.
 _FENCE, _LEAST_MARGIN = 1.5, 0.07
+# A ceiling lies as far above the third quartile, and at least this part of the way from the median to the general one.
+# That leaves room for prose with a wider vocabulary, such as that in two languages.
+_LEAST_HEADROOM = 1 / 3
+# A few addresses or keys may add so many bytes to a compressed text, which matters for short ones.
+_SPARE_BYTES = 64
 # Short texts scatter by chance, so no margin is less than this, divided by the square root of the length.
 _SCATTER = 2
 # What the lengths before it suggest weighs as much as this many texts of a length.
@@ -93,7 +98,7 @@ def chunk_edges(edges: np.ndarray, chunk_bytes: int) -> tuple[np.ndarray, np.nda
 
 
 def fit_bands(docs: DataFrame, bands: Bands, chunk_bands: Bands, chunk_bytes: int, level: int) -> tuple[Bands, Bands]:
-    """The bands for whole texts and for chunks, with their floors raised to Tukey's lower fence at each length.
+    """The bands for whole texts and for chunks, narrowed to Tukey's fences of the corpus at each length.
 
     Every ``text`` is measured in one pass, repeats included. Nulls do not count, nor does what the
     given bands reject or find too short to judge. If nothing is left, the bands stay as they are.
@@ -161,7 +166,7 @@ def _narrowed(general: Bands, histogram: pa.Table) -> Bands:
             expected, here = np.median(trail[-span:], axis=0), np.flatnonzero(places == place)
             doubt += _DOUBT_PER_DOUBLING / _STEPS_PER_DOUBLING
             ratios, median = standings[here] * middles[place], expected[1] * middles[place]
-            least = _least_band(median, lengths[place], doubt)
+            least = _least_band(median, lengths[place], doubt, highs[place])
             here = here[_ordinary(ratios, texts[here], median, *least)]
             trust = texts[here].sum() / (texts[here].sum() + _EXPECTED_WEIGHT)
             trail.append(trust * _quantiles(standings[here], texts[here], _QUARTILES) + (1 - trust) * expected)
@@ -170,16 +175,21 @@ def _narrowed(general: Bands, histogram: pa.Table) -> Bands:
 
     padded = np.pad(quartiles, ((_NEIGHBOURING_STEPS,), (0,)), "reflect")
     lower, median, upper = np.median(sliding_window_view(padded, span, axis=0), axis=2).T * middles
-    least_low, _ = _least_band(median, lengths, doubts)
+    least_low, least_high = _least_band(median, lengths, doubts, highs)
     floors = np.maximum(np.minimum(lower - _FENCE * (upper - lower), least_low), lows)
-    floors += (lows - floors) * _GENERAL_WEIGHT / (texts.sum() + _GENERAL_WEIGHT)
-    return tuple(zip(lengths.tolist(), floors.tolist(), highs.tolist()))
+    ceilings = np.minimum(np.maximum(upper + _FENCE * (upper - lower), least_high), highs)
+    slack = _GENERAL_WEIGHT / (texts.sum() + _GENERAL_WEIGHT)
+    floors, ceilings = floors + slack * (lows - floors), ceilings + slack * (highs - ceilings)
+    return tuple(zip(lengths.tolist(), floors.tolist(), ceilings.tolist()))
 
 
-def _least_band(median: np.ndarray, length: np.ndarray, doubt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _least_band(
+    median: np.ndarray, length: np.ndarray, doubt: np.ndarray, general_high: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The range around a median that is ordinary however alike the texts of a length are."""
     margin = np.maximum(_LEAST_MARGIN, _SCATTER / np.sqrt(length))
-    return median * (1 - margin - doubt), median * (1 + margin + doubt)
+    headroom = np.maximum(_LEAST_HEADROOM * (general_high - median), _SPARE_BYTES / length) / median
+    return median * (1 - margin - doubt), median * (1 + np.maximum(margin, headroom) + doubt)
 
 
 def _ordinary(ratios: np.ndarray, texts: np.ndarray, median: float, low: float, high: float) -> np.ndarray:
