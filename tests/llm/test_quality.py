@@ -119,6 +119,14 @@ def test_a_third_of_the_corpus_in_distinct_spam_does_not_set_the_floor(spark, fe
     assert reasons_of(docs, fitted_rules(docs)) == ["repetitive"] * len(spam) + [None] * len(clean)
 
 
+def test_a_majority_of_near_copies_does_not_set_the_bands(spark):
+    rng = random.Random(8)
+    page = f"{prose(rng, 100)} {prose(rng, 100, 'es')} {prose(rng, 100, 'ru')}"
+    clean = [*varied_prose(rng, 300, 3), *(f"{page} {number}" for number in range(900))]
+    docs = documents(spark, enumerate([symbol_spam(rng, 400), *clean]))
+    assert reasons_of(docs, fitted_rules(docs)) == ["repetitive"] + [None] * len(clean)
+
+
 def test_fitted_chunk_bands_find_spam_that_the_whole_ratio_hides(spark):
     rng = random.Random(6)
     # The second language compresses worse, which makes up for the spam.

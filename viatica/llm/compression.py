@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from viatica.llm.arrays import ranges
-from viatica.llm.batches import flat_bytes, prepare_tasks, slices
+from viatica.llm.batches import binary_array, flat_bytes, prepare_tasks, slices
 from viatica.operators.frames import summarize
 
 # Bytes of text, and the lowest and highest ratio of compressed to original size at that length.
@@ -63,6 +63,8 @@ _NEIGHBOURING_STEPS = 2
 _QUARTILES = (0.25, 0.5, 0.75)
 # The votes of a text, which its chunks share. Whole numbers have the same sum in any order.
 _VOTES = 1 << 16
+# Stretches of like length and ratio count as copies if they agree in so many bytes from their middle on.
+_EXCERPT_BYTES = 16
 
 
 class Compressed:
@@ -100,7 +102,7 @@ def chunk_edges(edges: np.ndarray, chunk_bytes: int) -> tuple[np.ndarray, np.nda
 def fit_bands(docs: DataFrame, bands: Bands, chunk_bands: Bands, chunk_bytes: int, level: int) -> tuple[Bands, Bands]:
     """The bands for whole texts and for chunks, narrowed to Tukey's fences of the corpus at each length.
 
-    Every ``text`` is measured in one pass, repeats included. Nulls do not count, nor does what the
+    Every ``text`` is measured in one pass, and copies count once. Nulls do not count, nor does what the
     given bands reject or find too short to judge. If nothing is left, the bands stay as they are.
     """
     prepare_tasks(docs.sparkSession)
@@ -114,8 +116,10 @@ def fit_bands(docs: DataFrame, bands: Bands, chunk_bands: Bands, chunk_bytes: in
                 yield _standings("chunk", data, cuts, np.repeat(np.diff(edges), counts), chunk_bands, level)
 
     texts = docs.selectExpr("CAST(text AS string) AS text")
-    measured = texts.mapInArrow(measure, "unit string, step long, standing double, votes long")
-    histogram = summarize(measured, ["unit", "step", "standing"], texts=f"sum(votes) / {_VOTES}").toArrow()
+    measured = texts.mapInArrow(measure, "unit string, step long, standing double, votes long, excerpt binary")
+    weight = f"sum(votes) / {_VOTES} / count(*) * approx_count_distinct(excerpt)"
+    histogram = summarize(measured, ["unit", "step", "standing"], texts=weight).toArrow()
+    histogram = histogram.sort_by([("step", "ascending"), ("standing", "ascending")])
     is_chunk = pc.field("unit") == "chunk"
     return _narrowed(bands, histogram.filter(~is_chunk)), _narrowed(chunk_bands, histogram.filter(is_chunk))
 
@@ -131,13 +135,15 @@ def _standings(
     compressed, sizes = Compressed(data, edges, level), np.diff(edges)
     below, above = compressed.outside(general)
     counted = (sizes >= general[0][0]) & ~below & ~above
-    sizes = sizes[counted]
+    starts, sizes = edges[:-1][counted], sizes[counted]
+    excerpts = data[starts[:, None] + np.minimum(sizes[:, None] // 2 + np.arange(_EXCERPT_BYTES), sizes[:, None] - 1)]
     return pa.record_batch(
         {
             "unit": pa.repeat(unit, len(sizes)),
             "step": np.rint(np.log2(sizes) * _STEPS_PER_DOUBLING).astype(np.int64),
             "standing": (compressed.latin_ratios[counted] / np.mean(_limits(general, sizes), axis=0)).round(3),
             "votes": -(-_VOTES * sizes // text_sizes[counted]),
+            "excerpt": binary_array(excerpts.ravel(), np.arange(len(sizes) + 1) * _EXCERPT_BYTES),
         }
     )
 
@@ -146,8 +152,8 @@ def _narrowed(general: Bands, histogram: pa.Table) -> Bands:
     """Follow the quartiles of the standings from the median length outwards, and set the limits by them.
 
     Each length starts from what the lengths before it suggest, and departs from that as far as it
-    has texts, so rare lengths are held to the standard of the common ones. Copies have about the
-    same length, and medians over neighbouring lengths keep them from setting the standard.
+    has texts, so rare lengths are held to the standard of the common ones. Medians over
+    neighbouring lengths keep a single odd length from setting the standard.
     """
     if not histogram.num_rows:
         return general
