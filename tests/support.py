@@ -13,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from viatica.definitions import definition
 from viatica.model import ENTITIES
@@ -148,3 +148,32 @@ def rows_scanned(rows: DataFrame) -> int:
     """Run a query over one table and without a shuffle, and return how many rows its scan had to decode."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def rows_shuffled(rows: DataFrame, column: str) -> int:
+    """Run a query, and return how many rows went through shuffles that carry ``column``."""
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        carries, children = name == "Exchange" and column in list(node.schema().fieldNames()), node.children()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(below(children.apply(number)) for number in range(children.size()))
+
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan()
+    return below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
+def watch_shuffles(monkeypatch: pytest.MonkeyPatch, column: str) -> list[int]:
+    """A list that from now on gets ``rows_shuffled`` of each frame with that column that is written as Parquet."""
+    write, counts = DataFrameWriter.parquet, []
+
+    def count_and_write(writer: DataFrameWriter, path: str) -> None:
+        if column in writer._df.columns:
+            counts.append(rows_shuffled(writer._df, column))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    return counts

@@ -10,14 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import dijkstra, exact_pagerank, merged_groups
-from tests.support import assert_rows, final_plan, largest_task_share
+from tests.support import assert_rows, final_plan, largest_task_share, rows_shuffled
 from viatica.operators import graph, skew
 from viatica.operators.frames import drill_down, latest_per_key, summarize, tally
 from viatica.operators.graph import cheapest_paths, connected_components, pagerank
 from viatica.operators.names import totals_by_name
 from viatica.operators.ordered import neighbours, numbered, ranked, running_totals
 from viatica.operators.quantiles import cumulative_counts, percentile
-from viatica.operators.skew import lookup_join, salted_join, salts_per_key
+from viatica.operators.skew import lookup_join, salted_join, salts_per_key, sparse_join
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -69,6 +69,17 @@ def test_lookup_is_broadcast_only_if_it_measures_small(skewed, lookup, monkeypat
     assert_rows(joined, skewed.join(lookup, "key", "left").collect())
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_sparse_join_is_exact_and_shuffles_only_the_rows_that_pass_its_filter(spark, monkeypatch, how):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "FILTER_WORDS", 2)
+    rows = spark.range(0, 2000, 1, 2).selectExpr("nullif(id, 0) AS key", "id")
+    lookup = spark.range(0, 2000, 50, 1).selectExpr("nullif(id - id % 100, 0) AS key", "id AS label")
+    joined = sparse_join(rows, lookup, ["key"], how)
+    assert 20 < rows_shuffled(joined, "id") < 300
+    assert_rows(joined, rows.join(lookup, "key", how).collect())
+
+
 def test_numbering_has_no_gaps(skewed):
     numbers = numbered(skewed, ["key", F.desc("place")], "number")
     assert_rows(numbers, skewed.selectExpr("*", "row_number() OVER (ORDER BY key, place DESC)").collect())

@@ -1,8 +1,8 @@
 """Dividing raw rows into those that silver loads and those that it refuses, with the reason.
 
 Orphaned and repeated keys are found first, from the key columns alone. That list is broadcast if
-it measures small, and then the full rows are not shuffled at all. They are parsed and written
-once, and only the few that share a key are then compared with each other.
+it measures small; otherwise only the rows that may be on it are shuffled. The full rows are parsed
+and written once, unsorted, and only the few that share a key are then compared with each other.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from viatica.layers.rules import (
 )
 from viatica.model import TRIP_ID, Entity
 from viatica.operators.frames import computed_once, summarize
-from viatica.operators.skew import SCAN_POSITION, lookup_join, salted_join
+from viatica.operators.skew import SCAN_POSITION, salted_join, sparse_join
+from viatica.session import UNSORTED_WRITES, session_defaults
 from viatica.sources.scratch import materialize
 
 FAULT_COLUMNS = ("reason", "column_name", "raw_value")
@@ -67,11 +68,12 @@ def screen(
         "if(_doubtful, struct(_row, reason, column_name, _raw), NULL) AS _doubt",
         "_doubtful",
     )
-    if folder is None:
-        judged = materialize(judged, "_doubtful")
-    else:
-        judged.write.partitionBy("_doubtful").parquet(folder)
-        judged = raw.sparkSession.read.schema(judged.schema).parquet(folder)
+    with session_defaults(raw.sparkSession, UNSORTED_WRITES):
+        if folder is None:
+            judged = materialize(judged, "_doubtful")
+        else:
+            judged.write.partitionBy("_doubtful").parquet(folder)
+            judged = raw.sparkSession.read.schema(judged.schema).parquet(folder)
     doubtful = _settled(judged.where("_doubtful").selectExpr(*columns, "_doubt.*"), entity, scope)
     return Screening(
         judged.where("NOT _doubtful").selectExpr(*columns),
@@ -122,24 +124,39 @@ def _with_key_checks(raw: DataFrame, entity: Entity, trips: DataFrame | None, sc
     parts = [
         f.name if f.stays_text else f"{PARSERS[f.kind](f.name)} AS {f.name}" for f in entity.fields if f.name in key
     ]
-    keys = summarize(raw, [*scope, *parts], _rows="count(*)")
+    link = [*scope, TRIP_ID]
+    whole_key = f"struct({', '.join([*scope, *parts])}) AS _key"
+    exceptions = materialize(_suspect_trips(raw.selectExpr(*scope, *parts), entity, trips, link))
+    if len(key) > 1:
+        linked = raw.selectExpr(*scope, *key, f"struct({', '.join(link)}) AS _key")
+        suspects = sparse_join(linked, exceptions, ["_key"]).selectExpr(whole_key, "_orphan")
+        clashes = " AND ".join(["_rows > 1", *(f"_key.{name} IS NOT NULL" for name in key)])
+        counted = summarize(suspects, ["_key", "_orphan"], _rows="count(*)")
+        checked = counted.selectExpr("_key", "_orphan", f"{clashes} AS _repeated")
+        exceptions = materialize(checked.where("_orphan OR _repeated"))
+    keyed = raw.selectExpr("*", whole_key)
+    return sparse_join(keyed, exceptions, ["_key"], "left", spread_by="_row").fillna(False, ["_orphan", "_repeated"])
+
+
+def _suspect_trips(keys: DataFrame, entity: Entity, trips: DataFrame | None, link: Sequence[str]) -> DataFrame:
+    """The trip ids, as ``_key``, whose rows are each an ``_orphan`` or may hold a ``_repeated`` key.
+
+    Each trip is shuffled as one row, with the numbers of its children as the bits of a word. Numbers
+    that lie 64 apart share a bit, so for those children ``_repeated`` is only a suspicion.
+    """
+    if len(entity.unique_key) > 1:
+        number = entity.unique_key[-1]
+        repeated = f"count({number}) > bit_count(nvl(bit_or(1L << ({number} & 63)), 0))"
+    else:
+        repeated = f"count({TRIP_ID}) > 1" if entity.unique_key else "false"
+    per_trip = summarize(keys, link, _repeated=repeated)
     if entity.is_child:
-        link = [*scope, TRIP_ID]
-        known = trips.selectExpr(*link, "true AS _has_trip")
-        # A busy trip is down to one row here, unless each of its children has a key of its own.
-        if entity.unique_key:
-            keys = salted_join(keys, known, link, "left", spread_by=key[-1], source=raw)
-        else:
-            keys = keys.join(known, link, "left")
-    clashes = " AND ".join(["_rows > 1", *(f"{name} IS NOT NULL" for name in key)])
-    checked = keys.selectExpr(
-        f"struct({', '.join([*scope, *key])}) AS _key",
+        per_trip = per_trip.join(trips.selectExpr(*link, "true AS _has_trip"), link, "left")
+    return per_trip.selectExpr(
+        f"struct({', '.join(link)}) AS _key",
         f"{'_has_trip IS NULL' if entity.is_child else 'false'} AS _orphan",
-        f"{clashes if entity.unique_key else 'false'} AS _repeated",
-    )
-    exceptions = materialize(checked.where("_orphan OR _repeated"))
-    keyed = raw.selectExpr("*", f"struct({', '.join([*scope, *parts])}) AS _key")
-    return lookup_join(keyed, exceptions, ["_key"], "left", spread_by="_row").fillna(False, ["_orphan", "_repeated"])
+        "_repeated",
+    ).where("_orphan OR _repeated")
 
 
 def _with_first_fault(raw: DataFrame, entity: Entity, rules: Sequence[Rule]) -> DataFrame:
@@ -158,12 +175,11 @@ def _settled(doubtful: DataFrame, entity: Entity, scope: Sequence[str]) -> DataF
         return doubtful
     key = [*scope, *entity.unique_key]
     version = f"struct({', '.join(entity.value_columns)})"
-    rivals = summarize(
-        doubtful.where("reason IS NULL"), key, _conflict=f"min({version}) <> max({version})", _first="min(_row)"
-    )
+    valid, faulty = doubtful.where("reason IS NULL"), doubtful.where("reason IS NOT NULL")
+    rivals = summarize(valid, key, _conflict=f"min({version}) <> max({version})", _first="min(_row)")
     clash = f"CASE WHEN _conflict THEN '{KEY_CONFLICT}' WHEN _row <> _first THEN '{REPEAT}' END"
-    compared = salted_join(doubtful, rivals, key, "left", spread_by="_row")
-    return compared.withColumn("reason", F.expr(f"nvl(reason, {clash})")).selectExpr(*doubtful.columns)
+    compared = salted_join(valid, rivals, key, "left", spread_by="_row")
+    return compared.withColumn("reason", F.expr(clash)).selectExpr(*doubtful.columns).unionByName(faulty)
 
 
 def _refused(judged: DataFrame, entity: Entity) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viatica.operators.frames import summarize
 from viatica.session import shuffle_partitions
 
 SCAN_POSITION = "monotonically_increasing_id()"
@@ -25,6 +26,10 @@ FEWEST_SAMPLED_ROWS = 20
 BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 48
 
+# A Bloom filter has at most this many 64-bit words, so that it can always be broadcast.
+FILTER_WORDS = 1 << 19
+_BITS_PER_KEY = 4
+
 
 def lookup_join(
     rows: DataFrame,
@@ -42,7 +47,30 @@ def lookup_join(
     if not fits_broadcast(lookup):
         # Without the hint, Spark might still broadcast it on the estimate from its compressed files.
         return salted_join(rows, lookup.hint("merge"), keys, how, spread_by=spread_by, source=source)
-    return _own_columns_first(rows.join(F.broadcast(lookup), list(keys), how), rows)
+    return _broadcast_join(rows, lookup, keys, how)
+
+
+def sparse_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str = SCAN_POSITION
+) -> DataFrame:
+    """As ``lookup_join``, for a ``lookup`` that a small share of the ``rows`` match. The others stay where they are.
+
+    A lookup too large to broadcast is condensed into a Bloom filter, and only the rows that pass
+    it are shuffled for the exact join. Beyond some ten million keys ever more rows pass, which has
+    no bearing on the result. The rows are read twice then, so they should come straight from files.
+    """
+    if fits_broadcast(lookup):
+        return _broadcast_join(rows, lookup, keys, how)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = f"pmod({key_hash}, {FILTER_WORDS}) AS _word"
+    bits = " | ".join(f"(1L << int(({key_hash} >> {32 + 6 * n}) & 63))" for n in range(_BITS_PER_KEY))
+    words = summarize(lookup, [word], _set=f"bit_or({bits})")
+    sifted = rows.selectExpr("*", word, f"{bits} AS _bits").join(F.broadcast(words), "_word", "left")
+    passes = F.expr("(nvl(_set, 0) & _bits) = _bits")
+    passing, others = sifted.where(passes).select(rows.columns), sifted.where(~passes).select(rows.columns)
+    joined = salted_join(passing, lookup.hint("merge"), keys, how, spread_by=spread_by, source=rows)
+    keeps_unmatched = {"inner": False, "left_semi": False, "left": True, "left_anti": True}[how]
+    return joined.unionByName(others, allowMissingColumns=True) if keeps_unmatched else joined
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -114,5 +142,9 @@ def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> str | None:
     return f"CASE {cases} ELSE 1 END" if hot else None
 
 
+def _broadcast_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return _own_columns_first(rows.join(F.broadcast(lookup), list(keys), how), rows)
+
+
 def _own_columns_first(joined: DataFrame, rows: DataFrame) -> DataFrame:
     return joined.selectExpr(*rows.columns, *(name for name in joined.columns if name not in rows.columns))

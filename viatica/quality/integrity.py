@@ -29,19 +29,27 @@ def verify_no_orphans(warehouse: Warehouse) -> None:
 def _own_breaches(rows: DataFrame, entity: Entity) -> Iterator[DataFrame]:
     """One aggregate checks the primary key, the required columns and the ranges.
 
-    Generated keys come in runs, so they are counted 64 at a time, as the bits of a number.
+    Generated keys and leg numbers come in runs, so they are counted 64 at a time, as the bits of a number.
     """
     missing = [f"{name} IS NULL" for name in entity.required_columns]
     faulty = " OR ".join(missing + [f"{f.name} < 0" for f in entity.fields if f.non_negative])
     key = entity.primary_key
-    group, distinct = (f"{key} >> 6", f"bit_count(bit_or(1L << int({key} & 63)))") if entity.is_child else (key, "1")
+    group, distinct = _in_words(key) if entity.is_child else (key, "1")
     checked = summarize(rows, [group], faulty=f"count_if({faulty})", surplus=f"count({key}) - {distinct}")
     yield _named(checked, entity, faulty="rows with a missing or negative value", surplus=f"repeated values of ({key})")
     if entity.is_child and entity.unique_key:
-        checked = summarize(rows.dropna(subset=entity.unique_key), entity.unique_key, surplus="count(*) - 1")
+        *owner, number = entity.unique_key
+        group, distinct = _in_words(number)
+        complete = rows.dropna(subset=entity.unique_key)
+        checked = summarize(complete, [*owner, group], surplus=f"count(*) - {distinct}")
         yield _named(checked, entity, surplus=f"repeated values of ({', '.join(entity.unique_key)})")
 
 
+def _in_words(number: str) -> tuple[str, str]:
+    """SQL for the group of 64 that a number falls in, and for the count of a group's distinct numbers."""
+    return f"{number} >> 6", f"bit_count(bit_or(1L << int({number} & 63)))"
+
+
 def _orphans(warehouse: Warehouse) -> DataFrame:
     """One aggregate over the ids of all four tables, which needs no join and no sort."""
     ids = stack(warehouse.read(e.silver).selectExpr(TRIP_ID, f"{n} AS _table") for n, e in enumerate(ENTITIES))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -9,6 +11,8 @@ from pyspark.sql import SparkSession
 
 # One phase or micro-batch generates more classes than Spark keeps by default, and would compile them all anew.
 START_SETTINGS = {"spark.ui.enabled": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
+# Clean and doubtful rows go to two files at once, and need not be sorted apart first.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 # Size estimates made from compressed files are far too low for these tables, so join
 # strategies are chosen at run time, from the measured size of each side.
 SQL_DEFAULTS = {
@@ -16,11 +20,13 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Clean and doubtful rows go to two files at once, and need not be sorted apart first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    **UNSORTED_WRITES,
     "spark.sql.session.timeZone": "UTC",
 }
 
+_open_defaults: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = threading.Lock()
+
 
 def start_session(app_name: str = "viatica") -> SparkSession:
     """Start or join a session without a web UI. SQL settings given to ``spark-submit`` win over the defaults."""
@@ -38,12 +44,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block, those of ``settings`` that the session leaves open."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply, inside the block, those of ``settings`` that the session leaves open.
+
+    Blocks may overlap in several threads. A setting then lasts until the last of them ends.
+    """
+    with _defaults_lock:
+        for key in settings:
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, settings[key])
+                _open_defaults.setdefault((spark, key), 0)
+        held = [key for key in settings if (spark, key) in _open_defaults]
+        _open_defaults.update((spark, key) for key in held)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _defaults_lock:
+            for key in held:
+                _open_defaults[spark, key] -= 1
+                if not _open_defaults[spark, key]:
+                    del _open_defaults[spark, key]
+                    spark.conf.unset(key)
