@@ -4,16 +4,28 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import Crash, assert_as_defined, assert_rows, frame, payment, posting, revision, trip, write_inputs
+from tests.support import (
+    Crash,
+    assert_as_defined,
+    assert_rows,
+    frame,
+    payment,
+    posting,
+    revision,
+    trip,
+    watch_shuffles,
+    write_inputs,
+)
 from viatica.changes.late_payments import REFUSED_POSTINGS, late_payments, merge_postings, refresh_gold
-from viatica.changes.refresh import merge_feeds
+from viatica.changes.refresh import _judge_anew, merge_feeds
 from viatica.changes.revisions import REFUSED_REVISIONS, delete_withdrawn, record_revisions, upsert_trips
 from viatica.layers import gold
 from viatica.layers.silver import open_silver
 from viatica.model import LEGS, PAYMENTS, TRIPS
-from viatica.plans.transformation import rebuild_silver, store_silver
+from viatica.operators import skew
+from viatica.plans.transformation import load_table, rebuild_silver, store_silver
 from viatica.quality.integrity import verify_no_orphans, verify_silver
-from viatica.sources.inputs import POSTINGS, REVISIONS
+from viatica.sources.inputs import POSTINGS, RAW, REVISIONS
 
 
 @pytest.fixture
@@ -122,3 +134,19 @@ def test_children_follow_their_trip_as_it_comes_goes_and_returns(spark, warehous
     assert warehouse.read(PAYMENTS.silver).where("id_viagem = 'calm'").first().id_pagamento == calm
     assert warehouse.read(PAYMENTS.refused).isEmpty() and warehouse.read(REFUSED_POSTINGS).isEmpty()
     assert_rows(warehouse.read(LEGS.refused).select("reason"), [("repeat",), ("bad_value",)])
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_only_the_rows_of_its_trips(spark, warehouse, monkeypatch):
+    names = [str(number) for number in range(300)]
+    payments = frame(spark, RAW[PAYMENTS], *map(payment, names)).coalesce(1)
+    trips = load_table(warehouse, frame(spark, RAW[TRIPS], *map(trip, names)).coalesce(1), TRIPS)
+    load_table(warehouse, payments, PAYMENTS, trips)
+    winners = record_revisions(warehouse, frame(spark, REVISIONS, revision(1, 1, "0", "D"), revision(2, 1, "1")))
+
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    shuffled = watch_shuffles(monkeypatch, "num_proposta")
+    upsert_trips(warehouse, winners)
+    _judge_anew(warehouse, payments, PAYMENTS, winners)
+    assert 0 < sum(shuffled) < 10
+    for entity in TRIPS, PAYMENTS:
+        assert_rows(warehouse.read(entity.silver).select("id_viagem"), [(name,) for name in names[1:]])

@@ -19,7 +19,7 @@ from viatica.concurrency import side_by_side
 from viatica.layers.rules import ORPHAN
 from viatica.layers.screening import screen
 from viatica.model import CHILDREN, TRIP_ID, Entity
-from viatica.operators.skew import lookup_join
+from viatica.operators.skew import sparse_join
 from viatica.quality.integrity import verify_no_orphans
 from viatica.sources.scratch import materialize, scratch_scope
 from viatica.sources.warehouse import Warehouse
@@ -58,12 +58,12 @@ def _judge_anew(warehouse: Warehouse, raw: DataFrame, child: Entity, revised: Da
     moved = materialize(revised.join(waiting, TRIP_ID, "left").where("withdrawn OR awaited").select(TRIP_ID))
     if moved.isEmpty():
         return
-    concerned = materialize(lookup_join(raw, moved, [TRIP_ID], "left_semi"))
+    concerned = materialize(sparse_join(raw, moved, [TRIP_ID], "left_semi"))
     screening = screen(concerned, child, revised.where("NOT withdrawn"))
     key = child.generated_key
     added = screening.loaded.withColumn(key, loaded.selectExpr(f"nvl(max({key}), 0) + 1").scalar() + F.col(key))
     for table, stored, judged in (child.silver, loaded, added), (child.refused, refused, screening.refused):
-        others = lookup_join(stored, moved, [TRIP_ID], "left_anti")
+        others = sparse_join(stored, moved, [TRIP_ID], "left_anti")
         warehouse.replace(table, others.unionByName(judged, allowMissingColumns=True))
 
 
@@ -71,6 +71,6 @@ def _with_reopened(warehouse: Warehouse, postings: DataFrame, trips: DataFrame)
     """The postings, and all earlier ones of ``trips``, whose refusals are taken back."""
     if warehouse.version(REFUSED_POSTINGS):
         refused = warehouse.read(REFUSED_POSTINGS)
-        warehouse.replace(REFUSED_POSTINGS, lookup_join(refused, trips, [TRIP_ID], "left_anti"))
+        warehouse.replace(REFUSED_POSTINGS, sparse_join(refused, trips, [TRIP_ID], "left_anti"))
     logged = warehouse.read_or_empty(POSTING_LOG, postings.schema)
-    return postings.unionByName(lookup_join(logged, trips, [TRIP_ID], "left_semi"))
+    return postings.unionByName(sparse_join(logged, trips, [TRIP_ID], "left_semi"))

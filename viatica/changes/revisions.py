@@ -14,7 +14,7 @@ from viatica.layers.screening import invalid_rows
 from viatica.model import CHILDREN, TRIP_ID, TRIPS, Entity, Table
 from viatica.operators.frames import latest_per_key, stack, tally
 from viatica.operators.ordered import neighbours
-from viatica.operators.skew import lookup_join
+from viatica.operators.skew import sparse_join
 from viatica.quality.integrity import verify_no_orphans
 from viatica.sources.warehouse import Warehouse
 
@@ -65,7 +65,7 @@ def upsert_trips(warehouse: Warehouse, winners: DataFrame) -> DataFrame:
     stored = warehouse.read(TRIPS.silver)
     columns = [name for name in stored.columns if name != REVISION_ID]
     published = winners.where("NOT withdrawn").select(*columns, REVISION_ID)
-    untouched = lookup_join(stored, winners.select(TRIP_ID), [TRIP_ID], "left_anti")
+    untouched = sparse_join(stored, winners.select(TRIP_ID), [TRIP_ID], "left_anti")
     return warehouse.replace(TRIPS.silver, published.unionByName(untouched, allowMissingColumns=True))
 
 
@@ -78,7 +78,7 @@ def delete_withdrawn(warehouse: Warehouse, winners: DataFrame) -> DataFrame:
 
     def delete(entity: Entity) -> DataFrame:
         before = warehouse.read(entity.silver)
-        after = warehouse.replace(entity.silver, lookup_join(before, withdrawn, [TRIP_ID], "left_anti"))
+        after = warehouse.replace(entity.silver, sparse_join(before, withdrawn, [TRIP_ID], "left_anti"))
         return tally(rows_before=before, rows_after=after).selectExpr(
             f"'{entity.silver.name}' AS table_name",
             "rows_before",
