@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import Crash, assert_rows, csv_text, frame, trip
+from tests.support import Crash, assert_rows, csv_text, frame, trip, watch_shuffles
 from viatica.model import TRIPS
+from viatica.operators import skew
 from viatica.plans.repair import NOTES, applied_repairs, apply_repairs, export_rejected
 from viatica.plans.transformation import load_table
 from viatica.sources.csv_extract import read_extract
@@ -59,3 +60,15 @@ def test_a_record_replaces_one_copy_however_often_and_with_whatever_it_comes(war
     assert deliver([first]) == (1, 0, 0)
     assert deliver([first, second, second, second | {"reference": "unknown"}]) == (4, 0, 1)
     assert_rows(warehouse.read(TRIPS.raw).groupBy("data_fim").count(), [(None, 4), ("x", 1), ("1/1/2025", 2)])
+
+
+def test_a_delivery_too_large_to_broadcast_shuffles_only_its_originals(
+    spark, warehouse, exported, deliver, monkeypatch
+):
+    others = frame(spark, RAW[TRIPS], *(trip(str(number)) for number in range(300)))
+    warehouse.append(TRIPS.raw, others.selectExpr("8L AS id_arquivo", "*").coalesce(1))
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    shuffled = watch_shuffles(monkeypatch, "motivo")
+    assert deliver([exported[-1] | {"data_fim": "1/1/2025"}]) == (1, 0, 1)
+    assert sum(shuffled) == 3
+    assert_rows(warehouse.read(TRIPS.raw).groupBy("data_fim").count(), [(None, 304), ("x", 2), ("1/1/2025", 1)])

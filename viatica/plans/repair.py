@@ -14,7 +14,7 @@ from viatica.layers.rules import REJECTED
 from viatica.model import Entity, Table
 from viatica.operators.frames import latest_per_key, tally
 from viatica.operators.ordered import running_totals
-from viatica.operators.skew import SCAN_POSITION, lookup_join
+from viatica.operators.skew import SCAN_POSITION, sparse_join
 from viatica.plans.extraction import delivery_name, set_overlong_aside
 from viatica.sources.csv_extract import read_extract, write_extract
 from viatica.sources.scratch import materialize, materialize_alone
@@ -68,7 +68,7 @@ def _replaced(raw: DataFrame, corrections: DataFrame, entity: Entity) -> tuple[D
     """The raw rows that stay, and the corrected ones. The n-th correction of a row replaces its n-th copy."""
     corrections = corrections.selectExpr(*entity.raw_columns, "substring_index(reference, '-', 1) AS _digest")
     wanted = materialize(corrections.select("_digest").distinct().selectExpr("*", "true AS _wanted"))
-    looked_up = lookup_join(raw.selectExpr("*", f"{_row_digest(entity)} AS _digest"), wanted, ["_digest"], "left")
+    looked_up = sparse_join(raw.selectExpr("*", f"{_row_digest(entity)} AS _digest"), wanted, ["_digest"], "left")
     originals = _numbered_copies(looked_up.where("_wanted"), raw.columns, "original")
     pairs = materialize(
         originals.join(_numbered_copies(corrections, entity.raw_columns, "corrected"), ["_digest", "running"], "left")
